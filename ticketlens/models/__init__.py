@@ -1 +1 @@
-"""Training, scoring and explaining the sentiment, churn and satisfaction models with Spark ML."""
+"""Training, scoring and explaining the sentiment, churn and satisfaction models."""

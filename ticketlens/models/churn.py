@@ -9,7 +9,6 @@ from ticketlens.errors import NotEnoughExamples
 from ticketlens.models.training import (
     area_under_roc,
     balanced_weight,
-    class_index,
     classification_report,
     mean_and_deviation,
 )
@@ -22,6 +21,7 @@ from ticketlens.sources.model_store import ModelStore
 
 NAME = "churn"
 HIGH_RISK = 0.7
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _FOLD_REPORT = record(
     fold=INT, fold_rows=LONG, fold_churned=LONG, auc=DOUBLE, auc_mean=DOUBLE, auc_std=DOUBLE
 )
@@ -52,7 +52,7 @@ def train(split: Split, settings: TreeSettings = FOREST, without: int = TEST_FOL
     rows = split.training(without).select(
         "requester_id",
         *CHURN_FEATURES,
-        class_index(F.col("churn"), 2),
+        F.expr("double(churn)").alias("target", metadata=_TWO_CLASSES),
         # Sums of single-precision weights are exact, whatever order the tasks finish in.
         balanced_weight("churn", counts).cast("float").alias("weight"),
     )

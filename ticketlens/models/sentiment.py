@@ -6,21 +6,15 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from typing import Self
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.errors import NotEnoughExamples
 from ticketlens.functions.ratings import score_sentiment, text_sentiment
 from ticketlens.functions.text import clean_text
-from ticketlens.models.tfidf import Vocabulary, with_terms
-from ticketlens.models.training import (
-    balanced_weight,
-    class_index,
-    classification_report,
-    laid_out_for_training,
-)
+from ticketlens.models.softmax import fit_softmax
+from ticketlens.models.tfidf import Vocabulary, dot_product, with_terms
+from ticketlens.models.training import balanced_weight, classification_report
 from ticketlens.operators.preparation import with_cleaned_text
 from ticketlens.operators.sampling import SEED, TEST_SHARE, Split, split_rows
 from ticketlens.runtime import checkpoint
@@ -32,7 +26,6 @@ log = logging.getLogger(__name__)
 
 NAME = "sentiment"
 LABELS = ("positive", "neutral", "negative")
-MAX_ITERATIONS = 1_000
 # A rated ticket is an example only if its text is longer than this.
 SHORT_TEXT = 10
 TERM_WEIGHT = record(label=TEXT, term=TEXT, weight=DOUBLE)
@@ -65,57 +58,51 @@ FALLBACK_SENTENCES = {
 
 @dataclass(frozen=True)
 class SentimentModel:
-    """A fitted classifier with its vocabulary; ``labels`` names its classes in order."""
+    """A vocabulary and, for each label, an intercept and one slope per term."""
 
     vocabulary: Vocabulary
-    classifier: LogisticRegressionModel
     labels: list[str]
+    slopes: list[list[float]]
+    intercepts: list[float]
     language: str
 
     def predict(self, texts: DataFrame) -> DataFrame:
         """Set ``sentiment_label`` and ``sentiment_score`` from ``cleaned_text``, row by row.
 
         The score is the label's probability: a confidence, not a polarity. A blank text is
-        ``neutral`` with 0.5. Streams can be scored as well.
+        ``neutral`` with 0.5. Scoring stays in the JVM and works on streams as well.
         """
+        logits = [dot_product("features", *line) for line in zip(self.slopes, self.intercepts)]
         vectors = self.vocabulary.vectorize(with_terms(texts, self.language))
-        scored = self.classifier.transform(vectors).select(
-            *texts.columns, vector_to_array("_probability").alias("_chances")
-        )
+        scored = vectors.select(*texts.columns, F.array(*logits).alias("_logits"))
         blank = "coalesce(trim(cleaned_text), '') = ''"
-        best = "int(array_position(_chances, array_max(_chances)))"
-        label = f"element_at(array({', '.join(map(repr, self.labels))}), {best})"
+        label = f"array{tuple(self.labels)}[array_position(_logits, array_max(_logits)) - 1]"
+        chance = "1 / aggregate(_logits, 0D, (odds, z) -> odds + exp(z - array_max(_logits)))"
         return scored.withColumns(
             {
                 "sentiment_label": F.expr(f"IF({blank}, 'neutral', {label})"),
-                "sentiment_score": F.expr(f"IF({blank}, 0.5D, array_max(_chances))"),
+                "sentiment_score": F.expr(f"IF({blank}, 0.5D, {chance})"),
             }
-        ).drop("_chances")
+        ).drop("_logits")
 
     def term_weights(self, spark: SparkSession) -> DataFrame:
         """How each ``term``, and the ``(intercept)``, pulls toward each ``label``."""
-        terms = [*self.vocabulary.terms, "(intercept)"]
-        slopes = self.classifier.coefficientMatrix.toArray()[:, : len(terms) - 1].tolist()
         rows = [
             (label, term, weight)
-            for label, slope, intercept in zip(self.labels, slopes, self.classifier.interceptVector)
-            for term, weight in zip(terms, [*slope, intercept])
+            for label, slopes, intercept in zip(self.labels, self.slopes, self.intercepts)
+            for term, weight in [*zip(self.vocabulary.terms, slopes), ("(intercept)", intercept)]
         ]
         return small_table(spark, rows, TERM_WEIGHT)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the classifier, its vocabulary and its labels to a new folder."""
-        card = {"labels": self.labels, "language": self.language, **asdict(self.vocabulary)}
-        Files(spark).create(f"{folder}/model.json", json.dumps(card).encode())
-        self.classifier.write().session(spark).save(f"{folder}/classifier")
+        """Write the model with its vocabulary to a new folder, as JSON."""
+        Files(spark).create(f"{folder}/model.json", json.dumps(asdict(self)).encode())
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Rebuild a model from the folder that ``save`` wrote."""
-        card = json.loads(Files(spark).read(f"{folder}/model.json"))
-        classifier = LogisticRegressionModel.read().session(spark).load(f"{folder}/classifier")
-        vocabulary = Vocabulary(card["terms"], card["idf"])
-        return cls(vocabulary, classifier, card["labels"], card["language"])
+        saved = json.loads(Files(spark).read(f"{folder}/model.json"))
+        return cls(**saved | {"vocabulary": Vocabulary(**saved["vocabulary"])})
 
 
 def rated_examples(tickets: DataFrame) -> DataFrame:
@@ -153,24 +140,12 @@ def fit(examples: DataFrame, counts: Mapping[str, int], language: str = "pt") ->
     documents = with_terms(examples, language)
     vocabulary = Vocabulary.fit(documents, total)
     rows = vocabulary.vectorize(documents).select(
-        "id",
         "features",
-        class_index(F.expr(f"array_position(array{tuple(labels)}, label) - 1"), len(labels)),
+        F.expr(f"array_position(array{tuple(labels)}, label) - 1 AS target"),
         balanced_weight("label", counts).alias("weight"),
     )
-    classifier = LogisticRegression(
-        family="multinomial",
-        labelCol="target",
-        weightCol="weight",
-        probabilityCol="_probability",
-        rawPredictionCol="_margin",
-        predictionCol="_class",
-        maxIter=MAX_ITERATIONS,
-        # Spark averages the loss over the weights, so the penalty is divided by their sum too.
-        regParam=1 / total,
-        standardization=False,
-    ).fit(laid_out_for_training(rows, "id", total))
-    return SentimentModel(vocabulary, classifier, labels, language)
+    slopes, intercepts = fit_softmax(rows, len(labels), len(vocabulary.terms))
+    return SentimentModel(vocabulary, labels, slopes.tolist(), intercepts.tolist(), language)
 
 
 def train(split: Split, language: str = "pt") -> SentimentModel:

@@ -1,12 +1,11 @@
 """Terms of a text, a bounded vocabulary, and unit-length TF-IDF vectors."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import cached_property
 from typing import Self
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.functions.terms import words, words_and_pairs
@@ -24,8 +23,9 @@ def with_terms(texts: DataFrame, language: str = "pt") -> DataFrame:
 
 def term_counts(documents: DataFrame, key: str = "id") -> DataFrame:
     """The ``occurrences`` of each ``term`` in each document."""
-    occurrences = documents.selectExpr(key, "explode(terms) AS term").groupBy(key, "term")
-    return occurrences.agg(F.expr("int(count(*)) AS occurrences"))
+    # A plain explode would add a filter for empty lists that tokenises every text again.
+    occurrences = documents.selectExpr(key, "explode_outer(terms) AS term").dropna()
+    return occurrences.groupBy(key, "term").agg(F.expr("int(count(*)) AS occurrences"))
 
 
 def choose_vocabulary(documents: DataFrame, count: int, max_terms: int = MAX_TERMS) -> DataFrame:
@@ -66,7 +66,15 @@ class Vocabulary:
 
     def vectorize(self, documents: DataFrame) -> DataFrame:
         """Replace ``terms`` by a unit-length ``features`` vector, without a shuffle."""
-        return self._stages.transform(documents).drop("terms", "_counts", "_weighted")
+        # Spark refuses an empty vocabulary; the empty term stands in and never occurs.
+        terms, idf = self.terms or [""], self.idf or [1.0]
+        for stage in (
+            _term_counter(documents.sparkSession, terms).setInputCol("terms").setOutputCol("_tf"),
+            ElementwiseProduct(scalingVec=idf, inputCol="_tf", outputCol="_tfidf"),
+            Normalizer(inputCol="_tfidf", outputCol="features"),
+        ):
+            documents = stage.transform(documents)
+        return documents.drop("terms", "_tf", "_tfidf")
 
     def weights(self, documents: DataFrame, key: str = "id") -> DataFrame:
         """The non-zero entries of each document's vector, as ``term`` and ``weight``."""
@@ -74,17 +82,21 @@ class Vocabulary:
         entries = vectors.selectExpr(
             key, "inline(arrays_zip(vector.indices, vector.values)) AS (place, weight)"
         )
-        terms = F.split(F.lit("\n".join(self.terms)), "\n")
-        return entries.select(key, F.get(terms, "place").alias("term"), "weight")
+        return entries.select(key, F.get(_text_array(self.terms), "place").alias("term"), "weight")
 
-    @cached_property
-    def _stages(self) -> PipelineModel:
-        # Spark refuses an empty vocabulary; the empty term stands in and never occurs.
-        terms, idf = self.terms or [""], self.idf or [1.0]
-        return PipelineModel(
-            [
-                CountVectorizerModel.from_vocabulary(terms, "terms", "_counts"),
-                ElementwiseProduct(scalingVec=idf, inputCol="_counts", outputCol="_weighted"),
-                Normalizer(inputCol="_weighted", outputCol="features"),
-            ]
-        )
+
+def dot_product(column: str, slopes: Iterable[float], intercept: float) -> Column:
+    """An intercept plus the product of a sparse vector column with fixed slopes."""
+    vector, factors = F.unwrap_udt(column), _text_array(slopes).try_cast("array<double>")
+    products = F.zip_with(vector["indices"], vector["values"], lambda i, x: F.get(factors, i) * x)
+    return F.aggregate(products, F.lit(intercept), lambda total, product: total + product)
+
+
+# Handing a list to the JVM costs a call per element, so long ones travel as a single text.
+def _text_array(values: Iterable) -> Column:
+    return F.split(F.lit("\n".join(map(str, values))), "\n")
+
+
+def _term_counter(spark: SparkSession, terms: list[str]) -> CountVectorizerModel:
+    lines = spark._jvm.java.util.regex.Pattern.compile("\n").split("\n".join(terms))
+    return CountVectorizerModel(spark._jvm.org.apache.spark.ml.feature.CountVectorizerModel(lines))

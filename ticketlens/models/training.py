@@ -1,6 +1,5 @@
-"""What all models share in training: row layout, class weights and held-out reports."""
+"""What all models share in training: class weights and held-out reports."""
 
-import math
 from collections import Counter
 from collections.abc import Hashable, Iterable, Mapping
 from statistics import fmean, pstdev
@@ -11,19 +10,6 @@ from pyspark.sql import functions as F
 
 from ticketlens.schemas import DOUBLE, LONG, record, small_table
 
-# Merging one task's statistics costs about as much as going through this many rows.
-_ROWS_PER_MERGE = 5_000
-
-
-def laid_out_for_training(rows: DataFrame, key: str, count: int) -> DataFrame:
-    """Partition and order ``count`` rows by their key alone, so equal data fits an equal model.
-
-    Every pass of a fit merges one block of statistics per task. The square root balances that
-    cost against the rows per task.
-    """
-    tasks = max(1, math.ceil(math.sqrt(count / _ROWS_PER_MERGE)))
-    return rows.repartition(tasks, key).sortWithinPartitions(key)
-
 
 def balanced_weight(column: str, counts: Mapping[Hashable, int]) -> Column:
     """Row weights that give every class the same total and sum to the number of rows."""
@@ -32,12 +18,6 @@ def balanced_weight(column: str, counts: Mapping[Hashable, int]) -> Column:
     return F.expr(f"CASE {column} {weights} END")
 
 
-def class_index(index: Column, classes: int) -> Column:
-    """A ``target`` column that declares its number of classes, which spares Spark ML a pass."""
-    metadata = {"ml_attr": {"type": "nominal", "num_vals": classes}}
-    return index.cast("double").alias("target", metadata=metadata)
-
-
 def classification_report(
     scored: DataFrame, actual: str, predicted: str, examples: Mapping[Hashable, int]
 ) -> DataFrame:

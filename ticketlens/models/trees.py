@@ -1,6 +1,7 @@
 """Tree ensembles over per-customer features, for a yes-or-no or a numeric target."""
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -12,13 +13,14 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.models.training import laid_out_for_training
 from ticketlens.operators.sampling import SEED
 from ticketlens.runtime import cached
 from ticketlens.sources.files import Files
 
 RANDOM_FOREST = "random_forest"
 GRADIENT_BOOSTING = "gradient_boosting"
+# Merging one task's split statistics costs about as much as going through this many rows.
+_ROWS_PER_MERGE = 600
 
 
 @dataclass(frozen=True)
@@ -42,18 +44,21 @@ class TreeSettings:
     def classifier(self) -> Estimator:
         """An unfitted classifier. Only the forest heeds the ``weight`` column."""
         if self.model_type == RANDOM_FOREST:
-            return RandomForestClassifier(numTrees=self.trees, weightCol="weight", **self._shared())
-        return GBTClassifier(maxIter=self.trees, stepSize=self.boosting_step, **self._shared())
+            return RandomForestClassifier(weightCol="weight", **self._parameters())
+        return GBTClassifier(**self._parameters())
 
     def regressor(self) -> Estimator:
         """An unfitted regressor that considers every feature at each split."""
-        shared = self._shared() | {"featureSubsetStrategy": "all"}
-        if self.model_type == RANDOM_FOREST:
-            return RandomForestRegressor(numTrees=self.trees, **shared)
-        return GBTRegressor(maxIter=self.trees, stepSize=self.boosting_step, **shared)
+        kind = RandomForestRegressor if self.model_type == RANDOM_FOREST else GBTRegressor
+        return kind(featureSubsetStrategy="all", **self._parameters())
 
-    def _shared(self) -> dict:
-        return {"labelCol": "target", "maxDepth": self.max_depth, "seed": self.seed}
+    def _parameters(self) -> dict:
+        shared = {"labelCol": "target", "maxDepth": self.max_depth, "seed": self.seed}
+        if self.model_type == RANDOM_FOREST:
+            # Rows remember their nodes, so the growing forest is not sent to every task. There
+            # is one pass per level, too few for the lineage to need cutting.
+            return shared | {"numTrees": self.trees, "cacheNodeIds": True, "checkpointInterval": -1}
+        return shared | {"maxIter": self.trees, "stepSize": self.boosting_step}
 
 
 FOREST = TreeSettings.of(RANDOM_FOREST)
@@ -76,8 +81,13 @@ class TreeModel:
         stages: list[Estimator],
         model_type: str,
     ) -> Self:
-        """Fit ``stages`` on ``count`` customers that have the features and a ``target``."""
-        rows = laid_out_for_training(customers, "requester_id", count)
+        """Fit ``stages`` on ``count`` customers that have the features and a ``target``.
+
+        Bootstrap samples follow the row layout, so it is made to depend on the ids alone: equal
+        data then fits an equal model. The square root balances rows per task against merging.
+        """
+        tasks = math.ceil(math.sqrt(count / _ROWS_PER_MERGE))
+        rows = customers.repartition(tasks, "requester_id").sortWithinPartitions("requester_id")
         with cached(_with_vector(rows, features)) as vectors:
             return cls(Pipeline(stages=stages).fit(vectors), list(features), model_type)
 

@@ -38,13 +38,8 @@ def explain_words(model: SentimentModel, texts: DataFrame, top_n: int = TOP_WORD
     A positive ``weight`` means that the word supports the label. ``position`` ranks the words by
     absolute weight, ties by word.
     """
-    labels = model.labels
-    surrogate = _Surrogate(
-        model.vocabulary.terms,
-        model.vocabulary.idf,
-        model.classifier.coefficientMatrix.toArray(),
-        model.classifier.interceptVector.toArray(),
-    )
+    labels, vocabulary = model.labels, model.vocabulary
+    surrogate = _Surrogate(vocabulary.terms, vocabulary.idf, model.slopes, model.intercepts)
 
     @F.pandas_udf("array<double>")
     def word_weights(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -53,7 +48,8 @@ def explain_words(model: SentimentModel, texts: DataFrame, top_n: int = TOP_WORD
             fits = [surrogate.fit(text, labels.index(label), design) for text, label in zip(*batch)]
             yield pd.Series(fits, dtype=object)
 
-    predicted = model.predict(spread(texts.select("id", "cleaned_text"), "id"))
+    written = texts.select("id", "cleaned_text").where("trim(cleaned_text) != ''")
+    predicted = model.predict(spread(written, "id"))
     fitted = predicted.select(
         "id", "sentiment_label", words("cleaned_text", model.language).alias("words")
     ).withColumn("weights", word_weights("words", "sentiment_label"))
@@ -83,9 +79,7 @@ class _Surrogate:
     Words are numbered from 1, and a pair of words is a two-digit number in base ``self.base``.
     """
 
-    def __init__(
-        self, terms: list[str], idf: list[float], slopes: np.ndarray, intercepts: np.ndarray
-    ):
+    def __init__(self, terms: list[str], idf: list[float], slopes: list, intercepts: list[float]):
         known = sorted({word for term in terms for word in term.split()})
         self.numbers = {word: number for number, word in enumerate(known, start=1)}
         self.unknown = len(known) + 1
@@ -94,8 +88,8 @@ class _Surrogate:
         order = np.argsort(codes)
         self.codes = np.append(np.array(codes, dtype=np.int64)[order], self.base**2)
         self.idf = np.array(idf)[order]
-        self.slopes = slopes[:, order]
-        self.intercepts = intercepts
+        self.slopes = np.array(slopes)[:, order]
+        self.intercepts = np.array(intercepts)
 
     def fit(self, text: np.ndarray, label: int, design: Callable) -> np.ndarray:
         """The weight of each distinct word of a text, in order of first occurrence."""

@@ -21,6 +21,40 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     ``raw_text`` and no ticket values. A field of the wrong JSON type is null and harms no other.
     ``pages`` holds each page once. The result is checkpointed, so the bodies are parsed once.
     """
+    with default_settings(pages.sparkSession, _JSON_SETTINGS):
+        return checkpoint(_records(pages))
+
+
+def pull_outcomes(pages: DataFrame) -> DataFrame:
+    """Follow each pull from page 1 to the first page that is absent, broken or not full.
+
+    Returns the ``outcome`` (``missing_page``, ``bad_page`` or ``complete``), that ``stop_page``
+    and the ``records`` received up to it. A retry replaces the attempt before it. Bodies are
+    reduced to their record count before anything is shuffled.
+    """
+    with default_settings(pages.sparkSession, _JSON_SETTINGS):
+        attempts = _last_attempts(pages)
+        walked = running_totals(attempts, ["pull_id"], ["page_no"], sums=["pages"], minima=["stop"])
+    # A page is reached if none before it is absent and none before it stopped the pull.
+    reached = "pages = 1 AND running_pages = page_no AND coalesce(running_stop = page_no, true)"
+    return (
+        walked.selectExpr("*", f"{reached} AS reached")
+        .groupBy("pull_id")
+        .agg(
+            F.expr("int(count_if(reached AND stop IS NULL) + 1) AS stop_page"),
+            F.expr("coalesce(sum(size) FILTER (WHERE reached), 0) AS records"),
+            F.expr("bool_or(size IS NULL) FILTER (WHERE reached AND stop IS NOT NULL) AS broken"),
+        )
+        .selectExpr(
+            "pull_id",
+            "IF(broken IS NULL, 'missing_page', IF(broken, 'bad_page', 'complete')) AS outcome",
+            "stop_page",
+            "records",
+        )
+    )
+
+
+def _records(pages: DataFrame) -> DataFrame:
     fields = ", ".join(f"{name}: VARIANT" for name in TICKET_FIELDS.names)
     records = (
         _with_elements(pages)
@@ -36,7 +70,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         .selectExpr("*", f"try_cast(element AS STRUCT<{fields}>) AS record")
         .selectExpr("*", f"{_ticket_id('record.id')} AS id")
     )
-    parsed = records.selectExpr(
+    return records.selectExpr(
         "page_id",
         "coalesce(place + 1, 0) AS position",
         "CASE WHEN place IS NULL THEN 'bad_page' WHEN id IS NULL THEN 'bad_id' END AS problem",
@@ -45,46 +79,20 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         *[f"IF(id IS NULL, NULL, {_typed(f)}) AS {f.name}" for f in TICKET_FIELDS if f.name != "id"],
         "fetched_at",
     )
-    with default_settings(pages.sparkSession, _JSON_SETTINGS):
-        return checkpoint(parsed)
-
 
-def pull_outcomes(pages: DataFrame) -> DataFrame:
-    """Follow each pull from page 1 to the first page that is absent, broken or not full.
 
-    Returns the ``outcome`` (``missing_page``, ``bad_page`` or ``complete``), that ``stop_page``
-    and the ``records`` received up to it. A retry replaces the attempt before it. Bodies are
-    reduced to their record count before anything is shuffled.
-    """
+def _last_attempts(pages: DataFrame) -> DataFrame:
+    """Each page's ``size``, null if it is broken, and its number as ``stop`` unless it is full."""
     sizes = _with_elements(pages).selectExpr(
         "pull_id", "page_no", "fetched_at", "page_id", "per_page", "array_size(elements) AS size"
     )
-    attempts = newest(sizes, ["pull_id", "page_no"], ["fetched_at", "page_id"]).selectExpr(
+    return newest(sizes, ["pull_id", "page_no"], ["fetched_at", "page_id"]).selectExpr(
         "pull_id",
         "page_no",
         "size",
         "int(page_no >= 1) AS pages",
         "IF(page_no < 1 OR size >= greatest(per_page, 1), NULL, page_no) AS stop",
     )
-    with default_settings(pages.sparkSession, _JSON_SETTINGS):
-        walked = running_totals(attempts, ["pull_id"], ["page_no"], sums=["pages"], minima=["stop"])
-    # A page is reached if none before it is absent and none before it stopped the pull.
-    reached = "pages = 1 AND running_pages = page_no AND coalesce(running_stop = page_no, true)"
-    return (
-        walked.selectExpr("*", f"{reached} AS reached")
-        .groupBy("pull_id")
-        .agg(
-            F.expr("int(count_if(reached AND stop IS NULL) + 1) AS stop_page"),
-            F.expr("coalesce(sum(size) FILTER (WHERE reached), 0) AS records"),
-            F.expr("bool_or(size IS NULL) FILTER (WHERE reached AND stop IS NOT NULL) AS broken"),
-        )
-        .selectExpr(
-            "pull_id",
-            "IF(broken IS NULL, 'missing_page', IF(broken, 'bad_page', 'complete')) AS outcome",
-            "stop_page",
-            "records",
-        )
-    )
 
 
 def _with_elements(pages: DataFrame) -> DataFrame:
