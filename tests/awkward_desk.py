@@ -93,7 +93,8 @@ BROKEN_BODIES = [
     *(None, "", " ", "null", "<html></html>", '{"errors": []}', '[{"id": 1}', '[{"id": 1}] x'),
     *('[{"id": 1}][]', '[{"id": 1}],[]', '[{"id": 1}]]', "[{'id': 1}]", '"[]"'),
 ]
-ENDPOINTS = ["tickets", "Tickets/1", "/tickets", "contacts", "CONTACTS/2", "agents/3", "surveys", None]
+ENDPOINTS = ["tickets", "Tickets/1", "/tickets", "contacts", "CONTACTS/2", "agents/3", "surveys"]
+SENTIMENTS = ["positive", "neutral", "negative", "Negative", "all", None]
 QUOTAS = [None, "", "399", " 12 ", "-5", "+7", "399.0", "many", "\t1", "9" * 20]
 TICKET_IDS = [-1, 0, *range(1, 240), 2**63 - 1]
 
@@ -139,7 +140,8 @@ class _Desk:
     def ticket(self):
         start = moment() - timedelta(days=self.random.randrange(360))
         took = timedelta(hours=self.pick(-1, 0, 5, 24, 24, 90), microseconds=self.pick(0, 0, 1))
-        times = self.pick((start.isoformat(), (start + took).isoformat()), (self.time(), self.time()))
+        orderly = (start.isoformat(), (start + took).isoformat())
+        times = self.pick(orderly, (self.time(), self.time()))
         return {
             "subject": self.pick(*self.texts, "\U0001f600" * 500, "x" * 501),
             "description": self.pick(*self.texts),
@@ -167,6 +169,9 @@ class _Desk:
             "created_at": self.time(),
         }
 
+    def thread_message(self):
+        return {**self.message(), "ticket_id": self.pick(1, 1, self.random.randrange(40))}
+
     def person(self):
         return {
             "email": self.pick("ana@example.com", "", None, None),
@@ -202,7 +207,12 @@ class _Desk:
         }
 
     def pages(self):
-        places = [(p, n) for p in range(60) for n in range(7) for _ in range(self.pick(0, *[1] * 6, 2))]
+        places = [
+            (pull_id, page_no)
+            for pull_id in range(60)
+            for page_no in range(7)
+            for _attempt in range(self.pick(0, *[1] * 6, 2))
+        ]
         for page_id, (pull_id, page_no) in enumerate([*places, (98, 2**31 - 1), (99, -1)]):
             good = [json.dumps({"id": self.pick(*TICKET_IDS), **self.ticket()}, indent=1)]
             elements = self.random.choices(good * 9 + ODD_RECORDS, k=self.pick(0, 1, *[2] * 9, 3))
@@ -221,7 +231,7 @@ class _Desk:
             "request_id": key,
             "collector_id": self.pick(*[1] * 9, 2, self.random.randrange(30)),
             "ts": moment(5 * self.random.randrange(-10, 30) + self.pick(0, 0, 1e-6)),
-            "endpoint": self.pick("tickets/5", self.pick(*ENDPOINTS)),
+            "endpoint": self.pick("tickets/5", self.pick(*ENDPOINTS, None)),
             "method": self.pick(*["GET"] * 6, None, "post", "Put", "PATCH", " POST"),
             "http_status": self.pick(*[200] * 6, 399, 400, None),
             "ratelimit_remaining": self.pick(*QUOTAS),
@@ -231,7 +241,7 @@ class _Desk:
     def label(self, key):
         return {
             "ticket_id": key,
-            "sentiment_label": self.pick("positive", "neutral", "negative", "Negative", "all", None),
+            "sentiment_label": self.pick(*SENTIMENTS),
             "sentiment_score": self.pick(
                 self.random.random(), self.pick(0.0, 0.15, 0.95, 1.0, 1.5, -0.1, float("nan"), None)
             ),
@@ -247,9 +257,7 @@ def write_awkward_desk(folder, seed: int = 7) -> None:
         "ticket_updates": desk.versions(range(100, 280), desk.ticket),
         "ticket_details": desk.versions(range(30, 260), desk.enrichment),
         "saved_tickets": desk.versions([*range(10, 120), *range(235, 270)], desk.enrichment),
-        "ticket_conversations": desk.versions(
-            range(400), lambda: {**desk.message(), "ticket_id": desk.pick(1, 1, desk.pick(*range(40)))}
-        ),
+        "ticket_conversations": desk.versions(range(400), desk.thread_message),
         "contacts": desk.versions(range(1, 70, 2), lambda: {**desk.ticket(), **desk.person()}),
         "agents": [{**desk.ticket(), **desk.person(), "id": key} for key in range(12)],
         "satisfaction_ratings": desk.with_repeats([desk.answer(key) for key in range(500)]),

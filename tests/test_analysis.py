@@ -31,7 +31,8 @@ def test_a_second_full_run_reuses_the_models(spark, awkward_dir, tmp_path):
         assert summary[name] == pytest.approx(metrics[name])
     assert sum(summary[label] for label in LABELS) == summary["tickets"]
 
-    assert_same_rows(dicts(analysis.full_analysis_run(spark, awkward_dir, str(tmp_path))), [summary])
+    again = analysis.full_analysis_run(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(dicts(again), [summary])
     assert saved_models(tmp_path) == ["churn", "satisfaction", "sentiment"]
     assert Workspace(spark, tmp_path).warehouse.metrics.read().count() == 2 * len(metrics)
 
@@ -41,7 +42,8 @@ def test_an_enriched_file_is_summed_up_by_status(spark, awkward_dir, tmp_path):
     summary = by_key(analysis.process_enriched_run(spark, awkward_dir), "status_name")
     write_table(tmp_path, "tickets", read_table(awkward_dir, "saved_tickets"))
     write_table(tmp_path, "satisfaction_ratings", read_table(awkward_dir, "satisfaction_ratings"))
-    (progress,), (csat,) = sql_rows("enrichment_counts", awkward_dir), sql_rows("csat_score", tmp_path)
+    (progress,) = sql_rows("enrichment_counts", awkward_dir)
+    (csat,) = sql_rows("csat_score", tmp_path)
     overall = {name: metrics_of(tmp_path)[name] for name in ("csat", "nps", "ces")} | {
         "total_tickets": progress["saved"],
         "enriched": progress["enriched_lenient"],
@@ -73,10 +75,12 @@ def test_a_run_stops_without_tickets(spark, tmp_path):
 
 @pytest.mark.slow
 def test_saved_models_score_as_the_trained_ones(spark, awkward_dir):
-    report = {(r["run_no"], r["model"]): r for r in dicts(analysis.models_load_or_train(spark, awkward_dir))}
-    tickets, customers = (len(sql_rows(job, awkward_dir)) for job in ("merge_ratings", "churn_target"))
-    assert len(report) == 6
-    for model, rows in {"sentiment": tickets, "churn": customers, "satisfaction": customers}.items():
+    runs = dicts(analysis.models_load_or_train(spark, awkward_dir))
+    report = {(row["run_no"], row["model"]): row for row in runs}
+    tickets = len(sql_rows("merge_ratings", awkward_dir))
+    customers = len(sql_rows("churn_target", awkward_dir))
+    assert len(runs) == 6
+    for model, rows in [("sentiment", tickets), ("churn", customers), ("satisfaction", customers)]:
         first, second = report[1, model], report[2, model]
         assert (first["action"], second["action"]) == ("trained", "loaded")
         assert first["rows_scored"] == second["rows_scored"] == rows
@@ -86,7 +90,8 @@ def test_saved_models_score_as_the_trained_ones(spark, awkward_dir):
 
 def test_a_missing_or_damaged_model_is_trained_afresh(spark, tmp_path):
     store = Workspace(spark, tmp_path).models
-    model = SentimentModel(Vocabulary(["bom"], [1.5]), ["a", "b"], [[0.1], [-0.1]], [0.0, 0.0], "pt")
+    vocabulary = Vocabulary(["bom"], [1.5])
+    model = SentimentModel(vocabulary, ["positive", "negative"], [[0.1], [-0.1]], [0.0, 0.0], "pt")
     with pytest.raises(ModelUnavailable, match="No mood model"):
         store.load("mood", SentimentModel)
     store.save("mood", model)

@@ -52,7 +52,8 @@ def test_shapley_values_equal_the_definition(spark, model, points):
         assert found == pytest.approx(expected, abs=tolerance)
         assert found["unused"] == 0
         assert values["a"]["base_value"] == pytest.approx(worth[coalitions[0]])
-        assert values["a"]["base_value"] + sum(found.values()) == pytest.approx(values["a"]["score"])
+        assert values["a"]["score"] == pytest.approx(worth[coalitions[-1]])
+        assert sum(found.values()) == pytest.approx(worth[coalitions[-1]] - worth[coalitions[0]])
 
 
 def test_importance_ranks_and_cuts(spark, model, points):

@@ -108,11 +108,12 @@ class TestFullSizeModels:
         assert folds[0]["auc_std"] == pytest.approx(np.std(areas))
 
     def test_high_risk_customers(self, run, medium_dir, risks):
-        listed, contacts = by_key(run(jobs.high_risk_customers), KEY), latest_by_id(medium_dir, "contacts")
+        listed = by_key(run(jobs.high_risk_customers), KEY)
+        emails = {key: row["email"] for key, row in latest_by_id(medium_dir, "contacts").items()}
         assert listed and listed.keys() == {key for key, risk in risks.items() if risk > 0.7}
-        assert all(row["email"] == contacts.get(key, {}).get("email") for key, row in listed.items())
+        assert all(row["email"] == emails.get(key) for key, row in listed.items())
 
-    def test_churn_contributions_add_up_and_give_the_importances(self, spark, medium_dir, run, risks):
+    def test_contributions_add_up_and_give_the_importances(self, spark, medium_dir, run, risks):
         sample = by_key(jobs.explanation_sample(spark, medium_dir), KEY)
         totals, importances = {}, defaultdict(float)
         for row in dicts(run(jobs.churn_shapley_values)):
@@ -139,8 +140,9 @@ class TestFullSizeModels:
     def test_boosted_satisfaction(self, spark, medium_dir):
         rows = dicts(jobs.satisfaction_boosted(spark, medium_dir))
         assert all((row["split"] == "unused") == (row["satisfaction"] is None) for row in rows)
-        tested = [(r["satisfaction"], r["satisfaction_score"]) for r in rows if r["split"] == "test"]
-        assert r2(*zip(*tested)) > 0.9
+        tested = [row for row in rows if row["split"] == "test"]
+        truth = [row["satisfaction"] for row in tested]
+        assert r2(truth, [row["satisfaction_score"] for row in tested]) > 0.9
 
     def test_sentiment_drives_satisfaction(self, run):
         ranked = by_key(run(jobs.satisfaction_feature_importance), "position")
@@ -148,7 +150,8 @@ class TestFullSizeModels:
 
     def test_local_explanations_cover_both_predictions(self, run, risks, contentment):
         rows = dicts(run(jobs.customer_local_explanations))
-        assert len(rows) == len({(r["model"], r[KEY], r["position"]) for r in rows}) == 10 * len(risks)
+        places = {(row["model"], row[KEY], row["position"]) for row in rows}
+        assert len(rows) == len(places) == 10 * len(risks)
         predictions = {"churn": risks, "satisfaction": contentment}
         assert all(row["prediction"] == predictions[row["model"]][row[KEY]] for row in rows)
         leading = [r for r in rows if r["model"] == "satisfaction" and r["position"] == 1]

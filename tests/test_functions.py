@@ -22,9 +22,9 @@ def test_time_texts(spark):
         "2024-03-05T17:30:00+05:30": noon,
         "2024-03-05T12:00:00.25": noon.replace(microsecond=250_000),
         "2024-03-05": noon.replace(hour=0),
-        **dict.fromkeys([None, "", "2024", "2023-02-29", "2024-03-05T12:00", "2024-03-05T24:00:00"]),
     }
-    assert_maps(spark, times.parse_instant, cases)
+    invalid = [None, "", "2024", "2023-02-29", "2024-03-05T12:00", "2024-03-05T24:00:00"]
+    assert_maps(spark, times.parse_instant, cases | dict.fromkeys(invalid))
 
 
 @pytest.mark.parametrize(
@@ -68,13 +68,15 @@ def test_cleaning(spark):
 def test_words_by_language(spark):
     sentence = "The LAMP de casa is a mess"
     assert_maps(spark, terms.words, {sentence: ["the", "lamp", "casa", "is", "mess"], None: []})
-    assert_maps(spark, partial(terms.words, language="en"), {sentence: ["lamp", "de", "casa", "mess"]})
+    english = partial(terms.words, language="en")
+    assert_maps(spark, english, {sentence: ["lamp", "de", "casa", "mess"]})
     with pytest.raises(ValueError, match="language"):
         terms.words("text", "xx")
 
 
 def test_status_names_and_codes(spark):
-    assert_maps(spark, codes.status_name, {5: "Closed", 9: "Unknown (9)", None: "Unknown (null)"}, "int")
+    names = {5: "Closed", 9: "Unknown (9)", None: "Unknown (null)"}
+    assert_maps(spark, codes.status_name, names, "int")
     assert_maps(spark, codes.status_code, {"Closed": 5, "closed": None, "Unknown (9)": None})
 
 

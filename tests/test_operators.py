@@ -93,7 +93,8 @@ def test_churn_counts_whole_days(spark):
     rows = [*((n, moment(-86400 * days)) for n, days in enumerate(days_ago)), (3, None)]
     profiles = frame(spark, "id int, last_updated_at timestamp", rows)
     marked = customers.with_churn(profiles, moment()).select("id", "days_since_last", "churn")
-    assert sorted(map(tuple, marked.collect())) == [(0, 90, 0), (1, 91, 1), (2, -1, 0), (3, None, 0)]
+    expected = [(0, 90, 0), (1, 91, 1), (2, -1, 0), (3, None, 0)]
+    assert sorted(map(tuple, marked.collect())) == expected
 
 
 def test_equal_means_give_a_satisfaction_of_zero(spark):

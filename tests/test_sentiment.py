@@ -23,7 +23,7 @@ def chances(model: SentimentModel, words: list[str]) -> dict[str, float]:
     known = plain_text.terms(words)
     places = {term: n for n, term in enumerate(model.vocabulary.terms) if term in known}
     vector = plain_text.vector(words, {term: model.vocabulary.idf[n] for term, n in places.items()})
-    sums = [sum(slopes[places[t]] * value for t, value in vector.items()) for slopes in model.slopes]
+    sums = [sum(slopes[places[term]] * vector[term] for term in vector) for slopes in model.slopes]
     odds = np.exp(np.add(sums, model.intercepts))
     return dict(zip(model.labels, odds / odds.sum()))
 
@@ -79,14 +79,16 @@ def test_held_out_quality_on_given_labels(spark, medium_dir):
 def test_term_weights_reach_the_optimum(spark, request, tables):
     folder = request.getfixturevalue(tables)
     examples = plain_text.examples(folder)
-    idf = {t["term"]: t["idf"] for t in plain_text.vocabulary([e["cleaned_text"] for e in examples])}
-    vectors = [plain_text.vector(plain_text.words(e["cleaned_text"]), idf) for e in examples]
+    texts = [example["cleaned_text"] for example in examples]
+    idf = {row["term"]: row["idf"] for row in plain_text.vocabulary(texts)}
+    vectors = [plain_text.vector(plain_text.words(text), idf) for text in texts]
     x = np.array([[*(vector.get(term, 0) for term in idf), 1] for vector in vectors])
     truth = np.array([[e["label"] == label for label in sentiment.LABELS] for e in examples])
     weight = truth @ (len(x) / 3 / truth.sum(axis=0))
 
-    fitted = {(r.label, r.term): r.weight for r in jobs.sentiment_term_weights(spark, folder).collect()}
-    w = np.array([[fitted.pop((label, t)) for label in sentiment.LABELS] for t in [*idf, "(intercept)"]])
+    rows = jobs.sentiment_term_weights(spark, folder).collect()
+    fitted, terms = {(row.label, row.term): row.weight for row in rows}, [*idf, "(intercept)"]
+    w = np.array([[fitted.pop((label, term)) for label in sentiment.LABELS] for term in terms])
     assert not fitted
     assert w[-1].sum() == pytest.approx(0, abs=1e-9)
 
@@ -182,7 +184,8 @@ def test_texts_without_shared_terms_give_an_undecided_model(spark):
     examples = frame(spark, EXAMPLE, [(1, "sim", "positive"), (2, "nunca", "negative")])
     model = sentiment.fit(examples, {"positive": 1, "negative": 1})
     assert [row["sentiment_score"] for row in dicts(model.predict(examples))] == [0.5, 0.5]
-    assert [row["weight"] for row in dicts(word_attribution.explain_words(model, examples))] == [0, 0]
+    explained = dicts(word_attribution.explain_words(model, examples))
+    assert [row["weight"] for row in explained] == [0, 0]
 
 
 def test_one_label_is_not_enough(spark):

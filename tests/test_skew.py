@@ -13,7 +13,7 @@ from ticketlens.plans import customers, kpis, text
 def test_lookup_join_spreads_a_hot_key(spark, many_partitions):
     facts = spark.range(0, 3000, 1, 8).selectExpr("id", "IF(id % 3 < 2, 1, nullif(id, 2)) AS key")
     names = spark.range(100).selectExpr("id AS key", "string(id) AS name")
-    joined = lookup_join(facts, names, "key", hot_key_rows=500)
+    joined = lookup_join(facts, names, "key", rows_per_salt=100)
     assert by_key(joined) == by_key(facts.join(names, "key", "left"))
     sizes = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
     assert max(size for _, size in sizes) < 1000
@@ -22,17 +22,15 @@ def test_lookup_join_spreads_a_hot_key(spark, many_partitions):
 @pytest.mark.parametrize("descending", [False, True])
 def test_running_totals_equal_a_plain_scan(spark, many_partitions, descending):
     pick = random.Random(3)
-    rows = [
-        (step, pick.choice([5, 5, None, pick.randrange(20)]), pick.randint(-3, 3), pick.randrange(999))
-        for step in range(600)
-    ]
+    teams = [pick.choice([5, 5, None, pick.randrange(20)]) for _ in range(600)]
+    rows = [(n, team, pick.randint(-3, 3), pick.randrange(999)) for n, team in enumerate(teams)]
     table = frame(spark, "id int, team int, amount int, price int", rows)
-    totals = by_key(
-        running_totals(table, ["team"], ["id"], sums=["amount"], minima=["price"], descending=descending)
-    )
+    options = {"sums": ["amount"], "minima": ["price"], "descending": descending}
+    totals = by_key(running_totals(table, ["team"], ["id"], **options))
     assert len(totals) == len(rows)
-    for team in {row[1] for row in rows}:
-        ids, _, amounts, prices = zip(*sorted((r for r in rows if r[1] == team), reverse=descending))
+    for team in set(teams):
+        members = sorted((row for row in rows if row[1] == team), reverse=descending)
+        ids, _, amounts, prices = zip(*members)
         assert [totals[key]["running_amount"] for key in ids] == list(accumulate(amounts))
         assert [totals[key]["running_price"] for key in ids] == list(accumulate(prices, min))
         assert {totals[key]["overall_amount"] for key in ids} == {sum(amounts)}

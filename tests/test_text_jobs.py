@@ -107,7 +107,8 @@ def test_training_set_from_text(spark, data_dir):
             said = f"<{ticket['satisfaction_rating'].lower()}>"
             cues = {"positive": ["good", "satisfied", "<5>"], "negative": ["bad", "<1>"]}
             fitting = (label for label, words in cues.items() if any(w in said for w in words))
-            expected.append({"id": key, "cleaned_text": texts[key], "label": next(fitting, "neutral")})
+            label = next(fitting, "neutral")
+            expected.append({"id": key, "cleaned_text": texts[key], "label": label})
     assert_same_rows(dicts(sentiment.training_set_from_text(spark, data_dir)), expected)
 
 

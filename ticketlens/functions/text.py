@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Java's \w and \b count combining marks as letters, so word edges are spelled out. The literal
 # U+10400, a letter anyway, makes Java's lookbehind step over whole code points.
 _WORD = r"[\p{L}\p{N}_" + "\U00010400]"
-_EDGE = f"(?:(?<!{_WORD})(?={_WORD})|(?<={_WORD})(?!{_WORD}))"
+_EDGE = f"(?:(?={_WORD})(?<!{_WORD})|(?!{_WORD})(?<={_WORD}))"
 
 # E-mail addresses, Brazilian phone numbers, personal (CPF) and company (CNPJ) tax numbers and
 # card numbers. A match is replaced by its kind in brackets.
@@ -26,9 +26,11 @@ URL_PATTERN = r"https?://[!$-_a-z]+"
 STANDARD_ORDER = ("EMAIL", "PHONE", "CPF", "CNPJ", "CARD")
 SPECIFIC_FIRST = ("EMAIL", "CARD", "CNPJ", "CPF", "PHONE")
 
-# Every match of a number pattern holds three digits followed by five digits or separators. One
-# scan for that spares most texts four slower ones.
+# Two cheap tests that every match of a number pattern passes. The first rules out most texts, and
+# the second most positions in the others.
 _LONG_NUMBER = r"(?U)\d\d\d[\d\s./-]{5}"
+_NUMBER_START = r"(?=[\d+(])"
+
 _SYMBOLS_AND_SPACES = r"[^\p{L}\p{N}_.,!?;:()\[\]{}\-]+"
 
 
@@ -60,9 +62,15 @@ def markers_added(original: str, masked: str, kind: str | None = None) -> Column
     return F.expr(f"int(({marker_bytes(masked)} - {marker_bytes(original)}) DIV {len(marker)})")
 
 
+def mask_urls(column: Column | str) -> Column:
+    """Replace web addresses by ``[URL]``."""
+    return F.regexp_replace(column, URL_PATTERN, "[URL]")
+
+
 def nfkd(text: Column) -> Column:
     """Unicode compatibility decomposition of a non-null text, by the ICU library in Spark."""
-    return F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), text, F.lit(True))
+    normalizer, compatibility = F.lit("com.ibm.icu.text.Normalizer"), F.lit(True)
+    return F.java_method(normalizer, F.lit("decompose"), text, compatibility)
 
 
 def clean_text(column: Column | str, *, strip_marks: bool = False) -> Column:
@@ -74,12 +82,12 @@ def clean_text(column: Column | str, *, strip_marks: bool = False) -> Column:
     text = nfkd(mask_pii(column))
     if strip_marks:
         text = F.regexp_replace(text, r"\p{M}+", "")
-    text = F.regexp_replace(text, URL_PATTERN, "[URL]")
-    return F.trim(F.regexp_replace(text, _SYMBOLS_AND_SPACES, " "))
+    return F.trim(F.regexp_replace(mask_urls(text), _SYMBOLS_AND_SPACES, " "))
 
 
 def _mask(text: Column, kinds: Sequence[str]) -> Column:
     for kind in kinds:
-        pattern = "(?U)" + PII_PATTERNS[kind].replace(r"\b", _EDGE)
+        start = "" if kind == "EMAIL" else _NUMBER_START
+        pattern = "(?U)" + start + PII_PATTERNS[kind].replace(r"\b", _EDGE)
         text = F.regexp_replace(text, pattern, f"[{kind}]")
     return text

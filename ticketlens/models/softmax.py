@@ -115,7 +115,9 @@ def _loss_and_gradient(block: _Block, coefficients: np.ndarray) -> np.ndarray:
     return np.append(-(log_chances * truth * block.weight).sum(), gradient)
 
 
-def _weighted_sums(block: _Block, weights: np.ndarray, values: np.ndarray, width: int) -> np.ndarray:
+def _weighted_sums(
+    block: _Block, weights: np.ndarray, values: np.ndarray, width: int
+) -> np.ndarray:
     return np.append(np.bincount(block.feature, weights[block.row] * values, width), weights.sum())
 
 

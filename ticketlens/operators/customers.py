@@ -34,7 +34,7 @@ def customer_profiles(tickets: DataFrame, reopened_status: int = REOPENED) -> Da
     tickets costs no more than any other. ``avg_priority``, ``mean_score`` and ``last_updated_at``
     are null where a customer has no such values; the other means are then 0.
     """
-    tickets = with_missing_columns(with_instants(tickets, "created_at", "updated_at"), STORED_TICKET)
+    tickets = with_missing_columns(with_instants(tickets), STORED_TICKET)
     return (
         tickets.where("requester_id IS NOT NULL")
         .withColumn("hours", response_hours())

@@ -43,7 +43,10 @@ def enrich(
     tickets = with_missing_columns(tickets, ENRICHED_TICKET)
     fields = ["description", "description_text", *includes]
     found = details.select("id", F.struct(*fields).alias("_details"))
-    joined = lookup_join(tickets, found, "id") if repeated_ids else tickets.join(found, "id", "left")
+    if repeated_ids:
+        joined = lookup_join(tickets, found, "id")
+    else:
+        joined = tickets.join(found, "id", "left")
 
     action = F.expr("IF(_details IS NULL, 'no_details', 'applied')")
     if skip_enriched:
@@ -94,17 +97,24 @@ def merge_progress(saved: DataFrame, batch: DataFrame, *, keep_saved: bool = Fal
     The ``outcome`` of a new id is ``added``. A saved row is ``replaced`` only if it is not
     enriched and the batch's row is, and never under ``keep_saved``; otherwise it is ``kept``.
     """
-    rows = saved.selectExpr("*", "true AS _is_saved").unionByName(
-        batch.selectExpr("*", "false AS _is_saved"), allowMissingColumns=True
-    )
-    precedence = F.col("_is_saved") if keep_saved else F.struct(is_enriched(), "_is_saved")
-    winners = rows.groupBy("id").agg(
-        F.max_by(F.struct(*rows.columns), precedence).alias("winner"),
-        F.bool_or("_is_saved").alias("was_saved"),
+    saved = with_missing_columns(saved, ENRICHED_TICKET)
+
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        row, done = F.struct(*saved.columns).alias(name), is_enriched().alias(f"{name}_done")
+        return with_missing_columns(rows, saved.schema).select("id", row, done)
+
+    outcome = F.expr(f"""CASE
+        WHEN saved IS NULL THEN 'added'
+        WHEN fresh_done AND NOT saved_done AND NOT {keep_saved} THEN 'replaced'
+        ELSE 'kept'
+    END""")
+    return (
+        packed(saved, "saved")
+        .join(packed(batch, "fresh"), "id", "full")
+        .withColumn("outcome", outcome)
+        .selectExpr("IF(outcome = 'kept', saved, fresh) AS winner", "outcome")
+        .select("winner.*", "outcome")
     )
-    return winners.selectExpr(
-        "winner.*", "IF(winner._is_saved, 'kept', IF(was_saved, 'replaced', 'added')) AS outcome"
-    ).drop("_is_saved")
 
 
 def _progress_per_id(listed: DataFrame, saved: DataFrame) -> DataFrame:

@@ -84,7 +84,8 @@ def all_kpis(
     mean over customers with a reopening; if there are none, a tenth of the mean n.
     """
     reopened = F.expr(f"count_if(status = {reopened_status}) AS reopened")
-    per_customer = _tallies(tickets, list(dict.fromkeys([*by, "requester_id"])), sla_hours, reopened)
+    customer = by if "requester_id" in by else [*by, "requester_id"]
+    per_customer = _tallies(tickets, customer, sla_hours, reopened)
     known = "requester_id IS NOT NULL"
     totals = per_customer.groupBy(*by).agg(
         *[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _TALLIES],
@@ -179,7 +180,7 @@ def nps_by_rating_text(tickets: DataFrame, *, strict: bool = False) -> DataFrame
 
 
 def _facts(tickets: DataFrame, sla_hours: float) -> DataFrame:
-    tickets = with_missing_columns(with_instants(tickets, "created_at", "updated_at"), STORED_TICKET)
+    tickets = with_missing_columns(with_instants(tickets), STORED_TICKET)
     resolved = F.expr(f"status = {RESOLVED}")
     return tickets.withColumns(
         {

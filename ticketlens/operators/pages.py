@@ -70,13 +70,14 @@ def _records(pages: DataFrame) -> DataFrame:
         .selectExpr("*", f"try_cast(element AS STRUCT<{fields}>) AS record")
         .selectExpr("*", f"{_ticket_id('record.id')} AS id")
     )
+    others = [field for field in TICKET_FIELDS if field.name != "id"]
     return records.selectExpr(
         "page_id",
         "coalesce(place + 1, 0) AS position",
         "CASE WHEN place IS NULL THEN 'bad_page' WHEN id IS NULL THEN 'bad_id' END AS problem",
         "IF(id IS NULL, coalesce(body, to_json(element)), NULL) AS raw_text",
         "id",
-        *[f"IF(id IS NULL, NULL, {_typed(f)}) AS {f.name}" for f in TICKET_FIELDS if f.name != "id"],
+        *[f"IF(id IS NULL, NULL, {_typed(f)}) AS {f.name}" for f in others],
         "fetched_at",
     )
 

@@ -1,7 +1,6 @@
 """Masked copies of free text, and an audit of what the masking finds."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ticketlens.functions.text import SPECIFIC_FIRST, STANDARD_ORDER, markers_added, mask_pii
 

@@ -1,5 +1,6 @@
 """A join and a running total that stay balanced when one key holds much of the data."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -7,29 +8,31 @@ from pyspark.sql import functions as F
 
 from ticketlens.runtime import checkpoint
 
-HOT_KEY_ROWS = 50_000
+ROWS_PER_SALT = 5_000
+MAX_SALTS = 100_000
 MAX_HOT_KEYS = 1_000
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, key: str, hot_key_rows: int = HOT_KEY_ROWS
+    facts: DataFrame, lookup: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:
-    """Left-join ``facts`` to a table with one row per key, spreading hot keys over many tasks.
+    """Left-join ``facts`` to a table with one row per integer key, spreading out hot keys.
 
     Adaptive execution cannot split a skewed join when one side comes straight from an
-    aggregation, as a deduplicated table does. So the heaviest keys are counted first; their facts
-    are salted by input partition and their lookup rows repeated once per salt. All other keys,
-    none of which can hold more than a thousandth of a large table, join as usual.
+    aggregation, as a deduplicated table does. So the heaviest keys are counted first. Each gets
+    salts in proportion to its rows, which are dealt out by input partition, and its lookup row is
+    repeated once per salt. The other keys, each under a thousandth of a large table, join as usual.
     """
-    heaviest = facts.groupBy(key).count().where(f"count >= {hot_key_rows}").orderBy(F.desc("count"))
-    hot_keys = [row[key] for row in heaviest.take(MAX_HOT_KEYS)]
-    if not hot_keys:
+    counts = facts.groupBy(key).count().where(f"{key} IS NOT NULL AND count > {rows_per_salt}")
+    heaviest = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    hot = {value: min(math.ceil(rows / rows_per_salt), MAX_SALTS) for value, rows in heaviest}
+    if not hot:
         return facts.join(lookup, key, "left")
 
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    width = F.when(F.col(key).isin(hot_keys), salts).otherwise(1)
-    salted = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), width))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), width - 1)))
+    widths = ", ".join(f"{value}L, {width}L" for value, width in hot.items())
+    salts = f"IF({key} IN ({', '.join(map(str, hot))}), map({widths})[{key}], 1)"
+    salted = facts.selectExpr("*", f"pmod(spark_partition_id(), {salts}) AS _salt")
+    repeated = lookup.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS _salt")
     return salted.join(repeated, [key, "_salt"], "left").drop("_salt")
 
 

@@ -88,10 +88,12 @@ def consume(rows: DataFrame) -> None:
 
 
 def is_readable(rows: DataFrame) -> bool:
-    """Whether all files behind ``rows`` can be read to their end. A failure is logged."""
+    """Whether all files behind ``rows`` can be read to their end. Other failures are raised."""
     try:
         consume(rows)
     except (Py4JJavaError, PySparkException) as error:
+        if "FAILED_READ_FILE" not in str(error):
+            raise
         log.warning("Unreadable input: %.500s", error)
         return False
     return True

@@ -47,10 +47,11 @@ class ModelStore:
         versions = self._versions(name).live()
         if not versions:
             raise ModelUnavailable(f"No {name} model is saved under {self.folder}; train it first.")
+        folder = versions[-1].path
         try:
-            model = kind.load(self.spark, versions[-1].path)
+            model = kind.load(self.spark, folder)
         except (Py4JJavaError, PySparkException, LookupError, TypeError, ValueError) as error:
-            raise ModelUnavailable(f"The {name} model at {versions[-1].path} is damaged.") from error
+            raise ModelUnavailable(f"The {name} model at {folder} is damaged.") from error
         self.actions[name] = "loaded"
         return model
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from ticketlens.operators.enrichment import enrich, is_enriched, resume_point
-from ticketlens.runtime import checkpoint
 from ticketlens.sources.datasets import KeyedDataset
 
 SAVES = 2
@@ -21,7 +20,7 @@ def enrich_resumably(
     if saves < 1:
         raise ValueError(f"A run needs at least one save, not {saves}.")
     known = resume_point(listed.selectExpr("*", "'new' AS origin"), progress.read())
-    pending = checkpoint(known.where(~is_enriched()))
+    pending = known.where(~is_enriched())
     for share in range(saves):
         in_share = f"pmod(xxhash64(id), {saves}) = {share}"
         progress.upsert(enrich(pending.where(in_share), details.where(in_share)))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticketlens.errors import MissingDataset
 from ticketlens.operators.versions import latest_fetch
 from ticketlens.schemas import RAW_TABLES
 from ticketlens.sources.files import Files, escape_glob
@@ -39,6 +40,8 @@ class RawTables:
 
     def stream(self, table: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
         """The table's files as a stream; a backlog is worked off in batches of bounded size."""
+        if not self.has(table):
+            raise MissingDataset(f"There is no table {table} under {self.folder} to stream.")
         reader = self.spark.readStream.schema(RAW_TABLES[table])
         # A stream refuses the plain path of a single file, but takes a pattern that matches it.
         pattern = self._pattern("{" + table + "}")

@@ -33,7 +33,7 @@ class Warehouse:
         agents: DataFrame | None = None,
         satisfaction_ratings: DataFrame | None = None,
     ) -> None:
-        """Clean raw records, one per id, and replace their tables; other tables stay as they are."""
+        """Clean raw records, one per id, and replace their tables, leaving the others alone."""
         writes = []
         if tickets is not None:
             prepared = prepare_tickets(tickets, satisfaction_ratings)

@@ -8,6 +8,7 @@ from ticketlens.functions.requests import WINDOW_SECONDS, is_unsafe, minute_limi
 from ticketlens.operators.rate_limits import classify
 from ticketlens.schemas import FLAG, INSTANT, LONG, TEXT, record
 from ticketlens.sources.datasets import KeyedDataset
+from ticketlens.streaming.repeats import first_arrivals
 from ticketlens.streaming.sinks import write_once
 
 SLIDE_SECONDS = 10
@@ -18,10 +19,9 @@ WINDOW_COUNT = record(WINDOW_KEY, calls=LONG, successful=LONG, unsafe=FLAG, over
 def watch_request_rate(calls: DataFrame, target: KeyedDataset) -> DataStreamWriter:
     """Keep in ``target`` the calls of every sliding minute, flagged near or over their limit."""
     window = F.window("ts", f"{WINDOW_SECONDS} seconds", f"{SLIDE_SECONDS} seconds")
+    typed = classify(calls).select("request_id", "collector_id", "request_type", "ts", "succeeded")
     counts = (
-        classify(calls)
-        .select("request_id", "collector_id", "request_type", "ts", "succeeded")
-        .dropDuplicates(["request_id"])
+        first_arrivals(typed, ["request_id"])
         .groupBy("collector_id", "request_type", window)
         .agg(F.expr("count(*) AS calls"), F.expr("count_if(succeeded) AS successful"))
         .withColumn("minute_limit", minute_limit())

@@ -12,6 +12,7 @@ from ticketlens.operators.versions import latest_fetch, merge_versions
 from ticketlens.runtime import cached
 from ticketlens.schemas import DATE, DOUBLE, ENRICHED_TICKET, FLAG, INSTANT, LONG, TEXT, record
 from ticketlens.sources.datasets import Dataset, KeyedDataset
+from ticketlens.streaming.repeats import first_arrivals
 from ticketlens.streaming.sinks import write_once
 
 ENRICHED_VERSION = record(ENRICHED_TICKET, has_details=FLAG)
@@ -46,23 +47,22 @@ def enrich_versions(versions: DataFrame, details: DataFrame, target: Dataset) ->
             flagged = enriched.selectExpr("*", "action = 'applied' AS has_details")
             target.append(flagged.drop("action"), tag)
 
-    return write_once(versions.dropDuplicates(_VERSION_KEY), target, append)
+    return write_once(first_arrivals(versions, _VERSION_KEY), target, append)
 
 
 def score_versions(versions: DataFrame, model: SentimentModel, target: Dataset) -> DataStreamWriter:
     """Append each distinct ticket version to ``target`` with its cleaned text and sentiment."""
-    fresh = versions.select(*_VERSION_KEY, "description").dropDuplicates(_VERSION_KEY)
+    fresh = first_arrivals(versions.select(*_VERSION_KEY, "description"), _VERSION_KEY)
     scored = model.predict(with_cleaned_text(fresh).drop("description"))
     return write_once(scored, target, target.append)
 
 
 def count_daily_tickets(versions: DataFrame, target: KeyedDataset) -> DataStreamWriter:
     """Keep the exact number of distinct tickets per UTC day of creation in ``target``."""
+    days = with_instants(versions).select("id", utc_date("created_at").alias("created_date"))
     counts = (
-        with_instants(versions, "created_at")
-        .select("id", utc_date("created_at").alias("created_date"))
+        first_arrivals(days, ["id", "created_date"])
         .dropna()
-        .dropDuplicates()
         .groupBy("created_date")
         .agg(F.expr("count(*) AS ticket_count"))
     )
