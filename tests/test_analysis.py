@@ -9,7 +9,8 @@ from tests.support import assert_same_rows, by_key, dicts, read_table, sql_rows,
 from ticketlens.errors import MissingDataset, ModelUnavailable
 from ticketlens.models.sentiment import LABELS, SentimentModel
 from ticketlens.models.tfidf import Vocabulary
-from ticketlens.plans import analysis
+from ticketlens.plans import analysis, dashboards
+from ticketlens.plans.customers import customer_scores_from_text
 from ticketlens.sources.workspace import Workspace
 
 
@@ -22,7 +23,7 @@ def saved_models(work_dir) -> list[str]:
 
 
 @pytest.mark.slow
-def test_a_second_full_run_reuses_the_models(spark, awkward_dir, tmp_path):
+def test_later_jobs_build_on_a_full_run(spark, awkward_dir, tmp_path):
     (summary,) = dicts(analysis.full_analysis_run(spark, awkward_dir, str(tmp_path)))
     for table in ("tickets", "contacts", "agents"):
         assert summary[table] == len({row["id"] for row in read_table(awkward_dir, table)})
@@ -33,6 +34,12 @@ def test_a_second_full_run_reuses_the_models(spark, awkward_dir, tmp_path):
 
     again = analysis.full_analysis_run(spark, awkward_dir, str(tmp_path))
     assert_same_rows(dicts(again), [summary])
+    charts = dashboards.dashboard_sentiments(spark, awkward_dir, str(tmp_path))
+    shares = dict(charts.where("bucket = 'all'").select("label", "ticket_count").collect())
+    assert shares == {label: summary[label] for label in LABELS}
+
+    scored = dicts(customer_scores_from_text(spark, awkward_dir, str(tmp_path)))
+    assert len(scored) == len(sql_rows("churn_target", awkward_dir))
     assert saved_models(tmp_path) == ["churn", "satisfaction", "sentiment"]
     assert Workspace(spark, tmp_path).warehouse.metrics.read().count() == 2 * len(metrics)
 

@@ -157,6 +157,13 @@ class TestFullSizeModels:
         leading = [r for r in rows if r["model"] == "satisfaction" and r["position"] == 1]
         assert np.mean([r["feature"] == "avg_sentiment" and r["weight"] > 0 for r in leading]) > 0.9
 
+    def test_predicted_sentiment_can_stand_in_for_labels(self, spark, medium_dir):
+        scored = dicts(jobs.customer_scores_from_text(spark, medium_dir))
+        truth = column("churn_target", medium_dir, "churn")
+        assert sorted(row[KEY] for row in scored) == sorted(truth)
+        assert auc([truth[r[KEY]] for r in scored], [r["churn_probability"] for r in scored]) > 0.8
+        assert all(0 <= row["satisfaction_score"] <= 10 for row in scored)
+
     def test_summary_agrees_with_the_predictions(self, run, risks, contentment):
         assert tuple(run(jobs.prediction_summary).first()) == (
             len(risks),

@@ -22,6 +22,8 @@ from ticketlens.sources.model_store import ModelStore
 
 NAME = "satisfaction"
 INDEPENDENT_FEATURES = tuple(name for name in SATISFACTION_FEATURES if name != "avg_sentiment")
+# In squared points. A split that gains less moves predictions by about 0.03 on a scale of 10.
+MIN_GAIN = 1e-3
 _REPORT = record(
     examples=LONG,
     test_rows=LONG,
@@ -64,7 +66,7 @@ def train(
     )
     stages = [
         StandardScaler(withMean=True, inputCol="features", outputCol="standardised"),
-        settings.regressor().setFeaturesCol("standardised"),
+        settings.regressor(MIN_GAIN).setFeaturesCol("standardised"),
     ]
     count = sum(split.training_counts(without).values())
     return TreeModel.fit(rows, count, features, stages, settings.model_type)

@@ -47,10 +47,10 @@ class TreeSettings:
             return RandomForestClassifier(weightCol="weight", **self._parameters())
         return GBTClassifier(**self._parameters())
 
-    def regressor(self) -> Estimator:
-        """An unfitted regressor that considers every feature at each split."""
+    def regressor(self, min_gain: float = 0.0) -> Estimator:
+        """An unfitted regressor that splits a node only if its variance drops by ``min_gain``."""
         kind = RandomForestRegressor if self.model_type == RANDOM_FOREST else GBTRegressor
-        return kind(featureSubsetStrategy="all", **self._parameters())
+        return kind(featureSubsetStrategy="all", minInfoGain=min_gain, **self._parameters())
 
     def _parameters(self) -> dict:
         shared = {"labelCol": "target", "maxDepth": self.max_depth, "seed": self.seed}

@@ -1,7 +1,7 @@
 """Jobs that train, apply and explain the churn and satisfaction models.
 
-Tickets take their sentiment from the hand-given labels. ``as_of`` is the moment from which a
-customer's quiet days are counted.
+Unless a job says otherwise, tickets take their sentiment from the hand-given labels. ``as_of``
+is the moment up to which a customer's quiet days are counted.
 """
 
 from functools import partial
@@ -21,6 +21,7 @@ from ticketlens.operators.customers import (
     with_satisfaction,
 )
 from ticketlens.plans.inputs import AS_OF, current_tickets, model_customers
+from ticketlens.plans.stages import has_stored_sentiment, score_stored_tickets, store_tickets
 from ticketlens.runtime import concurrently
 from ticketlens.sources.raw import RawTables
 from ticketlens.sources.workspace import Workspace
@@ -232,9 +233,7 @@ def prediction_summary(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, as_of: Moment = AS_OF
 ) -> DataFrame:
     """Count the customers predicted to churn or at high risk, and average their satisfaction."""
-    customers = _customers(spark, data_dir, as_of)
-    churn_model, satisfaction_model = _both_models(Workspace(spark, work_dir), customers)
-    scored = satisfaction.predict(satisfaction_model, churn.predict(churn_model, customers))
+    scored = _with_both_scores(Workspace(spark, work_dir), _customers(spark, data_dir, as_of))
     return scored.selectExpr(
         "count(*) AS customers",
         "count_if(churn_prediction = 1) AS predicted_churn",
@@ -243,6 +242,23 @@ def prediction_summary(
     )
 
 
+def customer_scores_from_text(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, as_of: Moment = AS_OF
+) -> DataFrame:
+    """Score every customer's churn and satisfaction from predicted instead of given sentiment.
+
+    It uses the tickets and models that an analysis run left in the workspace, and builds whatever
+    is missing. No hand-given label is needed.
+    """
+    workspace = Workspace(spark, work_dir)
+    if not has_stored_sentiment(workspace):
+        store_tickets(RawTables(spark, data_dir), workspace)
+        score_stored_tickets(workspace)
+    customers = model_customers(workspace.warehouse.tickets.read(), as_of)
+    scores = ("churn_probability", "churn_prediction", "satisfaction_score")
+    return _with_both_scores(workspace, customers).select("requester_id", "ticket_count", *scores)
+
+
 def _customers(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> DataFrame:
     return model_customers(current_tickets(spark, data_dir, labelled=True), as_of)
 
@@ -257,3 +273,8 @@ def _churn_model_and_customers(
 def _both_models(workspace: Workspace, customers: DataFrame) -> list[TreeModel]:
     fits = [partial(m.load_or_train, workspace.models, customers) for m in (churn, satisfaction)]
     return concurrently(workspace.spark, *fits)
+
+
+def _with_both_scores(workspace: Workspace, customers: DataFrame) -> DataFrame:
+    churn_model, satisfaction_model = _both_models(workspace, customers)
+    return satisfaction.predict(satisfaction_model, churn.predict(churn_model, customers))

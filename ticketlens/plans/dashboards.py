@@ -1,4 +1,8 @@
-"""Jobs that produce the data of the dashboard's pages. None of them writes anything."""
+"""Jobs that produce the data of the dashboard's pages. None of them adds a row to any table.
+
+They read the raw tickets, or with ``work_dir`` the tickets that an analysis run stored there,
+predicted sentiment included.
+"""
 
 from collections.abc import Collection
 
@@ -6,40 +10,56 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketlens.operators import dashboards
 from ticketlens.plans.inputs import current_tickets
+from ticketlens.sources.workspace import Workspace
 
 
-def dashboard_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_overview(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Give the headline numbers and the ticket counts by status, priority and day."""
-    return dashboards.overview(current_tickets(spark, data_dir, rated=True))
+    return dashboards.overview(_tickets(spark, data_dir, work_dir, rated=True))
 
 
-def dashboard_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_metrics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Give CSAT, the NPS chart and the service-level card in one row."""
-    return dashboards.metrics_card(current_tickets(spark, data_dir, rated=True))
+    return dashboards.metrics_card(_tickets(spark, data_dir, work_dir, rated=True))
 
 
-def dashboard_sentiments(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_sentiments(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Give the shares of the sentiment labels, their daily counts and a confidence histogram."""
-    return dashboards.sentiment_charts(current_tickets(spark, data_dir, labelled=True))
+    return dashboards.sentiment_charts(_tickets(spark, data_dir, work_dir, labelled=True))
 
 
 def dashboard_ticket_list(
     spark: SparkSession,
     data_dir: str,
+    work_dir: str | None = None,
     *,
     statuses: Collection[str] | None = ("Open", "Pending", "Waiting on Customer"),
     priorities: Collection[int] | None = (3, 4),
 ) -> DataFrame:
     """List tickets by status name and priority: by default the pressing ones, with None all."""
-    tickets = current_tickets(spark, data_dir, labelled=True)
+    tickets = _tickets(spark, data_dir, work_dir, labelled=True)
     return dashboards.ticket_list(tickets, statuses, priorities)
 
 
-def ticket_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticket_filter_options(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """List the choices of the ticket list's status and priority filters."""
-    return dashboards.filter_options(current_tickets(spark, data_dir))
+    return dashboards.filter_options(_tickets(spark, data_dir, work_dir))
 
 
-def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_distribution(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Count tickets per status, with each status's share and rank."""
-    return dashboards.status_shares(current_tickets(spark, data_dir))
+    return dashboards.status_shares(_tickets(spark, data_dir, work_dir))
+
+
+def _tickets(spark: SparkSession, data_dir: str, work_dir: str | None, **joined: bool) -> DataFrame:
+    if work_dir:
+        return Workspace(spark, work_dir).warehouse.tickets.read()
+    return current_tickets(spark, data_dir, **joined)

@@ -7,7 +7,7 @@ from ticketlens.models.word_attribution import TOP_WORDS, explain_words
 from ticketlens.operators.preparation import with_cleaned_text
 from ticketlens.operators.sampling import SEED, TEST_SHARE
 from ticketlens.plans.inputs import current_tickets, rated_texts
-from ticketlens.plans.stages import score_stored_tickets
+from ticketlens.plans.stages import score_stored_tickets, store_tickets
 from ticketlens.runtime import checkpoint
 from ticketlens.schemas import small_table
 from ticketlens.sources.raw import RawTables
@@ -60,9 +60,8 @@ def sentiment_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_predict(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store every ticket with its predicted sentiment, training the model if none is saved."""
-    raw, workspace = RawTables(spark, data_dir), Workspace(spark, work_dir)
-    answers = raw.rows("satisfaction_ratings") if raw.has("satisfaction_ratings") else None
-    workspace.warehouse.load(raw.current("tickets"), satisfaction_ratings=answers)
+    workspace = Workspace(spark, work_dir)
+    store_tickets(RawTables(spark, data_dir), workspace)
     return score_stored_tickets(workspace).select("id", "sentiment_label", "sentiment_score")
 
 

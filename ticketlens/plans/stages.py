@@ -1,4 +1,4 @@
-"""The stages that an analysis run takes once the tickets are stored."""
+"""Stages around the stored tickets table that several jobs share."""
 
 import logging
 from collections.abc import Callable
@@ -12,6 +12,7 @@ from ticketlens.models import churn, satisfaction, sentiment
 from ticketlens.operators.kpis import headline_metrics
 from ticketlens.plans.inputs import model_customers
 from ticketlens.runtime import concurrently
+from ticketlens.sources.raw import RawTables
 from ticketlens.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -25,7 +26,7 @@ def analyse_stored_tickets(workspace: Workspace, as_of: Moment) -> dict[str, flo
     A stage that fails is logged and the others still run. Sentiment is left alone if a stored
     ticket already has a label.
     """
-    if workspace.warehouse.tickets.read().where("sentiment_label IS NOT NULL").isEmpty():
+    if not has_stored_sentiment(workspace):
         _attempt("sentiment", score_stored_tickets, workspace)
     _, metrics = concurrently(
         workspace.spark,
@@ -35,6 +36,17 @@ def analyse_stored_tickets(workspace: Workspace, as_of: Moment) -> dict[str, flo
     return metrics or {}
 
 
+def store_tickets(raw: RawTables, workspace: Workspace) -> None:
+    """Replace the stored tickets with the raw ones, rated by the answers if any were delivered."""
+    answers = raw.rows("satisfaction_ratings") if raw.has("satisfaction_ratings") else None
+    workspace.warehouse.load(raw.current("tickets"), satisfaction_ratings=answers)
+
+
+def has_stored_sentiment(workspace: Workspace) -> bool:
+    """Whether any stored ticket has a sentiment label."""
+    return not workspace.warehouse.tickets.read().where("sentiment_label IS NOT NULL").isEmpty()
+
+
 def score_stored_tickets(workspace: Workspace) -> DataFrame:
     """Rewrite the stored tickets with their predicted sentiment, and return them."""
     table = workspace.warehouse.tickets

@@ -20,10 +20,14 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Ticket text compresses well and is costly to clean, so small shuffles still merit all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column operation slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_FEWEST_SLOW_ROWS_PER_TASK = 100
+_MOST_SLOW_ROWS_PER_TASK = 200_000
 
 
 def build_session(
@@ -100,11 +104,13 @@ def is_readable(rows: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Use every shuffle partition for a step whose cost per row is far above the row's size.
+    """Partition by row count for a step that takes milliseconds per row. Counts the rows.
 
-    Adaptive execution merges partitions by bytes, which would leave such a step with few tasks.
+    Adaptive execution sizes partitions by bytes, which would leave such a step with few tasks.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    fewest, most = count // _MOST_SLOW_ROWS_PER_TASK, count // _FEWEST_SLOW_ROWS_PER_TASK
+    return rows.repartition(max(1, fewest, min(cores, most)), key)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

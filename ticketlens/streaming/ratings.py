@@ -28,7 +28,9 @@ def track_agent_ratings(
     figures.create_if_missing()
 
     def apply(batch: DataFrame, tag: str) -> None:
-        with cached(_replacements(newest_answers(batch), newest_by_ticket.read())) as changes:
+        tickets = batch.select("ticket_id").distinct()
+        known = newest_by_ticket.read().join(tickets, "ticket_id", "left_semi")
+        with cached(_replacements(newest_answers(batch), known)) as changes:
             if not figures.commits.has(tag):
                 figures.replace(_adjusted(figures.read(), changes), tag)
             newest_by_ticket.upsert(changes.select("new.*"), tag)
