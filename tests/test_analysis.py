@@ -49,6 +49,7 @@ def test_an_enriched_file_is_summed_up_by_status(spark, awkward_dir, tmp_path):
     summary = by_key(analysis.process_enriched_run(spark, awkward_dir), "status_name")
     write_table(tmp_path, "tickets", read_table(awkward_dir, "saved_tickets"))
     write_table(tmp_path, "satisfaction_ratings", read_table(awkward_dir, "satisfaction_ratings"))
+    write_table(tmp_path, "sentiment_labels", [])
     (progress,) = sql_rows("enrichment_counts", awkward_dir)
     (csat,) = sql_rows("csat_score", tmp_path)
     overall = {name: metrics_of(tmp_path)[name] for name in ("csat", "nps", "ces")} | {
