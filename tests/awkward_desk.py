@@ -44,20 +44,20 @@ ODD_TIMES = [
 ]
 TEXT_PIECES = [
     "não funciona",
-    "não gostei",
+    "na\u0303o gostei",
     "ÓTIMO atendimento",
     "de que para",
     "<div>Olá,<br></div>",
     "ana.lima+x@example.com",
     "éana@example.org",
-    "éana@example.orǵ",
+    "e\u0301ana@example.org\u0301",
     "\U0001d400ana@example.org",
     "ana@example.org\U0001d400",
     ".-a@example.c|m|",
     "a@example.com.b@example.org",
     "+55 (11) 90000-0001",
     "2023 2024",
-    "1234 5678",
+    "1234\u00a05678",
     "１２３４５６７８",
     "000.000.001-91",
     "00000000191",
@@ -70,7 +70,7 @@ TEXT_PIECES = [
     "https://example.com/a?b=1#c",
     'HTTP://example.com "http://example.com/x"</a>',
     "ﬁm Straße ΟΔΟΣ İ ½ 日本語 \U0001f600",
-    "\t\r\n \u0085\x1f",
+    "\t\r\n\u2028\u0085\x1f",
     "'\\\"\x00",
     "a b c_d",
 ]
@@ -78,7 +78,7 @@ RATING_TEXTS = [
     *("good", "Dissatisfied", "not good", "BAD", "great price, bad delivery", "Excellent", "poor"),
     *("1", "2", "3", "4", "5", "03", "0", "9", "10", "5.0", " 4", "5\n", "５", "9" * 30, "ok", ""),
 ]
-TAGS = ["lamp", "Lamp", " lamp\t", " desk　", "desk, lamp,", "two words", "", ",", None]
+TAGS = ["lamp", "Lamp", " lamp\t", "\u00a0desk\u3000", "desk, lamp,", "two words", "", ",", None]
 ODD_RECORDS = [
     *("null", "7", '"text"', "[]", "{}", '"{\\"id\\": 1}"', '{"ID": 1}', '{"ticket": {"id": 1}}'),
     *('{"id": "007"}', '{"id": -3}', '{"id": "-3"}', '{"id": " 3"}', '{"id": ""}', '{"id": "３"}'),

@@ -7,7 +7,7 @@ from ticketlens import cli
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(cli, "build_session", lambda settings: spark)
 
 
 def test_help_lists_every_job():
@@ -17,7 +17,7 @@ def test_help_lists_every_job():
 
 def test_options_reach_the_job(spark, small_dir, tmp_path):
     output = str(tmp_path / "list")
-    options = ["--statuses", '["Closed"]', "--priorities", "null", "--output", output]
+    options = ["--statuses", "Closed", "--priorities", "null", "--output", output]
     assert cli.main(["dashboard_ticket_list", "--data-dir", small_dir, *options]) == 0
     listed = spark.read.parquet(output).collect()
     assert {row.status for row in listed} == {5}

@@ -8,7 +8,7 @@ import pytest
 from tests import plain_text
 from tests.support import by_key, dicts, frame, read_table
 from ticketlens.errors import NotEnoughExamples
-from ticketlens.models import sentiment, word_attribution
+from ticketlens.models import sentiment, softmax, word_attribution
 from ticketlens.models.sentiment import SentimentModel
 from ticketlens.models.tfidf import Vocabulary
 from ticketlens.plans import sentiment as jobs
@@ -192,3 +192,14 @@ def test_one_label_is_not_enough(spark):
     split = sentiment.split_examples(frame(spark, EXAMPLE, [(1, "sim", "positive")]))
     with pytest.raises(NotEnoughExamples, match="only 'positive'"):
         sentiment.train(split)
+
+
+def test_the_fit_does_not_depend_on_blocks_or_partitions(spark, awkward_dir, monkeypatch):
+    rows = [tuple(example.values()) for example in plain_text.examples(awkward_dir)]
+    examples, counts = frame(spark, EXAMPLE, rows), Counter(label for *_, label in rows)
+    whole = sentiment.fit(examples.coalesce(1), counts)
+    monkeypatch.setattr(softmax, "_BLOCK_ROWS", 7)
+    monkeypatch.setattr(softmax, "_RESULTS_PER_MERGE", 3)
+    scattered = sentiment.fit(examples.repartition(6), counts)
+    assert scattered.vocabulary == whole.vocabulary
+    assert np.allclose(scattered.slopes, whole.slopes, rtol=0, atol=1e-10)

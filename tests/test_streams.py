@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_same_rows, dicts, read_table, sql_rows, write_table
+from ticketlens.errors import MissingDataset
 from ticketlens.plans import streams
 from ticketlens.sources.commits import CommitFolder
 
@@ -40,3 +41,8 @@ def test_a_stream_cut_in_two_and_stopped_mid_batch(
         job(spark, data_dir, work_dir)
 
     assert_same_rows(dicts(job(spark, data_dir, work_dir)), sql_rows(job.__name__, awkward_dir))
+
+
+def test_a_stream_of_a_missing_table_is_an_error(spark, tmp_path):
+    with pytest.raises(MissingDataset, match="request_log"):
+        streams.stream_request_rate(spark, str(tmp_path))

@@ -60,13 +60,14 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("--data-dir", required=True, help="folder of the raw tables")
         command.add_argument("--output", help="new folder for the result; else its start is shown")
+        command.add_argument("--conf", action="append", default=[], metavar="SPARK_SETTING=VALUE")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.default is not parameter.empty:
                 command.add_argument(
                     "--" + parameter.name.replace("_", "-"),
-                    type=_json_or_text,
+                    type=_list_or_null if isinstance(parameter.default, tuple) else _json_or_text,
                     default=argparse.SUPPRESS,
-                    help=f"text or JSON (default: {parameter.default})",
+                    help=f"text or JSON (default: {json.dumps(parameter.default):.60})",
                 )
     return parser
 
@@ -75,11 +76,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and return the process's exit code."""
     options = vars(build_parser().parse_args(arguments))
     job, output = jobs()[options.pop("job")], options.pop("output")
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log = logging.getLogger("ticketlens")
     log.setLevel(logging.INFO)
     try:
-        result = job(build_session(), **options)
+        result = job(build_session(settings=settings), **options)
     except TicketLensError as error:
         log.error("%s", error)
         return 1
@@ -95,3 +97,8 @@ def _json_or_text(value: str) -> object:
         return json.loads(value)
     except ValueError:
         return value
+
+
+def _list_or_null(value: str) -> list | None:
+    parsed = _json_or_text(value)
+    return parsed if parsed is None or isinstance(parsed, list) else [parsed]

@@ -1 +1,5 @@
-"""Column rules. Each takes column names and returns a Column that is evaluated in the JVM."""
+"""Column rules, all evaluated in the JVM.
+
+Each takes the name of a column as SQL would write it, so ``requester.email`` reaches into a struct
+and a name with spaces needs backticks, and returns a Column.
+"""

@@ -46,7 +46,8 @@ def enrich(
     if repeated_ids:
         joined = lookup_join(tickets, found, "id")
     else:
-        joined = tickets.join(found, "id", "left")
+        # Deduplication leaves both sides partitioned and sorted by id, so merging them is free.
+        joined = tickets.join(found.hint("merge"), "id", "left")
 
     action = F.expr("IF(_details IS NULL, 'no_details', 'applied')")
     if skip_enriched:

@@ -70,7 +70,9 @@ def with_ratings(tickets: DataFrame, answers: DataFrame | None) -> DataFrame:
     chosen = newest_answers(answers).selectExpr(
         "ticket_id AS id", "score AS _score", "rating_label", "feedback", "true AS has_answer"
     )
-    joined = tickets.drop("rating_label", "feedback", "has_answer").join(chosen, "id", "left")
+    # Deduplication leaves both sides partitioned and sorted by id, so merging them is free.
+    unrated = tickets.drop("rating_label", "feedback", "has_answer")
+    joined = unrated.join(chosen.hint("merge"), "id", "left")
     return joined.withColumns(
         {
             "satisfaction_rating": F.coalesce(F.expr("double(_score)"), own_score(tickets)),

@@ -11,6 +11,7 @@ from ticketlens.operators.enrichment import is_enriched
 from ticketlens.operators.preparation import with_flat_collections, with_instants
 from ticketlens.operators.ratings import label_answers, label_distribution
 from ticketlens.operators.versions import merge_versions, since
+from ticketlens.plans.stages import upsert_target
 from ticketlens.runtime import concurrently
 from ticketlens.schemas import INSTANT, INT, LONG, TEXT, TICKET, record
 from ticketlens.sources.landing import land_entities
@@ -118,8 +119,7 @@ def tickets_json_roundtrip(
 def tickets_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge incremental pulls into the current-tickets table, which starts as the full pull."""
     raw = RawTables(spark, data_dir)
-    target = Workspace(spark, work_dir).current_tickets
-    target.create_if_missing(raw.current("tickets"))
+    target = upsert_target(raw, Workspace(spark, work_dir))
     merged = target.replace(merge_versions(target.read(), raw.rows("ticket_updates")))
     return with_instants(merged.select("id", "action", *VERSION_SUMMARY, "fetched_at"))
 

@@ -1,4 +1,4 @@
-"""Stages around the stored tickets table that several jobs share."""
+"""Steps on a workspace that several jobs share."""
 
 import logging
 from collections.abc import Callable
@@ -12,6 +12,7 @@ from ticketlens.models import churn, satisfaction, sentiment
 from ticketlens.operators.kpis import headline_metrics
 from ticketlens.plans.inputs import model_customers
 from ticketlens.runtime import concurrently
+from ticketlens.sources.datasets import KeyedDataset
 from ticketlens.sources.raw import RawTables
 from ticketlens.sources.workspace import Workspace
 
@@ -36,6 +37,14 @@ def analyse_stored_tickets(workspace: Workspace, as_of: Moment) -> dict[str, flo
     return metrics or {}
 
 
+def upsert_target(raw: RawTables, workspace: Workspace) -> KeyedDataset:
+    """The table of every raw ticket's newest version, which starts as the full pull."""
+    target = workspace.current_tickets
+    if not target.exists():
+        target.replace(raw.current("tickets"))
+    return target
+
+
 def store_tickets(raw: RawTables, workspace: Workspace) -> None:
     """Replace the stored tickets with the raw ones, rated by the answers if any were delivered."""
     answers = raw.rows("satisfaction_ratings") if raw.has("satisfaction_ratings") else None

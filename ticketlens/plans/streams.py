@@ -10,6 +10,7 @@ from ticketlens.operators.preparation import with_instants
 from ticketlens.plans.enrichment import ENRICHMENT_SUMMARY
 from ticketlens.plans.inputs import current_tickets
 from ticketlens.plans.landing import VERSION_SUMMARY
+from ticketlens.plans.stages import upsert_target
 from ticketlens.sources.raw import RawTables
 from ticketlens.sources.workspace import Workspace
 from ticketlens.streaming import ratings, requests, tickets
@@ -21,8 +22,7 @@ def stream_ticket_upsert(
 ) -> DataFrame:
     """Keep the current-tickets table, which starts as the full pull, up to date with updates."""
     raw, workspace = RawTables(spark, data_dir), Workspace(spark, work_dir)
-    target = workspace.current_tickets
-    target.create_if_missing(raw.current("tickets"))
+    target = upsert_target(raw, workspace)
     writer = tickets.upsert_tickets(raw.stream("ticket_updates"), target)
     drain(spark, writer, workspace.stream_checkpoint("current_tickets"))
     return with_instants(target.read().select("id", *VERSION_SUMMARY, "fetched_at"))
