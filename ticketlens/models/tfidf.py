@@ -35,11 +35,11 @@ def choose_vocabulary(documents: DataFrame, count: int, max_terms: int = MAX_TER
     term, where Spark's own vectoriser leaves them to chance. Each document lists its distinct
     terms ahead of all its terms, so one aggregation yields both counts.
     """
-    listed = documents.selectExpr("terms", "array_distinct(terms) AS once").selectExpr(
-        "size(once) AS distinct_terms", "posexplode(concat(once, terms)) AS (place, term)"
-    )
     return (
-        listed.groupBy("term")
+        documents.selectExpr("terms", "array_distinct(terms) AS once")
+        .selectExpr("*", "size(once) AS distinct_terms")
+        .selectExpr("distinct_terms", "posexplode(concat(once, terms)) AS (place, term)")
+        .groupBy("term")
         .agg(
             F.expr("count_if(place < distinct_terms) AS doc_count"),
             F.expr("count_if(place >= distinct_terms) AS occurrences"),

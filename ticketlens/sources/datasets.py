@@ -62,7 +62,7 @@ class Dataset:
         folders = [commit.path for commit in live]
         if loose and self.file_format == "json":
             foreign = read_json_files(self.spark, loose, self.schema)
-            return foreign.unionByName(self._scan(folders, self.schema))
+            return foreign.unionByName(self._scan(folders, self.schema)) if folders else foreign
         return self._scan(loose + folders, self.schema)
 
     def replace(self, rows: DataFrame, tag: str = "run") -> DataFrame:

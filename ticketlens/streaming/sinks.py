@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ticketlens.runtime import consume, default_settings
+from ticketlens.runtime import consume, default_settings, is_local
 from ticketlens.sources.datasets import Dataset
 
 # State grows with the keys ever seen, so it is kept on disk rather than on the heap.
@@ -40,8 +40,15 @@ def write_once(
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint_folder: str) -> StreamingQuery:
-    """Start a stream, or resume it from where its checkpoint folder says it stopped."""
-    with default_settings(spark, _STATE_SETTINGS):
+    """Start a stream, or resume it from where its checkpoint folder says it stopped.
+
+    The first start fixes the number of state partitions at ``spark.sql.shuffle.partitions``, so
+    choose it with room to grow. A local session that has not chosen gets one per core.
+    """
+    settings = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with default_settings(spark, settings):
         return writer.option("checkpointLocation", checkpoint_folder).start()
 
 
