@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_desk import write_awkward_desk
+from tests.planted_desk import write_planted_desk
 from ticketlens.runtime import build_session
 
 
@@ -12,6 +13,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Tests run many tiny queries, for which the JVM's optimising compiler never pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Not UTC, so that any result that depends on the session's zone fails its test.
@@ -40,6 +44,13 @@ def awkward_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def planted_dir(tmp_path_factory, awkward_dir) -> str:
+    folder = tmp_path_factory.mktemp("planted")
+    write_planted_desk(folder, awkward_dir)
+    return str(folder)
+
+
 @pytest.fixture
 def many_partitions(spark):
     """Keep tiny inputs spread over all shuffle partitions, as large ones would be."""

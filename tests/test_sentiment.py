@@ -46,14 +46,19 @@ def assert_sound_report(report: dict, examples: Counter):
         assert row["accuracy"] == sum(r["correct"] for r in report.values()) / tested >= 0.7
 
 
+@pytest.fixture(scope="module", params=["planted_dir", "medium_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def work_dir(tmp_path_factory) -> str:
+def work_dir(tmp_path_factory, data_dir) -> str:
     return str(tmp_path_factory.mktemp("sentiment"))
 
 
 @pytest.fixture(scope="module")
-def report(spark, medium_dir, work_dir) -> dict:
-    return by_key(jobs.sentiment_train(spark, medium_dir, work_dir), "label")
+def report(spark, data_dir, work_dir) -> dict:
+    return by_key(jobs.sentiment_train(spark, data_dir, work_dir), "label")
 
 
 @pytest.fixture(scope="module")
@@ -61,18 +66,18 @@ def model(spark, work_dir, report) -> SentimentModel:
     return Workspace(spark, work_dir).models.load(sentiment.NAME, SentimentModel)
 
 
-def test_held_out_quality_on_ratings(report, medium_dir):
-    assert_sound_report(report, Counter(row["label"] for row in plain_text.examples(medium_dir)))
+def test_held_out_quality_on_ratings(report, data_dir):
+    assert_sound_report(report, Counter(row["label"] for row in plain_text.examples(data_dir)))
 
 
-def test_held_out_quality_on_given_labels(spark, medium_dir):
-    texts = plain_text.cleaned_tickets(medium_dir)
+def test_held_out_quality_on_given_labels(spark, data_dir):
+    texts = plain_text.cleaned_tickets(data_dir)
     examples = Counter(
         row["sentiment_label"]
-        for row in read_table(medium_dir, "sentiment_labels")
+        for row in read_table(data_dir, "sentiment_labels")
         if texts.get(row["ticket_id"]) and row["sentiment_label"] in sentiment.LABELS
     )
-    assert_sound_report(by_key(jobs.sentiment_train_labelled(spark, medium_dir), "label"), examples)
+    assert_sound_report(by_key(jobs.sentiment_train_labelled(spark, data_dir), "label"), examples)
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "medium_dir"])
@@ -101,9 +106,9 @@ def test_term_weights_reach_the_optimum(spark, request, tables):
     assert (gradient**2).sum() / 2 < 1e-4 * objective
 
 
-def test_predictions_follow_the_saved_model_and_are_stored(spark, medium_dir, work_dir, model):
-    predicted = by_key(jobs.sentiment_predict(spark, medium_dir, work_dir))
-    texts = plain_text.cleaned_tickets(medium_dir)
+def test_predictions_follow_the_saved_model_and_are_stored(spark, data_dir, work_dir, model):
+    predicted = by_key(jobs.sentiment_predict(spark, data_dir, work_dir))
+    texts = plain_text.cleaned_tickets(data_dir)
     assert predicted.keys() == texts.keys()
     for key, row in predicted.items():
         assert_scored_by(model, texts[key], row)
@@ -111,9 +116,9 @@ def test_predictions_follow_the_saved_model_and_are_stored(spark, medium_dir, wo
     assert by_key(stored.select("id", "sentiment_label", "sentiment_score")) == predicted
 
 
-def test_a_stream_that_trains_its_own_model_scores_the_same(spark, medium_dir, model):
-    scored = dicts(stream_sentiment_scoring(spark, medium_dir))
-    versions = {(r["id"], r["fetched_at"]): r for r in read_table(medium_dir, "ticket_updates")}
+def test_a_stream_that_trains_its_own_model_scores_the_same(spark, data_dir, model):
+    scored = dicts(stream_sentiment_scoring(spark, data_dir))
+    versions = {(r["id"], r["fetched_at"]): r for r in read_table(data_dir, "ticket_updates")}
     assert sorted((row["id"], row["fetched_at"]) for row in scored) == sorted(versions)
     for row in scored:
         description = versions[row["id"], row["fetched_at"]]["description"]
@@ -121,18 +126,18 @@ def test_a_stream_that_trains_its_own_model_scores_the_same(spark, medium_dir, m
         assert_scored_by(model, row["cleaned_text"], row)
 
 
-def test_every_ticket_is_explained_by_telling_words(spark, medium_dir, work_dir, model):
+def test_every_ticket_is_explained_by_telling_words(spark, data_dir, work_dir, model):
     explained = defaultdict(list)
-    for row in dicts(jobs.sentiment_word_explanations(spark, medium_dir, work_dir)):
+    for row in dicts(jobs.sentiment_word_explanations(spark, data_dir, work_dir)):
         explained[row["id"]].append(row)
-    for key, text in plain_text.cleaned_tickets(medium_dir).items():
+    for key, text in plain_text.cleaned_tickets(data_dir).items():
         rows = sorted(explained.get(key, []), key=lambda row: (-abs(row["weight"]), row["word"]))
         words = set(plain_text.words(text))
         assert [row["position"] for row in rows] == list(range(1, min(len(words), 10) + 1))
         assert len({row["word"] for row in rows} & words) == len(rows)
 
     documents = Counter()
-    for example in plain_text.examples(medium_dir):
+    for example in plain_text.examples(data_dir):
         for word in {None, *plain_text.words(example["cleaned_text"])}:
             documents.update([(word, example["label"]), (word, "any")])
 
