@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import by_key, frame, plan_of
 from ticketlens.operators.skew import lookup_join, running_totals
-from ticketlens.plans import customers, kpis, text
+from ticketlens.plans import customers, dashboards, kpis, text
 
 
 def test_lookup_join_spreads_a_hot_key(spark, many_partitions):
@@ -53,3 +53,14 @@ def test_terms_need_neither_python_nor_a_second_shuffle(spark, small_dir):
     assert "Python" not in plan
     assert plan.count("Exchange") == 1
     assert plan.count("regexp_extract_all") == 1
+
+
+@pytest.mark.parametrize(
+    "job", [dashboards.dashboard_sentiments, kpis.csat_from_text, customers.satisfaction_target]
+)
+def test_an_overall_figure_needs_no_second_scan_or_cross_join(spark, small_dir, job):
+    result = job(spark, small_dir)
+    result.collect()
+    plan = plan_of(result)
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
+    assert "ReusedExchange" in plan

@@ -7,6 +7,10 @@ from tests.support import assert_same_rows, dicts, read_table, sql_rows, write_t
 from ticketlens.errors import MissingDataset
 from ticketlens.plans import streams
 from ticketlens.sources.commits import CommitFolder
+from ticketlens.sources.datasets import KeyedDataset
+from ticketlens.sources.raw import RawTables
+from ticketlens.streaming.sinks import drain
+from ticketlens.streaming.tickets import DAILY_COUNT, count_daily_tickets
 
 
 @pytest.mark.parametrize(
@@ -43,6 +47,19 @@ def test_a_stream_cut_in_two_and_stopped_mid_batch(
     assert_same_rows(dicts(job(spark, data_dir, work_dir)), sql_rows(job.__name__, awkward_dir))
 
 
+def test_a_backlog_is_worked_off_in_batches_and_folded_together(spark, awkward_dir, tmp_path):
+    rows = read_table(awkward_dir, "tickets")
+    for part in range(3):
+        write_table(tmp_path, "tickets", rows[part::3], part=f"part{part}")
+    target = KeyedDataset(spark, tmp_path / "counts", DAILY_COUNT, ["created_date"], max_parts=2)
+    arriving = RawTables(spark, tmp_path).stream("tickets", max_bytes_per_batch=1)
+    drain(spark, count_daily_tickets(arriving, target), str(tmp_path / "position"))
+
+    kinds = [commit.kind for commit in target.commits.history()]
+    assert kinds == ["full", "part", "part", "full", "part"]
+    assert_same_rows(dicts(target.read()), sql_rows("stream_daily_tickets", awkward_dir))
+
+
 def test_a_stream_of_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(MissingDataset, match="request_log"):
         streams.stream_request_rate(spark, str(tmp_path))

@@ -68,7 +68,11 @@ def mask_urls(column: Column | str) -> Column:
 
 
 def nfkd(text: Column) -> Column:
-    """Unicode compatibility decomposition of a non-null text, by the ICU library in Spark."""
+    """Unicode compatibility decomposition of a non-null text, by the ICU library in Spark.
+
+    Spark takes such a call for non-deterministic. It therefore never repeats it in a filter, but
+    the result must be selected as a column before it is used in a join or an aggregate.
+    """
     normalizer, compatibility = F.lit("com.ibm.icu.text.Normalizer"), F.lit(True)
     return F.java_method(normalizer, F.lit("decompose"), text, compatibility)
 

@@ -35,6 +35,11 @@ def instant_literal(moment: Moment) -> Column:
     return F.lit(value if value.tzinfo else value.replace(tzinfo=UTC))
 
 
+def is_since(column: str, bound: Moment) -> Column:
+    """Whether a time text names an instant at or after ``bound``; null if it is invalid."""
+    return parse_instant(column) >= instant_literal(bound)
+
+
 def utc_date(column: str) -> Column:
     """The calendar day of an instant in UTC."""
     return F.expr(f"date_from_unix_date(int(floor(unix_seconds({column}) / 86400)))")

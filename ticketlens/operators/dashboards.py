@@ -80,9 +80,8 @@ def sentiment_charts(tickets: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFram
         ) AS (dataset, bucket, label)""")
     )
     counts = entries.groupBy("dataset", "bucket", "label").agg(F.expr("count(*) AS ticket_count"))
-    # The window sees only the points of the charts, not the tickets.
-    total = "sum(IF(dataset = 'distribution', ticket_count, 0)) OVER ()"
-    return counts.selectExpr("*", f"100 * ticket_count / {total} AS pct").dropna()
+    total = counts.selectExpr("sum(IF(dataset = 'distribution', ticket_count, 0))").scalar()
+    return counts.withColumn("pct", F.expr("100 * ticket_count") / total).dropna()
 
 
 def status_shares(tickets: DataFrame) -> DataFrame:

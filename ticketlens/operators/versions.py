@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.functions.times import Moment, instant_literal, parse_instant
+from ticketlens.functions.times import Moment, is_since, parse_instant
 
 
 def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -25,28 +25,39 @@ def latest_fetch(rows: DataFrame) -> DataFrame:
     return newest(rows, ["id"], ["fetched_at"])
 
 
-def since(rows: DataFrame, column: str, bound: Moment | None) -> DataFrame:
-    """The rows whose time text names an instant at or after ``bound``; all, without a bound."""
+def latest_fetch_where(rows: DataFrame, condition: Column) -> DataFrame:
+    """The rows of ``latest_fetch`` that meet a condition.
+
+    A row that fails it may still hide an older one that would pass, so it cannot be filtered out
+    first. It enters the shuffle stripped to its id and time instead.
+    """
+    content = F.when(condition, F.struct(*rows.columns)).alias("content")
+    latest = latest_fetch(rows.select("id", "fetched_at", content))
+    return latest.where("content IS NOT NULL").select("content.*")
+
+
+def changed_since(tickets: DataFrame, bound: Moment | None) -> DataFrame:
+    """The latest fetch of each ticket if that was updated at or after ``bound``, where given."""
     if bound is None:
-        return rows
-    return rows.where(parse_instant(column) >= instant_literal(bound))
+        return latest_fetch(tickets)
+    return latest_fetch_where(tickets, is_since("updated_at", bound))
 
 
-def merge_versions(target: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each ticket's newest version, whole, with an ``action``: inserted, updated or kept.
+def winning_updates(target: DataFrame, updates: DataFrame) -> DataFrame:
+    """The updates that are their ticket's newest version, as ``inserted`` or ``updated`` rows.
 
     The latest ``updated_at`` wins, an invalid one counting as oldest. Ties go to the later fetch
-    and then to the update, so order and repeats do not matter and a stale row never wins.
+    and then to the update, so order and repeats do not matter and a stale row never wins. Only
+    three narrow columns of ``target`` are read.
     """
-    versions = target.selectExpr("*", "false AS _is_update").unionByName(
-        updates.selectExpr("*", "true AS _is_update"), allowMissingColumns=True
+    touched = updates.select("id").distinct()
+    stored = target.selectExpr("id", "updated_at", "fetched_at", "false AS _is_update")
+    versions = updates.selectExpr("*", "true AS _is_update").unionByName(
+        stored.join(touched, "id", "left_semi"), allowMissingColumns=True
     )
     recency = F.struct(parse_instant("updated_at"), "fetched_at", "_is_update")
     winners = versions.groupBy("id").agg(
-        F.max_by(F.struct(*versions.columns), recency).alias("winner"),
-        F.bool_and("_is_update").alias("is_new"),
+        F.max_by(F.when(F.col("_is_update"), F.struct(*updates.columns)), recency).alias("winner"),
+        F.expr("IF(bool_and(_is_update), 'inserted', 'updated') AS action"),
     )
-    return winners.selectExpr(
-        "winner.*",
-        "IF(is_new, 'inserted', IF(winner._is_update, 'updated', 'kept')) AS action",
-    ).drop("_is_update")
+    return winners.where("winner IS NOT NULL").select("winner.*", "action")

@@ -5,12 +5,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.functions.times import Moment
+from ticketlens.functions.times import Moment, is_since
 from ticketlens.operators import pages
 from ticketlens.operators.enrichment import is_enriched
 from ticketlens.operators.preparation import with_flat_collections, with_instants
 from ticketlens.operators.ratings import label_answers, label_distribution
-from ticketlens.operators.versions import merge_versions, since
+from ticketlens.operators.versions import changed_since, winning_updates
 from ticketlens.plans.stages import upsert_target
 from ticketlens.runtime import concurrently
 from ticketlens.schemas import INSTANT, INT, LONG, TEXT, TICKET, record
@@ -70,7 +70,7 @@ def tickets_updated_since(
     updated_since: Moment | None = "2024-10-01",
 ) -> DataFrame:
     """Extract as JSON the tickets whose latest state changed at or after a moment."""
-    changed = since(RawTables(spark, data_dir).current("tickets"), "updated_at", updated_since)
+    changed = changed_since(RawTables(spark, data_dir).rows("tickets"), updated_since)
     landed = Workspace(spark, work_dir).landed("changed_tickets").replace(changed)
     return with_instants(
         landed.select("id", "subject", "status", "priority", "requester_id", "updated_at")
@@ -89,7 +89,9 @@ def ratings_created_since(
     answers = RawTables(spark, data_dir).rows("satisfaction_ratings")
     if user_id is not None:
         answers = answers.where(F.col("user_id") == user_id)
-    recent = label_answers(since(answers, "created_at", created_since).dropDuplicates(["id"]))
+    if created_since is not None:
+        answers = answers.where(is_since("created_at", created_since))
+    recent = label_answers(answers.dropDuplicates(["id"]))
     landed = Workspace(spark, work_dir).landed("recent_ratings").replace(recent)
     return with_instants(landed).select(
         "id", "ticket_id", "user_id", "created_at", "rating_value", "rating_label", "feedback"
@@ -117,10 +119,15 @@ def tickets_json_roundtrip(
 
 
 def tickets_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Merge incremental pulls into the current-tickets table, which starts as the full pull."""
+    """Merge incremental pulls into the current-tickets table, which starts as the full pull.
+
+    Only the rows that change are written, in one commit. Returns the whole merged table.
+    """
     raw = RawTables(spark, data_dir)
     target = upsert_target(raw, Workspace(spark, work_dir))
-    merged = target.replace(merge_versions(target.read(), raw.rows("ticket_updates")))
+    changes = target.upsert(winning_updates(target.read(), raw.rows("ticket_updates")))
+    actions = changes.select("id", "action")
+    merged = target.read().join(actions, "id", "left").fillna({"action": "kept"})
     return with_instants(merged.select("id", "action", *VERSION_SUMMARY, "fetched_at"))
 
 

@@ -1,11 +1,13 @@
 """Jobs that train, apply and explain the sentiment model."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketlens.models import sentiment
 from ticketlens.models.word_attribution import TOP_WORDS, explain_words
 from ticketlens.operators.preparation import with_cleaned_text
 from ticketlens.operators.sampling import SEED, TEST_SHARE
+from ticketlens.operators.versions import latest_fetch_where
 from ticketlens.plans.inputs import current_tickets, rated_texts
 from ticketlens.plans.stages import score_stored_tickets, store_tickets
 from ticketlens.runtime import checkpoint
@@ -21,7 +23,9 @@ def sentiment_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_set_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label ticket texts by the tickets' own rating texts, where there are no answers to use."""
-    return sentiment.rated_examples(current_tickets(spark, data_dir))
+    tickets = RawTables(spark, data_dir).rows("tickets")
+    texts = tickets.select("id", "fetched_at", "description", "satisfaction_rating")
+    return sentiment.rated_examples(latest_fetch_where(texts, F.isnotnull("satisfaction_rating")))
 
 
 def stratified_split(

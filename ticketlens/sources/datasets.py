@@ -123,16 +123,18 @@ class KeyedDataset(Dataset):
         ]
         if not parts:
             return super().read()
-        changes = newest(reduce(DataFrame.union, parts), self.keys, ["_commit"]).drop("_commit")
+        changes = reduce(DataFrame.union, parts)
+        if len(parts) > 1:
+            changes = newest(changes, self.keys, ["_commit"])
         full = [live[0].path] if live[0].kind == "full" else self._loose_files()
         unchanged = self._scan(full, self.schema).join(changes, self.keys, "left_anti")
-        return changes.unionByName(unchanged)
+        return changes.drop("_commit").unionByName(unchanged)
 
-    def upsert(self, rows: DataFrame, tag: str = "run") -> None:
-        """Add or replace the rows of the keys in ``rows``, which holds each key once."""
+    def upsert(self, rows: DataFrame, tag: str = "run") -> DataFrame:
+        """Add or replace ``rows``, which hold each key once, and return them as read back."""
         if not self.exists():
-            self.replace(rows, tag)
-            return
-        self.append(rows, tag)
+            return self.replace(rows, tag)
+        written = self.append(rows, tag)
         if len(self.commits.live()) > self.max_parts:
             self.replace(self.read(), tag)
+        return written

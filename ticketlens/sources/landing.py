@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from ticketlens.functions.times import Moment
 from ticketlens.operators.enrichment import INCLUDES, enrich
 from ticketlens.operators.ratings import label_answers
-from ticketlens.operators.versions import since
+from ticketlens.operators.versions import changed_since
 from ticketlens.runtime import concurrently
 from ticketlens.sources.raw import RawTables
 from ticketlens.sources.workspace import Workspace
@@ -25,7 +25,7 @@ def land_entities(
 
     Returns each dataset, by name, as read back from its files.
     """
-    tickets = since(raw.current("tickets"), "updated_at", updated_since)
+    tickets = changed_since(raw.rows("tickets"), updated_since)
     if with_details:
         tickets = enrich(tickets, raw.current("ticket_details"), includes).drop("action")
     entities = {

@@ -8,7 +8,7 @@ from ticketlens.functions.times import utc_date
 from ticketlens.models.sentiment import SentimentModel
 from ticketlens.operators.enrichment import enrich
 from ticketlens.operators.preparation import with_cleaned_text, with_instants
-from ticketlens.operators.versions import latest_fetch, merge_versions
+from ticketlens.operators.versions import latest_fetch, winning_updates
 from ticketlens.runtime import cached
 from ticketlens.schemas import DATE, DOUBLE, ENRICHED_TICKET, FLAG, INSTANT, LONG, TEXT, record
 from ticketlens.sources.datasets import Dataset, KeyedDataset
@@ -24,15 +24,10 @@ _VERSION_KEY = ["id", "fetched_at"]
 
 
 def upsert_tickets(versions: DataFrame, target: KeyedDataset) -> DataStreamWriter:
-    """Keep each ticket's newest version in ``target``.
-
-    A batch reads only three narrow columns of the table and writes only the rows that won.
-    """
+    """Keep each ticket's newest version in ``target``, writing only the rows that change."""
 
     def merge(batch: DataFrame, tag: str) -> None:
-        stored = target.read().select("id", "updated_at", "fetched_at")
-        merged = merge_versions(stored.join(_ids(batch), "id", "left_semi"), batch)
-        target.upsert(merged.where("action != 'kept'").drop("action"), tag)
+        target.upsert(winning_updates(target.read(), batch), tag)
 
     return write_once(versions, target, merge)
 
@@ -42,7 +37,7 @@ def enrich_versions(versions: DataFrame, details: DataFrame, target: Dataset) ->
 
     def append(batch: DataFrame, tag: str) -> None:
         with cached(batch):
-            needed = latest_fetch(details.join(_ids(batch), "id", "left_semi"))
+            needed = latest_fetch(details.join(batch.select("id").distinct(), "id", "left_semi"))
             enriched = enrich(batch, needed, repeated_ids=True)
             flagged = enriched.selectExpr("*", "action = 'applied' AS has_details")
             target.append(flagged.drop("action"), tag)
@@ -67,7 +62,3 @@ def count_daily_tickets(versions: DataFrame, target: KeyedDataset) -> DataStream
         .agg(F.expr("count(*) AS ticket_count"))
     )
     return write_once(counts, target, target.upsert)
-
-
-def _ids(batch: DataFrame) -> DataFrame:
-    return batch.select("id").distinct()
