@@ -1,13 +1,35 @@
 """Operators stay exact and balanced when one key holds much of the data."""
 
 import random
+from functools import partial
 from itertools import accumulate
 
 import pytest
 
-from tests.support import by_key, frame, plan_of
-from ticketlens.operators.skew import lookup_join, running_totals
-from ticketlens.plans import customers, dashboards, kpis, text
+from tests.support import assert_same_rows, by_key, dicts, frame, plan_of, sql_rows
+from ticketlens.operators import versions
+from ticketlens.operators.skew import lookup_join, narrowed_to, running_totals
+from ticketlens.plans import customers, dashboards, kpis, landing, streams, text
+from ticketlens.streaming import ratings, tickets
+
+
+def test_keys_are_broadcast_only_up_to_a_bound(spark):
+    table, batch = spark.range(10), frame(spark, "id long", [(1,), (1,), (None,), (4,)])
+    assert by_key(narrowed_to(table, batch, "id", max_keys=4)).keys() == {1, 4}
+    assert narrowed_to(table, batch, "id", max_keys=3) is table
+
+
+@pytest.mark.parametrize(
+    "module, job",
+    [
+        (versions, landing.tickets_upsert),
+        (tickets, streams.stream_enrich_tickets),
+        (ratings, streams.stream_rating_kpis),
+    ],
+)
+def test_a_batch_too_large_to_broadcast(spark, awkward_dir, monkeypatch, module, job):
+    monkeypatch.setattr(module, "narrowed_to", partial(narrowed_to, max_keys=0))
+    assert_same_rows(dicts(job(spark, awkward_dir)), sql_rows(job.__name__, awkward_dir))
 
 
 def test_lookup_join_spreads_a_hot_key(spark, many_partitions):

@@ -1,4 +1,4 @@
-"""A join and a running total that stay balanced when one key holds much of the data."""
+"""Joins and a running total that stay balanced when one key holds much of the data."""
 
 import math
 from collections.abc import Sequence
@@ -11,6 +11,21 @@ from ticketlens.runtime import checkpoint
 ROWS_PER_SALT = 5_000
 MAX_SALTS = 100_000
 MAX_HOT_KEYS = 1_000
+# About 100 MB as a hash table of 64-bit keys.
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def narrowed_to(
+    table: DataFrame, batch: DataFrame, key: str, max_keys: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
+    """At least those rows of a large ``table`` whose key occurs in ``batch``, without a shuffle.
+
+    The batch is counted. If it is small, its keys are broadcast and all other rows dropped at the
+    scan. Otherwise the table is returned whole, for the caller's own join to match.
+    """
+    if batch.count() > max_keys:
+        return table
+    return table.join(F.broadcast(batch.select(key)), key, "left_semi")
 
 
 def lookup_join(

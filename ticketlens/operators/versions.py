@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.functions.times import Moment, is_since, parse_instant
+from ticketlens.operators.skew import narrowed_to
 
 
 def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -50,10 +51,9 @@ def winning_updates(target: DataFrame, updates: DataFrame) -> DataFrame:
     and then to the update, so order and repeats do not matter and a stale row never wins. Only
     three narrow columns of ``target`` are read.
     """
-    touched = updates.select("id").distinct()
     stored = target.selectExpr("id", "updated_at", "fetched_at", "false AS _is_update")
     versions = updates.selectExpr("*", "true AS _is_update").unionByName(
-        stored.join(touched, "id", "left_semi"), allowMissingColumns=True
+        narrowed_to(stored, updates, "id"), allowMissingColumns=True
     )
     recency = F.struct(parse_instant("updated_at"), "fetched_at", "_is_update")
     winners = versions.groupBy("id").agg(

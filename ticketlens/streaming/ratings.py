@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ticketlens.operators.kpis import DETRACTOR_SCORE, PROMOTER_SCORE
 from ticketlens.operators.ratings import ANSWER_ORDER, newest_answers
+from ticketlens.operators.skew import narrowed_to
 from ticketlens.runtime import cached
 from ticketlens.schemas import DOUBLE, INSTANT, INT, LONG, record
 from ticketlens.sources.datasets import Dataset, KeyedDataset
@@ -28,8 +29,7 @@ def track_agent_ratings(
     figures.create_if_missing()
 
     def apply(batch: DataFrame, tag: str) -> None:
-        tickets = batch.select("ticket_id").distinct()
-        known = newest_by_ticket.read().join(tickets, "ticket_id", "left_semi")
+        known = narrowed_to(newest_by_ticket.read(), batch, "ticket_id")
         with cached(_replacements(newest_answers(batch), known)) as changes:
             if not figures.commits.has(tag):
                 figures.replace(_adjusted(figures.read(), changes), tag)

@@ -8,6 +8,7 @@ from ticketlens.functions.times import utc_date
 from ticketlens.models.sentiment import SentimentModel
 from ticketlens.operators.enrichment import enrich
 from ticketlens.operators.preparation import with_cleaned_text, with_instants
+from ticketlens.operators.skew import narrowed_to
 from ticketlens.operators.versions import latest_fetch, winning_updates
 from ticketlens.runtime import cached
 from ticketlens.schemas import DATE, DOUBLE, ENRICHED_TICKET, FLAG, INSTANT, LONG, TEXT, record
@@ -37,7 +38,7 @@ def enrich_versions(versions: DataFrame, details: DataFrame, target: Dataset) ->
 
     def append(batch: DataFrame, tag: str) -> None:
         with cached(batch):
-            needed = latest_fetch(details.join(batch.select("id").distinct(), "id", "left_semi"))
+            needed = latest_fetch(narrowed_to(details, batch, "id"))
             enriched = enrich(batch, needed, repeated_ids=True)
             flagged = enriched.selectExpr("*", "action = 'applied' AS has_details")
             target.append(flagged.drop("action"), tag)
