@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests import plain_text
-from tests.support import by_key, dicts, frame, read_table
+from tests.support import by_key, dicts, frame, read_table, write_table
 from ticketlens.errors import NotEnoughExamples
 from ticketlens.models import sentiment, softmax, word_attribution
 from ticketlens.models.sentiment import SentimentModel
@@ -193,6 +193,14 @@ def test_texts_without_shared_terms_give_an_undecided_model(spark):
     assert [row["weight"] for row in explained] == [0, 0]
 
 
+def test_a_desk_without_ratings_cannot_train_and_has_no_term_weights(spark, tmp_path):
+    write_table(tmp_path, "tickets", [{"id": 1, "description": "sem nota nenhuma"}])
+    write_table(tmp_path, "satisfaction_ratings", [])
+    with pytest.raises(NotEnoughExamples, match="there are none"):
+        jobs.sentiment_train(spark, str(tmp_path))
+    assert jobs.sentiment_term_weights(spark, str(tmp_path)).isEmpty()
+
+
 def test_one_label_is_not_enough(spark):
     split = sentiment.split_examples(frame(spark, EXAMPLE, [(1, "sim", "positive")]))
     with pytest.raises(NotEnoughExamples, match="only 'positive'"):

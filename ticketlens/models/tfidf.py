@@ -61,8 +61,9 @@ class Vocabulary:
     @classmethod
     def fit(cls, documents: DataFrame, count: int, max_terms: int = MAX_TERMS) -> Self:
         """Learn at most ``max_terms`` terms from ``count`` documents."""
-        chosen = choose_vocabulary(documents, count, max_terms).select("term", "idf").collect()
-        return cls([term for term, _ in chosen], [idf for _, idf in chosen])
+        # collect() would fetch every partition's best terms; this merges them on the cluster.
+        chosen = choose_vocabulary(documents, count, max_terms).toArrow().to_pydict()
+        return cls(chosen["term"], chosen["idf"])
 
     def vectorize(self, documents: DataFrame) -> DataFrame:
         """Replace ``terms`` by a unit-length ``features`` vector, without a shuffle."""
