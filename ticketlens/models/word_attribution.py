@@ -29,7 +29,7 @@ _COPIES_PER_WORD = 4
 _MIN_COPIES, _MAX_COPIES = 64, 1024
 _RIDGE = 0.01
 # A long text's copies are scored a few at a time, about this many words at once.
-_WORDS_AT_ONCE = 2_000_000
+_WORDS_AT_ONCE = 100_000
 
 
 def explain_words(model: SentimentModel, texts: DataFrame, top_n: int = TOP_WORDS) -> DataFrame:
@@ -77,50 +77,56 @@ class _Surrogate:
     """The model's numbers as arrays; their size is bounded by that of the vocabulary.
 
     Words are numbered from 1, and a pair of words is a two-digit number in base ``self.base``.
+    One extra term of weight zero stands for all that the model does not know.
     """
 
     def __init__(self, terms: list[str], idf: list[float], slopes: list, intercepts: list[float]):
         known = sorted({word for term in terms for word in term.split()})
         self.numbers = {word: number for number, word in enumerate(known, start=1)}
-        self.unknown = len(known) + 1
         self.base = len(known) + 2
+        self.unknown_word, self.unknown_term = len(known) + 1, len(terms)
         codes = [np.polyval([self.numbers[w] for w in term.split()], self.base) for term in terms]
-        order = np.argsort(codes)
-        self.codes = np.append(np.array(codes, dtype=np.int64)[order], self.base**2)
-        self.idf = np.array(idf)[order]
-        self.slopes = np.array(slopes)[:, order]
-        self.intercepts = np.array(intercepts)
+        order = np.argsort([*codes, self.base**2])
+        self.codes = np.array([*codes, self.base**2])[order]
+        self.idf = np.array([*idf, 0.0])[order]
+        self.slopes = np.array([[*of_label, 0.0] for of_label in slopes])[:, order]
+        self.intercepts = np.array(intercepts)[:, None]
 
     def fit(self, text: np.ndarray, label: int, design: Callable) -> np.ndarray:
         """The weight of each distinct word of a text, in order of first occurrence."""
         if len(text) == 0:
             return np.empty(0)
-        places, distinct = pd.factorize(text)
-        numbers = np.array([self.numbers.get(word, self.unknown) for word in distinct])[places]
+        distinct = {}
+        places = np.array([distinct.setdefault(word, len(distinct)) for word in text])
+        numbers = np.array([self.numbers.get(word, self.unknown_word) for word in distinct])
         keeps, solver = design(len(distinct))
+
         step = max(1, _WORDS_AT_ONCE // len(text))
-        chances = [
-            self._probabilities(numbers, keeps[start : start + step, places])[label]
+        of_words = self._sums(self._terms(numbers), np.bincount(places)) @ keeps.T
+        of_pairs = [
+            self._pair_sums(numbers[places], keeps[start : start + step, places])
             for start in range(0, len(keeps), step)
         ]
-        return (solver @ np.concatenate(chances)).round(12)
-
-    def _probabilities(self, numbers: np.ndarray, kept: np.ndarray) -> np.ndarray:
-        """Each label's probability for each copy. Words that become neighbours form new pairs."""
+        squares, *pulls = of_words + np.hstack(of_pairs)
+        logits = pulls / np.sqrt(np.where(squares > 0, squares, 1)) + self.intercepts
+        chances = np.exp(logits[label] - np.logaddexp.reduce(logits))
+        return (solver @ chances).round(12)
+
+    def _terms(self, codes: np.ndarray) -> np.ndarray:
+        found = np.searchsorted(self.codes, codes)
+        return np.where(self.codes[found] == codes, found, self.unknown_term)
+
+    def _sums(self, terms: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
+        """What each term adds to a vector's squared length, and to its pull toward each label."""
+        values = occurrences * self.idf[terms]
+        return np.vstack([values, self.slopes[:, terms]]) * values
+
+    def _pair_sums(self, numbers: np.ndarray, kept: np.ndarray) -> np.ndarray:
+        """``_sums`` over each copy's word pairs, including those that a removal brings about."""
         copy, place = np.nonzero(kept)
-        word = numbers[place]
-        adjacent = copy[1:] == copy[:-1]
-        code = np.concatenate([word, (word[:-1] * self.base + word[1:])[adjacent]])
-        copy = np.concatenate([copy, copy[1:][adjacent]])
-
-        term = np.searchsorted(self.codes, code)
-        cell = (copy * len(self.codes) + term)[self.codes[term] == code]
-        cell, occurrences = np.unique(cell, return_counts=True)
-        copy, term = np.divmod(cell, len(self.codes))
-        value = occurrences * self.idf[term]
-
-        length = np.sqrt(np.bincount(copy, value**2, len(kept)))
-        sums = [np.bincount(copy, value * slope[term], len(kept)) for slope in self.slopes]
-        logits = np.array(sums) / np.where(length > 0, length, 1) + self.intercepts[:, None]
-        odds = np.exp(logits - logits.max(axis=0))
-        return odds / odds.sum(axis=0)
+        term = self._terms(numbers[place[:-1]] * self.base + numbers[place[1:]])
+        is_pair = (copy[:-1] == copy[1:]) & (term != self.unknown_term)
+        cells = (copy[1:] * len(self.codes) + term)[is_pair]
+        cells, occurrences = np.unique(cells, return_counts=True)
+        copy, term = np.divmod(cells, len(self.codes))
+        return np.array([np.bincount(copy, x, len(kept)) for x in self._sums(term, occurrences)])
