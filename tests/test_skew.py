@@ -58,6 +58,14 @@ def test_running_totals_equal_a_plain_scan(spark, many_partitions, descending):
         assert {totals[key]["overall_amount"] for key in ids} == {sum(amounts)}
 
 
+def test_running_totals_split_a_single_group_among_tasks(spark, many_partitions):
+    one_team = spark.range(4000).selectExpr("id", "1 AS team", "1 AS amount")
+    totals = running_totals(one_team, ["team"], ["id"], sums=["amount"])
+    rows = dicts(totals.selectExpr("id", "running_amount", "spark_partition_id() AS task"))
+    assert all(row["running_amount"] == row["id"] + 1 for row in rows)
+    assert len({row["task"] for row in rows}) >= 4
+
+
 def test_copies_are_dropped_before_the_shuffle_and_texts_are_not_read(spark, small_dir):
     plan = plan_of(kpis.csat_score(spark, small_dir))
     assert plan.count("row_number(), 1, Partial") == 2
