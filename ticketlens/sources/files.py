@@ -50,6 +50,12 @@ class Files:
         finally:
             stream.close()
 
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file another name on the same file system."""
+        system, located = self._locate(path)
+        if not system.rename(located, self._path_class(new_path)):
+            raise OSError(f"Could not rename {path} to {new_path}.")
+
     def _locate(self, path: str):
         located = self._path_class(path)
         return located.getFileSystem(self._settings), located
