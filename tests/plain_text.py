@@ -7,9 +7,22 @@ from collections import Counter
 from itertools import pairwise
 
 from tests.support import latest_by_id, sql_rows
-from ticketlens.functions.terms import PORTUGUESE_STOP_WORDS
-from ticketlens.functions.text import PII_PATTERNS, STANDARD_ORDER, URL_PATTERN
 
+# The patterns and stop words are stated again, so that a slip in the library's shows.
+PII_PATTERNS = {
+    "EMAIL": r"\b[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Z|a-z]{2,}\b",
+    "PHONE": r"(\+55\s?)?(\(?\d{2}\)?\s?)?\d{4,5}[-.\s]?\d{4}",
+    "CPF": r"\d{3}\.?\d{3}\.?\d{3}-?\d{2}",
+    "CNPJ": r"\d{2}\.?\d{3}\.?\d{3}/?\d{4}-?\d{2}",
+    "CARD": r"\b\d{4}[\s-]?\d{4}[\s-]?\d{4}[\s-]?\d{4}\b",
+}
+STANDARD_ORDER = ("EMAIL", "PHONE", "CPF", "CNPJ", "CARD")
+URL_PATTERN = r"https?://[!$-_a-z]+"
+PORTUGUESE_STOP_WORDS = set(
+    """de que do da em um para com uma os no se na por mais as dos como mas foi ao ele das tem seu
+    sua ou ser quando muito nos eu pelo pela isso ela entre era depois sem mesmo aos ter seus suas
+    numa pelos pelas num nem meu minha""".split()
+)
 # Python's \s also takes four control characters that Unicode does not call white space.
 _HIDE_CONTROLS = {code: 0xE000 + code for code in range(0x1C, 0x20)}
 _SHOW_CONTROLS = {hidden: code for code, hidden in _HIDE_CONTROLS.items()}

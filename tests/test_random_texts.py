@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from datetime import UTC, datetime
 from functools import partial
 
@@ -40,6 +41,23 @@ def test_masking(spark, texts, order):
     assert not differences(spark, rule, lambda text: plain_text.mask(text, order)[0], texts)
 
 
+def test_addresses_that_touch_each_other_or_odd_characters(spark):
+    pick, parts = random.Random(13), [*"a.-+_@|\u00e9 7", "@b.cd"]
+    texts = ["".join(pick.choices(parts, k=pick.randint(2, 12))) for _ in range(30_000)]
+    assert sum(plain_text.mask(text)[1]["EMAIL"] > 1 for text in texts) > 100
+    assert not differences(spark, mask_pii, lambda text: plain_text.mask(text)[0], texts)
+
+
+def test_long_runs_around_an_at_sign_take_linear_time(spark):
+    runs = ["a." * 40_000, "a-" * 40_000]
+    untouched = [form.format(run) for run in runs for form in ("{0} @", "{0}@", "x@{0}", "{0}@{0}")]
+    evaluate(spark, mask_pii, ["warm@example.com"])
+    started = time.monotonic()
+    masked = evaluate(spark, mask_pii, [*untouched, f"..{runs[0]}@example.com"])
+    assert time.monotonic() - started < 5
+    assert masked == [*untouched, "..[EMAIL]"]
+
+
 @pytest.mark.parametrize("strip_marks", [False, True])
 def test_cleaning(spark, texts, strip_marks):
     rules = [partial(rule, strip_marks=strip_marks) for rule in (clean_text, plain_text.clean)]

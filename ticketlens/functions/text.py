@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 # U+10400, a letter anyway, makes Java's lookbehind step over whole code points.
 _WORD = r"[\p{L}\p{N}_" + "\U00010400]"
 _EDGE = f"(?:(?={_WORD})(?<!{_WORD})|(?!{_WORD})(?<={_WORD}))"
+_LOCAL_PART = "[A-Za-z0-9._%+-]"
 
 # E-mail addresses, Brazilian phone numbers, personal (CPF) and company (CNPJ) tax numbers and
 # card numbers. A match is replaced by its kind in brackets.
@@ -31,6 +32,11 @@ SPECIFIC_FIRST = ("EMAIL", "CARD", "CNPJ", "CPF", "PHONE")
 _LONG_NUMBER = r"(?U)\d\d\d[\d\s./-]{5}"
 _NUMBER_START = r"(?=[\d+(])"
 
+# An address succeeds or fails alike from every word edge in a run of local-part characters. So a
+# run is entered only at its start, or where the last match ended, and tried from its first edge.
+# That takes linear time. The group holds what lies before that edge.
+_FIRST_EDGE_OF_RUN = rf"(?:(?<!{_LOCAL_PART})|\G)(?>({_LOCAL_PART}*?)\b)"
+
 _SYMBOLS_AND_SPACES = r"[^\p{L}\p{N}_.,!?;:()\[\]{}\-]+"
 
 
@@ -91,7 +97,7 @@ def clean_text(column: Column | str, *, strip_marks: bool = False) -> Column:
 
 def _mask(text: Column, kinds: Sequence[str]) -> Column:
     for kind in kinds:
-        start = "" if kind == "EMAIL" else _NUMBER_START
-        pattern = "(?U)" + start + PII_PATTERNS[kind].replace(r"\b", _EDGE)
-        text = F.regexp_replace(text, pattern, f"[{kind}]")
+        start, skipped = (_FIRST_EDGE_OF_RUN, "$1") if kind == "EMAIL" else (_NUMBER_START, "")
+        pattern = f"(?U){start}{PII_PATTERNS[kind]}".replace(r"\b", _EDGE)
+        text = F.regexp_replace(text, pattern, f"{skipped}[{kind}]")
     return text
