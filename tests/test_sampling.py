@@ -7,6 +7,7 @@ import pytest
 
 from tests import plain_text
 from tests.support import by_key, dicts, frame, latest_by_id, sql_rows
+from ticketlens.operators import sampling
 from ticketlens.operators.preparation import with_instants
 from ticketlens.operators.ratings import estimated_reach
 from ticketlens.operators.sampling import split_rows
@@ -97,3 +98,12 @@ def test_repeats_do_not_change_a_large_estimate(spark):
     assert once["all"]["rated_tickets"] == pytest.approx(60_000, rel=0.03)
     assert once["all"]["rating_users"] == 0
     assert by_key(estimated_reach(answers.union(answers).repartition(3)), "period") == once
+
+
+def test_refining_the_buckets_leaves_the_split_as_it_is(spark, monkeypatch):
+    rows = spark.range(30_000).selectExpr("id", "id % 3 = 0 AS kind")
+    coarse = sampling.split_rows(rows, "id", "kind")
+    monkeypatch.setattr(sampling, "_MOST_ROWS_PER_SORT", 0)
+    refined = sampling.split_rows(rows, "id", "kind")
+    assert refined.sizes == coarse.sizes
+    assert rows.where(refined.fold != coarse.fold).isEmpty()

@@ -11,6 +11,7 @@ from collections.abc import Hashable
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,16 @@ TEST_SHARE = 0.2
 FOLDS = 5
 TEST_FOLD = 0
 _BUCKET_BITS = 10
+_MOST_ROWS_PER_SORT = 1_000_000
+
+
+class _Place(NamedTuple):
+    """A row's rank within a bucket of hashes that holds so many rows of its stratum."""
+
+    stratum: Hashable
+    bucket: int
+    rank: int
+    bucket_rows: int
 
 
 @dataclass(frozen=True)
@@ -77,34 +88,28 @@ def split_rows(
     """Hold out ``test_share`` of each stratum, rounded up, and deal the rest into equal folds.
 
     ``key`` is a unique integer column and ``stratum`` a non-null class label with few values. A
-    stratum always keeps a training row. Sizes are exact, yet nothing is sorted whole: a histogram
-    of the hashes locates each fold's last row, and only the buckets holding one are ranked. That
-    reads the keys twice, so pass cached or checkpointed rows.
+    stratum always keeps a training row. Sizes are exact, yet nothing is sorted whole: ever finer
+    histograms of the hashes locate each fold's last row, until its bucket is small enough to rank.
+    That reads the keys at least twice, so pass cached or checkpointed rows.
     """
     if not 0 < test_share < 1:
         raise ValueError(f"test_share must lie between 0 and 1, not {test_share}.")
     label = F.col(stratum) if stratum else F.lit("all")
     draw = _draw(key, seed)
-    draws = rows.select(label.alias("stratum"), draw.alias("draw")).selectExpr(
-        "*", f"shiftright(draw, {64 - _BUCKET_BITS}) AS bucket"
-    )
-    histograms = defaultdict(dict)
-    for name, bucket, count in sorted(draws.groupBy("stratum", "bucket").count().collect()):
-        histograms[name][bucket] = count
-
+    draws = rows.select(label.alias("stratum"), draw.alias("draw"))
+    histograms = _histograms(draws, 64 - _BUCKET_BITS)
     sizes = {n: _fold_sizes(sum(h.values()), test_share, folds) for n, h in histograms.items()}
     last_rows = {
-        (name, fold): (name, *_locate(histograms[name], rank))
+        (name, fold): _locate(name, histograms[name], rank)
         for name, counts in sizes.items()
         for fold, rank in enumerate(accumulate(counts[:-1]))
         if counts[fold]
     }
-    last_draws = _draws_at(draws, list(last_rows.values()))
+    last_draws = dict(zip(last_rows, _draws_at(draws, list(last_rows.values()), 64 - _BUCKET_BITS)))
 
     assignment = F.lit(folds)
-    for (name, fold), place in reversed(last_rows.items()):
-        reached = (label == name) & (draw <= last_draws[place])
-        assignment = F.when(reached, fold).otherwise(assignment)
+    for (name, fold), last_draw in reversed(last_draws.items()):
+        assignment = F.when((label == name) & (draw <= last_draw), fold).otherwise(assignment)
     return Split(rows.withColumn("fold", assignment), assignment, sizes)
 
 
@@ -119,21 +124,37 @@ def _fold_sizes(rows: int, test_share: float, folds: int) -> list[int]:
     return [test, *(each + (fold < extra) for fold in range(folds))]
 
 
-def _locate(histogram: dict[int, int], rank: int) -> tuple[int, int]:
-    """The bucket that holds the row of an overall rank, and that row's rank within it."""
+def _histograms(draws: DataFrame, low_bits: int) -> dict[Hashable, dict[int, int]]:
+    """For each stratum, the rows per bucket of hashes that differ only in their ``low_bits``."""
+    counts = draws.groupBy("stratum", F.shiftright("draw", low_bits)).count()
+    histograms = defaultdict(dict)
+    for name, bucket, count in sorted(counts.collect()):
+        histograms[name][bucket] = count
+    return histograms
+
+
+def _locate(stratum: Hashable, histogram: dict[int, int], rank: int) -> _Place:
+    """The place of the row that has this rank among all rows of a histogram."""
     before = [0, *accumulate(histogram.values())]
     at = bisect_left(before, rank) - 1
-    return list(histogram)[at], rank - before[at]
+    return _Place(stratum, list(histogram)[at], rank - before[at], before[at + 1] - before[at])
 
 
-def _draws_at(draws: DataFrame, places: list[tuple]) -> dict[tuple, int]:
-    """The hash at each place, given as stratum, bucket and rank within the bucket."""
+def _draws_at(draws: DataFrame, places: list[_Place], low_bits: int) -> list[int]:
+    """The hash at each place."""
     if not places:
-        return {}
-    _, buckets, ranks = zip(*places)
-    found = (
-        draws.where(F.col("bucket").isin(*set(buckets)))
-        .selectExpr("*", "row_number() OVER (PARTITION BY stratum, bucket ORDER BY draw) AS rank")
-        .where(F.col("rank").isin(*set(ranks)))
-    )
-    return {(row.stratum, row.bucket, row.rank): row.draw for row in found.collect()}
+        return []
+    _, buckets, ranks, sizes = zip(*places)
+    bucketed = draws.withColumn("bucket", F.shiftright("draw", low_bits))
+    near = bucketed.where(F.col("bucket").isin(*set(buckets)))
+    if max(sizes) > _MOST_ROWS_PER_SORT and low_bits >= _BUCKET_BITS:
+        finer, narrowed = _histograms(near, low_bits - _BUCKET_BITS), []
+        for stratum, bucket, rank, _ in places:
+            parts = {b: n for b, n in finer[stratum].items() if b >> _BUCKET_BITS == bucket}
+            narrowed.append(_locate(stratum, parts, rank))
+        return _draws_at(draws, narrowed, low_bits - _BUCKET_BITS)
+
+    order = "row_number() OVER (PARTITION BY stratum, bucket ORDER BY draw) AS rank"
+    ranked = near.selectExpr("*", order).where(F.col("rank").isin(*set(ranks)))
+    found = {(row.stratum, row.bucket, row.rank): row.draw for row in ranked.collect()}
+    return [found[place[:3]] for place in places]
