@@ -9,7 +9,7 @@ from ticketlens.schemas import MESSAGE_FIELDS
 
 PAGE_SIZE = 100
 # Messages run by time, those without a valid one last, and then by id.
-_ORDER = ("undated", "sent_at", "id")
+MESSAGE_ORDER = ("undated", "sent_at", "id")
 
 
 def whole_threads(messages: DataFrame) -> DataFrame:
@@ -18,27 +18,30 @@ def whole_threads(messages: DataFrame) -> DataFrame:
     A thread is one value here, so it has to fit in a row. Where a mail loop may have outgrown
     that, use ``paged_threads``.
     """
-    return _gather(_with_order(messages), "ticket_id")
+    return _gather(with_order(messages), "ticket_id")
 
 
 def paged_threads(messages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Every thread in full, cut into pages of ``page_size`` messages, numbered from 1.
 
-    No task or row ever holds a whole thread, however long it is.
+    No task or row ever holds a whole thread, however long it is. Only the keys are ranked, and
+    the bodies join them afterwards.
     """
-    counted = _with_order(messages).selectExpr("*", "1 AS messages")
-    numbered = running_totals(counted, ["ticket_id"], _ORDER, sums=["messages"])
-    paged = numbered.selectExpr("*", f"int((running_messages - 1) DIV {page_size} + 1) AS page_no")
-    return _gather(paged, "ticket_id", "page_no")
+    dated = with_order(messages)
+    keys = dated.selectExpr("ticket_id", *MESSAGE_ORDER, "1 AS messages")
+    numbered = running_totals(keys, ["ticket_id"], MESSAGE_ORDER, sums=["messages"])
+    pages = numbered.selectExpr("id", f"int((running_messages - 1) DIV {page_size} + 1) AS page_no")
+    return _gather(dated.join(pages.hint("merge"), "id"), "ticket_id", "page_no")
 
 
-def _with_order(messages: DataFrame) -> DataFrame:
+def with_order(messages: DataFrame) -> DataFrame:
+    """Add the columns that ``MESSAGE_ORDER`` needs."""
     dated = messages.withColumn("sent_at", parse_instant("created_at"))
     return dated.selectExpr("*", "sent_at IS NULL AS undated")
 
 
 def _gather(messages: DataFrame, *keys: str) -> DataFrame:
-    entry = F.struct(*_ORDER, F.struct(*MESSAGE_FIELDS.names).alias("message"))
+    entry = F.struct(*MESSAGE_ORDER, F.struct(*MESSAGE_FIELDS.names).alias("message"))
     return messages.groupBy(*keys).agg(
         F.expr("int(count(*)) AS message_count"),
         F.expr("min(sent_at) AS first_at"),
