@@ -12,15 +12,17 @@ import math
 import sys
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
-from operator import add
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import StorageLevel, cloudpickle
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketlens.runtime import cached
+
 # Tasks receive this module's code with their data, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -33,6 +35,8 @@ _BLOCK_ROWS = 20_000
 _REMEMBERED_STEPS = 20
 _SUFFICIENT_DESCENT = 1e-4
 _RESULTS_PER_MERGE = 200
+# The element type of each array in a block. Blocks are cached as bytes, and read without copying.
+_BLOCK_TYPES = {"target": "i4", "weight": "f8", "row": "i4", "feature": "i4", "value": "f8"}
 
 
 class _Block(NamedTuple):
@@ -52,15 +56,11 @@ def fit_softmax(examples: DataFrame, classes: int, width: int) -> tuple[np.ndarr
     ``weight``. The objective is the weighted log loss plus half the sum of the squared slopes.
     """
     entries = examples.select("target", "weight", F.unwrap_udt("features").alias("vector"))
-    rows = entries.select("target", "weight", "vector.indices", "vector.values").rdd
-    blocks = rows.mapPartitions(_blocks).persist(StorageLevel.MEMORY_AND_DISK)
-    depth = math.ceil(math.log(max(blocks.getNumPartitions(), 2), _RESULTS_PER_MERGE))
-
-    def total(per_block: Callable[[_Block], np.ndarray]) -> np.ndarray:
-        return blocks.map(per_block).treeReduce(add, depth)
-
-    try:
-        sums, squares = total(lambda block: _moments(block, width))
+    rows = entries.select("target", "weight", "vector.indices", "vector.values")
+    schema = ", ".join(f"{name} binary" for name in _BLOCK_TYPES)
+    with cached(rows.mapInArrow(_packed, schema)) as blocks:
+        total = partial(_total, blocks, blocks.count())
+        sums, squares = total(lambda block: _moments(block, width)).reshape(2, -1)
         means = sums[:-1] / sums[-1]
         # The search runs on centred features and takes shorter steps in frequent ones. That
         # changes the path to the optimum and not the optimum.
@@ -79,22 +79,37 @@ def fit_softmax(examples: DataFrame, classes: int, width: int) -> tuple[np.ndarr
             return summed[0] + (slopes**2).sum() / 2, (gradient * scale).ravel()
 
         best = coefficients_at(_minimise(objective, np.zeros(classes * (width + 1))))
-    finally:
-        blocks.unpersist()
     return best[:, :-1], best[:, -1] - best[:, -1].mean()
 
 
-def _blocks(rows: Iterable[Row]) -> Iterator[_Block]:
-    rows = iter(rows)
-    while chunk := list(islice(rows, _BLOCK_ROWS)):
-        targets, weights, features, values = zip(*chunk)
-        yield _Block(
-            target=np.array(targets, dtype=np.int32),
-            weight=np.array(weights),
-            row=np.repeat(np.arange(len(chunk), dtype=np.int32), list(map(len, features))),
-            feature=np.concatenate(features).astype(np.int32),
-            value=np.concatenate(values),
-        )
+def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in range(0, len(batch), _BLOCK_ROWS):
+            target, weight, features, values = batch.slice(first, _BLOCK_ROWS).columns
+            row = np.repeat(np.arange(len(target)), features.value_lengths())
+            block = _Block(target, weight, row, features.flatten(), values.flatten())
+            arrays = map(np.asarray, block, _BLOCK_TYPES.values())
+            yield pa.record_batch([[array.tobytes()] for array in arrays], list(_BLOCK_TYPES))
+
+
+def _total(blocks: DataFrame, count: int, per_block: Callable[[_Block], np.ndarray]) -> np.ndarray:
+    """The flattened sum of a function over ``count`` blocks, added up in a tree of tasks."""
+
+    def of_block(*columns: pa.Buffer) -> np.ndarray:
+        return per_block(_Block(*map(np.frombuffer, columns, _BLOCK_TYPES.values())))
+
+    sums = blocks.mapInArrow(partial(_task_sum, of_block), "total binary")
+    while count > _RESULTS_PER_MERGE:
+        count = math.ceil(count / _RESULTS_PER_MERGE)
+        sums = sums.repartition(count).mapInArrow(partial(_task_sum, np.frombuffer), "total binary")
+    return sum(np.frombuffer(total) for (total,) in sums.collect())
+
+
+def _task_sum(per_row: Callable, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in zip(*batch.columns))
+    total = sum(per_row(*(value.as_buffer() for value in row)) for row in rows)
+    if isinstance(total, np.ndarray):
+        yield pa.record_batch({"total": [total.tobytes()]})
 
 
 def _moments(block: _Block, width: int) -> np.ndarray:
