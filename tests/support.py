@@ -90,6 +90,19 @@ def plan_of(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(result) -> int:
+    """The rows that a collected DataFrame read from files, after any skipping."""
+
+    def below(node) -> int:
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        return sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    return below(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def _plain_rows(table: pa.Table) -> list[dict]:
     return [{name: _plain(name, value) for name, value in row.items()} for row in table.to_pylist()]
 

@@ -6,8 +6,9 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from tests.support import assert_same_rows, dicts
+from tests.support import assert_same_rows, dicts, rows_scanned
 from ticketlens.errors import MissingDataset, TicketLensError
+from ticketlens.operators.skew import narrowed_to
 from ticketlens.schemas import ENRICHED_TICKET, LONG, TEXT, record, small_table
 from ticketlens.sources.datasets import Dataset, KeyedDataset
 from ticketlens.sources.raw import RawTables
@@ -62,6 +63,26 @@ def test_upserts_replace_by_key_and_are_folded_together(spark, tmp_path):
     assert dataset.commits.has("batch1") and not dataset.commits.has("batch")
 
 
+def test_small_changes_are_folded_without_rewriting_a_large_table(spark, tmp_path):
+    dataset = KeyedDataset(spark, tmp_path, NOTE, ["id"], max_parts=2)
+    dataset.replace_sorted(spark.range(5_000).selectExpr("id", "md5(string(id)) AS note"))
+    for batch in ([(1, "a"), (2, "a")], [(2, "b")], [(-1, "c"), (1, "c")]):
+        dataset.upsert(notes(spark, *batch))
+    assert [(c.number, c.kind) for c in dataset.commits.live()] == [(1, "full"), (6, "folded")]
+    assert [commit.number for commit in dataset.commits.superseded()] == [2, 3, 4, 5]
+    assert content(dataset.read().where("length(note) = 1")) == [(-1, "c"), (1, "c"), (2, "b")]
+    assert dataset.read().count() == 5_001
+
+
+def test_a_small_batch_reads_only_part_of_a_sorted_table(spark, many_partitions, tmp_path):
+    dataset = KeyedDataset(spark, tmp_path, NOTE, ["id"])
+    dataset.replace_sorted(spark.range(8_000).repartition(5).selectExpr("id", "'old' AS note"))
+    found = narrowed_to(dataset.read(), notes(spark, (3, "a"), (5, "b"), (7_990, "c")), "id")
+    assert content(found) == [(3, "old"), (5, "old"), (7_990, "old")]
+    assert len(dataset.read().inputFiles()) == 8
+    assert 0 < rows_scanned(found) < 3_000
+
+
 def test_json_loses_nothing(spark, awkward_dir, tmp_path):
     saved = RawTables(spark, awkward_dir).rows("saved_tickets")
     dataset = Dataset(spark, tmp_path, ENRICHED_TICKET, "json")
@@ -88,3 +109,13 @@ def test_a_cut_off_file_is_unreadable(spark, tmp_path):
     # Cut off on purpose for the test.
     (tmp_path / "cut.json").write_text('{"id": 1}\n{"id": 2, "no')
     assert not Dataset(spark, tmp_path, NOTE, "json").is_readable()
+
+
+def test_an_outage_is_not_taken_for_damage(spark, tmp_path, monkeypatch):
+    dataset = Dataset(spark, tmp_path, NOTE)
+    dataset.replace(notes(spark, (1, "a")))
+    # A made-up failure in the words of Spark's file reader.
+    outage = "raise_error('[FAILED_READ_FILE.NO_HINT] java.net.ConnectException: refused')"
+    monkeypatch.setattr(dataset, "read", lambda: spark.range(1).selectExpr(outage))
+    with pytest.raises((Py4JJavaError, PySparkException), match="ConnectException"):
+        dataset.is_readable()

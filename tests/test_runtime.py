@@ -6,6 +6,7 @@ import pytest
 
 from ticketlens.errors import TicketLensError
 from ticketlens.runtime import default_settings, shared_folder
+from ticketlens.sources.workspace import Workspace
 
 
 def cluster_session(settings: dict) -> Mock:
@@ -24,6 +25,12 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(cluster_session({}))
 
 
+def test_a_cluster_without_that_folder_checkpoints_in_its_workspace():
+    session = cluster_session({})
+    Workspace(session, "hdfs:///desk")
+    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///desk/checkpoints")
+
+
 def test_defaults_yield_to_the_session_and_do_not_linger(spark):
     chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
     with default_settings(spark, {chosen: "3", unset: "5"}):

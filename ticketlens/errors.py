@@ -13,5 +13,13 @@ class ModelUnavailable(TicketLensError):
     """A model was never saved, or its files cannot be read."""
 
 
+class WrongModel(TicketLensError):
+    """The model saved under a name was trained for another task or other inputs."""
+
+
+class UnreadableFile(TicketLensError):
+    """A file that a job must read in full is damaged or does not fit its schema."""
+
+
 class NotEnoughExamples(TicketLensError, ValueError):
     """The data is too thin to train or evaluate a model."""

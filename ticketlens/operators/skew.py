@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,19 +14,24 @@ MAX_SALTS = 100_000
 MAX_HOT_KEYS = 1_000
 # About 100 MB as a hash table of 64-bit keys.
 MAX_BROADCAST_KEYS = 2_000_000
+_KEY_RANGES = 32
 
 
 def narrowed_to(
     table: DataFrame, batch: DataFrame, key: str, max_keys: int = MAX_BROADCAST_KEYS
 ) -> DataFrame:
-    """At least those rows of a large ``table`` whose key occurs in ``batch``, without a shuffle.
+    """At least those rows of a large ``table`` whose integer key is in ``batch``, unshuffled.
 
-    The batch is counted. If it is small, its keys are broadcast and all other rows dropped at the
-    scan. Otherwise the table is returned whole, for the caller's own join to match.
+    If the batch is small, its keys are broadcast and all other rows dropped at the scan. The keys
+    are also covered by a few ranges, which lets a table sorted by key skip most of its files. With
+    a larger batch the table is returned whole, for the caller's own join to match.
     """
     if batch.count() > max_keys:
         return table
-    return table.join(F.broadcast(batch.select(key)), key, "left_semi")
+    keys = batch.select(key).dropna()
+    ranges = _ranges(keys.toArrow()[key].to_numpy())
+    covered = " OR ".join(f"({key} >= {low}L AND {key} <= {high}L)" for low, high in ranges)
+    return table.where(covered or "false").join(F.broadcast(keys), key, "left_semi")
 
 
 def lookup_join(
@@ -108,6 +114,13 @@ def running_totals(
     )
 
 
+def _ranges(keys: np.ndarray) -> list[tuple[int, int]]:
+    """A few ranges that hold all keys and leave out the widest gaps between them."""
+    keys = np.unique(keys)
+    widest = np.argsort(-np.diff(keys.astype(float)))[: _KEY_RANGES - 1]
+    return [(part[0], part[-1]) for part in np.split(keys, np.sort(widest) + 1) if len(part)]
+
+
 def _combine(how: str, *parts: str) -> str:
     if how == "min":
         return f"least({', '.join(parts)})"

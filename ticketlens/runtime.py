@@ -1,6 +1,8 @@
 """Session set-up, the cluster's shared folder, and ways to reuse or overlap work."""
 
+import atexit
 import logging
+import shutil
 import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -26,6 +28,15 @@ SESSION_DEFAULTS = {
     # Recording the Python call site of every column operation slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+SPARK_ERRORS = (Py4JJavaError, PySparkException)
+# What Spark's readers report when a file is gone or cannot be parsed. Anything else, such as a
+# refused connection or a denied permission, says nothing about the file and may pass.
+_SIGNS_OF_DAMAGE = (
+    *("FileNotFoundException", "PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "ChecksumException"),
+    *("MALFORMED_RECORD", "JsonParseException", "JsonEOFException", "MappingException"),
+    *("is not a Parquet file", "corrupted file", "TProtocolException", "DATA_TYPE_MISMATCH"),
+    *("ZipException", "Unexpected end of input stream"),
+)
 _FEWEST_SLOW_ROWS_PER_TASK = 100
 _MOST_SLOW_ROWS_PER_TASK = 200_000
 
@@ -45,18 +56,18 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession, fallback: str | None = None) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session falls back to a temporary folder.
+    If that is unset, a cluster takes ``fallback`` for the rest of the session. Only a local
+    session makes a temporary folder, which is removed when the process ends.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
+    folder = folder or (_temporary_folder() if is_local(spark) else fallback)
     if not folder:
-        if not is_local(spark):
-            raise TicketLensError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="ticketlens-")
+        raise TicketLensError("Set spark.checkpoint.dir to a folder that all executors share.")
     if not in_use:
         context.setCheckpointDir(folder)
     return folder
@@ -96,12 +107,18 @@ def consume(rows: DataFrame) -> None:
     rows.write.format("noop").mode("append").save()
 
 
+def is_damage(error: Exception) -> bool:
+    """Whether a failed read proves a file missing or malformed, rather than out of reach."""
+    report = f"{error} {getattr(error, '_stackTrace', '')}"
+    return any(sign in report for sign in _SIGNS_OF_DAMAGE)
+
+
 def is_readable(rows: DataFrame) -> bool:
-    """Whether all files behind ``rows`` can be read to their end. Other failures are raised."""
+    """Whether all files behind ``rows`` are there and well-formed. Other failures are raised."""
     try:
         consume(rows)
-    except (Py4JJavaError, PySparkException) as error:
-        if "FAILED_READ_FILE" not in str(error):
+    except SPARK_ERRORS as error:
+        if not is_damage(error):
             raise
         log.warning("Unreadable input: %.500s", error)
         return False
@@ -123,3 +140,9 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in started]
+
+
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="ticketlens-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder

@@ -42,6 +42,11 @@ TICKET_FIELDS = record(
     custom_fields=T.MapType(TEXT, TEXT),
 )
 TICKET = record(TICKET_FIELDS, fetched_at=INSTANT)
+# ``source`` tells whether a version was ``landed`` first, or came on a ``page`` or as ``update``.
+TICKET_VERSION = record(TICKET, source=TEXT, page_id=LONG, position=INT)
+QUARANTINED = record(
+    page_id=LONG, position=INT, problem=TEXT, raw_text=TEXT, record=TEXT, fetched_at=INSTANT
+)
 MESSAGE_FIELDS = record(id=LONG, user_id=LONG, incoming=FLAG, body_text=TEXT, created_at=TEXT)
 MESSAGE = record(MESSAGE_FIELDS, ticket_id=LONG, fetched_at=INSTANT)
 REQUESTER = record(email=TEXT, name=TEXT, mobile=TEXT, phone=TEXT)

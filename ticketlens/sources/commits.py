@@ -5,6 +5,7 @@ write is therefore invisible, a job may read the version it is replacing, and ob
 no atomic rename. A folder has one writer at a time and any number of readers.
 """
 
+import re
 import uuid
 from collections.abc import Callable
 from typing import NamedTuple
@@ -15,10 +16,14 @@ from ticketlens.errors import TicketLensError
 from ticketlens.sources.files import Files
 
 _MARKER = "_PUBLISHED"
+_NAME = re.compile(r"(\d+)-(full|folded|part)-.*")
 
 
 class Commit(NamedTuple):
-    """One finished write. A ``full`` commit supersedes all before it; a ``part`` adds to them."""
+    """One write. A ``full`` commit supersedes all before it, and a ``part`` adds to them.
+
+    A ``folded`` commit stands in for everything that was added since the last full one.
+    """
 
     number: int
     kind: str
@@ -34,23 +39,23 @@ class CommitFolder:
 
     def history(self) -> list[Commit]:
         """All finished commits, oldest first."""
-        commits = []
-        for marker in self._files.glob(self.path, f"*/{_MARKER}"):
-            name = marker.split("/")[-2]
-            number, kind, _ = name.split("-", 2)
-            commits.append(Commit(int(number), kind, f"{self.path}/{name}"))
-        return sorted(commits)
+        return list(filter(self._is_finished, self._attempts()))
 
     def live(self) -> list[Commit]:
-        """The commits that make up the present content: the last full one and those after it."""
-        commits = self.history()
-        start = max((at for at, commit in enumerate(commits) if commit.kind == "full"), default=0)
-        return commits[start:]
+        """The commits that make up the present content, oldest first. No other is looked into."""
+        commits, folded = [], False
+        for commit in reversed(self._attempts()):
+            if (commit.kind == "full" or not folded) and self._is_finished(commit):
+                commits.append(commit)
+                folded = commit.kind == "folded"
+                if commit.kind == "full":
+                    break
+        return commits[::-1]
 
     def superseded(self) -> list[Commit]:
         """The commits that no new reader needs, for a retention policy to expire."""
-        live = self.live()
-        return [commit for commit in self.history() if live and commit < live[0]]
+        history, live = self.history(), self.live()
+        return [commit for commit in history if commit not in live]
 
     def has(self, tag: str) -> bool:
         """Whether a commit with this tag finished, so that a retried write can be skipped."""
@@ -60,8 +65,16 @@ class CommitFolder:
         """Let ``write`` fill a new subfolder, then make it visible. Returns the subfolder."""
         if self._files.is_file(self.path):
             raise TicketLensError(f"{self.path} is a file; put it in a folder to update it.")
-        number = max((commit.number for commit in self.history()), default=0) + 1
+        number = max((commit.number for commit in self._attempts()), default=0) + 1
         folder = f"{self.path}/{number:08d}-{kind}-{tag}.{uuid.uuid4().hex[:8]}"
         write(folder)
         self._files.create(f"{folder}/{_MARKER}")
         return folder
+
+    def _attempts(self) -> list[Commit]:
+        """Every write that was begun, oldest first."""
+        found = filter(None, map(_NAME.fullmatch, self._files.names(self.path)))
+        return sorted(Commit(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in found)
+
+    def _is_finished(self, commit: Commit) -> bool:
+        return self._files.exists(f"{commit.path}/{_MARKER}")

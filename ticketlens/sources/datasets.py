@@ -9,10 +9,13 @@ from pyspark.sql.types import StructType
 from ticketlens.errors import MissingDataset
 from ticketlens.operators.versions import newest
 from ticketlens.runtime import is_readable
-from ticketlens.sources.commits import CommitFolder
+from ticketlens.sources.commits import Commit, CommitFolder
 from ticketlens.sources.files import Files, escape_glob
 from ticketlens.sources.json_records import read_json_files, read_json_lines, write_json_lines
 
+# A keyed table is rewritten only once its changes have grown to this share of its size.
+_REWRITE_SHARE = 0.25
+
 
 class Dataset:
     """Records of a declared schema under one path.
@@ -98,7 +101,8 @@ class KeyedDataset(Dataset):
     """A Parquet dataset with one row per non-null key, in which rows can be replaced by key.
 
     An upsert writes only the changed rows and readers lay them over the last full table. Once
-    ``max_parts`` such writes have piled up they are folded into a new full table.
+    ``max_parts`` such writes have piled up they are folded into one, and only when that is large
+    beside the table is the table rewritten.
     """
 
     def __init__(
@@ -115,26 +119,45 @@ class KeyedDataset(Dataset):
 
     def read(self) -> DataFrame:
         """The present row of every key."""
-        live = self.commits.live()
-        parts = [
-            self._scan([commit.path], self.schema).selectExpr("*", f"{commit.number} AS _commit")
-            for commit in live
-            if commit.kind == "part"
-        ]
+        full, parts = self._layers()
         if not parts:
             return super().read()
-        changes = reduce(DataFrame.union, parts)
-        if len(parts) > 1:
-            changes = newest(changes, self.keys, ["_commit"])
-        full = [live[0].path] if live[0].kind == "full" else self._loose_files()
+        changes = self._changes(parts)
         unchanged = self._scan(full, self.schema).join(changes, self.keys, "left_anti")
-        return changes.drop("_commit").unionByName(unchanged)
+        return changes.unionByName(unchanged)
+
+    def replace_sorted(self, rows: DataFrame, tag: str = "run") -> DataFrame:
+        """Like ``replace``, in order of key, so that a filter on the key skips most files."""
+        ranged = rows.repartitionByRange(*self.keys)
+        return self.replace(ranged.sortWithinPartitions(*self.keys), tag)
 
     def upsert(self, rows: DataFrame, tag: str = "run") -> DataFrame:
         """Add or replace ``rows``, which hold each key once, and return them as read back."""
         if not self.exists():
             return self.replace(rows, tag)
         written = self.append(rows, tag)
-        if len(self.commits.live()) > self.max_parts:
-            self.replace(self.read(), tag)
+        full, parts = self._layers()
+        if len(parts) >= self.max_parts:
+            size = Files(self.spark).size
+            if sum(size(part.path) for part in parts) < _REWRITE_SHARE * sum(map(size, full)):
+                self._publish(self._changes(parts), "folded", tag)
+            else:
+                self.replace_sorted(self.read(), tag)
         return written
+
+    def _layers(self) -> tuple[list[str], list[Commit]]:
+        """The paths of the last full table, and the commits that change it."""
+        live = self.commits.live()
+        if live and live[0].kind == "full":
+            return [live[0].path], live[1:]
+        return self._loose_files(), live
+
+    def _changes(self, parts: Sequence[Commit]) -> DataFrame:
+        numbered = [
+            self._scan([part.path], self.schema).selectExpr("*", f"{part.number} AS _commit")
+            for part in parts
+        ]
+        changes = reduce(DataFrame.union, numbered)
+        if len(parts) > 1:
+            changes = newest(changes, self.keys, ["_commit"])
+        return changes.drop("_commit")

@@ -14,6 +14,7 @@ class Files:
     """Paths on local disk, HDFS or an object store, through the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession):
+        self._jvm = spark._jvm
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsc.hadoopConfiguration()
 
@@ -32,6 +33,25 @@ class Files:
         system, located = self._locate(f"{escape_glob(folder)}/{pattern}")
         return sorted(found.getPath().toString() for found in system.globStatus(located) or ())
 
+    def names(self, folder: str) -> list[str]:
+        """The names in a folder, if there is one, fetched from the JVM in a single call."""
+        system, located = self._locate(folder)
+        if not system.isDirectory(located):
+            return []
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(located))
+        joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("/\n")
+        return [path.rpartition("/")[2] for path in joined.split("/\n") if path]
+
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        system, located = self._locate(path)
+        return system.getContentSummary(located).getLength()
+
+    def modified(self, path: str) -> int:
+        """When a file or folder last changed, in milliseconds since 1970."""
+        system, located = self._locate(path)
+        return system.getFileStatus(located).getModificationTime()
+
     def read(self, path: str, max_bytes: int | None = None) -> bytes:
         """The content of a small file, or the first ``max_bytes`` of any file."""
         system, located = self._locate(path)

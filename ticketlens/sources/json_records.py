@@ -1,16 +1,20 @@
 """JSON record files, with one record per line or one array of records per file."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, IntegralType, StructType
 
+from ticketlens.schemas import record
 from ticketlens.sources.files import Files, escape_glob
 
 _WRITE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 # A damaged file fails the read instead of passing for a shorter one.
 _READ_OPTIONS = {"timeZone": "UTC", "mode": "FAILFAST"}
 _BYTE_ORDER_MARK_AND_SPACES = b"\xef\xbb\xbf \t\r\n"
+# Holds every 64-bit integer exactly, and shows any fraction that was written after it.
+_EXACT_NUMBER = DecimalType(38, 19)
 
 
 def write_json_lines(rows: DataFrame, folder: str) -> None:
@@ -26,7 +30,9 @@ def read_json_lines(spark: SparkSession, paths: Sequence[str], schema: StructTyp
 def read_json_files(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
     """Read files of either layout, told apart by their first character.
 
-    An array cannot be split, so each array file is read by one task.
+    Whole numbers may be written as decimals, as data-frame tools do in a column with nulls. They
+    never pass through a double, and a true fraction fails the read. An array cannot be split, so
+    each array file is read by one task.
     """
     files = Files(spark)
     arrays = {
@@ -34,8 +40,25 @@ def read_json_files(spark: SparkSession, paths: Sequence[str], schema: StructTyp
         for path in paths
         if files.read(path, 4096).lstrip(_BYTE_ORDER_MARK_AND_SPACES).startswith(b"[")
     }
-    rows = read_json_lines(spark, [path for path in paths if path not in arrays], schema)
-    if not arrays:
-        return rows
-    reader = spark.read.schema(schema).options(multiLine=True, **_READ_OPTIONS)
-    return rows.unionByName(reader.json(sorted(map(escape_glob, arrays))))
+    whole = [field.name for field in schema if isinstance(field.dataType, IntegralType)]
+    lenient = record(schema, **dict.fromkeys(whole, _EXACT_NUMBER))
+    typed = [_whole_number(f.name, f.dataType) if f.name in whole else f.name for f in schema]
+    layouts = [
+        spark.read.schema(lenient)
+        .options(multiLine=multi_line, **_READ_OPTIONS)
+        .json(sorted(map(escape_glob, chosen)))
+        .selectExpr(*typed)
+        for multi_line, chosen in ((False, set(paths) - arrays), (True, arrays))
+        if chosen
+    ]
+    return reduce(DataFrame.union, layouts) if layouts else read_json_lines(spark, [], schema)
+
+
+def _whole_number(column: str, kind: IntegralType) -> str:
+    number = f"try_cast({column} AS {kind.simpleString()})"
+    problem = f"""format_string(
+        '[MALFORMED_RECORD] {column} is no {kind.simpleString()} while reading file %s.',
+        _metadata.file_path
+    )"""
+    fits = f"CAST({number} AS {_EXACT_NUMBER.simpleString()}) <=> {column}"
+    return f"IF({fits}, {number}, raise_error({problem})) AS {column}"

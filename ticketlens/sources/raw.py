@@ -1,5 +1,7 @@
 """The raw tables that collectors deliver, read with their declared schemas."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketlens.errors import MissingDataset
@@ -23,6 +25,12 @@ class RawTables:
         """Whether the table was delivered at all."""
         return Files(self.spark).exists(f"{self.folder}/{table}.parquet")
 
+    def edition(self, table: str) -> str:
+        """A short text that changes when the table's files do."""
+        files, path = Files(self.spark), f"{self.folder}/{table}.parquet"
+        state = (sorted(self.rows(table).inputFiles()), files.size(path), files.modified(path))
+        return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
+
     def columns(self, table: str) -> list[str]:
         """The columns in the table's files. Declared columns that they lack are read as null."""
         return self.spark.read.parquet(self._pattern(table)).columns

@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from ticketlens.runtime import shared_folder
-from ticketlens.schemas import LANDED_DATASETS, TICKET, TICKET_IN_PROGRESS
+from ticketlens.schemas import LANDED_DATASETS, QUARANTINED, TICKET_IN_PROGRESS, TICKET_VERSION
+from ticketlens.sources.commits import CommitFolder
 from ticketlens.sources.datasets import Dataset, KeyedDataset
 from ticketlens.sources.model_store import ModelStore
 from ticketlens.sources.warehouse import Warehouse
@@ -18,12 +19,13 @@ class Workspace:
     """One folder with the landed files, tables, models and stream checkpoints of a help desk.
 
     Jobs that share a folder build on each other's output. Without a folder, a new empty one is
-    taken under ``spark.checkpoint.dir``.
+    taken under ``spark.checkpoint.dir``. A cluster without that setting checkpoints in the folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = str(folder or f"{shared_folder(spark)}/ticketlens-{uuid.uuid4().hex}")
+        shared_folder(spark, fallback=f"{self.folder}/checkpoints")
 
     @cached_property
     def warehouse(self) -> Warehouse:
@@ -38,7 +40,17 @@ class Workspace:
     @cached_property
     def current_tickets(self) -> KeyedDataset:
         """The newest known version of every raw ticket."""
-        return self.keyed_dataset("current_tickets", TICKET, ["id"])
+        return self.keyed_dataset("current_tickets", TICKET_VERSION, ["id"])
+
+    @cached_property
+    def quarantine(self) -> KeyedDataset:
+        """The broken pages and records of all runs, with the text that was received."""
+        return self.keyed_dataset("quarantine", QUARANTINED, ["page_id", "position"])
+
+    @cached_property
+    def imported_tables(self) -> CommitFolder:
+        """The raw tables that were made from exports; each commit is a folder of all of them."""
+        return CommitFolder(self.spark, f"{self.folder}/imported")
 
     @cached_property
     def enrichment_progress(self) -> KeyedDataset:
