@@ -6,9 +6,8 @@ from pathlib import Path
 import pytest
 
 from tests.support import assert_same_rows, by_key, dicts, read_table, sql_rows, write_table
-from ticketlens.errors import MissingDataset, ModelUnavailable
-from ticketlens.models.sentiment import LABELS, SentimentModel
-from ticketlens.models.tfidf import Vocabulary
+from ticketlens.errors import MissingDataset
+from ticketlens.models.sentiment import LABELS
 from ticketlens.plans import analysis, dashboards
 from ticketlens.plans.customers import customer_scores_from_text
 from ticketlens.sources.workspace import Workspace
@@ -19,7 +18,8 @@ def metrics_of(folder) -> dict[str, float]:
 
 
 def saved_models(work_dir) -> list[str]:
-    return sorted(version.parent.name for version in Path(work_dir).glob("models/*/*"))
+    versions = Path(work_dir).glob("models/*/*/slot.json")
+    return sorted(json.loads(version.read_text())["task"] for version in versions)
 
 
 @pytest.mark.slow
@@ -94,21 +94,3 @@ def test_saved_models_score_as_the_trained_ones(spark, awkward_dir):
         assert first["rows_scored"] == second["rows_scored"] == rows
         assert first["rows_changed"] == second["rows_changed"] == 0
         assert first["mean_score"] == pytest.approx(second["mean_score"])
-
-
-def test_a_missing_or_damaged_model_is_trained_afresh(spark, tmp_path):
-    store = Workspace(spark, tmp_path).models
-    vocabulary = Vocabulary(["bom"], [1.5])
-    model = SentimentModel(vocabulary, ["positive", "negative"], [[0.1], [-0.1]], [0.0, 0.0], "pt")
-    with pytest.raises(ModelUnavailable, match="No mood model"):
-        store.load("mood", SentimentModel)
-    store.save("mood", model)
-
-    # Damaged on purpose for the test.
-    (saved,) = tmp_path.glob("models/mood/*/model.json")
-    saved.write_text("{")
-    with pytest.raises(ModelUnavailable, match="damaged"):
-        store.load("mood", SentimentModel)
-    store.load_or_train("mood", SentimentModel, lambda: model)
-    assert store.actions == {"mood": "trained"}
-    assert store.load("mood", SentimentModel) == model

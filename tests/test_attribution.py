@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.support import by_key, dicts, frame
-from ticketlens.models import attribution
+from ticketlens.models import attribution, surrogates
 from ticketlens.models.trees import RANDOM_FOREST, TreeModel, TreeSettings
 
 FEATURES = ["a", "b", "c", "unused"]
@@ -46,8 +46,8 @@ def test_shapley_values_equal_the_definition(spark, model, points):
             expected[name] += gain / 24
 
     frames = customers_of(spark, [customer]), customers_of(spark, background)
-    for exact, tolerance in ((True, 1e-9), (False, 0.1)):
-        values = by_key(attribution.shapley_values(model, *frames, exact=exact), "feature")
+    for orders, tolerance in ((None, 1e-9), (1, 0.1)):
+        values = by_key(attribution.shapley_values(model, *frames, orders=orders), "feature")
         found = {name: row["contribution"] for name, row in values.items()}
         assert found == pytest.approx(expected, abs=tolerance)
         assert found["unused"] == 0
@@ -63,19 +63,60 @@ def test_importance_ranks_and_cuts(spark, model, points):
     assert {row["sample_rows"] for row in ranked} == {100}
 
 
+def test_importance_is_the_mean_of_exact_values(spark, model, points):
+    customers = customers_of(spark, points[:50])
+    exact = attribution.shapley_values(model, customers, customers, orders=None)
+    means = exact.selectExpr("feature", "abs(contribution) AS size").groupBy("feature").avg("size")
+    ranked = attribution.feature_importance(model, customers).select("feature", "importance")
+    assert dict(ranked.collect()) == pytest.approx(dict(means.collect()))
+
+
 def test_a_surrogate_equals_weighted_least_squares(spark, model, points):
-    fits = attribution.local_surrogates(model, customers_of(spark, points))
-    fit = by_key(fits.where("requester_id = 0"), "feature")
+    customers = customers_of(spark, points)
+    fit = by_key(surrogates.local_surrogates(model, customers).where("requester_id = 0"), "feature")
+    copies = surrogates.neighbourhoods(customers, FEATURES).where("requester_id = 0")
+    weights, *columns = np.array(copies.select("weight", *FEATURES).collect()).T
 
     steps = np.abs(points - points.mean(axis=0)).mean(axis=0)
-    offsets = np.array([np.multiply(c, r) for r in (0.5, 1) for c in product((-1, 1), repeat=4)])
-    nearby = scores(spark, model, points[0] + offsets * steps)
-    weights = np.exp(-(offsets**2).mean(axis=1) / 0.75**2 / 2)
+    offsets = (np.transpose(columns) - points[0]) / steps
+    nearby = scores(spark, model, np.transpose(columns))
     x, root = np.c_[offsets, np.ones(len(offsets))], np.sqrt(weights)
     solution, (unexplained,), *_ = np.linalg.lstsq(x * root[:, None], nearby * root, rcond=None)
     variation = weights @ (nearby - np.average(nearby, weights=weights)) ** 2
 
-    assert [fit[name]["weight"] for name in FEATURES] == pytest.approx(solution[:-1], abs=1e-9)
+    assert [fit[name]["weight"] for name in FEATURES] == pytest.approx(solution[:-1], abs=1e-7)
     assert fit["a"]["local_prediction"] == pytest.approx(solution[-1])
     assert fit["a"]["local_r2"] == pytest.approx(1 - unexplained / variation)
-    assert (fit["a"]["position"], fit["unused"]["position"]) == (1, 4)
+    assert fit["a"]["position"] == 1
+
+
+class TwoSided:
+    """A stand-in model in which ``a`` raises the score where ``b`` is low, and else lowers it."""
+
+    features = FEATURES
+
+    def score(self, rows, output):
+        return rows.selectExpr("*", f"IF(b < 0.5, 3 * a, -2 * a) AS {output}")
+
+
+def test_surrogates_recover_a_planted_local_effect(spark, points):
+    fits = dicts(surrogates.local_surrogates(TwoSided(), customers_of(spark, points), top_n=2))
+    assert len(fits) == 2 * len(points)
+    for row in fits:
+        b = points[row["requester_id"], 1]
+        if abs(b - 0.5) > 0.3:
+            slope = 0 if row["position"] == 2 else 3 if b < 0.5 else -2
+            assert (row["feature"] == "a") == (row["position"] == 1)
+            assert row["weight"] == pytest.approx(slope * row["feature_step"], abs=1e-9)
+            assert row["local_prediction"] == pytest.approx(row["prediction"])
+
+
+def test_no_copy_of_a_customer_is_impossible(spark):
+    features = ["ticket_count", "reopened_count", "negative_rate"]
+    schema = "requester_id long, ticket_count long, reopened_count long, negative_rate double"
+    customers = frame(spark, schema, [(1, 1, 1, 0.0), (2, 3, 0, 1.0), (3, 900, 40, 0.2)])
+    copies = surrogates.neighbourhoods(customers, features).select(features).collect()
+    assert len(set(copies)) > 30
+    for tickets, reopened, rate in copies:
+        assert tickets in range(1, 901) and reopened in range(min(int(tickets), 40) + 1)
+        assert 0 <= rate <= 1

@@ -39,10 +39,15 @@ def test_a_saved_model_keeps_its_features_type_and_scaling(spark, tmp_path):
     settings = TreeSettings(GRADIENT_BOOSTING, trees=2, max_depth=2)
     trained = satisfaction.train(satisfaction.split_customers(customers), settings, features)
     store = ModelStore(spark, str(tmp_path))
-    store.save(satisfaction.NAME, trained)
+    store.save(satisfaction.slot("small", GRADIENT_BOOSTING), trained)
 
-    loaded = store.load(satisfaction.NAME, TreeModel)
+    loaded = store.load(satisfaction.slot("small"), TreeModel)
     assert (loaded.features, loaded.model_type) == (features, GRADIENT_BOOSTING)
     scores = by_key(satisfaction.predict(loaded, customers), "requester_id")
     assert scores == by_key(satisfaction.predict(trained, customers), "requester_id")
     assert scores[0]["satisfaction_score"] < 3 < 7 < scores[19]["satisfaction_score"]
+
+
+def test_trees_are_not_pruned_unless_asked(spark):
+    assert TreeSettings.of(RANDOM_FOREST).regressor().getMinInfoGain() == 0
+    assert TreeSettings(RANDOM_FOREST, 1, 1, min_gain=0.5).regressor().getMinInfoGain() == 0.5

@@ -75,19 +75,42 @@ def test_saved_rows_can_be_made_to_win_every_merge(spark):
         assert dict(merged.select("id", "outcome").collect()) == {1: outcome, 2: "added"}
 
 
-def test_pages_keep_the_text_of_what_they_reject(spark):
-    # The second body is cut off on purpose.
-    bodies = ['[{"id": 1, "id": 2, "custom_fields": {"a": 1}}, {"id": "x"}]', '[{"id"', "[]"]
+def parsed_pages(spark, bodies, *columns):
     answers = [{"page_id": n, "http_status": 200, "body": body} for n, body in enumerate(bodies)]
     parsed = pages.parse_pages(records(spark, TICKET_PAGE, *answers))
-    shown = parsed.select("page_id", "position", "problem", "raw_text", "id", "custom_fields")
-    assert sorted(map(tuple, shown.collect())) == [
+    return sorted(map(tuple, parsed.select("page_id", "position", "problem", *columns).collect()))
+
+
+def test_pages_keep_the_text_of_what_they_reject(spark):
+    # The second body is cut off on purpose.
+    first = '[{"id": 1, "id": 2, "custom_fields": {"a": 1}}, {"id":  "x", "n": 1.50}, null]'
+    assert parsed_pages(spark, [first, '[{"id"', "[]"], "raw_text", "id", "custom_fields") == [
         (0, 1, None, None, 2, {"a": "1"}),
-        (0, 2, "bad_id", '{"id":"x"}', None, None),
+        (0, 2, "bad_id", first, None, None),
+        (0, 3, "bad_id", None, None, None),
         (1, 0, "bad_page", '[{"id"', None, None),
     ]
 
 
+def test_a_huge_or_deep_field_harms_no_other(spark):
+    huge, deep = "9" * 1_200, "[" * 1_500 + "]" * 1_500
+    bodies = [
+        f'[{{"id": 1, "status": {huge}, "subject": "{huge}"}}, {{"id": {huge}}}, {{"id": "3"}}]',
+        f'[{{"id": 4, "status": 2, "subject": {deep}, "ratio": 0.{huge}}}]',
+        f'[{{"id": 5, "status": {huge}, "subject": NaN}}]',
+    ]
+    assert parsed_pages(spark, bodies, "id", "status", "subject") == [
+        (0, 1, None, 1, None, huge),
+        (0, 2, "bad_id", None, None, None),
+        (0, 3, None, 3, None, None),
+        (1, 1, None, 4, 2, None),
+        (2, 0, "bad_page", None, None, None),
+    ]
+    page = {"pull_id": 7, "page_no": 1, "per_page": 9, "http_status": 200, "body": bodies[0]}
+    (outcome,) = pages.pull_outcomes(records(spark, TICKET_PAGE, page)).collect()
+    assert tuple(outcome) == (7, "complete", 1, 3)
+
+
 def test_churn_counts_whole_days(spark):
     days_ago = [90.5, 91, -1 / 24]
     rows = [*((n, moment(-86400 * days)) for n, days in enumerate(days_ago)), (3, None)]

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests import plain_text
-from tests.support import by_key, dicts, frame, read_table, write_table
+from tests.support import assert_same_rows, by_key, dicts, frame, read_table, write_table
 from ticketlens.errors import NotEnoughExamples
 from ticketlens.models import sentiment, softmax, word_attribution
 from ticketlens.models.sentiment import SentimentModel
@@ -63,7 +63,7 @@ def report(spark, data_dir, work_dir) -> dict:
 
 @pytest.fixture(scope="module")
 def model(spark, work_dir, report) -> SentimentModel:
-    return Workspace(spark, work_dir).models.load(sentiment.NAME, SentimentModel)
+    return Workspace(spark, work_dir).models.load(sentiment.slot(), SentimentModel)
 
 
 def test_held_out_quality_on_ratings(report, data_dir):
@@ -159,13 +159,40 @@ def test_word_weights_equal_a_fit_over_really_shortened_texts(spark, monkeypatch
     explained = by_key(word_attribution.explain_words(model, texts), "word")
 
     distinct = list(dict.fromkeys(text))
-    keeps, _ = word_attribution._design(len(distinct))
+    keeps = np.vstack(list(word_attribution._design(len(distinct), 1)))
     shortened = [[word for word in text if kept[distinct.index(word)]] for kept in keeps]
     scores = [chances(model, words)["positive"] for words in shortened]
     fit = np.linalg.lstsq(np.c_[keeps, np.ones(len(keeps))], scores, rcond=None)[0]
     assert [explained[word]["weight"] for word in distinct] == pytest.approx(fit[:-1], abs=1e-3)
 
 
+def test_a_very_long_text_gets_the_weights_of_a_full_fit(spark):
+    terms, random = [f"w{number}" for number in range(3_000)], np.random.default_rng(0)
+    slopes = random.standard_t(3, len(terms))
+    lines = [(-slopes).tolist(), slopes.tolist()]
+    model = SentimentModel(Vocabulary(terms, [1.0] * 3_000), ["no", "yes"], lines, [0.0, 9.0], "pt")
+    texts = frame(spark, "id long, cleaned_text string", [(1, " ".join(terms))])
+    explained = by_key(word_attribution.explain_words(model, texts), "word")
+
+    keeps = np.vstack(list(word_attribution._design(len(terms), len(terms))))
+    scores = 1 / (1 + np.exp(-9 - 2 * keeps @ slopes / np.sqrt(keeps.sum(axis=1))))
+    x = keeps - keeps.mean(axis=0)
+    fit = np.linalg.solve(x.T @ x, x.T @ scores)
+    expected = {terms[place]: fit[place] for place in np.argsort(-np.abs(fit))[:10]}
+    assert len(keeps) == 4 * len(terms)
+    found = {word: row["weight"] for word, row in explained.items()}
+    assert found == pytest.approx(expected, rel=1e-3)
+
+
+def test_texts_fitted_together_get_the_weights_they_get_alone(spark):
+    model = sentiment.fallback_model(spark)
+    texts = ["quero cancelar o contrato", "adorei a loja ruim ruim", "prazo quero prazo cancelar"]
+    rows = frame(spark, "id long, cleaned_text string", enumerate(texts))
+    alone = [word_attribution.explain_words(model, rows.where(f"id = {n}")) for n in range(3)]
+    together = word_attribution.explain_words(model, rows)
+    assert_same_rows(dicts(together), [row for explained in alone for row in dicts(explained)])
+
+
 def test_unrated_tickets_get_the_fallback_model(spark, tmp_path):
     texts = ["ADOREI, excelente", "quero cancelar, ruim", "qual o prazo da fatura", ""]
     rows = [(key, text, None) for key, text in enumerate(texts)]

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame
 from ticketlens.errors import TicketLensError
 from ticketlens.plans import (
     analysis,
+    comparison,
     customers,
     dashboards,
     enrichment,
+    imports,
     kpis,
     landing,
     loading,
@@ -29,6 +31,7 @@ from ticketlens.runtime import build_session
 JOB_MODULES = (
     analysis,
     landing,
+    imports,
     enrichment,
     loading,
     ratings,
@@ -38,6 +41,7 @@ JOB_MODULES = (
     requests,
     sentiment,
     customers,
+    comparison,
     streams,
 )
 

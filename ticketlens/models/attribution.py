@@ -1,6 +1,6 @@
-"""Why a customer got a score: Shapley values and local linear surrogates.
+"""Why a customer got a score: Shapley values.
 
-Both are weighted sums of the model's scores for altered copies of the customer, and the
+They are weighted sums of the model's scores for altered copies of the customer, and the
 alterations and weights are the same for everybody. So each customer is exploded into a fixed
 number of copies, scored by Spark ML and summed up again within the same task.
 """
@@ -10,10 +10,10 @@ import math
 import random
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import permutations, product
+from itertools import islice, permutations
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ticketlens.models.trees import TreeModel
@@ -23,9 +23,6 @@ from ticketlens.runtime import spread
 SAMPLE_ROWS = 100
 BACKGROUND_ROWS = 20
 TOP_FEATURES = 10
-# A surrogate's copies lie these many mean absolute deviations away in every feature.
-_SURROGATE_RADII = (0.5, 1.0)
-_KERNEL_WIDTH = 0.75
 
 
 class _Copy(NamedTuple):
@@ -37,19 +34,21 @@ class _Copy(NamedTuple):
     keeps: Sequence[bool]
     shift: Sequence[float]
     factors: Sequence[float]
-    weight: float = 0.0
 
 
-_COPIES = """array<struct<
-    keeps: array<boolean>, shift: array<double>, factors: array<double>, weight: double
->>"""
+_COPIES = "array<struct<keeps: array<boolean>, shift: array<double>, factors: array<double>>>"
+
+
+def feature_rows(customers: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The customers' ids and features as a model sees them, with nulls as 0."""
+    return customers.select("requester_id", *features).fillna(0)
 
 
 def explanation_sample(
     customers: DataFrame, features: Sequence[str], size: int = SAMPLE_ROWS, seed: int = SEED
 ) -> DataFrame:
     """A reproducible uniform sample of customers with their features, nulls as 0."""
-    return sample_rows(_feature_rows(customers, features), "requester_id", size, seed)
+    return sample_rows(feature_rows(customers, features), "requester_id", size, seed)
 
 
 def shapley_values(
@@ -58,18 +57,19 @@ def shapley_values(
     population: DataFrame,
     *,
     background_rows: int = BACKGROUND_ROWS,
-    exact: bool = False,
+    orders: int | None = None,
 ) -> DataFrame:
     """Per customer and ``feature``, its ``contribution`` to the ``score`` over the ``base_value``.
 
     A background of customers is drawn from ``population``. Each is turned into the explained
     customer one feature at a time, and a feature is credited with the mean change in score that
     it causes (Štrumbelj and Kononenko, 2014). Contributions always add up to score minus base
-    value. Each background row takes one order of features, or all of them if ``exact``.
+    value. They are exact, unless ``orders`` asks for a cheaper estimate from so many orders of
+    the features per background row.
     """
     drawn = explanation_sample(population, model.features, background_rows, SEED + 1)
     background = model.score(drawn, "score").select(*model.features, "score").collect()
-    copies, starts = _shapley_design(background, len(model.features), exact)
+    copies, starts = _shapley_design(background, len(model.features), orders)
     gain = F.col("total") - F.get(F.lit(starts), "place")
     return _sum_over_copies(model, customers, copies).select(
         "requester_id",
@@ -83,13 +83,17 @@ def shapley_values(
 
 
 def feature_importance(
-    model: TreeModel, customers: DataFrame, top_n: int = TOP_FEATURES, size: int = SAMPLE_ROWS
+    model: TreeModel,
+    customers: DataFrame,
+    top_n: int = TOP_FEATURES,
+    size: int = SAMPLE_ROWS,
+    background_rows: int = BACKGROUND_ROWS,
 ) -> DataFrame:
-    """The ``top_n`` features by mean absolute Shapley value over a sample of the customers."""
+    """The ``top_n`` features by mean absolute exact Shapley value over a sample of customers."""
     sample = explanation_sample(customers, model.features, size)
     position = "row_number() OVER (ORDER BY importance DESC, feature) AS position"
     return (
-        shapley_values(model, sample, customers)
+        shapley_values(model, sample, customers, background_rows=background_rows)
         .groupBy("feature")
         .agg(F.expr("avg(abs(contribution)) AS importance"), F.expr("count(*) AS sample_rows"))
         .selectExpr("feature", "importance", position, "sample_rows")
@@ -97,48 +101,15 @@ def feature_importance(
     )
 
 
-def local_surrogates(
-    model: TreeModel, customers: DataFrame, top_n: int = TOP_FEATURES
-) -> DataFrame:
-    """Per customer, a linear fit of the model's score nearby (Ribeiro et al., 2016).
-
-    A feature's ``weight`` is the change in score when it grows by ``feature_step``, its mean
-    absolute deviation over all customers. ``local_prediction`` is the fit's value at the customer
-    and ``local_r2`` the share of nearby variation that it explains, null where there is none.
-    """
-    steps = _mean_absolute_deviations(_feature_rows(customers, model.features), model.features)
-    copies, moment = _surrogate_design(steps)
-    fits = _sum_over_copies(
-        model,
-        customers,
-        copies,
-        F.expr("sum(copy.weight * score) AS local_prediction"),
-        F.expr("sum(copy.weight * score * score) - pow(sum(copy.weight * score), 2) AS variance"),
-    ).withColumns({"weight": F.round("total", 12), "feature_step": F.get(F.lit(steps), "place")})
-    explained = f"{moment:.17e} * sum(weight * weight) OVER (PARTITION BY requester_id)"
-    position = "row_number() OVER (PARTITION BY requester_id ORDER BY abs(weight) DESC, feature)"
-    return fits.selectExpr(
-        "requester_id",
-        f"{position} AS position",
-        "feature",
-        "feature_value",
-        "feature_step",
-        "weight",
-        "score AS prediction",
-        "local_prediction",
-        f"IF(variance > 1e-12, least({explained} / variance, 1), NULL) AS local_r2",
-    ).where(f"position <= {top_n}")
-
-
 def _shapley_design(
-    background: list[Row], width: int, exact: bool
+    background: list[Row], width: int, sampled: int | None
 ) -> tuple[list[_Copy], list[float]]:
     """The copies to score, and per feature the background scores that its changes start from."""
     balanced = _balanced_orders(width)
     factors = defaultdict(lambda: [0.0] * width)
     starts = [0.0] * width
     for *values, score in background:
-        orders = list(permutations(range(width))) if exact else [next(balanced)]
+        orders = list(islice(balanced, sampled) if sampled else permutations(range(width)))
         share = 1 / (len(orders) * len(background))
         for order in orders:
             starts[order[0]] += share * score
@@ -151,38 +122,13 @@ def _shapley_design(
     return [_Copy(*altered, weights) for altered, weights in factors.items()], starts
 
 
-def _surrogate_design(steps: list[float]) -> tuple[list[_Copy], float]:
-    """The copies to score, and the weighted mean square of their offsets in one feature.
-
-    Copies sit on the corners of boxes around the customer, nearer ones weighing more. That
-    design is orthogonal, so weighted least squares reduces to one sum per feature.
-    """
-    corners = list(product((-1, 1), repeat=len(steps)))
-    nearness = {r: math.exp(-((r / _KERNEL_WIDTH) ** 2) / 2) for r in _SURROGATE_RADII}
-    weights = {r: near / (sum(nearness.values()) * len(corners)) for r, near in nearness.items()}
-    moment = len(corners) * sum(weight * radius**2 for radius, weight in weights.items())
-    copies = [
-        _Copy(
-            keeps=[True] * len(steps),
-            shift=[radius * sign * step for sign, step in zip(corner, steps)],
-            factors=[weight * radius * sign / moment for sign in corner],
-            weight=weight,
-        )
-        for radius, weight in weights.items()
-        for corner in corners
-    ]
-    return copies, moment
-
-
-def _sum_over_copies(
-    model: TreeModel, customers: DataFrame, copies: list[_Copy], *more: Column
-) -> DataFrame:
+def _sum_over_copies(model: TreeModel, customers: DataFrame, copies: list[_Copy]) -> DataFrame:
     """Per customer and feature, the ``total`` of score times factor, and the true ``score``."""
     names, width = list(enumerate(model.features)), len(model.features)
     unaltered = _Copy([True] * width, [0.0] * width, [0.0] * width)
     design = F.from_json(F.lit(json.dumps([c._asdict() for c in (unaltered, *copies)])), _COPIES)
     altered = (
-        spread(_feature_rows(customers, model.features), "requester_id")
+        spread(feature_rows(customers, model.features), "requester_id")
         .select("*", F.posexplode(design).alias("number", "copy"))
         .selectExpr(
             "requester_id",
@@ -204,17 +150,12 @@ def _sum_over_copies(
         .groupBy("requester_id")
         .agg(
             F.expr(f"array({results}) AS results"),
-            *more,
             F.expr("max(score) FILTER (WHERE number = 0) AS score"),
         )
         .selectExpr("*", "inline(results)")
     )
 
 
-def _feature_rows(customers: DataFrame, features: Sequence[str]) -> DataFrame:
-    return customers.select("requester_id", *features).fillna(0)
-
-
 def _balanced_orders(width: int) -> Iterator[tuple[int, ...]]:
     """Random orders with their rotations and reversals, so each feature takes each place alike."""
     generator = random.Random(SEED)
@@ -223,10 +164,3 @@ def _balanced_orders(width: int) -> Iterator[tuple[int, ...]]:
         for turn in range(width):
             rotated = (*order[turn:], *order[:turn])
             yield from (rotated, rotated[::-1])
-
-
-def _mean_absolute_deviations(rows: DataFrame, features: Sequence[str]) -> list[float]:
-    # Unlike a standard deviation, this is not blown up by one customer with most of the tickets.
-    means = rows.selectExpr(*[f"coalesce(avg({name}), 0)" for name in features]).first()
-    gaps = [f"avg(abs({name} - ({mean:.17e})))" for name, mean in zip(features, means)]
-    return list(rows.selectExpr(*[f"float(coalesce({gap}, 0))" for gap in gaps]).first())

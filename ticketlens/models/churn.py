@@ -12,12 +12,12 @@ from ticketlens.models.training import (
     classification_report,
     mean_and_deviation,
 )
-from ticketlens.models.trees import FOREST, TreeModel, TreeSettings
-from ticketlens.operators.customers import CHURN_FEATURES
+from ticketlens.models.trees import FOREST, RANDOM_FOREST, TreeModel, TreeSettings
+from ticketlens.operators.customers import CHURN_DAYS, CHURN_FEATURES, GIVEN_SENTIMENT
 from ticketlens.operators.sampling import FOLDS, SEED, TEST_FOLD, TEST_SHARE, Split, split_rows
 from ticketlens.runtime import checkpoint, concurrently
 from ticketlens.schemas import DOUBLE, INT, LONG, record, small_table
-from ticketlens.sources.model_store import ModelStore
+from ticketlens.sources.model_store import ModelStore, Slot
 
 NAME = "churn"
 HIGH_RISK = 0.7
@@ -27,6 +27,16 @@ _FOLD_REPORT = record(
 )
 
 
+def slot(
+    name: str | None = None,
+    model_type: str = RANDOM_FOREST,
+    inputs: str = GIVEN_SENTIMENT,
+    churn_days: int = CHURN_DAYS,
+) -> Slot:
+    """Where a churn model is saved."""
+    return Slot(NAME, model_type, f"quiet_for_{churn_days}_days", inputs, name)
+
+
 def is_example() -> Column:
     """Whether a customer has all features and can be learned from."""
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in CHURN_FEATURES))
@@ -93,6 +103,6 @@ def cross_validate(split: Split, settings: TreeSettings = FOREST) -> DataFrame:
     return small_table(spark, rows, _FOLD_REPORT)
 
 
-def load_or_train(store: ModelStore, customers: DataFrame) -> TreeModel:
+def load_or_train(store: ModelStore, customers: DataFrame, place: Slot = slot()) -> TreeModel:
     """The saved model, or a forest trained on the profiles and saved."""
-    return store.load_or_train(NAME, TreeModel, lambda: train(split_customers(customers)))
+    return store.load_or_train(place, TreeModel, lambda: train(split_customers(customers)))

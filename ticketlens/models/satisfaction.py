@@ -13,17 +13,15 @@ from pyspark.sql import functions as F
 
 from ticketlens.errors import NotEnoughExamples
 from ticketlens.models.training import mean_and_deviation, regression_errors
-from ticketlens.models.trees import FOREST, TreeModel, TreeSettings
-from ticketlens.operators.customers import SATISFACTION_FEATURES, with_satisfaction
+from ticketlens.models.trees import FOREST, RANDOM_FOREST, TreeModel, TreeSettings
+from ticketlens.operators.customers import GIVEN_SENTIMENT, SATISFACTION_FEATURES, with_satisfaction
 from ticketlens.operators.sampling import FOLDS, SEED, TEST_FOLD, TEST_SHARE, Split, split_rows
 from ticketlens.runtime import checkpoint, concurrently
 from ticketlens.schemas import DOUBLE, LONG, record, small_table
-from ticketlens.sources.model_store import ModelStore
+from ticketlens.sources.model_store import ModelStore, Slot
 
 NAME = "satisfaction"
 INDEPENDENT_FEATURES = tuple(name for name in SATISFACTION_FEATURES if name != "avg_sentiment")
-# In squared points. A split that gains less moves predictions by about 0.03 on a scale of 10.
-MIN_GAIN = 1e-3
 _REPORT = record(
     examples=LONG,
     test_rows=LONG,
@@ -35,6 +33,17 @@ _REPORT = record(
 )
 
 
+def slot(
+    name: str | None = None,
+    model_type: str = RANDOM_FOREST,
+    inputs: str = GIVEN_SENTIMENT,
+    independent_features: bool = False,
+) -> Slot:
+    """Where a satisfaction model is saved."""
+    method = f"{model_type}_on_independent_features" if independent_features else model_type
+    return Slot(NAME, method, "mean_sentiment_score", inputs, name)
+
+
 def is_example() -> Column:
     """Whether a customer has a target and can be learned from."""
     return F.expr("mean_score IS NOT NULL")
@@ -66,7 +75,7 @@ def train(
     )
     stages = [
         StandardScaler(withMean=True, inputCol="features", outputCol="standardised"),
-        settings.regressor(MIN_GAIN).setFeaturesCol("standardised"),
+        settings.regressor().setFeaturesCol("standardised"),
     ]
     count = sum(split.training_counts(without).values())
     return TreeModel.fit(rows, count, features, stages, settings.model_type)
@@ -95,6 +104,6 @@ def train_and_evaluate(
     return model, small_table(spark, [(sum(sizes), sizes[TEST_FOLD], *errors, *summary)], _REPORT)
 
 
-def load_or_train(store: ModelStore, customers: DataFrame) -> TreeModel:
+def load_or_train(store: ModelStore, customers: DataFrame, place: Slot = slot()) -> TreeModel:
     """The saved model, or a forest trained on the profiles and saved."""
-    return store.load_or_train(NAME, TreeModel, lambda: train(split_customers(customers)))
+    return store.load_or_train(place, TreeModel, lambda: train(split_customers(customers)))

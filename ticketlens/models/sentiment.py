@@ -20,12 +20,14 @@ from ticketlens.operators.sampling import SEED, TEST_SHARE, Split, split_rows
 from ticketlens.runtime import checkpoint
 from ticketlens.schemas import DOUBLE, LONG, TEXT, record, small_table
 from ticketlens.sources.files import Files
-from ticketlens.sources.model_store import ModelStore
+from ticketlens.sources.model_store import ModelStore, Slot
 
 log = logging.getLogger(__name__)
 
 NAME = "sentiment"
 LABELS = ("positive", "neutral", "negative")
+# Where the labels of the examples may come from.
+RATINGS, GIVEN_LABELS = "ratings", "given_labels"
 # A rated ticket is an example only if its text is longer than this.
 SHORT_TEXT = 10
 TERM_WEIGHT = record(label=TEXT, term=TEXT, weight=DOUBLE)
@@ -105,6 +107,11 @@ class SentimentModel:
         return cls(**saved | {"vocabulary": Vocabulary(**saved["vocabulary"])})
 
 
+def slot(name: str | None = None, language: str = "pt", label_source: str = RATINGS) -> Slot:
+    """Where a sentiment model is saved."""
+    return Slot(NAME, "logistic_regression", label_source, f"{language}_text", name)
+
+
 def rated_examples(tickets: DataFrame) -> DataFrame:
     """``id``, ``cleaned_text`` and ``label`` of the rated tickets whose text is not too short.
 
@@ -168,14 +175,18 @@ def fallback_model(spark: SparkSession) -> SentimentModel:
     return fit(sentences.withColumn("cleaned_text", clean_text("text")), counts)
 
 
-def load_or_train(store: ModelStore, rated_tickets: DataFrame) -> SentimentModel:
+def load_or_train(
+    store: ModelStore, rated_tickets: DataFrame, language: str = "pt", name: str | None = None
+) -> SentimentModel:
     """The saved model, else one trained on the tickets and saved, else the fallback model.
 
     The fallback is not saved, so a later run with ratings trains a real model.
     """
     try:
         return store.load_or_train(
-            NAME, SentimentModel, lambda: train(split_examples(rated_examples(rated_tickets)))
+            slot(name, language),
+            SentimentModel,
+            lambda: train(split_examples(rated_examples(rated_tickets)), language),
         )
     except NotEnoughExamples as reason:
         log.warning("Using the fallback sentiment model. %s", reason)

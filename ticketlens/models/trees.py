@@ -21,25 +21,27 @@ RANDOM_FOREST = "random_forest"
 GRADIENT_BOOSTING = "gradient_boosting"
 # Merging one task's split statistics costs about as much as going through this many rows.
 _ROWS_PER_MERGE = 600
+_MOST_ROWS_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Which ensemble to grow, and how large."""
+    """Which ensemble to grow, and how large. A node splits only if that gains ``min_gain``."""
 
     model_type: str
     trees: int
     max_depth: int
     seed: int = SEED
     boosting_step: float = 0.3
+    min_gain: float = 0.0
 
     @classmethod
-    def of(cls, model_type: str) -> Self:
+    def of(cls, model_type: str, seed: int = SEED) -> Self:
         """The usual settings of a model type."""
         usual = {RANDOM_FOREST: (100, 10), GRADIENT_BOOSTING: (20, 3)}
         if model_type not in usual:
             raise ValueError(f"Unknown model type {model_type!r}; choose among {list(usual)}.")
-        return cls(model_type, *usual[model_type])
+        return cls(model_type, *usual[model_type], seed)
 
     def classifier(self) -> Estimator:
         """An unfitted classifier. Only the forest heeds the ``weight`` column."""
@@ -47,13 +49,14 @@ class TreeSettings:
             return RandomForestClassifier(weightCol="weight", **self._parameters())
         return GBTClassifier(**self._parameters())
 
-    def regressor(self, min_gain: float = 0.0) -> Estimator:
-        """An unfitted regressor that splits a node only if its variance drops by ``min_gain``."""
+    def regressor(self) -> Estimator:
+        """An unfitted regressor."""
         kind = RandomForestRegressor if self.model_type == RANDOM_FOREST else GBTRegressor
-        return kind(featureSubsetStrategy="all", minInfoGain=min_gain, **self._parameters())
+        return kind(featureSubsetStrategy="all", **self._parameters())
 
     def _parameters(self) -> dict:
         shared = {"labelCol": "target", "maxDepth": self.max_depth, "seed": self.seed}
+        shared["minInfoGain"] = self.min_gain
         if self.model_type == RANDOM_FOREST:
             # Rows remember their nodes, so the growing forest is not sent to every task. There
             # is one pass per level, too few for the lineage to need cutting.
@@ -84,9 +87,10 @@ class TreeModel:
         """Fit ``stages`` on ``count`` customers that have the features and a ``target``.
 
         Bootstrap samples follow the row layout, so it is made to depend on the ids alone: equal
-        data then fits an equal model. The square root balances rows per task against merging.
+        data then fits an equal model. The square root balances rows per task against merging,
+        up to a size beyond which the tasks grow in number only.
         """
-        tasks = math.ceil(math.sqrt(count / _ROWS_PER_MERGE))
+        tasks = math.ceil(max(math.sqrt(count / _ROWS_PER_MERGE), count / _MOST_ROWS_PER_TASK))
         rows = customers.repartition(tasks, "requester_id").sortWithinPartitions("requester_id")
         with cached(_with_vector(rows, features)) as vectors:
             return cls(Pipeline(stages=stages).fit(vectors), list(features), model_type)

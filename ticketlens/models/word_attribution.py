@@ -1,16 +1,18 @@
 """Why a text got its sentiment: a local linear fit over copies with words removed.
 
 The method is that of Ribeiro et al. (2016). Spark spreads the texts and ranks the words. The
-copies of one text are scored inside its task with numpy, since building them as rows would
-multiply every word of the corpus by the number of copies.
+copies of a text are scored inside its task with numpy, since building them as rows would multiply
+every word of the corpus by the number of copies. Texts with equally many distinct words share one
+design of copies, and are scored and fitted together.
 """
 
 import sys
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,27 +28,25 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 TOP_WORDS = 10
 _KEEP_CHANCE = 0.7
 _COPIES_PER_WORD = 4
-_MIN_COPIES, _MAX_COPIES = 64, 1024
+_MIN_COPIES = 64
 _RIDGE = 0.01
-# A long text's copies are scored a few at a time, about this many words at once.
-_WORDS_AT_ONCE = 100_000
+_TOLERANCE = 1e-12
+# Copies are made and scored a few at a time, about this many words at once.
+_WORDS_AT_ONCE = 200_000
 
 
 def explain_words(model: SentimentModel, texts: DataFrame, top_n: int = TOP_WORDS) -> DataFrame:
     """Per ``id``, the ``top_n`` words that move the probability of its predicted label most.
 
     A positive ``weight`` means that the word supports the label. ``position`` ranks the words by
-    absolute weight, ties by word.
+    absolute weight, ties by word. A text gets four copies per distinct word, however long it is.
     """
     labels, vocabulary = model.labels, model.vocabulary
     surrogate = _Surrogate(vocabulary.terms, vocabulary.idf, model.slopes, model.intercepts)
 
-    @F.pandas_udf("array<double>")
-    def word_weights(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        design = lru_cache(maxsize=128)(_design)
-        for batch in batches:
-            fits = [surrogate.fit(text, labels.index(label), design) for text, label in zip(*batch)]
-            yield pd.Series(fits, dtype=object)
+    @F.arrow_udf("array<double>")
+    def word_weights(word_lists: pa.Array, predicted: pa.Array) -> pa.Array:
+        return surrogate.fit(word_lists, pc.index_in(predicted, pa.array(labels)).to_numpy())
 
     written = texts.select("id", "cleaned_text").where("trim(cleaned_text) != ''")
     predicted = model.predict(spread(written, "id"))
@@ -62,71 +62,109 @@ def explain_words(model: SentimentModel, texts: DataFrame, top_n: int = TOP_WORD
     ).selectExpr("id", "place + 1 AS position", "sentiment_label", "entry.word", "entry.weight")
 
 
-def _design(distinct_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which words each copy keeps, and the matrix that turns their scores into ridge weights."""
-    copies = int(np.clip(_COPIES_PER_WORD * distinct_words, _MIN_COPIES, _MAX_COPIES))
-    keeps = np.random.default_rng(SEED).random((copies, distinct_words)) < _KEEP_CHANCE
-    keeps[0] = True
-    x = keeps - keeps.mean(axis=0)
-    if distinct_words <= copies:
-        return keeps, np.linalg.solve(x.T @ x + _RIDGE * np.eye(distinct_words), x.T)
-    return keeps, np.linalg.solve(x @ x.T + _RIDGE * np.eye(copies), x).T
+def _design(distinct_words: int, words_per_copy: int) -> Iterator[np.ndarray]:
+    """Which words each copy keeps, in blocks. It is drawn anew on each use and never held whole."""
+    copies = max(_COPIES_PER_WORD * distinct_words, _MIN_COPIES)
+    random, step = np.random.default_rng(SEED), max(1, _WORDS_AT_ONCE // words_per_copy)
+    for first in range(0, copies, step):
+        keeps = random.random((min(step, copies - first), distinct_words)) < _KEEP_CHANCE
+        keeps[0] |= first == 0
+        yield keeps
+
+
+def _conjugate_gradients(times: Callable, targets: np.ndarray) -> np.ndarray:
+    """Solve ``times(x) = targets`` row by row, for a symmetric positive definite product."""
+
+    def ratio(top: np.ndarray, bottom: np.ndarray) -> np.ndarray:
+        return (top / np.where(bottom > 0, bottom, np.inf))[:, None]
+
+    solution, residual, direction = np.zeros_like(targets), targets, targets
+    error = (residual**2).sum(axis=1)
+    while error.max() > _TOLERANCE**2:
+        image = times(direction)
+        stride = ratio(error, (direction * image).sum(axis=1))
+        solution, residual = solution + stride * direction, residual - stride * image
+        before, error = error, (residual**2).sum(axis=1)
+        direction = residual + ratio(error, before) * direction
+    return solution
 
 
 class _Surrogate:
     """The model's numbers as arrays; their size is bounded by that of the vocabulary.
 
     Words are numbered from 1, and a pair of words is a two-digit number in base ``self.base``.
-    One extra term of weight zero stands for all that the model does not know.
+    A last term of weight zero stands for all that the model does not know.
     """
 
     def __init__(self, terms: list[str], idf: list[float], slopes: list, intercepts: list[float]):
         known = sorted({word for term in terms for word in term.split()})
-        self.numbers = {word: number for number, word in enumerate(known, start=1)}
-        self.base = len(known) + 2
-        self.unknown_word, self.unknown_term = len(known) + 1, len(terms)
-        codes = [np.polyval([self.numbers[w] for w in term.split()], self.base) for term in terms]
-        order = np.argsort([*codes, self.base**2])
-        self.codes = np.array([*codes, self.base**2])[order]
-        self.idf = np.array([*idf, 0.0])[order]
-        self.slopes = np.array([[*of_label, 0.0] for of_label in slopes])[:, order]
-        self.intercepts = np.array(intercepts)[:, None]
-
-    def fit(self, text: np.ndarray, label: int, design: Callable) -> np.ndarray:
-        """The weight of each distinct word of a text, in order of first occurrence."""
-        if len(text) == 0:
-            return np.empty(0)
-        distinct = {}
-        places = np.array([distinct.setdefault(word, len(distinct)) for word in text])
-        numbers = np.array([self.numbers.get(word, self.unknown_word) for word in distinct])
-        keeps, solver = design(len(distinct))
-
-        step = max(1, _WORDS_AT_ONCE // len(text))
-        of_words = self._sums(self._terms(numbers), np.bincount(places)) @ keeps.T
-        of_pairs = [
-            self._pair_sums(numbers[places], keeps[start : start + step, places])
-            for start in range(0, len(keeps), step)
-        ]
-        squares, *pulls = of_words + np.hstack(of_pairs)
-        logits = pulls / np.sqrt(np.where(squares > 0, squares, 1)) + self.intercepts
-        chances = np.exp(logits[label] - np.logaddexp.reduce(logits))
-        return (solver @ chances).round(12)
-
-    def _terms(self, codes: np.ndarray) -> np.ndarray:
-        found = np.searchsorted(self.codes, codes)
-        return np.where(self.codes[found] == codes, found, self.unknown_term)
+        numbers = {word: number for number, word in enumerate(known, start=1)}
+        self.known, self.base = pa.array(known, pa.string()), len(known) + 2
+        codes = [np.polyval([numbers[word] for word in term.split()], self.base) for term in terms]
+        self.terms = pd.Index(codes, dtype=np.int64)
+        self.idf = np.array([*idf, 0.0])
+        self.slopes = np.array([[*of_label, 0.0] for of_label in slopes])
+        self.intercepts = np.array(intercepts)[:, None, None]
+
+    def fit(self, texts: pa.ListArray, labels: np.ndarray) -> pa.ListArray:
+        """For each list of words, the weights of its distinct ones in order of first occurrence."""
+        spelled, lengths = texts.flatten(), texts.value_lengths().to_numpy()
+        text = np.repeat(np.arange(len(texts)), lengths)
+        numbers = pc.index_in(spelled, self.known).fill_null(len(self.known)).to_numpy() + 1
+        spelling = spelled.dictionary_encode().indices.to_numpy()
+        entry, entries = pd.factorize(text << 32 | spelling)
+        distinct = np.bincount(entries >> 32, minlength=len(texts))
+        bounds = np.append(0, distinct.cumsum())
+
+        weights, places = np.empty(bounds[-1]), entry - bounds[text]
+        for size in np.unique(distinct[distinct > 0]):
+            chosen, theirs = distinct == size, distinct[text] == size
+            fit = self._fit_alike(numbers[theirs], places[theirs], lengths[chosen], labels[chosen])
+            weights[bounds[:-1][chosen, None] + np.arange(size)] = fit
+        return pa.ListArray.from_arrays(bounds, weights.round(9))
+
+    def _fit_alike(
+        self, numbers: np.ndarray, places: np.ndarray, lengths: np.ndarray, labels: np.ndarray
+    ) -> np.ndarray:
+        """Ridge weights for texts whose words have ``places`` among equally many distinct ones."""
+        texts, size = np.arange(len(lengths)), places.max() + 1
+        text = np.repeat(texts, lengths)
+        terms = np.empty((len(texts), size), np.int64)
+        terms[text, places] = self.terms.get_indexer(numbers)
+        of_words = self._sums(terms, np.bincount(text * size + places).reshape(terms.shape))
+
+        copies, kept, scored, products = 0, 0, 0, 0
+        for keeps in _design(size, len(text)):
+            of_pairs = self._pair_sums(numbers.astype(np.int64), text, keeps[:, places])
+            squares, *pulls = of_words @ keeps.T + of_pairs
+            logits = pulls / np.sqrt(np.where(squares > 0, squares, 1)) + self.intercepts
+            chances = np.exp(logits[labels, texts] - np.logaddexp.reduce(logits))
+            copies, kept = copies + len(keeps), kept + keeps.sum(axis=0)
+            scored, products = scored + chances.sum(axis=1), products + chances @ keeps
+        shares = kept / copies
+
+        def covariance_times(vectors: np.ndarray) -> np.ndarray:
+            blocks = (keeps.astype(float) for keeps in _design(size, size))
+            moments = sum(vectors @ block.T @ block for block in blocks) + _RIDGE * vectors
+            return moments / copies - np.outer(vectors @ shares, shares)
+
+        covariances = (products - np.outer(scored, shares)) / copies
+        return _conjugate_gradients(covariance_times, covariances)
 
     def _sums(self, terms: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
         """What each term adds to a vector's squared length, and to its pull toward each label."""
         values = occurrences * self.idf[terms]
-        return np.vstack([values, self.slopes[:, terms]]) * values
+        return np.concatenate([[values], self.slopes[:, terms]]) * values
 
-    def _pair_sums(self, numbers: np.ndarray, kept: np.ndarray) -> np.ndarray:
+    def _pair_sums(self, numbers: np.ndarray, text: np.ndarray, kept: np.ndarray) -> np.ndarray:
         """``_sums`` over each copy's word pairs, including those that a removal brings about."""
         copy, place = np.nonzero(kept)
-        term = self._terms(numbers[place[:-1]] * self.base + numbers[place[1:]])
-        is_pair = (copy[:-1] == copy[1:]) & (term != self.unknown_term)
-        cells = (copy[1:] * len(self.codes) + term)[is_pair]
+        version, numbers = text[place] * len(kept) + copy, numbers[place]
+        term = self.terms.get_indexer(numbers[:-1] * self.base + numbers[1:])
+        is_pair = (version[:-1] == version[1:]) & (term >= 0)
+        cells = version[1:][is_pair] * len(self.idf) + term[is_pair]
         cells, occurrences = np.unique(cells, return_counts=True)
-        copy, term = np.divmod(cells, len(self.codes))
-        return np.array([np.bincount(copy, x, len(kept)) for x in self._sums(term, occurrences)])
+        version, term = np.divmod(cells, len(self.idf))
+        versions = (text[-1] + 1) * len(kept)
+        sums = [np.bincount(version, part, versions) for part in self._sums(term, occurrences)]
+        return np.reshape(sums, (len(sums), -1, len(kept)))

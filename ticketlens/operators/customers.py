@@ -22,6 +22,10 @@ SATISFACTION_FEATURES = (
     "negative_rate",
     "avg_priority",
 )
+# Features that can never exceed another one.
+FEATURE_CEILINGS = {"reopened_count": "ticket_count"}
+# Where the tickets' sentiment, and so the features made from it, may come from.
+GIVEN_SENTIMENT, PREDICTED_SENTIMENT = "given_sentiment", "predicted_sentiment"
 CHURN_DAYS = 90
 # Keeps the satisfaction scale defined when all customers have the same mean score.
 _SCALE_EPSILON = 1e-6

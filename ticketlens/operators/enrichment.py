@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.operators.skew import lookup_join
-from ticketlens.schemas import ENRICHED_TICKET, REQUESTER, with_missing_columns
+from ticketlens.schemas import ENRICHED_TICKET, REQUESTER, TICKET_IN_PROGRESS, with_missing_columns
 
 INCLUDES = ("conversations", "requester")
 
@@ -97,8 +97,9 @@ def merge_progress(saved: DataFrame, batch: DataFrame, *, keep_saved: bool = Fal
 
     The ``outcome`` of a new id is ``added``. A saved row is ``replaced`` only if it is not
     enriched and the batch's row is, and never under ``keep_saved``; otherwise it is ``kept``.
+    An added ticket's ``origin`` is ``new``, and every other keeps the one it was saved with.
     """
-    saved = with_missing_columns(saved, ENRICHED_TICKET)
+    saved = with_missing_columns(saved, TICKET_IN_PROGRESS)
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
         row, done = F.struct(*saved.columns).alias(name), is_enriched().alias(f"{name}_done")
@@ -109,11 +110,13 @@ def merge_progress(saved: DataFrame, batch: DataFrame, *, keep_saved: bool = Fal
         WHEN fresh_done AND NOT saved_done AND NOT {keep_saved} THEN 'replaced'
         ELSE 'kept'
     END""")
+    origin = F.expr("IF(saved IS NULL, 'new', saved.origin)")
+    winner = F.expr("IF(outcome = 'kept', saved, fresh)").withField("origin", origin)
     return (
         packed(saved, "saved")
         .join(packed(batch, "fresh"), "id", "full")
         .withColumn("outcome", outcome)
-        .selectExpr("IF(outcome = 'kept', saved, fresh) AS winner", "outcome")
+        .select(winner.alias("winner"), "outcome")
         .select("winner.*", "outcome")
     )
 

@@ -1,5 +1,9 @@
 """Unparsed answers of the ticket list endpoint: their records, and whether a pull is whole."""
 
+import json
+from collections.abc import Callable
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
@@ -11,18 +15,20 @@ from ticketlens.schemas import TEXT, TICKET_FIELDS
 
 # JSON allows a key to stand twice in an object; the last value then counts.
 _JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+# A number with more characters, or a value nested more deeply, fits no column.
+_LONGEST_NUMBER, _DEEPEST_VALUE = 300, 100
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """One typed ticket row per record, with its ``page_id``, ``position`` and any ``problem``.
 
     A page that is not a successful answer holding one JSON array gives a single ``bad_page`` row
-    at position 0, and a record without a usable id a ``bad_id`` row. Both carry their text in
-    ``raw_text`` and no ticket values. A field of the wrong JSON type is null and harms no other.
+    at position 0, and a record without a usable id a ``bad_id`` row with the parsed ``record``.
+    Neither has ticket values. A page's first such row holds its body, exactly as received, in
+    ``raw_text``. A field that is too large or of the wrong JSON type is null and harms no other.
     ``pages`` holds each page once. The result is checkpointed, so the bodies are parsed once.
     """
-    with default_settings(pages.sparkSession, _JSON_SETTINGS):
-        return checkpoint(_records(pages))
+    return _parsed(pages, _records)
 
 
 def pull_outcomes(pages: DataFrame) -> DataFrame:
@@ -32,9 +38,8 @@ def pull_outcomes(pages: DataFrame) -> DataFrame:
     and the ``records`` received up to it. A retry replaces the attempt before it. Bodies are
     reduced to their record count before anything is shuffled.
     """
-    with default_settings(pages.sparkSession, _JSON_SETTINGS):
-        attempts = _last_attempts(pages)
-        walked = running_totals(attempts, ["pull_id"], ["page_no"], sums=["pages"], minima=["stop"])
+    attempts = _last_attempts(_parsed(pages, _sizes))
+    walked = running_totals(attempts, ["pull_id"], ["page_no"], sums=["pages"], minima=["stop"])
     # A page is reached if none before it is absent and none before it stopped the pull.
     reached = "pages = 1 AND running_pages = page_no AND coalesce(running_stop = page_no, true)"
     return (
@@ -54,39 +59,63 @@ def pull_outcomes(pages: DataFrame) -> DataFrame:
     )
 
 
+def _parsed(pages: DataFrame, extract: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Checkpoint what ``extract`` makes of the pages with their ``elements``.
+
+    Spark's parser also rejects some well-formed JSON, such as a number of a thousand digits. The
+    few rejected pages that look like arrays are therefore ``doubtful``, and get a second parse.
+    """
+    with default_settings(pages.sparkSession, _JSON_SETTINGS):
+        rows = checkpoint(extract(_with_elements(pages)))
+        doubtful = rows.where("doubtful IS NOT NULL").select("doubtful.*")
+        settled = rows.where("doubtful IS NULL").drop("doubtful")
+        if not doubtful.count():
+            return settled
+        retried = extract(_with_tolerant_elements(doubtful)).drop("doubtful")
+        return settled.union(checkpoint(retried))
+
+
 def _records(pages: DataFrame) -> DataFrame:
     fields = ", ".join(f"{name}: VARIANT" for name in TICKET_FIELDS.names)
+    element_id = _ticket_id("try_variant_get(element, '$.id', 'variant')")
     records = (
-        _with_elements(pages)
+        pages.withColumn("ids", F.expr(f"transform(elements, element -> {element_id})"))
+        .withColumn("first_bad", F.expr("array_position(transform(ids, id -> id IS NULL), true)"))
         .selectExpr(
             "page_id",
             "fetched_at",
-            "elements",
-            "elements IS NULL AS is_bad",
-            "IF(elements IS NULL, body, NULL) AS body",
+            "doubtful",
+            """inline(coalesce(
+                transform(elements, (element, i) -> struct(
+                    i + 1 AS position, element AS element, ids[i] AS id,
+                    IF(i + 1 = first_bad, body, NULL) AS raw_text
+                )),
+                array(struct(0 AS position, NULL AS element, NULL AS id, body AS raw_text))
+            ))""",
         )
-        .selectExpr("*", "posexplode_outer(elements) AS (place, element)")
-        .where("is_bad OR place IS NOT NULL")
-        .selectExpr("*", f"try_cast(element AS STRUCT<{fields}>) AS record")
-        .selectExpr("*", f"{_ticket_id('record.id')} AS id")
+        .selectExpr("*", f"try_cast(element AS STRUCT<{fields}>) AS fields")
     )
     others = [field for field in TICKET_FIELDS if field.name != "id"]
     return records.selectExpr(
         "page_id",
-        "coalesce(place + 1, 0) AS position",
-        "CASE WHEN place IS NULL THEN 'bad_page' WHEN id IS NULL THEN 'bad_id' END AS problem",
-        "IF(id IS NULL, coalesce(body, to_json(element)), NULL) AS raw_text",
+        "position",
+        "CASE WHEN position = 0 THEN 'bad_page' WHEN id IS NULL THEN 'bad_id' END AS problem",
+        "raw_text",
+        "IF(id IS NULL, to_json(element), NULL) AS record",
         "id",
         *[f"IF(id IS NULL, NULL, {_typed(f)}) AS {f.name}" for f in others],
         "fetched_at",
+        "doubtful",
     )
 
 
-def _last_attempts(pages: DataFrame) -> DataFrame:
+def _sizes(pages: DataFrame) -> DataFrame:
+    kept = ("pull_id", "page_no", "fetched_at", "page_id", "per_page", "doubtful")
+    return pages.selectExpr(*kept, "array_size(elements) AS size")
+
+
+def _last_attempts(sizes: DataFrame) -> DataFrame:
     """Each page's ``size``, null if it is broken, and its number as ``stop`` unless it is full."""
-    sizes = _with_elements(pages).selectExpr(
-        "pull_id", "page_no", "fetched_at", "page_id", "per_page", "array_size(elements) AS size"
-    )
     return newest(sizes, ["pull_id", "page_no"], ["fetched_at", "page_id"]).selectExpr(
         "pull_id",
         "page_no",
@@ -103,10 +132,49 @@ def _with_elements(pages: DataFrame) -> DataFrame:
     that ends with its own hash, which is found in second place only if nothing else followed.
     """
     sealed = "try_parse_json(concat('[', body, ',', string(xxhash64(body)), ']'))"
-    return pages.selectExpr("*", f"IF(http_status = 200, {sealed}, NULL) AS sealed").selectExpr(
-        "*",
-        """IF(try_variant_get(sealed, '$[1]', 'bigint') = xxhash64(body),
-              try_variant_get(sealed, '$[0]', 'array<variant>'), NULL) AS elements""",
+    elements = """IF(
+        try_variant_get(sealed, '$[1]', 'bigint') = xxhash64(body),
+        try_variant_get(sealed, '$[0]', 'array<variant>'), NULL
+    )"""
+    in_doubt = r"elements IS NULL AND http_status = 200 AND body RLIKE r'(?s)\A\s*\[.*\]\s*\z'"
+    return (
+        pages.withColumn("sealed", F.expr(f"IF(http_status = 200, {sealed}, NULL)"))
+        .withColumn("elements", F.expr(elements))
+        .withColumn("doubtful", F.when(F.expr(in_doubt), F.struct(*pages.columns)))
+    )
+
+
+def _with_tolerant_elements(pages: DataFrame) -> DataFrame:
+    """Like ``_with_elements``, after nulling whatever is too long or too deep for any column."""
+    known = TICKET_FIELDS.names
+
+    def number(text: str) -> int | None:
+        return int(text) if len(text) <= _LONGEST_NUMBER else None
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON.")
+
+    def shallow(value: object, depth: int) -> object:
+        if isinstance(value, dict):
+            return {key: shallow(item, depth - 1) for key, item in value.items() if depth}
+        if isinstance(value, list):
+            return [shallow(item, depth - 1) for item in value if depth]
+        return None if value in (float("inf"), float("-inf")) else value
+
+    def element_texts(body: str) -> list[str] | None:
+        try:
+            elements = json.loads(body, parse_int=number, parse_constant=refuse)
+        except (ValueError, RecursionError):
+            return None
+        records = [{k: e[k] for k in known if k in e} if type(e) is dict else e for e in elements]
+        return [json.dumps(shallow(record, _DEEPEST_VALUE)) for record in records]
+
+    @F.pandas_udf("array<string>")
+    def split(bodies: pd.Series) -> pd.Series:
+        return bodies.map(element_texts)
+
+    return pages.withColumn("texts", split("body")).selectExpr(
+        "*", "transform(texts, text -> try_parse_json(text)) AS elements", "NULL AS doubtful"
     )
 
 
@@ -119,7 +187,7 @@ def _ticket_id(value: str) -> str:
 
 def _typed(field: StructField) -> str:
     """SQL for a record's field in its declared type, null if its JSON type does not fit."""
-    value = f"record.{field.name}"
+    value = f"fields.{field.name}"
     if field.name == "tags":
         texts = f"""filter(
             try_cast({value} AS ARRAY<VARIANT>), tag -> schema_of_variant(tag) = 'STRING'

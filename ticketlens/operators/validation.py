@@ -1,4 +1,4 @@
-"""Checks of raw rows against the declared keys, lengths and time types."""
+"""Checks of raw rows against the declared keys, lengths and time types, and control totals."""
 
 from collections.abc import Mapping
 
@@ -35,3 +35,22 @@ def violations(rows: DataFrame, text_limits: Mapping[str, int]) -> DataFrame:
     return totals.selectExpr(
         f"stack({len(counts)}, {findings}) AS (column_name, rule, violations)", "rows_checked"
     )
+
+
+def control_totals(rows: DataFrame) -> DataFrame:
+    """Per column, the ``records``, how many are ``filled``, and a ``control_total`` of the values.
+
+    An integer counts as itself, a flag as 1 or 0, a text by its code points, and a list or map by
+    its entries. Two copies of a table that differ in any of these figures are not the same.
+    """
+    measures = {"string": "length({})", "array": "size({})", "map": "size({})"}
+    figures = []
+    for column, kind in rows.dtypes:
+        measure = measures.get(kind.partition("<")[0], "{}").format(column)
+        total = f"sum(CAST({measure} AS DECIMAL(28, 0))) FILTER (WHERE {column} IS NOT NULL)"
+        figures.append(f"""struct(
+            '{column}' AS column_name, count(*) AS records, count({column}) AS filled,
+            coalesce({total}, 0) AS control_total
+        )""")
+    totals = rows.selectExpr(f"array({', '.join(figures)}) AS figures")
+    return totals.selectExpr("inline(figures)")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.functions.times import Moment, is_since, parse_instant
 from ticketlens.operators.skew import narrowed_to
+from ticketlens.schemas import TICKET_VERSION, with_missing_columns
 
 
 def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -47,15 +48,22 @@ def changed_since(tickets: DataFrame, bound: Moment | None) -> DataFrame:
 def winning_updates(target: DataFrame, updates: DataFrame) -> DataFrame:
     """The updates that are their ticket's newest version, as ``inserted`` or ``updated`` rows.
 
-    The latest ``updated_at`` wins, an invalid one counting as oldest. Ties go to the later fetch
-    and then to the update, so order and repeats do not matter and a stale row never wins. Only
-    three narrow columns of ``target`` are read.
+    The latest ``updated_at`` wins, an invalid one counting as oldest. Ties go to the later fetch,
+    then by ``source`` to an update before a page record before the landed row, and then to the
+    later page and position. So order and repeats do not matter, and a stale row never wins.
+    ``updates`` without a ``source`` are plain updates. Only narrow columns of ``target`` are read.
     """
-    stored = target.selectExpr("id", "updated_at", "fetched_at", "false AS _is_update")
+    updates = with_missing_columns(updates, TICKET_VERSION).fillna({"source": "update"})
+    stored = with_missing_columns(target, TICKET_VERSION).selectExpr(
+        "id", "updated_at", "fetched_at", "source", "page_id", "position", "false AS _is_update"
+    )
     versions = updates.selectExpr("*", "true AS _is_update").unionByName(
         narrowed_to(stored, updates, "id"), allowMissingColumns=True
     )
-    recency = F.struct(parse_instant("updated_at"), "fetched_at", "_is_update")
+    authority = F.expr("CASE source WHEN 'update' THEN 2 WHEN 'page' THEN 1 ELSE 0 END")
+    recency = F.struct(
+        parse_instant("updated_at"), "fetched_at", authority, "page_id", "position", "_is_update"
+    )
     winners = versions.groupBy("id").agg(
         F.max_by(F.when(F.col("_is_update"), F.struct(*updates.columns)), recency).alias("winner"),
         F.expr("IF(bool_and(_is_update), 'inserted', 'updated') AS action"),

@@ -1,5 +1,6 @@
 """Jobs that run the whole analysis."""
 
+from collections.abc import Collection
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,12 +9,14 @@ from pyspark.sql import functions as F
 from ticketlens.functions.times import Moment
 from ticketlens.models import churn, satisfaction, sentiment
 from ticketlens.operators.dashboards import status_shares
-from ticketlens.operators.enrichment import was_attempted
-from ticketlens.operators.versions import latest_fetch
+from ticketlens.operators.enrichment import INCLUDES, enrich, was_attempted
+from ticketlens.operators.pages import parse_pages
+from ticketlens.operators.preparation import prepare_tickets
+from ticketlens.operators.versions import latest_fetch, winning_updates
+from ticketlens.plans import stages
 from ticketlens.plans.inputs import AS_OF, current_tickets, model_customers, rated_texts
-from ticketlens.plans.stages import analyse_stored_tickets
 from ticketlens.runtime import checkpoint, concurrently, is_readable
-from ticketlens.schemas import ANSWER, DOUBLE, ENRICHED_TICKET, TEXT, record
+from ticketlens.schemas import ANSWER, DOUBLE, ENRICHED_TICKET, TEXT, TICKET_VERSION, record
 from ticketlens.sources.datasets import Dataset
 from ticketlens.sources.landing import land_entities
 from ticketlens.sources.model_store import ModelStore
@@ -21,11 +24,18 @@ from ticketlens.sources.raw import RawTables
 from ticketlens.sources.workspace import Workspace
 
 TICKET_FILE = record(ENRICHED_TICKET, sentiment_label=TEXT, sentiment_score=DOUBLE)
+_HEADLINE_KPIS = ("csat", "nps", "ces", "sla_compliance", "avg_response_time")
 _LABEL_COUNTS = [f"count_if(sentiment_label = '{label}') AS {label}" for label in sentiment.LABELS]
 
 
 def full_analysis_run(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, as_of: Moment = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    as_of: Moment = AS_OF,
+    includes: Collection[str] = INCLUDES,
+    language: str = "pt",
 ) -> DataFrame:
     """Land, enrich and store everything, fit the models, record the KPIs and sum up in one row.
 
@@ -33,19 +43,61 @@ def full_analysis_run(
     """
     workspace = Workspace(spark, work_dir)
     warehouse = workspace.warehouse
-    warehouse.load(**land_entities(RawTables(spark, data_dir), workspace))
-    metrics = analyse_stored_tickets(workspace, as_of)
+    warehouse.load(**land_entities(RawTables(spark, data_dir), workspace, includes=includes))
+    metrics = stages.analyse_stored_tickets(workspace, as_of, language)
 
     counts = warehouse.tickets.read().selectExpr("count(*) AS tickets", *_LABEL_COUNTS)
     return counts.select(
         "tickets",
         warehouse.contacts.read().selectExpr("count(*)").scalar().alias("contacts"),
         warehouse.agents.read().selectExpr("count(*)").scalar().alias("agents"),
-        *_figures(metrics, "csat", "nps", "ces", "sla_compliance", "avg_response_time"),
+        *_figures(metrics, *_HEADLINE_KPIS),
         *sentiment.LABELS,
     )
 
 
+def incremental_analysis_run(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    date: Moment = "2025-02-01T00:00:00Z",
+    includes: Collection[str] = INCLUDES,
+    language: str = "pt",
+    model_name: str | None = None,
+) -> DataFrame:
+    """Carry new pages and updates into the stored tickets, their sentiment and the KPIs.
+
+    They are merged into the workspace's current tickets, which start as the full pull, so it makes
+    no difference how they are repeated or spread over runs. Broken pages and records go to the
+    quarantine, and the KPIs are recorded under ``date``. Returns every stored ticket with the
+    ``source`` of its newest version, and the KPIs.
+    """
+    raw, workspace = RawTables(spark, data_dir), Workspace(spark, work_dir)
+    target, arrivals = stages.upsert_target(raw, workspace), []
+    if raw.has("ticket_updates"):
+        arrivals.append(raw.rows("ticket_updates").withColumn("source", F.lit("update")))
+    if raw.has("ticket_pages"):
+        records = parse_pages(raw.current("ticket_pages")).withColumn("source", F.lit("page"))
+        stages.quarantine_problems(records, workspace)
+        arrivals.append(records.where("problem IS NULL").select(TICKET_VERSION.names))
+    if arrivals:
+        versions = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), arrivals)
+        target.upsert(winning_updates(target.read(), versions))
+
+    current = target.read()
+    enriched = enrich(current, raw.current("ticket_details"), includes)
+    prepared = prepare_tickets(enriched, stages.delivered_answers(raw))
+    stored = stages.store_with_sentiment(prepared, workspace, language, model_name)
+    metrics = stages.record_kpis(workspace, date)
+    return stored.join(current.select("id", "source"), "id").select(
+        *("id", "source", "subject", "status", "status_name", "priority", "created_at"),
+        *("updated_at", "requester_id", "responder_id", "group_id", "tags", "cleaned_text"),
+        *("satisfaction_rating", "sentiment_label", "sentiment_score"),
+        *_figures(metrics, *_HEADLINE_KPIS),
+    )
+
+
 def process_enriched_run(
     spark: SparkSession,
     data_dir: str,
@@ -54,6 +106,7 @@ def process_enriched_run(
     tickets_path: str | None = None,
     ratings_path: str | None = None,
     as_of: Moment = AS_OF,
+    language: str = "pt",
 ) -> DataFrame:
     """Store and analyse a JSON file of enriched tickets, and sum it up by status.
 
@@ -69,7 +122,7 @@ def process_enriched_run(
     answers = ratings_file.read() if ratings_file.is_readable() else None
 
     workspace.warehouse.load(tickets, satisfaction_ratings=answers)
-    metrics = analyse_stored_tickets(workspace, as_of)
+    metrics = stages.analyse_stored_tickets(workspace, as_of, language)
 
     stored = workspace.warehouse.tickets.read()
     counts = ["count(*) AS total_tickets", "count(satisfaction_rating) AS rated", *_LABEL_COUNTS]

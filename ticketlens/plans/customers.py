@@ -1,7 +1,8 @@
 """Jobs that train, apply and explain the churn and satisfaction models.
 
 Unless a job says otherwise, tickets take their sentiment from the hand-given labels. ``as_of``
-is the moment up to which a customer's quiet days are counted.
+is the moment up to which a customer's quiet days are counted. Each kind of model is saved apart
+from the others, and jobs that apply one use the forest unless ``model_name`` chooses another.
 """
 
 from functools import partial
@@ -11,18 +12,23 @@ from pyspark.sql import functions as F
 
 from ticketlens.functions.times import Moment
 from ticketlens.models import attribution, churn, satisfaction
+from ticketlens.models.surrogates import local_surrogates
 from ticketlens.models.trees import GRADIENT_BOOSTING, RANDOM_FOREST, TreeModel, TreeSettings
 from ticketlens.operators.customers import (
     CHURN_DAYS,
     CHURN_FEATURES,
+    GIVEN_SENTIMENT,
+    PREDICTED_SENTIMENT,
     SATISFACTION_FEATURES,
     customer_profiles,
     with_churn,
     with_satisfaction,
 )
+from ticketlens.operators.sampling import SEED, TEST_SHARE
 from ticketlens.plans.inputs import AS_OF, current_tickets, model_customers
-from ticketlens.plans.stages import has_stored_sentiment, score_stored_tickets, store_tickets
+from ticketlens.plans.stages import has_stored_sentiment, score_all_tickets
 from ticketlens.runtime import concurrently
+from ticketlens.sources.model_store import ModelStore
 from ticketlens.sources.raw import RawTables
 from ticketlens.sources.workspace import Workspace
 
@@ -47,28 +53,49 @@ def churn_train(
     work_dir: str | None = None,
     *,
     as_of: Moment = AS_OF,
+    churn_days: int = CHURN_DAYS,
     model_type: str = RANDOM_FOREST,
+    model_name: str | None = None,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
 ) -> DataFrame:
     """Train the churn model, save it and report its held-out quality per class."""
-    split = churn.split_customers(_customers(spark, data_dir, as_of))
-    model = churn.train(split, TreeSettings.of(model_type))
-    Workspace(spark, work_dir).models.save(churn.NAME, model)
+    store, customers = _store_and_customers(spark, data_dir, work_dir, as_of, churn_days)
+    split = churn.split_customers(customers, test_share, seed)
+    model = churn.train(split, TreeSettings.of(model_type, seed))
+    store.save(churn.slot(model_name, model_type, churn_days=churn_days), model)
     return churn.evaluate(model, split)
 
 
 def churn_cross_validation(
-    spark: SparkSession, data_dir: str, *, as_of: Moment = AS_OF, model_type: str = RANDOM_FOREST
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: Moment = AS_OF,
+    churn_days: int = CHURN_DAYS,
+    model_type: str = RANDOM_FOREST,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
 ) -> DataFrame:
     """Measure how stable the churn model's quality is over five folds of its training rows."""
-    split = churn.split_customers(_customers(spark, data_dir, as_of))
-    return churn.cross_validate(split, TreeSettings.of(model_type))
+    customers = model_customers(current_tickets(spark, data_dir, labelled=True), as_of, churn_days)
+    split = churn.split_customers(customers, test_share, seed)
+    return churn.cross_validate(split, TreeSettings.of(model_type, seed))
 
 
 def churn_predict(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, as_of: Moment = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    as_of: Moment = AS_OF,
+    churn_days: int = CHURN_DAYS,
+    model_name: str | None = None,
 ) -> DataFrame:
     """Score every customer's risk of churn, training the model if none is saved."""
-    scored = churn.predict(*_churn_model_and_customers(spark, data_dir, work_dir, as_of))
+    store, customers = _store_and_customers(spark, data_dir, work_dir, as_of, churn_days)
+    model = churn.load_or_train(store, customers, churn.slot(model_name, churn_days=churn_days))
+    scored = churn.predict(model, customers)
     return scored.select("requester_id", "churn_probability", "churn_prediction")
 
 
@@ -78,13 +105,17 @@ def churn_boosted(
     work_dir: str | None = None,
     *,
     as_of: Moment = AS_OF,
+    churn_days: int = CHURN_DAYS,
     model_type: str = GRADIENT_BOOSTING,
+    model_name: str | None = None,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
 ) -> DataFrame:
     """Train and save a boosted churn model, and show each customer's score beside the truth."""
-    customers = _customers(spark, data_dir, as_of)
-    split = churn.split_customers(customers)
-    model = churn.train(split, TreeSettings.of(model_type))
-    Workspace(spark, work_dir).models.save(churn.NAME, model)
+    store, customers = _store_and_customers(spark, data_dir, work_dir, as_of, churn_days)
+    split = churn.split_customers(customers, test_share, seed)
+    model = churn.train(split, TreeSettings.of(model_type, seed))
+    store.save(churn.slot(model_name, model_type, churn_days=churn_days), model)
     side = F.when(churn.is_example(), split.side).otherwise("unused").alias("split")
     return churn.predict(model, customers).select(
         "requester_id", "churn", side, "churn_probability", "churn_prediction"
@@ -98,12 +129,15 @@ def high_risk_customers(
     *,
     as_of: Moment = AS_OF,
     threshold: float = churn.HIGH_RISK,
+    model_name: str | None = None,
 ) -> DataFrame:
     """List the customers whose risk of churn is above a threshold, with their contact data."""
-    scored = churn.predict(*_churn_model_and_customers(spark, data_dir, work_dir, as_of))
+    store, customers = _store_and_customers(spark, data_dir, work_dir, as_of)
+    model = churn.load_or_train(store, customers, churn.slot(model_name))
     contacts = RawTables(spark, data_dir).current("contacts")
     return (
-        scored.where(F.col("churn_probability") > threshold)
+        churn.predict(model, customers)
+        .where(F.col("churn_probability") > threshold)
         .join(contacts.withColumnRenamed("id", "requester_id"), "requester_id", "left")
         .select("requester_id", "churn_probability", "ticket_count", "name", "email", "company_id")
     )
@@ -122,11 +156,20 @@ def churn_shapley_values(
     work_dir: str | None = None,
     *,
     as_of: Moment = AS_OF,
-    exact: bool = False,
+    background_rows: int = attribution.BACKGROUND_ROWS,
+    orders: int | None = None,
+    model_name: str | None = None,
 ) -> DataFrame:
-    """Break every customer's risk of churn into the contributions of the features."""
-    model, customers = _churn_model_and_customers(spark, data_dir, work_dir, as_of)
-    values = attribution.shapley_values(model, customers, customers, exact=exact)
+    """Break every customer's risk of churn into the contributions of the features.
+
+    The values are exact. ``orders`` asks for a cheaper estimate, from so many orders of the
+    features per background customer.
+    """
+    store, customers = _store_and_customers(spark, data_dir, work_dir, as_of)
+    model = churn.load_or_train(store, customers, churn.slot(model_name))
+    values = attribution.shapley_values(
+        model, customers, customers, background_rows=background_rows, orders=orders
+    )
     return values.withColumnRenamed("score", "churn_probability")
 
 
@@ -137,10 +180,13 @@ def churn_feature_importance(
     *,
     as_of: Moment = AS_OF,
     top_n: int = attribution.TOP_FEATURES,
+    background_rows: int = attribution.BACKGROUND_ROWS,
+    model_name: str | None = None,
 ) -> DataFrame:
     """Rank the churn model's features by their mean absolute Shapley value."""
-    model, customers = _churn_model_and_customers(spark, data_dir, work_dir, as_of)
-    return attribution.feature_importance(model, customers, top_n)
+    store, customers = _store_and_customers(spark, data_dir, work_dir, as_of)
+    model = churn.load_or_train(store, customers, churn.slot(model_name))
+    return attribution.feature_importance(model, customers, top_n, background_rows=background_rows)
 
 
 def satisfaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,21 +208,31 @@ def satisfaction_train(
     *,
     model_type: str = RANDOM_FOREST,
     independent_features: bool = False,
+    model_name: str | None = None,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
 ) -> DataFrame:
     """Train the satisfaction model, save it and report its held-out and cross-validated error."""
-    split = satisfaction.split_customers(_customers(spark, data_dir))
+    store, customers = _store_and_customers(spark, data_dir, work_dir)
+    split = satisfaction.split_customers(customers, test_share, seed)
     features = satisfaction.INDEPENDENT_FEATURES if independent_features else SATISFACTION_FEATURES
-    model, report = satisfaction.train_and_evaluate(split, TreeSettings.of(model_type), features)
-    Workspace(spark, work_dir).models.save(satisfaction.NAME, model)
+    settings = TreeSettings.of(model_type, seed)
+    model, report = satisfaction.train_and_evaluate(split, settings, features)
+    slot = satisfaction.slot(model_name, model_type, independent_features=independent_features)
+    store.save(slot, model)
     return report
 
 
 def satisfaction_predict(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    model_name: str | None = None,
 ) -> DataFrame:
     """Predict every customer's satisfaction, training the model if none is saved."""
-    customers = _customers(spark, data_dir)
-    model = satisfaction.load_or_train(Workspace(spark, work_dir).models, customers)
+    store, customers = _store_and_customers(spark, data_dir, work_dir)
+    model = satisfaction.load_or_train(store, customers, satisfaction.slot(model_name))
     return satisfaction.predict(model, customers).select("requester_id", "satisfaction_score")
 
 
@@ -186,12 +242,15 @@ def satisfaction_boosted(
     work_dir: str | None = None,
     *,
     model_type: str = GRADIENT_BOOSTING,
+    model_name: str | None = None,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
 ) -> DataFrame:
     """Train and save a boosted satisfaction model, and show each prediction beside its target."""
-    customers = _customers(spark, data_dir)
-    split = satisfaction.split_customers(customers)
-    model = satisfaction.train(split, TreeSettings.of(model_type))
-    Workspace(spark, work_dir).models.save(satisfaction.NAME, model)
+    store, customers = _store_and_customers(spark, data_dir, work_dir)
+    split = satisfaction.split_customers(customers, test_share, seed)
+    model = satisfaction.train(split, TreeSettings.of(model_type, seed))
+    store.save(satisfaction.slot(model_name, model_type), model)
     side = F.when(satisfaction.is_example(), split.side).otherwise("unused").alias("split")
     return satisfaction.predict(model, with_satisfaction(customers)).select(
         "requester_id", "satisfaction", side, "satisfaction_score"
@@ -204,11 +263,13 @@ def satisfaction_feature_importance(
     work_dir: str | None = None,
     *,
     top_n: int = attribution.TOP_FEATURES,
+    background_rows: int = attribution.BACKGROUND_ROWS,
+    model_name: str | None = None,
 ) -> DataFrame:
     """Rank the satisfaction model's features by their mean absolute Shapley value."""
-    customers = _customers(spark, data_dir)
-    model = satisfaction.load_or_train(Workspace(spark, work_dir).models, customers)
-    return attribution.feature_importance(model, customers, top_n)
+    store, customers = _store_and_customers(spark, data_dir, work_dir)
+    model = satisfaction.load_or_train(store, customers, satisfaction.slot(model_name))
+    return attribution.feature_importance(model, customers, top_n, background_rows=background_rows)
 
 
 def customer_local_explanations(
@@ -220,11 +281,10 @@ def customer_local_explanations(
     top_n: int = attribution.TOP_FEATURES,
 ) -> DataFrame:
     """Explain both predictions of every customer by a linear fit in that customer's vicinity."""
-    customers = _customers(spark, data_dir, as_of)
-    models = _both_models(Workspace(spark, work_dir), customers)
+    store, customers = _store_and_customers(spark, data_dir, work_dir, as_of)
     of_churn, of_satisfaction = (
-        attribution.local_surrogates(model, customers, top_n).selectExpr(f"'{name}' AS model", "*")
-        for name, model in zip((churn.NAME, satisfaction.NAME), models)
+        local_surrogates(model, customers, top_n).selectExpr(f"'{name}' AS model", "*")
+        for name, model in zip((churn.NAME, satisfaction.NAME), _both_models(store, customers))
     )
     return of_churn.union(of_satisfaction)
 
@@ -233,8 +293,7 @@ def prediction_summary(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, as_of: Moment = AS_OF
 ) -> DataFrame:
     """Count the customers predicted to churn or at high risk, and average their satisfaction."""
-    scored = _with_both_scores(Workspace(spark, work_dir), _customers(spark, data_dir, as_of))
-    return scored.selectExpr(
+    return _with_both_scores(*_store_and_customers(spark, data_dir, work_dir, as_of)).selectExpr(
         "count(*) AS customers",
         "count_if(churn_prediction = 1) AS predicted_churn",
         f"count_if(churn_probability > {churn.HIGH_RISK}) AS high_risk",
@@ -243,7 +302,12 @@ def prediction_summary(
 
 
 def customer_scores_from_text(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, as_of: Moment = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    as_of: Moment = AS_OF,
+    language: str = "pt",
 ) -> DataFrame:
     """Score every customer's churn and satisfaction from predicted instead of given sentiment.
 
@@ -252,29 +316,36 @@ def customer_scores_from_text(
     """
     workspace = Workspace(spark, work_dir)
     if not has_stored_sentiment(workspace):
-        store_tickets(RawTables(spark, data_dir), workspace)
-        score_stored_tickets(workspace)
+        score_all_tickets(RawTables(spark, data_dir), workspace, language)
     customers = model_customers(workspace.warehouse.tickets.read(), as_of)
+    scored = _with_both_scores(workspace.models, customers, PREDICTED_SENTIMENT)
     scores = ("churn_probability", "churn_prediction", "satisfaction_score")
-    return _with_both_scores(workspace, customers).select("requester_id", "ticket_count", *scores)
-
+    return scored.select("requester_id", "ticket_count", *scores)
 
-def _customers(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> DataFrame:
-    return model_customers(current_tickets(spark, data_dir, labelled=True), as_of)
 
-
-def _churn_model_and_customers(
-    spark: SparkSession, data_dir: str, work_dir: str | None, as_of: Moment
-) -> tuple[TreeModel, DataFrame]:
-    customers = _customers(spark, data_dir, as_of)
-    return churn.load_or_train(Workspace(spark, work_dir).models, customers), customers
+def _store_and_customers(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None,
+    as_of: Moment = AS_OF,
+    churn_days: int = CHURN_DAYS,
+) -> tuple[ModelStore, DataFrame]:
+    tickets = current_tickets(spark, data_dir, labelled=True)
+    return Workspace(spark, work_dir).models, model_customers(tickets, as_of, churn_days)
 
 
-def _both_models(workspace: Workspace, customers: DataFrame) -> list[TreeModel]:
-    fits = [partial(m.load_or_train, workspace.models, customers) for m in (churn, satisfaction)]
-    return concurrently(workspace.spark, *fits)
+def _both_models(
+    store: ModelStore, customers: DataFrame, inputs: str = GIVEN_SENTIMENT
+) -> list[TreeModel]:
+    fits = [
+        partial(task.load_or_train, store, customers, task.slot(inputs=inputs))
+        for task in (churn, satisfaction)
+    ]
+    return concurrently(store.spark, *fits)
 
 
-def _with_both_scores(workspace: Workspace, customers: DataFrame) -> DataFrame:
-    churn_model, satisfaction_model = _both_models(workspace, customers)
+def _with_both_scores(
+    store: ModelStore, customers: DataFrame, inputs: str = GIVEN_SENTIMENT
+) -> DataFrame:
+    churn_model, satisfaction_model = _both_models(store, customers, inputs)
     return satisfaction.predict(satisfaction_model, churn.predict(churn_model, customers))

@@ -8,6 +8,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticketlens.errors import MissingDataset
 from ticketlens.operators import dashboards
 from ticketlens.plans.inputs import current_tickets
 from ticketlens.sources.workspace import Workspace
@@ -60,6 +61,9 @@ def status_distribution(
 
 
 def _tickets(spark: SparkSession, data_dir: str, work_dir: str | None, **joined: bool) -> DataFrame:
-    if work_dir:
-        return Workspace(spark, work_dir).warehouse.tickets.read()
-    return current_tickets(spark, data_dir, **joined)
+    if not work_dir:
+        return current_tickets(spark, data_dir, **joined)
+    stored = Workspace(spark, work_dir).warehouse.tickets.read()
+    if not stored.inputFiles():
+        raise MissingDataset(f"No tickets were loaded into {work_dir}; run etl_load there first.")
+    return stored

@@ -71,7 +71,7 @@ def progress_merge(
     raw = RawTables(spark, data_dir)
     progress = Workspace(spark, work_dir).enrichment_progress
     progress.create_if_missing(raw.current("saved_tickets") if raw.has("saved_tickets") else None)
-    batch = enrichment.enrich(raw.current("tickets"), raw.current("ticket_details")).drop("action")
+    batch = enrichment.enrich(raw.current("tickets"), raw.current("ticket_details"))
     merged = enrichment.merge_progress(progress.read(), batch, keep_saved=keep_saved)
     return progress.replace(merged).selectExpr("id", "outcome AS action", *ENRICHMENT_SUMMARY)
 

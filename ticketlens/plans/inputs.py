@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketlens.functions.times import Moment
-from ticketlens.operators.customers import customer_profiles, with_churn
+from ticketlens.operators.customers import CHURN_DAYS, customer_profiles, with_churn
 from ticketlens.operators.preparation import with_cleaned_text, with_sentiment
 from ticketlens.operators.ratings import with_ratings
 from ticketlens.runtime import checkpoint
@@ -33,6 +33,6 @@ def rated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpoint(tickets.select("id", "cleaned_text", "satisfaction_rating"))
 
 
-def model_customers(tickets: DataFrame, as_of: Moment) -> DataFrame:
+def model_customers(tickets: DataFrame, as_of: Moment, churn_days: int = CHURN_DAYS) -> DataFrame:
     """Customer profiles with their churn, checkpointed for the many passes of model fitting."""
-    return checkpoint(with_churn(customer_profiles(tickets), as_of))
+    return checkpoint(with_churn(customer_profiles(tickets), as_of, churn_days))

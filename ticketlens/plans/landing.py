@@ -1,5 +1,6 @@
 """Jobs that land raw records as datasets."""
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,19 +8,18 @@ from pyspark.sql import functions as F
 
 from ticketlens.functions.times import Moment, is_since
 from ticketlens.operators import pages
-from ticketlens.operators.enrichment import is_enriched
+from ticketlens.operators.enrichment import INCLUDES, is_enriched
 from ticketlens.operators.preparation import with_flat_collections, with_instants
 from ticketlens.operators.ratings import label_answers, label_distribution
 from ticketlens.operators.versions import changed_since, winning_updates
-from ticketlens.plans.stages import upsert_target
+from ticketlens.plans.stages import quarantine_problems, upsert_target
 from ticketlens.runtime import concurrently
-from ticketlens.schemas import INSTANT, INT, LONG, TEXT, TICKET, record
+from ticketlens.schemas import INT, LONG, TICKET, record
 from ticketlens.sources.landing import land_entities
 from ticketlens.sources.raw import RawTables
 from ticketlens.sources.workspace import Workspace
 
 PAGED_TICKET = record(TICKET, page_id=LONG, position=INT)
-QUARANTINED = record(page_id=LONG, position=INT, problem=TEXT, raw_text=TEXT, fetched_at=INSTANT)
 VERSION_SUMMARY = ("subject", "description", "status", "priority", "responder_id", "updated_at")
 
 
@@ -30,10 +30,11 @@ def land_all_entities(
     *,
     updated_since: Moment | None = None,
     with_details: bool = True,
+    includes: Collection[str] = INCLUDES,
 ) -> DataFrame:
     """Land tickets, contacts, agents and answers as JSON, and count what came in and went out."""
     raw = RawTables(spark, data_dir)
-    landed = land_entities(raw, Workspace(spark, work_dir), updated_since, with_details)
+    landed = land_entities(raw, Workspace(spark, work_dir), updated_since, with_details, includes)
     augmented = {"satisfaction_ratings": F.isnotnull("rating_label")}
     if with_details:
         augmented["tickets"] = is_enriched()
@@ -135,14 +136,13 @@ def ticket_pages_ingest(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Land the tickets in raw JSON pages; quarantine broken pages and records with their text."""
-    records = pages.parse_pages(RawTables(spark, data_dir).current("ticket_pages"))
     workspace = Workspace(spark, work_dir)
+    records = pages.parse_pages(RawTables(spark, data_dir).current("ticket_pages"))
     landing = workspace.dataset("paged_tickets", PAGED_TICKET)
-    quarantine = workspace.dataset("quarantine", QUARANTINED)
     accepted, rejected = concurrently(
         spark,
         lambda: landing.replace(records.where("problem IS NULL").select(PAGED_TICKET.names)),
-        lambda: quarantine.replace(records.where("problem IS NOT NULL").select(QUARANTINED.names)),
+        lambda: quarantine_problems(records, workspace),
     )
     report = accepted.unionByName(rejected, allowMissingColumns=True)
     shown = ("id", "subject", "status", "requester_id", "updated_at", "tags")

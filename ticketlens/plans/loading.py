@@ -9,6 +9,7 @@ from ticketlens.functions.times import response_hours, utc_date
 from ticketlens.operators.preparation import with_instants
 from ticketlens.operators.validation import violations
 from ticketlens.plans.inputs import current_tickets
+from ticketlens.plans.stages import delivered_answers
 from ticketlens.schemas import TEXT_LIMITS, TIME_COLUMNS
 from ticketlens.sources.raw import RawTables
 from ticketlens.sources.workspace import Workspace
@@ -63,12 +64,12 @@ def etl_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) ->
     A table whose input was not delivered stays as it is.
     """
     raw = RawTables(spark, data_dir)
-    tables = ("tickets", "contacts", "agents", "satisfaction_ratings")
+    tables = ("tickets", "contacts", "agents")
     inputs = {table: raw.current(table) for table in tables if raw.has(table)}
     if "tickets" in inputs and "description" not in raw.columns("tickets"):
         inputs["tickets"] = inputs["tickets"].drop("description")
     warehouse = Workspace(spark, work_dir).warehouse
-    warehouse.load(**inputs)
+    warehouse.load(**inputs, satisfaction_ratings=delivered_answers(raw))
     return warehouse.tickets.read().drop("sentiment_label", "sentiment_score")
 
 

@@ -3,18 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketlens.functions.text import clean_text
 from ticketlens.models import sentiment
 from ticketlens.models.word_attribution import TOP_WORDS, explain_words
+from ticketlens.operators.conversations import conversation_outcomes
 from ticketlens.operators.preparation import with_cleaned_text
 from ticketlens.operators.sampling import SEED, TEST_SHARE
-from ticketlens.operators.versions import latest_fetch_where
+from ticketlens.operators.versions import latest_fetch, latest_fetch_where
 from ticketlens.plans.inputs import current_tickets, rated_texts
-from ticketlens.plans.stages import score_stored_tickets, store_tickets
+from ticketlens.plans.stages import score_all_tickets
 from ticketlens.runtime import checkpoint
-from ticketlens.schemas import small_table
+from ticketlens.schemas import DOUBLE, LONG, TEXT, record, small_table
+from ticketlens.sources.model_store import Slot
 from ticketlens.sources.raw import RawTables
 from ticketlens.sources.workspace import Workspace
 
+SCORED_MESSAGE = record(
+    id=LONG,
+    ticket_id=LONG,
+    created_at=TEXT,
+    cleaned_text=TEXT,
+    sentiment_label=TEXT,
+    sentiment_score=DOUBLE,
+)
+
 
 def sentiment_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the texts of rated tickets as positive, neutral or negative by their rating."""
@@ -38,19 +50,34 @@ def stratified_split(
 
 
 def sentiment_train(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, language: str = "pt"
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    language: str = "pt",
+    model_name: str | None = None,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
 ) -> DataFrame:
     """Train the sentiment model on rated tickets, save it and report its held-out quality."""
-    examples = sentiment_training_set(spark, data_dir)
-    return _train_and_report(examples, Workspace(spark, work_dir), language)
+    examples, slot = sentiment_training_set(spark, data_dir), sentiment.slot(model_name, language)
+    return _train_and_report(examples, Workspace(spark, work_dir), slot, language, test_share, seed)
 
 
 def sentiment_train_labelled(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, language: str = "pt"
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    language: str = "pt",
+    model_name: str | None = None,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
 ) -> DataFrame:
     """Train the sentiment model on hand-given labels, save it and report its held-out quality."""
     examples = sentiment.labelled_examples(current_tickets(spark, data_dir, labelled=True))
-    return _train_and_report(examples, Workspace(spark, work_dir), language)
+    slot = sentiment.slot(model_name, language, sentiment.GIVEN_LABELS)
+    return _train_and_report(examples, Workspace(spark, work_dir), slot, language, test_share, seed)
 
 
 def sentiment_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,11 +89,45 @@ def sentiment_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.fit(examples, counts).term_weights(spark)
 
 
-def sentiment_predict(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store every ticket with its predicted sentiment, training the model if none is saved."""
-    workspace = Workspace(spark, work_dir)
-    store_tickets(RawTables(spark, data_dir), workspace)
-    return score_stored_tickets(workspace).select("id", "sentiment_label", "sentiment_score")
+def sentiment_predict(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    language: str = "pt",
+    model_name: str | None = None,
+) -> DataFrame:
+    """Store every ticket with its predicted sentiment, training the model if none is saved.
+
+    Tickets that are stored already keep their values, such as an enriched description.
+    """
+    raw, workspace = RawTables(spark, data_dir), Workspace(spark, work_dir)
+    scored = score_all_tickets(raw, workspace, language, model_name)
+    return scored.select("id", "sentiment_label", "sentiment_score")
+
+
+def conversation_analysis_run(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    language: str = "pt",
+    model_name: str | None = None,
+) -> DataFrame:
+    """Score every customer message; report each ticket's first reply and how sentiment moved.
+
+    The scored messages are kept in the workspace as ``scored_messages``.
+    """
+    workspace, rated = Workspace(spark, work_dir), current_tickets(spark, data_dir, rated=True)
+    model = sentiment.load_or_train(workspace.models, rated, language, model_name)
+    messages = RawTables(spark, data_dir).rows("ticket_conversations")
+    texts = latest_fetch_where(messages, F.col("incoming")).select(
+        "id", "ticket_id", "created_at", clean_text("body_text").alias("cleaned_text")
+    )
+    scored = workspace.dataset("scored_messages", SCORED_MESSAGE).replace(model.predict(texts))
+    others = latest_fetch(messages).where("incoming IS NOT TRUE")
+    every = scored.withColumn("incoming", F.lit(True)).unionByName(others, allowMissingColumns=True)
+    return conversation_outcomes(every, current_tickets(spark, data_dir))
 
 
 def sentiment_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,16 +137,28 @@ def sentiment_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_word_explanations(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, top_n: int = TOP_WORDS
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    top_n: int = TOP_WORDS,
+    language: str = "pt",
+    model_name: str | None = None,
 ) -> DataFrame:
     """Explain every ticket's predicted sentiment by the words that matter most."""
-    texts = rated_texts(spark, data_dir)
-    model = sentiment.load_or_train(Workspace(spark, work_dir).models, texts)
-    return explain_words(model, texts, top_n)
+    store, texts = Workspace(spark, work_dir).models, rated_texts(spark, data_dir)
+    return explain_words(sentiment.load_or_train(store, texts, language, model_name), texts, top_n)
 
 
-def _train_and_report(examples: DataFrame, workspace: Workspace, language: str) -> DataFrame:
-    split = sentiment.split_examples(examples)
+def _train_and_report(
+    examples: DataFrame,
+    workspace: Workspace,
+    slot: Slot,
+    language: str,
+    test_share: float,
+    seed: int,
+) -> DataFrame:
+    split = sentiment.split_examples(examples, test_share, seed)
     model = sentiment.train(split, language)
-    workspace.models.save(sentiment.NAME, model)
+    workspace.models.save(slot, model)
     return sentiment.evaluate(model, split)

@@ -3,15 +3,19 @@
 import logging
 from collections.abc import Callable
 from functools import partial
+from types import ModuleType
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
 from ticketlens.functions.times import Moment, instant_literal
 from ticketlens.models import churn, satisfaction, sentiment
+from ticketlens.operators.customers import PREDICTED_SENTIMENT
 from ticketlens.operators.kpis import headline_metrics
+from ticketlens.operators.preparation import prepare_tickets
 from ticketlens.plans.inputs import model_customers
 from ticketlens.runtime import concurrently
+from ticketlens.schemas import QUARANTINED
 from ticketlens.sources.datasets import KeyedDataset
 from ticketlens.sources.raw import RawTables
 from ticketlens.sources.workspace import Workspace
@@ -21,14 +25,15 @@ log = logging.getLogger(__name__)
 Result = TypeVar("Result")
 
 
-def analyse_stored_tickets(workspace: Workspace, as_of: Moment) -> dict[str, float]:
+def analyse_stored_tickets(workspace: Workspace, as_of: Moment, language: str) -> dict[str, float]:
     """Score sentiment, fit the customer models and record the KPIs, which are returned by name.
 
     A stage that fails is logged and the others still run. Sentiment is left alone if a stored
     ticket already has a label.
     """
     if not has_stored_sentiment(workspace):
-        _attempt("sentiment", score_stored_tickets, workspace)
+        stored = workspace.warehouse.tickets.read()
+        _attempt("sentiment", store_with_sentiment, stored, workspace, language)
     _, metrics = concurrently(
         workspace.spark,
         partial(_attempt, "customer model", fit_customer_models, workspace, as_of),
@@ -41,14 +46,19 @@ def upsert_target(raw: RawTables, workspace: Workspace) -> KeyedDataset:
     """The table of every raw ticket's newest version, which starts as the full pull."""
     target = workspace.current_tickets
     if not target.exists():
-        target.replace(raw.current("tickets"))
+        target.replace_sorted(raw.current("tickets").selectExpr("*", "'landed' AS source"))
     return target
 
 
-def store_tickets(raw: RawTables, workspace: Workspace) -> None:
-    """Replace the stored tickets with the raw ones, rated by the answers if any were delivered."""
-    answers = raw.rows("satisfaction_ratings") if raw.has("satisfaction_ratings") else None
-    workspace.warehouse.load(raw.current("tickets"), satisfaction_ratings=answers)
+def quarantine_problems(records: DataFrame, workspace: Workspace) -> DataFrame:
+    """Set the broken ones among parsed page records aside, and return them as read back."""
+    broken = records.where("problem IS NOT NULL").select(QUARANTINED.names)
+    return workspace.quarantine.upsert(broken)
+
+
+def delivered_answers(raw: RawTables) -> DataFrame | None:
+    """The satisfaction answers with their repeats, if any were delivered."""
+    return raw.rows("satisfaction_ratings") if raw.has("satisfaction_ratings") else None
 
 
 def has_stored_sentiment(workspace: Workspace) -> bool:
@@ -56,21 +66,33 @@ def has_stored_sentiment(workspace: Workspace) -> bool:
     return not workspace.warehouse.tickets.read().where("sentiment_label IS NOT NULL").isEmpty()
 
 
-def score_stored_tickets(workspace: Workspace) -> DataFrame:
-    """Rewrite the stored tickets with their predicted sentiment, and return them."""
-    table = workspace.warehouse.tickets
-    tickets = table.read()
-    return table.replace(sentiment.load_or_train(workspace.models, tickets).predict(tickets))
+def store_with_sentiment(
+    tickets: DataFrame, workspace: Workspace, language: str, model_name: str | None = None
+) -> DataFrame:
+    """Make prepared tickets, with their predicted sentiment, the stored ones, and return them."""
+    model = sentiment.load_or_train(workspace.models, tickets, language, model_name)
+    return workspace.warehouse.tickets.replace(model.predict(tickets))
+
+
+def score_all_tickets(
+    raw: RawTables, workspace: Workspace, language: str, model_name: str | None = None
+) -> DataFrame:
+    """Score the stored tickets as they are, together with the raw ones that are not stored yet."""
+    stored = workspace.warehouse.tickets.read()
+    new = raw.current("tickets").join(stored, "id", "left_anti")
+    tickets = stored.unionByName(prepare_tickets(new, delivered_answers(raw)))
+    return store_with_sentiment(tickets, workspace, language, model_name)
 
 
 def fit_customer_models(workspace: Workspace, as_of: Moment) -> None:
     """Make sure that a churn and a satisfaction model are saved, each regardless of the other."""
     customers = model_customers(workspace.warehouse.tickets.read(), as_of)
-    fits = [
-        partial(_attempt, model.NAME, model.load_or_train, workspace.models, customers)
-        for model in (churn, satisfaction)
-    ]
-    concurrently(workspace.spark, *fits)
+
+    def fit(task: ModuleType) -> None:
+        slot = task.slot(inputs=PREDICTED_SENTIMENT)
+        _attempt(task.NAME, task.load_or_train, workspace.models, customers, slot)
+
+    concurrently(workspace.spark, partial(fit, churn), partial(fit, satisfaction))
 
 
 def record_kpis(workspace: Workspace, as_of: Moment) -> dict[str, float]:

@@ -11,6 +11,7 @@ from ticketlens.plans.enrichment import ENRICHMENT_SUMMARY
 from ticketlens.plans.inputs import current_tickets
 from ticketlens.plans.landing import VERSION_SUMMARY
 from ticketlens.plans.stages import upsert_target
+from ticketlens.schemas import TICKET_DETAILS
 from ticketlens.sources.raw import RawTables
 from ticketlens.sources.workspace import Workspace
 from ticketlens.streaming import ratings, requests, tickets
@@ -34,7 +35,7 @@ def stream_enrich_tickets(
     """Enrich each ticket version as it arrives and append it to the enriched versions."""
     raw, workspace = RawTables(spark, data_dir), Workspace(spark, work_dir)
     target = workspace.dataset("enriched_versions", tickets.ENRICHED_VERSION)
-    details = raw.rows("ticket_details")
+    details = _sorted_details(raw, workspace)
     writer = tickets.enrich_versions(raw.stream("ticket_updates"), details, target)
     drain(spark, writer, workspace.stream_checkpoint("enriched_versions"))
     return target.read().selectExpr("id", "fetched_at", "has_details", *ENRICHMENT_SUMMARY)
@@ -77,13 +78,30 @@ def stream_rating_kpis(
 
 
 def stream_sentiment_scoring(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    language: str = "pt",
+    model_name: str | None = None,
 ) -> DataFrame:
     """Score the sentiment of each ticket version as it arrives, with a model fitted beforehand."""
-    workspace = Workspace(spark, work_dir)
-    model = sentiment.load_or_train(workspace.models, current_tickets(spark, data_dir, rated=True))
+    workspace, rated = Workspace(spark, work_dir), current_tickets(spark, data_dir, rated=True)
+    model = sentiment.load_or_train(workspace.models, rated, language, model_name)
     target = workspace.dataset("scored_versions", tickets.SCORED_VERSION)
     versions = RawTables(spark, data_dir).stream("ticket_updates")
     writer = tickets.score_versions(versions, model, target)
     drain(spark, writer, workspace.stream_checkpoint("scored_versions"))
     return target.read()
+
+
+def _sorted_details(raw: RawTables, workspace: Workspace) -> DataFrame:
+    """The latest details in order of id, so that a batch reads only the files that it needs.
+
+    The copy is made anew only when the delivered table has changed.
+    """
+    details = workspace.keyed_dataset("sorted_details", TICKET_DETAILS, ["id"])
+    edition = raw.edition("ticket_details")
+    if not any(edition in commit.path for commit in details.commits.live()):
+        details.replace_sorted(raw.current("ticket_details"), edition)
+    return details.read()

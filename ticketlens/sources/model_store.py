@@ -1,18 +1,22 @@
-"""Saved models, by name."""
+"""Saved models, each kind in a slot of its own."""
 
+import json
 import logging
 from collections.abc import Callable
+from dataclasses import dataclass
 from typing import Protocol, Self, TypeVar
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
-from ticketlens.errors import ModelUnavailable
+from ticketlens.errors import ModelUnavailable, WrongModel
+from ticketlens.runtime import SPARK_ERRORS, is_damage
 from ticketlens.sources.commits import CommitFolder
+from ticketlens.sources.files import Files
 
 log = logging.getLogger(__name__)
 
+_DESCRIPTION = ("task", "model_type", "label_source", "inputs")
+
 
 class Storable(Protocol):
     """A model that can write itself to a new folder and be rebuilt from it."""
@@ -26,10 +30,39 @@ class Storable(Protocol):
 Model = TypeVar("Model", bound=Storable)
 
 
+@dataclass(frozen=True)
+class Slot:
+    """What a model predicts, by which method, from whose labels and on which inputs.
+
+    Unless a name is chosen, those four make up the name, so no model replaces one of another kind.
+    """
+
+    task: str
+    model_type: str
+    label_source: str
+    inputs: str
+    chosen_name: str | None = None
+
+    @property
+    def description(self) -> dict[str, str]:
+        """What is recorded beside the model."""
+        return {field: getattr(self, field) for field in _DESCRIPTION}
+
+    @property
+    def name(self) -> str:
+        """The model's folder in a store."""
+        return self.chosen_name or "-".join(self.description.values())
+
+    def accepts(self, description: dict[str, str]) -> bool:
+        """Whether a saved model may serve. One asked for by name need only fit task and inputs."""
+        fields = ("task", "inputs") if self.chosen_name else _DESCRIPTION
+        return all(description[field] == getattr(self, field) for field in fields)
+
+
 class ModelStore:
     """A folder of models. Saving publishes a new version, so a half-saved model is never seen.
 
-    ``actions`` tells, per name, whether this store object last ``loaded`` or ``trained`` it.
+    ``actions`` tells, per task, whether this store object last ``loaded`` or ``trained`` a model.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -37,33 +70,50 @@ class ModelStore:
         self.folder = folder
         self.actions: dict[str, str] = {}
 
-    def save(self, name: str, model: Storable) -> None:
-        """Make a freshly trained model the present version of ``name``."""
-        self._versions(name).publish(lambda folder: model.save(self.spark, folder))
-        self.actions[name] = "trained"
+    def save(self, slot: Slot, model: Storable) -> None:
+        """Make a freshly trained model, with its description, the present version of a slot."""
+
+        def write(folder: str) -> None:
+            Files(self.spark).create(f"{folder}/slot.json", json.dumps(slot.description).encode())
+            model.save(self.spark, folder)
+
+        self._versions(slot).publish(write)
+        self.actions[slot.task] = "trained"
+
+    def load(self, slot: Slot, kind: type[Model]) -> Model:
+        """The present version of a model.
 
-    def load(self, name: str, kind: type[Model]) -> Model:
-        """The present version of a model; ``ModelUnavailable`` if it is missing or damaged."""
-        versions = self._versions(name).live()
+        Raises ``ModelUnavailable`` if it is missing or damaged, and ``WrongModel`` if the name
+        holds a model for something else. A failure of the storage itself is raised as it is.
+        """
+        versions = self._versions(slot).live()
         if not versions:
-            raise ModelUnavailable(f"No {name} model is saved under {self.folder}; train it first.")
+            raise ModelUnavailable(f"No {slot.name} model is saved under {self.folder}; train it.")
         folder = versions[-1].path
+        damaged = ModelUnavailable(f"The {slot.name} model at {folder} is damaged.")
         try:
+            saved = json.loads(Files(self.spark).read(f"{folder}/slot.json"))
+            if not slot.accepts(saved):
+                raise WrongModel(f"{slot.name} holds {saved}, but {slot.description} is needed.")
             model = kind.load(self.spark, folder)
-        except (Py4JJavaError, PySparkException, LookupError, TypeError, ValueError) as error:
-            raise ModelUnavailable(f"The {name} model at {folder} is damaged.") from error
-        self.actions[name] = "loaded"
+        except SPARK_ERRORS as error:
+            if not is_damage(error):
+                raise
+            raise damaged from error
+        except (LookupError, TypeError, ValueError) as error:
+            raise damaged from error
+        self.actions[slot.task] = "loaded"
         return model
 
-    def load_or_train(self, name: str, kind: type[Model], train: Callable[[], Model]) -> Model:
-        """The saved model if it can be read; otherwise a new one from ``train``, which is saved."""
+    def load_or_train(self, slot: Slot, kind: type[Model], train: Callable[[], Model]) -> Model:
+        """The saved model, or if that is unavailable a new one from ``train``, which is saved."""
         try:
-            return self.load(name, kind)
+            return self.load(slot, kind)
         except ModelUnavailable as reason:
-            log.info("Training the %s model: %s", name, reason)
+            log.info("Training the %s model: %s", slot.task, reason)
         model = train()
-        self.save(name, model)
+        self.save(slot, model)
         return model
 
-    def _versions(self, name: str) -> CommitFolder:
-        return CommitFolder(self.spark, f"{self.folder}/{name}")
+    def _versions(self, slot: Slot) -> CommitFolder:
+        return CommitFolder(self.spark, f"{self.folder}/{slot.name}")
