@@ -4,6 +4,10 @@ A *capture* is a response, revisit or resource record. Its request and metadata
 ``WARC-Concurrent-To``, or it names them, and they may lie anywhere in the archives.
 """
 
+import re
+import uuid
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +18,11 @@ from ticketlens.runtime import checkpoint
 
 CAPTURE_TYPES = ("response", "revisit", "resource")
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_RESPONSE_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 # The host, and the path with the query, of a URL.
-_URL_PARTS = r"^(?:[^:/?#]+:)?(?://(?:[^/?#@]*@)?([^/?#]*))?/?([^#]*)"
+_URL_PARTS = re.compile(r"(?:[^:/?#]+:)?(?://(?:[^/?#@]*@)?([^/?#]*))?/?([^#]*)")
 
 
 def archive_pages(
@@ -44,10 +51,8 @@ def archive_pages(
         .agg(F.max(F.struct("page_id", "seed")).seed.alias("original"), F.count("*").alias("pages"))
         .where("pages > 1")
     )
-    captures = rows.join(lookup_side(originals), "content", "left").withColumns(
-        {"original": F.nullif("original", "seed"), "digest": warc.base32_sha1(F.col("payload"))}
-    )
-    warc.write_archives(captures.select(F.explode(_transaction(date)).alias("record")), folder)
+    captures = rows.join(lookup_side(originals), "content", "left").drop("content", "pages")
+    warc.write_archives(captures, partial(_transaction, date), folder)
 
 
 def assemble_captures(records: DataFrame, companions_per_row: int = 1000) -> DataFrame:
@@ -129,44 +134,34 @@ def _by_record_id(one: Column, other: Column) -> Column:
     return F.when(later, 1).when(earlier, -1).otherwise(0)
 
 
-def _transaction(date: str) -> Column:
-    """A page's request, its response or revisit, and its metadata, as an array of records."""
-    capture_id, is_revisit = _record_id("capture", "seed"), F.isnotnull("original")
-    common = {"WARC-Date": F.lit(date), "WARC-Target-URI": F.col("uri")}
-
-    def companion(kind: str, content_type: str, block: Column) -> Column:
-        headers = {"WARC-Type": F.lit(kind), "WARC-Record-ID": _record_id(kind, "seed"), **common}
-        headers |= {"WARC-Concurrent-To": capture_id, "Content-Type": F.lit(content_type)}
-        return warc.record(headers, block.cast("binary"))
-
-    host, path = (F.regexp_extract("uri", _URL_PARTS, part) for part in (1, 2))
-    request = F.concat(F.lit("GET /"), path, F.lit(f" HTTP/1.1{CRLF}Host: "), host, F.lit(2 * CRLF))
-    response = F.concat(
-        F.lit(f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}Content-Length: "),
-        F.octet_length("payload").cast("string"),
-        F.lit(2 * CRLF),
-    ).cast("binary")
-    capture = warc.record(
-        {
-            "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
-            "WARC-Record-ID": capture_id,
-            **common,
-            "WARC-Payload-Digest": F.concat(F.lit("sha1:"), "digest"),
-            "WARC-Profile": F.when(is_revisit, _SAME_PAYLOAD),
-            "WARC-Refers-To": _record_id("capture", "original"),
-            "Content-Type": F.lit("application/http; msgtype=response"),
-        },
-        F.when(is_revisit, response).otherwise(F.concat(response, "payload")),
-    )
-    page_id = F.concat_ws("", F.lit("page-id: "), F.col("page_id").cast("string"), F.lit(CRLF))
-    return F.array(
+def _transaction(
+    date: str, page_id: int | None, uri: str, payload: bytes, seed: str, original: str | None
+) -> list[bytes]:
+    """A page's request, its response or revisit, and its metadata."""
+    capture_id, (host, path) = _record_id("capture", seed), _URL_PARTS.match(uri).groups("")
+    common = {"WARC-Date": date, "WARC-Target-URI": uri}
+
+    def companion(kind: str, content_type: str, block: str) -> bytes:
+        headers = {"WARC-Type": kind, "WARC-Record-ID": _record_id(kind, seed), **common}
+        headers |= {"WARC-Concurrent-To": capture_id, "Content-Type": content_type}
+        return warc.record(headers, block.encode())
+
+    capture = {"WARC-Type": "response", "WARC-Record-ID": capture_id, **common}
+    capture["WARC-Payload-Digest"] = f"sha1:{warc.payload_digest(payload)}"
+    capture["Content-Type"] = "application/http; msgtype=response"
+    response = _RESPONSE_HEAD % len(payload)
+    if original in (None, seed):
+        response += payload
+    else:
+        capture |= {"WARC-Type": "revisit", "WARC-Profile": _SAME_PAYLOAD}
+        capture["WARC-Refers-To"] = _record_id("capture", original)
+    request = f"GET /{path} HTTP/1.1{CRLF}Host: {host}{CRLF}{CRLF}"
+    return [
         companion("request", "application/http; msgtype=request", request),
-        capture,
-        companion("metadata", "application/warc-fields", page_id),
-    )
+        warc.record(capture, response),
+        companion("metadata", warc.FIELDS, "" if page_id is None else f"page-id: {page_id}{CRLF}"),
+    ]
 
 
-def _record_id(kind: str, seed: str) -> Column:
-    """A name-based UUID of version 3, or null for a null seed."""
-    digits = F.md5(F.concat(F.lit(kind), seed))
-    return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.+)", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+def _record_id(kind: str, seed: str) -> str:
+    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, kind + seed).urn}>"

@@ -1,9 +1,11 @@
 """Reading and writing WARC 1.1 archives (ISO 28500) on any file system that Spark reaches."""
 
-import gzip
+import base64
+import hashlib
 import io
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -11,13 +13,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from ticketlens.runtime import default_settings
 from ticketlens.sources.files import Files, escape_glob
 
 CRLF = "\r\n"
-_BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
-_RADIX_32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
+FIELDS = "application/warc-fields"
+_EMPTY_LINE = b"\r\n\r\n"
+_GZIP = zlib.MAX_WBITS | 16
 _MEMBER_BYTES = 2**24 - 1
-_BYTES_PER_BATCH = 2**23
+_BYTES_PER_INFLATION = 2**12
+_BYTES_PER_BATCH = 2**22
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RECORD = pa.schema(
     {
         "archive": pa.string(),
@@ -30,40 +36,41 @@ _RECORD = pa.schema(
         "head": pa.string(),
         "http_head": pa.string(),
         "payload": pa.binary(),
+        "payload_bytes": pa.int64(),
+        "payload_digest": pa.string(),
+        "fields": pa.string(),
         "error": pa.string(),
     }
 )
 
 
-def base32_sha1(payload: Column) -> Column:
-    """The SHA-1 of a binary column as 32 upper-case base32 digits."""
+def payload_digest(payload: bytes) -> str:
+    """The SHA-1 of a payload as 32 upper-case base32 digits."""
+    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
-    def encoded(digest: Column) -> Column:
-        groups = [F.lpad(F.conv(digest.substr(at, 10), 16, 32), 8, "0") for at in (1, 11, 21, 31)]
-        return F.translate(F.concat(*groups), _RADIX_32_DIGITS, _BASE32)
 
-    return F.transform(F.array(F.sha1(payload)), encoded)[0]
+def record(headers: Mapping[str, str], block: bytes) -> bytes:
+    """The bytes of one record. The length is added to the headers."""
+    lines = "".join(f"{name}: {value}{CRLF}" for name, value in headers.items())
+    head = f"WARC/1.1{CRLF}{lines}Content-Length: {len(block)}".encode()
+    return _EMPTY_LINE.join([head, block, b""])
 
 
-def record(headers: dict[str, Column], block: Column) -> Column:
-    """The bytes of one record. Null headers are left out, and the length is added."""
-    headers = headers | {"Content-Length": F.octet_length(block).cast("string")}
-    lines = [F.concat(F.lit(f"{name}: "), value) for name, value in headers.items()]
-    head = F.concat_ws(CRLF, F.lit("WARC/1.1"), *lines, F.lit(CRLF))
-    return F.concat(head.cast("binary"), block, F.lit(2 * CRLF.encode()))
-
-
-def write_archives(records: DataFrame, folder: str, records_per_file: int = 10_000) -> None:
-    """Write the binary column ``record`` as ``*.warc.gz`` files into a folder that is new.
+def write_archives(
+    rows: DataFrame, render: Callable[..., list[bytes]], folder: str, rows_per_file: int = 2_500
+) -> None:
+    """Write the records ``render(**row)`` of all rows as ``*.warc.gz`` files into a new folder.
 
     Each record is compressed alone, as WARC tools expect. The files go through Spark's commit
     protocol, so a retried task leaves nothing behind.
     """
     # Spark's text writer must end each row with a separator. It supplies the zero byte with which
     # every gzip member of less than 16 MiB ends.
-    members = records.select(F.arrow_udf(_open_members, "binary")("record").cast("string"))
-    members.write.option("maxRecordsPerFile", records_per_file).text(folder, "none", "\0")
-    files = Files(records.sparkSession)
+    members = rows.mapInArrow(partial(_open_members, render), "members binary")
+    writer = members.selectExpr("string(members)").write.option("maxRecordsPerFile", rows_per_file)
+    with default_settings(rows.sparkSession, {_BATCH_SETTING: str(_BYTES_PER_BATCH)}):
+        writer.text(folder, compression="none", lineSep="\0")
+    files = Files(rows.sparkSession)
     for path in files.glob(folder, "part-*.txt"):
         files.rename(path, path.removesuffix(".txt") + ".warc.gz")
 
@@ -78,14 +85,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """
     reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
     files = reader.load(escape_glob(folder)).select("path", "content")
-    entries = F.when(F.expr("record_type = 'metadata'"), F.expr("make_valid_utf8(string(payload))"))
-    return files.mapInArrow(_parse_files, from_arrow_schema(_RECORD)).withColumns(
-        {
-            "payload_bytes": F.octet_length("payload").cast("long"),
-            "payload_digest": base32_sha1(F.col("payload")),
-            "fields": entries,
-        }
-    )
+    return files.mapInArrow(_parse_files, from_arrow_schema(_RECORD))
 
 
 def field(lines: Column, name: str) -> Column:
@@ -94,20 +94,55 @@ def field(lines: Column, name: str) -> Column:
     return F.try_element_at(F.regexp_extract_all(lines, pattern, 1), F.lit(1))
 
 
-def _open_members(records: pa.Array) -> pa.Array:
-    """Each record as one gzip member, or several if it is huge, without the final zero byte."""
-    members = []
-    for whole in records.to_pylist():
-        parts = (whole[at : at + _MEMBER_BYTES] for at in range(0, len(whole), _MEMBER_BYTES))
-        members.append(b"".join(zlib.compress(part, 1, 31) for part in parts)[:-1])
-    return pa.array(members, pa.binary())
+def _open_members(
+    render: Callable[..., list[bytes]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Per row, a gzip member for each record (several if it is huge), less the final zero byte."""
+    for batch in batches:
+        members = []
+        for row in batch.to_pylist():
+            parts = [
+                zlib.compress(whole[at : at + _MEMBER_BYTES], zlib.Z_BEST_SPEED, _GZIP)
+                for whole in render(**row)
+                for at in range(0, len(whole), _MEMBER_BYTES)
+            ]
+            members += [b"".join(parts)[:-1]] if parts else []
+        yield pa.record_batch({"members": pa.array(members, pa.binary())})
+
+
+class _Inflated(io.RawIOBase):
+    """Gzip members as one stream. ``gzip`` would copy a large buffer after every small member."""
+
+    def __init__(self, data: memoryview):
+        self._rest, self._member, self._position = data, zlib.decompressobj(_GZIP), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self._position
+
+    def readinto(self, buffer: memoryview) -> int:
+        inflated = b""
+        while not inflated and (self._rest or not self._member.eof):
+            if self._member.eof:
+                self._member = zlib.decompressobj(_GZIP)
+            member, offered = self._member, self._rest[:_BYTES_PER_INFLATION]
+            inflated = member.decompress(offered, len(buffer))
+            if not (offered or inflated):
+                raise EOFError("The file is cut off.")
+            left = member.unused_data if member.eof else member.unconsumed_tail
+            self._rest = self._rest[len(offered) - len(left) :]
+        buffer[: len(inflated)] = inflated
+        self._position += len(inflated)
+        return len(inflated)
 
 
 def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for batch in batches:
         for path, data in zip(batch["path"], batch["content"]):
-            for row in _parse_file(path.as_py(), data.as_py()):
+            for row in _parse_file(path.as_py(), memoryview(data.as_buffer()).cast("B")):
                 rows.append(row)
                 size += len(row.get("head", "")) + len(row.get("payload", b""))
                 if size > _BYTES_PER_BATCH:
@@ -116,17 +151,15 @@ def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist(rows, _RECORD)
 
 
-def _parse_file(path: str, data: bytes) -> Iterator[dict]:
-    stream = io.BytesIO(data)
-    if data.startswith(b"\x1f\x8b"):
-        stream = gzip.GzipFile(fileobj=stream)
+def _parse_file(path: str, data: memoryview) -> Iterator[dict]:
+    stream = io.BufferedReader(_Inflated(data)) if data[:2] == b"\x1f\x8b" else io.BytesIO(data)
     position = 0
     try:
         while version := stream.readline():
             if version.strip():
                 yield {"archive": path, "position": position, **_parse_record(version, stream)}
             position = stream.tell()
-    except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
+    except (ValueError, EOFError, zlib.error) as error:
         yield {"archive": path, "position": position, "error": str(error)}
 
 
@@ -150,8 +183,9 @@ def _parse_record(version: bytes, stream: BinaryIO) -> dict:
     payload, http_head = stream.read(int(length)), None
     if len(payload) < int(length):
         raise EOFError("The record is cut off.")
-    if headers.get("content-type", "").startswith("application/http"):
-        http_head, _, payload = payload.partition(2 * CRLF.encode())
+    content_type = headers.get("content-type", "").partition(";")[0].strip()
+    if content_type == "application/http":
+        http_head, _, payload = payload.partition(_EMPTY_LINE)
         http_head = http_head.decode(errors="replace")
     return {
         "record_type": headers.get("warc-type"),
@@ -162,4 +196,7 @@ def _parse_record(version: bytes, stream: BinaryIO) -> dict:
         "head": head,
         "http_head": http_head,
         "payload": payload,
+        "payload_bytes": len(payload),
+        "payload_digest": payload_digest(payload),
+        "fields": payload.decode(errors="replace") if content_type == FIELDS else None,
     }
