@@ -11,7 +11,7 @@ from ticketlens.errors import TicketLensError
 from ticketlens.llm.batches import binary_array, bounds_of, content
 
 TOKEN_ID = np.dtype("<u4")
-_CHUNKS_PER_CALL = 1024
+_CHUNKS_PER_STRING = 128
 
 
 def tokenizer_file(name: str) -> str:
@@ -24,7 +24,7 @@ def tokenizer_file(name: str) -> str:
 class BatchEncoder:
     """A tokenizer, given as the text of its JSON file, that adds no special tokens.
 
-    A plain byte-level BPE never merges across certain white space. Its texts are cut there, and
+    A plain byte-level BPE never merges across the end of a word. Its texts are cut there, and
     each distinct chunk of a batch is encoded only once. Any other tokenizer gets whole texts.
     """
 
@@ -40,7 +40,9 @@ class BatchEncoder:
             ids = [self._ids(text) for text in texts.to_pylist()]
             return np.concatenate(ids), bounds_of([len(text_ids) for text_ids in ids])
         data, bounds = content(texts)
-        cuts = _chunk_bounds(data, bounds)
+        is_cut = _safe_cuts(data)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
         chunks = binary_array(data, cuts).dictionary_encode()
         id_bytes, chunk_ends = content(self._encode_chunks(chunks.dictionary).take(chunks.indices))
         text_ends = chunk_ends[np.searchsorted(cuts, bounds)]
@@ -48,16 +50,17 @@ class BatchEncoder:
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
         """The ids of each chunk as bytes. Their lengths in text tell where a chunk's ids end."""
-        strings, firsts = chunks.cast(pa.string()), range(0, len(chunks) + 1, _CHUNKS_PER_CALL)
-        calls = (strings.slice(first, _CHUNKS_PER_CALL).to_pylist() for first in firsts)
-        ids = np.concatenate([self._ids(call) for call in calls])
-        ends = np.searchsorted(bounds_of(self._token_bytes[ids]), content(chunks)[1])
+        data, bounds = content(chunks)
+        # Chunks that meet at a safe cut go in as one string, which the library encodes faster.
+        apart = ~_safe_cuts(data)[bounds]
+        apart[::_CHUNKS_PER_STRING] = True
+        strings = binary_array(data, bounds[apart]).cast(pa.string()).to_pylist()
+        ids = np.concatenate([self._ids(string) for string in strings or [""]])
+        ends = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
         return binary_array(ids.view(np.uint8), ends * TOKEN_ID.itemsize)
 
-    def _ids(self, text: str | list[str]) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast(
-            [text], is_pretokenized=isinstance(text, list), add_special_tokens=False
-        )
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, TOKEN_ID)
 
 
@@ -73,7 +76,7 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and sum(len(token) == 1 for token in model["vocab"]) == 256
         and not any(token[rule] for token in added for rule in ("lstrip", "rstrip", "single_word"))
-        and all(token["content"].split() == [token["content"]] for token in added)
+        and not any(_safe_cuts(np.frombuffer(t["content"].encode(), np.uint8)).any() for t in added)
     )
     if not plain:
         return None
@@ -82,11 +85,17 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
     return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
 
-def _chunk_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Cut between texts, and before a space or line break that follows a visible character."""
-    # Bytes that end no white-space character: visible ASCII and the upper continuation bytes.
-    visible = ((data > 0x20) & (data < 0x7F)) | (data >= 0xB0)
-    cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = visible[:-1] & ((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
-    cut[bounds] = True
-    return np.flatnonzero(cut)
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For each place between bytes, whether a token ends there whatever stands further away.
+
+    That is so before a space or line break that follows a visible character, and before a comma
+    or full stop that follows a small letter.
+    """
+    before, after = data[:-1], data[1:]
+    # No white-space character ends in visible ASCII or in one of the upper continuation bytes.
+    visible = ((before > 0x20) & (before < 0x7F)) | (before >= 0xB0)
+    small_letter = (before >= ord("a")) & (before <= ord("z"))
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[1:-1] = visible & ((after == ord(" ")) | (after == ord("\n")))
+    cuts[1:-1] |= small_letter & ((after == ord(",")) | (after == ord(".")))
+    return cuts
