@@ -42,15 +42,24 @@ def test_split_buckets_count_every_link_once(spark, no_broadcasts):
     random = np.random.default_rng(0)
     bases = random_units(20, random)
     crowd = turned(np.repeat(bases[:1], 90, axis=0), 0.99, random)
+    fringe = turned(np.repeat(bases[:1], 40, axis=0), 0.95, random)
     chain = [[math.cos(step / 4), math.sin(step / 4), *[0] * 30] for step in range(12)]
     close, far = turned(bases[1:], 0.9301, random), turned(bases[1:], 0.9299, random)
-    vectors = np.vstack([bases, crowd, crowd[:5], 3 * bases[:3], chain, close, far])
+    vectors = np.vstack([bases, crowd, fringe, crowd[:5], 3 * bases[:3], chain, close, far])
     rows = [(int(i), vector, 1) for i, vector in zip(random.permutation(999), vectors.tolist())]
     rows += [(1000 + i, vector, 2) for i, vector in enumerate(crowd[:4].tolist())]
     marked = mark_similar_vectors(frame(spark, SCHEMA, rows), block_rows=16)
     assert tuples(marked, *RESULT) == brute_force(rows)
 
 
+def test_a_huge_crowd_is_counted_without_comparing_its_pairs(spark):
+    random = np.random.default_rng(2)
+    crowd = turned(np.repeat(random_units(1, random), 20_000, axis=0), 0.99, random)
+    rows = [(i, vector, 1) for i, vector in enumerate(crowd.tolist())]
+    marked = mark_similar_vectors(frame(spark, SCHEMA, rows))
+    assert tuples(marked.groupBy("n_links", "component_id").count()) == [(19_999, 0, 20_000)]
+
+
 def test_pairs_at_the_threshold_collide_as_often_as_promised():
     random, hashing = np.random.default_rng(1), StableHashing(recall=0.95)
     units = random_units(4_000, random)

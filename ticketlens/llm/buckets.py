@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.llm.batches import bounds_of, group_bounds, numbers, portions, ranges
-from ticketlens.llm.tables import lookup_side, sorted_groups
+from ticketlens.llm.tables import lookup_side, repeated, sorted_groups
+from ticketlens.runtime import checkpoint
 
 BUCKET = ["table", "bucket"]
 TILE = [*BUCKET, "low_block", "high_block"]
@@ -21,29 +22,53 @@ _PAIRS_PER_STEP = 2**16
 
 
 def shared_buckets(keys: DataFrame) -> DataFrame:
-    """The rows ``(table, bucket, node)`` that have company, with ``members`` and ``pivot``.
+    """The rows of ``(table, bucket, node)`` that have company, with ``members`` and ``pivot``.
 
-    The pivot is the bucket's smallest node.
+    The pivot is the bucket's smallest node. The result is checkpointed.
     """
     sizes = keys.groupBy(*BUCKET).agg(F.count("*").alias("members"), F.min("node").alias("pivot"))
-    return keys.join(lookup_side(sizes.where("members > 1")), BUCKET)
+    return checkpoint(keys.join(lookup_side(sizes.where("members > 1")), BUCKET))
 
 
-def block_count(members: str, block_rows: int) -> Column:
-    """How many blocks of about ``block_rows`` hold so many members."""
-    return F.ceil(F.col(members) / block_rows)
-
+def blocks_with_pivot(members: DataFrame, block_rows: int) -> DataFrame:
+    """Tiles of a single block each, which all hold their bucket's pivot as well."""
+    blocks = _block_count("members", block_rows)
+    joins = F.when(F.expr("node = pivot"), blocks).otherwise(1)
+    block = (_block_of_node(blocks) + F.col("repeat")) % blocks
+    dealt = repeated(members.withColumn("joins", joins), "joins")
+    return dealt.withColumns(dict.fromkeys(("block", "low_block", "high_block"), block))
 
-def block_of_node(blocks: Column) -> Column:
-    """The block of a node, out of so many."""
-    return F.pmod(F.xxhash64("node"), blocks)
 
+def tiles_across_components(members: DataFrame, block_rows: int) -> DataFrame:
+    """Tiles in which all members of a bucket meet, except those of its largest ``component``.
 
-def in_tiles(members: DataFrame, block: Column, partners: Column) -> DataFrame:
-    """Send each member of ``block`` to meet the first ``partners`` blocks of its bucket."""
-    partner = F.explode(F.sequence(F.lit(0).cast("long"), partners - 1)).alias("partner")
-    return members.select("*", block.alias("block"), partner).withColumns(
-        {"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")}
+    These *insiders* meet only the others, so a huge group that is known to be linked costs linear
+    work. A member whose component is null belongs to none.
+    """
+    largest = (
+        members.where("component IS NOT NULL")
+        .groupBy(*BUCKET, "component")
+        .count()
+        .where("count > 1")
+        .groupBy(*BUCKET)
+        .agg(F.max(F.struct("count", "component")).alias("top"))
+        .selectExpr(*BUCKET, "top.component AS largest", "top.count AS insiders")
+    )
+    divided = (
+        members.join(lookup_side(largest), BUCKET, "left")
+        .fillna(0, ["insiders"])
+        .withColumn("outsiders", F.expr("members - insiders"))
+    )
+    inner, outer = (_block_count(side, block_rows) for side in ("insiders", "outsiders"))
+    inside = F.expr("component = largest")
+    placed = divided.where("outsiders > 0").withColumns(
+        {
+            "block": F.when(inside, outer + _block_of_node(inner)).otherwise(_block_of_node(outer)),
+            "partners": F.when(inside, outer).otherwise(outer + inner),
+        }
+    )
+    return repeated(checkpoint(placed), "partners").withColumns(
+        {"low_block": F.least("block", "repeat"), "high_block": F.greatest("block", "repeat")}
     )
 
 
@@ -57,12 +82,12 @@ def colliding_pairs(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs of row numbers that a batch of whole tiles must compare, a few at a time.
 
-    ``keys[row, table]`` is the row's bucket in every table.
+    ``keys[row, table]`` is the row's bucket in every table. Rows of one ``component`` are no pair.
     """
     rows, table, keys = np.arange(len(tiles)), numbers(tiles, "table"), keys.T.copy()
     one_block = numbers(tiles, "low_block") == numbers(tiles, "high_block")
     first_partner = np.where(one_block, rows + 1, _group_ends(tiles, [*TILE, "block"]))
-    partners = _group_ends(tiles, TILE) - first_partner
+    partners, component = _group_ends(tiles, TILE) - first_partner, numbers(tiles, "component")
     for first, last in portions(bounds_of(partners), _PAIRS_PER_STEP):
         left = np.repeat(rows[first:last], partners[first:last])
         right = ranges(first_partner[first:last], partners[first:last])
@@ -71,7 +96,16 @@ def colliding_pairs(
                 break
             unseen = (table[left] <= earlier) | (keys[earlier][left] != keys[earlier][right])
             left, right = left[unseen], right[unseen]
-        yield left, right
+        apart = component[left] != component[right]
+        yield left[apart], right[apart]
+
+
+def _block_count(members: str, block_rows: int) -> Column:
+    return F.ceil(F.col(members) / block_rows)
+
+
+def _block_of_node(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("node"), blocks)
 
 
 def _group_ends(batch: pa.RecordBatch, keys: list[str]) -> np.ndarray:

@@ -2,14 +2,19 @@
 
 Between unit vectors, a cosine of ``t`` is a distance of ``sqrt(2 - 2t)``. Each hash table projects
 the normalised vectors on random Gaussian directions and quantises the results; vectors that agree
-in all of a table's values share a bucket and have their exact cosine checked. Identical vectors
-are hashed and compared once. Tasks return counts and spanning links, never all pairs.
+in all of a table's values share a bucket and have their exact cosine checked. Tasks return counts
+and spanning links, never all pairs.
+
+Large groups of copies cost linear work. Identical vectors are hashed and compared once. And where
+very many crowd around one centre, those within half the threshold's angle of it are all linked to
+each other: they are counted, and compared only with the rest of their buckets.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +30,9 @@ from ticketlens.runtime import checkpoint
 # The quantisation step, in distances at the threshold.
 _STEP = 4.0
 _ROWS_PER_PRODUCT = 512
+# Crowds are looked for among this many vectors. One that is missed only costs more comparisons.
+_CROWD_SAMPLE, _FEWEST_SAMPLED = 2048, 4
+_ROUNDING_SLACK = 1e-12
 _FINGERPRINT = ["fingerprint_a", "fingerprint_b"]
 
 
@@ -66,6 +74,13 @@ class StableHashing:
         return keys
 
 
+class _Crowd(NamedTuple):
+    """A place where very many vectors of one label lie close together."""
+
+    scope: int
+    centre: np.ndarray
+
+
 def mark_similar_vectors(
     embeddings: DataFrame, hashing: StableHashing = StableHashing(), block_rows: int = 256
 ) -> DataFrame:
@@ -89,7 +104,7 @@ def mark_similar_vectors(
         .agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    links = checkpoint(_links(vectors, hashing, block_rows))
+    links = checkpoint(_links(vectors.drop(*_FINGERPRINT, "first"), hashing, block_rows))
     degrees = links.groupBy("node").agg(F.sum("neighbours").alias("neighbours"))
     nodes = vectors.drop("embedding").join(degrees, "node", "left")
     verdicts = with_class(nodes, connected_components(links)).selectExpr(
@@ -110,29 +125,70 @@ def _comparable() -> Column:
 
 
 def _links(vectors: DataFrame, hashing: StableHashing, block_rows: int) -> DataFrame:
-    """Per tile and linked node: its ``neighbours`` there, and an ``other`` node that it reaches."""
-    vectors = vectors.select("node", "scope", "copies", "embedding")
-    hashed = vectors.mapInArrow(
-        partial(_hash_vectors, hashing), "node long, scope long, keys array<long>"
+    """Rows that give a node some of its ``neighbours``, and an ``other`` node that it reaches."""
+    hashed = checkpoint(
+        vectors.mapInArrow(
+            partial(_hash_vectors, hashing, _crowds(vectors, hashing.threshold, block_rows)),
+            "node long, scope long, copies long, component long, keys array<long>",
+        )
     )
-    keys = hashed.selectExpr("node", "scope", "posexplode(keys) AS (table, key)").selectExpr(
-        "table", "xxhash64(scope, key) AS bucket", "node"
+    keys = hashed.selectExpr("*", "posexplode(keys) AS (table, key)").selectExpr(
+        "table", "xxhash64(scope, key) AS bucket", "node", "component"
     )
-    blocks = buckets.block_count("members", block_rows)
-    tiled = buckets.in_tiles(buckets.shared_buckets(keys), buckets.block_of_node(blocks), blocks)
-    members = tiled.select(*buckets.TILE, "block", "node").join(vectors.hint("merge"), "node")
-    return buckets.sorted_tiles(members).mapInArrow(
+    members = (
+        buckets.tiles_across_components(buckets.shared_buckets(keys), block_rows)
+        .selectExpr(*buckets.TILE, "block", "node", "coalesce(component, node) AS component")
+        .join(vectors.hint("merge"), "node")
+    )
+    compared = buckets.sorted_tiles(members).mapInArrow(
         partial(_compare_tiles, hashing), "node long, other long, neighbours long"
     )
 
+    crowded = hashed.where("component IS NOT NULL")
+    sizes = crowded.groupBy("component").agg(
+        F.min("node").alias("other"), F.sum("copies").alias("total")
+    )
+    counted = crowded.join(lookup_side(sizes), "component")
+    return compared.union(counted.selectExpr("node", "other", "total - copies AS neighbours"))
+
+
+def _crowds(vectors: DataFrame, threshold: float, block_rows: int) -> list[_Crowd]:
+    """The groups of similar vectors that seem to fill more than a block, largest first."""
+    one_in = max(math.ceil(vectors.count() / _CROWD_SAMPLE), 1)
+    drawn = vectors.where(F.xxhash64("scope", "embedding") % one_in == 0)
+    sample = drawn.limit(2 * _CROWD_SAMPLE).toArrow()
+    crowds, fewest = [], max(block_rows / one_in, _FEWEST_SAMPLED)
+    for rows, units in _unit_vectors(sample.combine_chunks().to_batches()):
+        scope = numbers(rows, "scope")
+        similar = (units @ units.T >= threshold) & (scope == scope[:, None])
+        sizes = similar.sum(axis=1)
+        while sizes.max() > fewest:
+            group = similar[sizes.argmax()].copy()
+            centre = units[group].mean(axis=0)
+            crowds.append(_Crowd(scope[group][0], centre / np.linalg.norm(centre)))
+            sizes -= similar[:, group].sum(axis=1)
+            similar[:, group] = False
+    return crowds
+
 
 def _hash_vectors(
-    hashing: StableHashing, batches: Iterator[pa.RecordBatch]
+    hashing: StableHashing, crowds: list[_Crowd], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Each vector's buckets, and as a negative ``component`` the first crowd that it is in."""
+    half_angle = math.sqrt((1 + hashing.threshold) / 2) + _ROUNDING_SLACK
     for batch, units in _unit_vectors(batches):
+        scope, component = numbers(batch, "scope"), np.zeros(len(batch), np.int64)
+        for number, crowd in enumerate(crowds, start=1):
+            if len(crowd.centre) == units.shape[1]:
+                near = (scope == crowd.scope) & (units @ crowd.centre >= half_angle)
+                component[near & (component == 0)] = -number
         keys = hashing.keys(units)
         lists = pa.ListArray.from_arrays(np.arange(len(keys) + 1) * keys.shape[1], keys.ravel())
-        yield batch.select(["node", "scope"]).append_column("keys", lists)
+        yield (
+            batch.select(["node", "scope", "copies"])
+            .append_column("component", pa.array(component, mask=component == 0))
+            .append_column("keys", lists)
+        )
 
 
 def _compare_tiles(

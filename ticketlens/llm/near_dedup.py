@@ -137,49 +137,18 @@ def _components(nodes: DataFrame, texts: DataFrame, banding: Banding) -> DataFra
     width = banding.band_registers
     bands = [F.substring("signature", 1 + band * width, width) for band in range(banding.bands)]
     keys = nodes.select(F.posexplode(F.array(*map(F.xxhash64, bands))).alias(*BUCKET), "node")
-    members = checkpoint(buckets.shared_buckets(keys))
+    members = buckets.shared_buckets(keys)
 
-    within_blocks = _blocks_with_pivot(members, banding.block_rows)
+    unlinked = members.withColumn("component", F.col("node"))
+    within_blocks = buckets.blocks_with_pivot(unlinked, banding.block_rows)
     stars = connected_components(_verified_links(within_blocks, nodes, texts, banding))
     large = with_component(members.where(F.col("members") > banding.block_rows), stars)
-    across_blocks = _tiles_across_components(large, banding.block_rows)
-    if across_blocks.isEmpty():
+    across_blocks = buckets.tiles_across_components(large, banding.block_rows)
+    if not across_blocks.count():
         return stars
     return connected_components(stars.union(_verified_links(across_blocks, nodes, texts, banding)))
 
 
-def _blocks_with_pivot(members: DataFrame, block_rows: int) -> DataFrame:
-    blocks = buckets.block_count("members", block_rows)
-    own, every = F.array(buckets.block_of_node(blocks)), F.sequence(F.lit(0), blocks - 1)
-    block = F.explode(F.when(F.expr("node = pivot"), every).otherwise(own)).alias("block")
-    return members.select("*", block).selectExpr(
-        "*", "block AS low_block", "block AS high_block", "node AS component"
-    )
-
-
-def _tiles_across_components(members: DataFrame, block_rows: int) -> DataFrame:
-    """Tiles in which the outsiders of each bucket meet each other and its largest component."""
-    divided = (
-        members.groupBy(*BUCKET, "component")
-        .count()
-        .groupBy(*BUCKET)
-        .agg(
-            F.max_by("component", F.struct("count", "component")).alias("largest"),
-            F.max("count").alias("insiders"),
-            (F.sum("count") - F.max("count")).alias("outsiders"),
-        )
-        .where("outsiders > 0")
-    )
-    inner, outer = (buckets.block_count(side, block_rows) for side in ("insiders", "outsiders"))
-    inside = F.expr("component = largest")
-    block = F.when(inside, outer + buckets.block_of_node(inner))
-    return buckets.in_tiles(
-        members.join(lookup_side(divided), BUCKET),
-        block.otherwise(buckets.block_of_node(outer)),
-        F.when(inside, outer).otherwise(outer + inner),
-    )
-
-
 def _verified_links(
     tiled: DataFrame, nodes: DataFrame, texts: DataFrame, banding: Banding
 ) -> DataFrame:
@@ -256,10 +225,10 @@ def _likely_pairs(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     registers = content(tiles["signature"])[0].reshape(len(tiles), banding.registers)
     bands = _binary_rows(registers.reshape(-1, banding.band_registers)).dictionary_encode()
-    keys, component = bands.indices.to_numpy().reshape(len(tiles), -1), numbers(tiles, "component")
+    keys = bands.indices.to_numpy().reshape(len(tiles), -1)
     for left, right in buckets.colliding_pairs(tiles, keys):
         matches = np.count_nonzero(registers[left] == registers[right], axis=1)
-        likely = (matches >= banding.fewest_matches) & (component[left] != component[right])
+        likely = matches >= banding.fewest_matches
         yield left[likely], right[likely]
 
 
