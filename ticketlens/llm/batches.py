@@ -95,6 +95,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Re
     for batch in batches:
         for first, last in portions(content(batch["text"])[1], limit):
             yield batch.slice(first, last - first)
+        pa.default_memory_pool().release_unused()
 
 
 def group_bounds(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:

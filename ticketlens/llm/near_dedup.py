@@ -34,11 +34,11 @@ from ticketlens.llm.batches import (
 from ticketlens.llm.buckets import BUCKET, TILE
 from ticketlens.llm.components import connected_components, with_class, with_component
 from ticketlens.llm.probminhash import Shingles
-from ticketlens.llm.tables import lookup_side, row_hash, take_copies, whole_text
+from ticketlens.llm.tables import lookup_side, row_hash, small_batches, take_copies, whole_text
 from ticketlens.runtime import checkpoint
 
 _IDENTITY = ("doc_id", "text")
-_TEXT_BYTES_PER_STEP = 2**21
+_TEXT_BYTES_PER_STEP = 2**20
 # A pair at the threshold falls this many standard deviations short about once in a million.
 _ESTIMATE_MARGIN = 5
 _ROUNDING_SLACK = 1e-12
@@ -102,20 +102,18 @@ def drop_near_duplicates(docs: DataFrame, banding: Banding = Banding()) -> DataF
 def _verdicts(docs: DataFrame, banding: Banding) -> DataFrame:
     doc_id = F.col("doc_id").cast("long")
     texts = docs.select(doc_id, row_hash(_IDENTITY), whole_text().alias("text"))
-    sketches = checkpoint(
-        texts.mapInArrow(
-            partial(_sketch, banding),
-            "doc_id long, row_hash long, fingerprint binary, signature binary",
-        )
-    )
+    sketch = "doc_id long, row_hash long, fingerprint binary, signature binary"
     place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_hash")
-    nodes = checkpoint(
-        sketches.groupBy("fingerprint", "signature")
-        .agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-        .withColumn("node", F.monotonically_increasing_id())
-    )
+    with small_batches(docs.sparkSession):
+        sketches = checkpoint(texts.mapInArrow(partial(_sketch, banding), sketch))
+        nodes = checkpoint(
+            sketches.groupBy("fingerprint", "signature")
+            .agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+            .withColumn("node", F.monotonically_increasing_id())
+        )
+        stars = _components(nodes, texts, banding)
     classes = (
-        with_class(nodes.drop("signature"), _components(nodes, texts, banding))
+        with_class(nodes.drop("signature"), stars)
         .where("class_size > 1")
         .selectExpr(
             "fingerprint",

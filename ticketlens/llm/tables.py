@@ -1,11 +1,12 @@
 """DataFrame steps that several corpus operators share."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.runtime import checkpoint
+from ticketlens.runtime import checkpoint, default_settings
 from ticketlens.sources.files import escape_glob
 
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -28,6 +29,14 @@ def row_hash(columns: Sequence[str]) -> Column:
     return F.xxhash64(*columns, *(F.isnull(column) for column in columns)).alias("row_hash")
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Inside the block, hand texts to Python a few megabytes at a time.
+
+    Both sides hold several copies of a batch outside the heap, where Spark does not budget them.
+    """
+    return default_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "6m"})
+
+
 def lookup_side(rows: DataFrame) -> DataFrame:
     """Checkpoint the smaller side of a join, and broadcast it only if its measured size allows.
 

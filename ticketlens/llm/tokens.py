@@ -5,6 +5,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from ticketlens.errors import TicketLensError
@@ -12,6 +13,7 @@ from ticketlens.llm.batches import binary_array, bounds_of, content
 
 TOKEN_ID = np.dtype("<u4")
 _CHUNKS_PER_STRING = 128
+_REMEMBERED_BYTES = 2**24
 
 
 def tokenizer_file(name: str) -> str:
@@ -25,7 +27,7 @@ class BatchEncoder:
     """A tokenizer, given as the text of its JSON file, that adds no special tokens.
 
     A plain byte-level BPE never merges across the end of a word. Its texts are cut there, and
-    each distinct chunk of a batch is encoded only once. Any other tokenizer gets whole texts.
+    a chunk that was seen before is not encoded again. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -33,6 +35,7 @@ class BatchEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(json.loads(definition))
+        self._seen = pa.record_batch(dict.fromkeys(("chunk", "ids"), pa.array([], pa.binary())))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and their bounds."""
@@ -44,12 +47,23 @@ class BatchEncoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         chunks = binary_array(data, cuts).dictionary_encode()
-        id_bytes, chunk_ends = content(self._encode_chunks(chunks.dictionary).take(chunks.indices))
+        id_bytes, chunk_ends = content(self._chunk_ids(chunks.dictionary).take(chunks.indices))
         text_ends = chunk_ends[np.searchsorted(cuts, bounds)]
         return id_bytes.view(TOKEN_ID), text_ends // TOKEN_ID.itemsize
 
+    def _chunk_ids(self, chunks: pa.Array) -> pa.Array:
+        """The ids of distinct chunks as bytes. The first seen, and so the common ones, are kept."""
+        places = pc.index_in(chunks, self._seen["chunk"]).fill_null(-1).to_numpy().copy()
+        new = chunks.filter(places < 0)
+        places[places < 0] = len(self._seen) + np.arange(len(new))
+        encoded = pa.record_batch({"chunk": new, "ids": self._encode_chunks(new)})
+        seen = pa.concat_batches([self._seen, encoded])
+        if seen.nbytes <= _REMEMBERED_BYTES:
+            self._seen = seen
+        return seen["ids"].take(places)
+
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
-        """The ids of each chunk as bytes. Their lengths in text tell where a chunk's ids end."""
+        """Encode chunks together; the tokens' lengths in text tell where each chunk's ids end."""
         data, bounds = content(chunks)
         # Chunks that meet at a safe cut go in as one string, which the library encodes faster.
         apart = ~_safe_cuts(data)[bounds]

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ticketlens.runtime import default_settings
+from ticketlens.llm.tables import small_batches
 from ticketlens.sources.files import Files, escape_glob
 
 CRLF = "\r\n"
@@ -23,7 +23,6 @@ _GZIP = zlib.MAX_WBITS | 16
 _MEMBER_BYTES = 2**24 - 1
 _BYTES_PER_INFLATION = 2**12
 _BYTES_PER_BATCH = 2**22
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RECORD = pa.schema(
     {
         "archive": pa.string(),
@@ -68,7 +67,7 @@ def write_archives(
     # every gzip member of less than 16 MiB ends.
     members = rows.mapInArrow(partial(_open_members, render), "members binary")
     writer = members.selectExpr("string(members)").write.option("maxRecordsPerFile", rows_per_file)
-    with default_settings(rows.sparkSession, {_BATCH_SETTING: str(_BYTES_PER_BATCH)}):
+    with small_batches(rows.sparkSession):
         writer.text(folder, compression="none", lineSep="\0")
     files = Files(rows.sparkSession)
     for path in files.glob(folder, "part-*.txt"):
