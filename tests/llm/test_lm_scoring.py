@@ -56,21 +56,25 @@ def assert_word_model(scored, rows):
     assert all(-math.inf < row.score < 0 for row in scored)
 
 
-def test_the_forward_recursion_sums_all_segmentations():
-    lattice = Lattice(Trie.of(VOCABULARY.pieces), pa.array(WORDS))
+@pytest.fixture(params=[2, 100], ids=["many bands", "one band"])
+def lattice(request, monkeypatch):
+    monkeypatch.setattr("ticketlens.llm.lattice._OFFSETS_PER_BAND", request.param)
+    return Lattice(Trie.of(VOCABULARY.pieces), pa.array(WORDS))
+
+
+def test_the_forward_recursion_sums_all_segmentations(lattice):
     expected = [math.log(sum(weight for _, weight in paths(word.encode()))) for word in WORDS]
     assert lattice.log_probabilities(VOCABULARY.log_weights) == pytest.approx(expected)
     assert sum(WEIGHTS.values()) == pytest.approx(1)
 
 
-def test_expected_counts_weight_all_segmentations():
+def test_expected_counts_weight_all_segmentations(lattice):
     uses, expected = np.array([3, 1, 7, 2, 5]), Counter()
     for word, count in zip(WORDS, uses):
         found = paths(word.encode())
         for path, weight in found:
             for piece in path:
                 expected[piece] += count * weight / sum(weight for _, weight in found)
-    lattice = Lattice(Trie.of(VOCABULARY.pieces), pa.array(WORDS))
     counts = lattice.expected_counts(VOCABULARY.log_weights, uses)
     assert counts == pytest.approx([expected[piece] for piece in VOCABULARY.pieces])
 

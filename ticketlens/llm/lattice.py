@@ -1,20 +1,22 @@
 """All segmentations of words into the pieces of a subword vocabulary (Kudo, 2018)."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import count, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
 
-from ticketlens.llm.batches import content, owners, run_bounds
+from ticketlens.llm.batches import bounds_of, content, owners, ranges, run_bounds
 
 # SentencePiece writes the space before a word as this character.
 _WORD_START = "▁"
 # A byte that the vocabulary lacks lies this far, in natural logarithms, below its rarest piece.
 _FALLBACK_PENALTY = 10.0
+_OFFSETS_PER_BAND = 2**16
 
 
 @dataclass(frozen=True)
@@ -74,69 +76,85 @@ class Trie:
         return cls(pd.Index(list(children)), piece_at)
 
 
+class _Edges(NamedTuple):
+    """Edges in order of their offset in the word. Those of one offset form a step."""
+
+    word: np.ndarray
+    piece: np.ndarray
+    tail: np.ndarray
+    head: np.ndarray
+    steps: list[slice]
+
+
 class Lattice:
     """For many words at once, a vertex between any two bytes and an edge for each piece.
 
-    A word is read with the space before it. The empty word stands for the end of a text.
+    A word is read with the space before it. The empty word stands for the end of a text. The
+    edges of a very long word are found band by band as they are needed, and never all held.
     """
 
     def __init__(self, trie: Trie, words: pa.Array):
         data, bounds = content(words)
-        self._ends_text = np.diff(bounds) == 0
-        data, bounds = np.insert(data, bounds[:-1], ord(" ")), bounds + np.arange(len(bounds))
-        word = owners(bounds)
-        start, stop, piece = _matches(trie, data, bounds[1:][word])
-
-        # Edges go in order of their offset in the word: those of one offset are independent.
-        offset = (start - bounds[word[start]]).astype(np.min_scalar_type(np.diff(bounds).max()))
-        order = np.argsort(offset, kind="stable")
-        self._steps = [slice(*ends) for ends in pairwise(run_bounds(offset[order]).tolist())]
-        self._word, self._piece = word[start[order]], piece[order]
-        self._from, self._to = start[order] + self._word, stop[order] + self._word
-        vertices = bounds + np.arange(len(bounds))
+        self._trie, self._ends_text = trie, np.diff(bounds) == 0
+        self._data = np.insert(data, bounds[:-1], ord(" "))
+        self._bounds = bounds + np.arange(len(bounds))
+        vertices = self._bounds + np.arange(len(bounds))
         self._first, self._last = vertices[:-1], vertices[1:] - 1
+        self._band_starts = range(0, np.diff(self._bounds).max(), _OFFSETS_PER_BAND)
+        self._first_band = self._edges(0)
 
     def log_probabilities(self, log_weights: np.ndarray) -> np.ndarray:
         """The natural logarithm of each word's probability, summed over its segmentations."""
-        forward = self._sweep(log_weights, self._first, self._from, self._to, self._steps)
-        return np.where(self._ends_text, log_weights[0], forward[self._last])
+        return np.where(self._ends_text, log_weights[0], self._sweep(log_weights)[self._last])
 
     def expected_counts(self, log_weights: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected in a corpus that has each word so many times."""
-        forward = self._sweep(log_weights, self._first, self._from, self._to, self._steps)
-        backward = self._sweep(log_weights, self._last, self._to, self._from, self._steps[::-1])
-        through = forward[self._from] + log_weights[self._piece] + backward[self._to]
-        uses = np.exp(through - forward[self._last][self._word])
-        uses *= np.where(self._ends_text, 0, word_counts)[self._word]
-        counts = np.bincount(self._piece, uses, len(log_weights))
+        forward, backward = self._sweep(log_weights), self._sweep(log_weights, direction=-1)
+        totals, spelled = forward[self._last], np.where(self._ends_text, 0, word_counts)
+        counts = np.zeros(len(log_weights))
         counts[0] = word_counts[self._ends_text].sum()
+        for edges in self._bands(direction=1):
+            through = forward[edges.tail] + log_weights[edges.piece] + backward[edges.head]
+            uses = np.exp(through - totals[edges.word]) * spelled[edges.word]
+            counts += np.bincount(edges.piece, uses, len(counts))
         return counts
 
-    def _sweep(
-        self,
-        log_weights: np.ndarray,
-        sources: np.ndarray,
-        origin: np.ndarray,
-        target: np.ndarray,
-        steps: list[slice],
-    ) -> np.ndarray:
-        """The log weight of all paths from its word's source to each vertex."""
-        total, weight = np.full(self._last[-1] + 1, -np.inf), log_weights[self._piece]
-        total[sources] = 0.0
-        for edges in steps:
-            np.logaddexp.at(total, target[edges], total[origin[edges]] + weight[edges])
+    def _sweep(self, log_weights: np.ndarray, direction: int = 1) -> np.ndarray:
+        """The log weight of all paths from its word's start to each vertex, or from its end."""
+        total = np.full(self._last[-1] + 1, -np.inf)
+        total[self._first if direction > 0 else self._last] = 0.0
+        for edges in self._bands(direction):
+            origin, target = (edges.tail, edges.head)[::direction]
+            weight = log_weights[edges.piece]
+            for step in edges.steps[::direction]:
+                np.logaddexp.at(total, target[step], total[origin[step]] + weight[step])
         return total
 
-
-def _matches(trie: Trie, data: np.ndarray, word_end: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Start, stop and id of every piece inside a word, by walking the trie from all bytes."""
-    start, node, found = np.arange(len(data)), np.zeros(len(data), np.int64), []
-    for length in count(1):
-        node = trie.steps.get_indexer(256 * node + data[start + length - 1]) + 1
-        start, node = start[node > 0], node[node > 0]
-        piece = trie.piece[node]
-        found.append((start[piece >= 0], start[piece >= 0] + length, piece[piece >= 0]))
-        room = start + length < word_end[start]
-        start, node = start[room], node[room]
-        if not len(start):
-            return tuple(map(np.concatenate, zip(*found)))
+    def _bands(self, direction: int) -> Iterator[_Edges]:
+        for offset in self._band_starts[::direction]:
+            yield self._edges(offset) if offset else self._first_band
+
+    def _edges(self, first_offset: int) -> _Edges:
+        """The pieces that start within a band of offsets, by walking the trie from every byte."""
+        sizes = np.clip(np.diff(self._bounds) - first_offset, 0, _OFFSETS_PER_BAND)
+        word, start = owners(bounds_of(sizes)), ranges(self._bounds[:-1] + first_offset, sizes)
+        room = self._bounds[1:][word] - start
+        walker, node, found = np.arange(len(start)), np.zeros(len(start), np.int64), []
+        for length in count(1):
+            byte = self._data[start[walker] + length - 1]
+            node = self._trie.steps.get_indexer(256 * node + byte) + 1
+            walker, node = walker[node > 0], node[node > 0]
+            piece = self._trie.piece[node]
+            whole = np.flatnonzero(piece >= 0)
+            found.append((walker[whole], piece[whole], np.full(len(whole), length)))
+            going = room[walker] > length
+            walker, node = walker[going], node[going]
+            if not len(walker):
+                break
+
+        walker, piece, length = map(np.concatenate, zip(*found))
+        offset = ranges(0, sizes).astype(np.uint16)[walker]
+        order = np.argsort(offset, kind="stable")
+        steps = [slice(*ends) for ends in pairwise(run_bounds(offset[order]).tolist())]
+        tail = (start + word)[walker[order]]
+        return _Edges(word[walker[order]], piece[order], tail, tail + length[order], steps)
