@@ -201,12 +201,18 @@ def _shared_stretches(
         salt[salted] = 1 + _draws(batch, found)[salted] % widths[places[salted]]
 
         shared = ~_is_lone(batch["lone"], found)
-        sizes = found.windows[shared] + length - 1
-        copied = data.take(ranges((bounds[found.text] + found.start)[shared], sizes))
         documents = {name: numbers(batch, name)[found.text] for name in _DOCUMENT}
         rows = {"anchor": found.anchor, "salt": salt, **documents, "start": found.start}
-        text = binary_array(copied, bounds_of(sizes))
-        yield pa.record_batch(rows).filter(shared).append_column("text", text)
+        rows = pa.record_batch(rows).filter(shared)
+        starts = (bounds[found.text] + found.start)[shared]
+        sizes = found.windows[shared] + length - 1
+        for first, last in portions(bounds_of(sizes), _TEXT_BYTES_PER_STEP):
+            text = _excerpts(data, starts[first:last], sizes[first:last])
+            yield rows[first:last].append_column("text", text)
+
+
+def _excerpts(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return binary_array(data.take(ranges(starts, sizes)), bounds_of(sizes))
 
 
 def _draws(batch: pa.RecordBatch, found: Stretches) -> np.ndarray:
@@ -228,7 +234,7 @@ def _is_lone(bit_sets: pa.ListArray, found: Stretches) -> np.ndarray:
 
 
 def _merge_shards(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of repeated windows, and of salted windows still ``unsettled``, with their bytes."""
+    """Runs of repeated windows, and of salted windows still ``unsettled``, with their text."""
     limit = _SHARDS_PER_MERGE * (_SHARD_SYMBOLS - 2 * length)
     for batch in whole_groups(batches, _MERGE_KEY):
         symbols, bounds = bwt.terminated(*content(batch["text"]))
@@ -248,8 +254,7 @@ def _merge_shards(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         is_first &= is_window & np.repeat(salted, np.diff(bounds))
         firsts, starts = _window_runs(batch, bounds, is_first)
         sizes = numbers(firsts, "windows") + length - 1
-        unsettled = binary_array(symbols[ranges(starts, sizes)] - 1, bounds_of(sizes))
-        yield firsts.append_column("unsettled", unsettled)
+        yield firsts.append_column("unsettled", _excerpts(symbols, starts, sizes))
 
 
 def _first_starts(symbols: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
