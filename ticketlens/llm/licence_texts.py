@@ -70,16 +70,47 @@ _MOZILLA_HEADER = """\
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.
 """
+_GNU_HEADER = """\
+This program is free software: you can redistribute it and/or modify it under the terms of the
+{name} as published by the Free Software Foundation, either version 3 of the License, or (at your
+option) any later version.
+
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
+even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name}
+for more details.
+
+You should have received a copy of the {name} along with this program. If not, see
+<https://www.gnu.org/licenses/>.
+"""
+_ZLIB = """\
+This software is provided 'as-is', without any express or implied warranty. In no event will the
+authors be held liable for any damages arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose, including commercial
+applications, and to alter it and redistribute it freely, subject to the following restrictions:
+
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the
+original software. If you use this software in a product, an acknowledgment in the product
+documentation would be appreciated but is not required.
+
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being
+the original software.
+
+3. This notice may not be removed or altered from any source distribution.
+"""
 
 # Full texts and standard headers by SPDX identifier.
 TEXTS = {
     "0BSD": _ISC_GRANT + _ISC_DISCLAIMER,
+    "AGPL-3.0-or-later": _GNU_HEADER.format(name="GNU Affero General Public License"),
     "Apache-2.0": _APACHE_HEADER,
     "BSD-2-Clause": _BSD_SOURCE_AND_BINARY + _BSD_DISCLAIMER,
     "BSD-3-Clause": _BSD_SOURCE_AND_BINARY + _BSD_NO_ENDORSEMENT + _BSD_DISCLAIMER,
+    "GPL-3.0-or-later": _GNU_HEADER.format(name="GNU General Public License"),
     "ISC": _ISC_GRANT + _ISC_CONDITION + _ISC_DISCLAIMER,
     "MIT": MIT,
     "MPL-2.0": _MOZILLA_HEADER,
+    "Zlib": _ZLIB,
 }
 # What titles and one-line notices call a licence.
 _NAMES = {
