@@ -1,24 +1,28 @@
 """Dropping repeated rows from a stream."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first row of every key, however late its copies come.
 
     Streaming deduplication shuffles rows without combining them first, so a record that floods a
-    batch would land in one task. Each task therefore thins out its own copies beforehand.
+    batch would land in one task. Each task therefore thins out its own copies beforehand, for
+    which only the keys leave the JVM.
     """
     keys = list(keys)
 
-    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(len(batch))])
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
+    @F.arrow_udf("boolean")
+    def is_first(*columns: pa.Array) -> pa.Array:
+        firsts = np.zeros(len(columns[0]), bool)
+        numbered = pa.table([*columns, np.arange(len(firsts))], [*keys, "row"])
+        groups = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+        firsts[groups["row_min"].to_numpy()] = True
+        return pa.array(firsts)
 
-    return stream.mapInArrow(thinned, stream.schema).dropDuplicates(keys)
+    return stream.where(is_first.asNondeterministic()(*keys)).dropDuplicates(keys)
