@@ -8,5 +8,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with the job, so executors need not have ticketlens installed.
+# Task code travels with the job, so executors need not have ticketlens installed. Such code
+# must import helpers by name: naming a module would take along all that the module imports.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -11,9 +11,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.llm import warc
 from ticketlens.llm.tables import lookup_side, whole_text
-from ticketlens.llm.warc import CRLF
+from ticketlens.llm.warc import CRLF, FIELDS, field, payload_digest, record, write_archives
 from ticketlens.runtime import checkpoint
 
 CAPTURE_TYPES = ("response", "revisit", "resource")
@@ -52,7 +51,7 @@ def archive_pages(
         .where("pages > 1")
     )
     captures = rows.join(lookup_side(originals), "content", "left").drop("content", "pages")
-    warc.write_archives(captures, partial(_transaction, date), folder)
+    write_archives(captures, partial(_transaction, date), folder)
 
 
 def assemble_captures(records: DataFrame, companions_per_row: int = 1000) -> DataFrame:
@@ -96,7 +95,7 @@ def archived_pages(captures: DataFrame) -> DataFrame:
     if the archives lack that, and otherwise the capture itself.
     """
     entries = F.array_join("metadata.fields", CRLF)
-    page_id = warc.field(entries, "page-id").try_cast("long").alias("page_id")
+    page_id = field(entries, "page-id").try_cast("long").alias("page_id")
     pages = checkpoint(captures.select(page_id, "capture", "requests"))
     named = pages.selectExpr("capture.refers_to AS named").dropna().distinct()
     originals = checkpoint(
@@ -144,10 +143,10 @@ def _transaction(
     def companion(kind: str, content_type: str, block: str) -> bytes:
         headers = {"WARC-Type": kind, "WARC-Record-ID": _record_id(kind, seed), **common}
         headers |= {"WARC-Concurrent-To": capture_id, "Content-Type": content_type}
-        return warc.record(headers, block.encode())
+        return record(headers, block.encode())
 
     capture = {"WARC-Type": "response", "WARC-Record-ID": capture_id, **common}
-    capture["WARC-Payload-Digest"] = f"sha1:{warc.payload_digest(payload)}"
+    capture["WARC-Payload-Digest"] = f"sha1:{payload_digest(payload)}"
     capture["Content-Type"] = "application/http; msgtype=response"
     response = _RESPONSE_HEAD % len(payload)
     if original in (None, seed):
@@ -158,8 +157,8 @@ def _transaction(
     request = f"GET /{path} HTTP/1.1{CRLF}Host: {host}{CRLF}{CRLF}"
     return [
         companion("request", "application/http; msgtype=request", request),
-        warc.record(capture, response),
-        companion("metadata", warc.FIELDS, "" if page_id is None else f"page-id: {page_id}{CRLF}"),
+        record(capture, response),
+        companion("metadata", FIELDS, "" if page_id is None else f"page-id: {page_id}{CRLF}"),
     ]
 
 

@@ -21,8 +21,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.llm import buckets
 from ticketlens.llm.batches import numbers, whole_groups
+from ticketlens.llm.buckets import (
+    TILE,
+    colliding_pairs,
+    shared_buckets,
+    sorted_tiles,
+    tiles_across_components,
+)
 from ticketlens.llm.components import connected_components, with_class
 from ticketlens.llm.tables import lookup_side
 from ticketlens.runtime import checkpoint
@@ -136,11 +142,11 @@ def _links(vectors: DataFrame, hashing: StableHashing, block_rows: int) -> DataF
         "table", "xxhash64(scope, key) AS bucket", "node", "component"
     )
     members = (
-        buckets.tiles_across_components(buckets.shared_buckets(keys), block_rows)
-        .selectExpr(*buckets.TILE, "block", "node", "coalesce(component, node) AS component")
+        tiles_across_components(shared_buckets(keys), block_rows)
+        .selectExpr(*TILE, "block", "node", "coalesce(component, node) AS component")
         .join(vectors.hint("merge"), "node")
     )
-    compared = buckets.sorted_tiles(members).mapInArrow(
+    compared = sorted_tiles(members).mapInArrow(
         partial(_compare_tiles, hashing), "node long, other long, neighbours long"
     )
 
@@ -194,10 +200,10 @@ def _hash_vectors(
 def _compare_tiles(
     hashing: StableHashing, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for tiles, units in _unit_vectors(whole_groups(batches, buckets.TILE)):
+    for tiles, units in _unit_vectors(whole_groups(batches, TILE)):
         node, scope, copies = (numbers(tiles, name) for name in ("node", "scope", "copies"))
         roots, neighbours = np.arange(len(tiles)), np.zeros(len(tiles), np.int64)
-        for left, right in buckets.colliding_pairs(tiles, hashing.keys(units)):
+        for left, right in colliding_pairs(tiles, hashing.keys(units)):
             cosines = np.einsum("ij,ij->i", units[left], units[right])
             linked = (cosines >= hashing.threshold) & (scope[left] == scope[right])
             left, right = left[linked], right[linked]

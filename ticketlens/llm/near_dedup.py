@@ -21,7 +21,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.llm import buckets
 from ticketlens.llm.batches import (
     binary_array,
     content,
@@ -31,7 +30,15 @@ from ticketlens.llm.batches import (
     text_slices,
     whole_groups,
 )
-from ticketlens.llm.buckets import BUCKET, TILE
+from ticketlens.llm.buckets import (
+    BUCKET,
+    TILE,
+    blocks_with_pivot,
+    colliding_pairs,
+    shared_buckets,
+    sorted_tiles,
+    tiles_across_components,
+)
 from ticketlens.llm.components import connected_components, with_class, with_component
 from ticketlens.llm.probminhash import Shingles
 from ticketlens.llm.tables import lookup_side, row_hash, small_batches, take_copies, whole_text
@@ -135,13 +142,13 @@ def _components(nodes: DataFrame, texts: DataFrame, banding: Banding) -> DataFra
     width = banding.band_registers
     bands = [F.substring("signature", 1 + band * width, width) for band in range(banding.bands)]
     keys = nodes.select(F.posexplode(F.array(*map(F.xxhash64, bands))).alias(*BUCKET), "node")
-    members = buckets.shared_buckets(keys)
+    members = shared_buckets(keys)
 
     unlinked = members.withColumn("component", F.col("node"))
-    within_blocks = buckets.blocks_with_pivot(unlinked, banding.block_rows)
+    within_blocks = blocks_with_pivot(unlinked, banding.block_rows)
     stars = connected_components(_verified_links(within_blocks, nodes, texts, banding))
     large = with_component(members.where(F.col("members") > banding.block_rows), stars)
-    across_blocks = buckets.tiles_across_components(large, banding.block_rows)
+    across_blocks = tiles_across_components(large, banding.block_rows)
     if not across_blocks.count():
         return stars
     return connected_components(stars.union(_verified_links(across_blocks, nodes, texts, banding)))
@@ -154,7 +161,7 @@ def _verified_links(
         nodes.select("node", "signature").hint("merge"), "node"
     )
     likely = checkpoint(
-        buckets.sorted_tiles(sketched).mapInArrow(partial(_screen, banding), sketched.schema)
+        sorted_tiles(sketched).mapInArrow(partial(_screen, banding), sketched.schema)
     )
     wanted = nodes.join(likely.select("node").distinct(), "node").selectExpr(
         "node", "first.doc_id AS first_id", "first.row_hash AS first_hash"
@@ -164,7 +171,7 @@ def _verified_links(
         .select("node", "text")
         .dropDuplicates(["node"])
     )
-    return buckets.sorted_tiles(likely.join(fetched.hint("merge"), "node")).mapInArrow(
+    return sorted_tiles(likely.join(fetched.hint("merge"), "node")).mapInArrow(
         partial(_verify, banding), "node long, other long"
     )
 
@@ -224,7 +231,7 @@ def _likely_pairs(
     registers = content(tiles["signature"])[0].reshape(len(tiles), banding.registers)
     bands = _binary_rows(registers.reshape(-1, banding.band_registers)).dictionary_encode()
     keys = bands.indices.to_numpy().reshape(len(tiles), -1)
-    for left, right in buckets.colliding_pairs(tiles, keys):
+    for left, right in colliding_pairs(tiles, keys):
         matches = np.count_nonzero(registers[left] == registers[right], axis=1)
         likely = matches >= banding.fewest_matches
         yield left[likely], right[likely]

@@ -43,7 +43,10 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     A larger table is merge-joined. Since it no longer comes straight from an aggregation,
     adaptive execution can then split the partitions of hot keys.
     """
-    rows = checkpoint(rows)
+    return _hinted_by_size(checkpoint(rows))
+
+
+def _hinted_by_size(rows: DataFrame) -> DataFrame:
     width = F.lit(8 + 8 * len(rows.columns)).cast("long")
     for name, kind in rows.dtypes:
         if kind in ("string", "binary"):
@@ -77,14 +80,15 @@ def take_copies(docs: DataFrame, plan: DataFrame, identity: Sequence[str]) -> Da
     ``plan`` has one row for each ``doc_id`` and ``row_hash`` of the ``identity`` columns, with the
     number of such rows ``found`` and the ``copies`` of them to return in all.
     """
-    changes = lookup_side(
+    changes = checkpoint(
         plan.where("found > 1 OR copies != 1").selectExpr(
             "doc_id AS plan_id", "row_hash AS plan_hash", "found", "copies"
         )
     )
+    same_row = F.expr("row_hash = plan_hash AND doc_id <=> plan_id")
     wanted = (
         docs.select(F.struct("*").alias("row"), "doc_id", row_hash(identity))
-        .join(changes, F.expr("row_hash = plan_hash AND doc_id <=> plan_id"), "left")
+        .join(_hinted_by_size(changes), same_row, "left")
         .fillna(1, ["found", "copies"])
         .where("copies > 0")
     )
