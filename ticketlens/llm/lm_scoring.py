@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 
 from ticketlens.llm.batches import bounds_of, content, numbers, portions, text_slices
 from ticketlens.llm.lattice import Lattice, Trie, Vocabulary
-from ticketlens.llm.tables import whole_text
+from ticketlens.llm.tables import small_batches, whole_text
 from ticketlens.llm.words import split_words
 from ticketlens.runtime import checkpoint
 
 # At most this many words of at most this many bytes are broadcast: under 100 MB in all.
 BROADCAST_WORDS = 2**21
 _LONGEST_BROADCAST_WORD = 24
-_TEXT_BYTES_PER_STEP = 2**24
+_TEXT_BYTES_PER_STEP = 2**23
 _WORD_BYTES_PER_LATTICE = 2**18
 
 
@@ -53,11 +53,12 @@ def score_texts(
     """
     held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
     texts = docs.select(F.col("doc_id").cast("long"), held_out, whole_text().alias("text"))
-    counts = checkpoint(
-        texts.mapInArrow(_count_words, "word string, uses long, trained long")
-        .groupBy("word")
-        .agg(F.sum("uses").alias("uses"), F.sum("trained").alias("trained"))
-    )
+    with small_batches(docs.sparkSession):
+        counts = checkpoint(
+            texts.mapInArrow(_count_words, "word string, uses long, trained long")
+            .groupBy("word")
+            .agg(F.sum("uses").alias("uses"), F.sum("trained").alias("trained"))
+        )
     totals = counts.selectExpr("sum(uses)", "sum(trained)", "count_if(trained > 0)").first()
     all_tokens, train_tokens, train_words = (total or 0 for total in totals)
 
@@ -105,13 +106,13 @@ def _refitted(
 def _token_sums(texts: DataFrame, words: DataFrame, is_frequent: Column) -> DataFrame:
     """Each text's ``n_known``, ``log_counts`` and ``score``, summed over its tokens."""
     frequent = words.where(is_frequent).drop("uses").toArrow().combine_chunks()
-    partly_summed = checkpoint(
-        texts.mapInArrow(
-            partial(_sum_frequent, texts.sparkSession.sparkContext.broadcast(frequent)),
-            "doc_id long, held_out boolean, n_tokens long,"
-            " n_known long, log_counts double, score double, rare array<string>",
-        ).withColumn("row", F.monotonically_increasing_id())
+    frequent_sums = texts.mapInArrow(
+        partial(_sum_frequent, texts.sparkSession.sparkContext.broadcast(frequent)),
+        "doc_id long, held_out boolean, n_tokens long,"
+        " n_known long, log_counts double, score double, rare array<string>",
     )
+    with small_batches(texts.sparkSession):
+        partly_summed = checkpoint(frequent_sums.withColumn("row", F.monotonically_increasing_id()))
     rare_sums = (
         partly_summed.select("row", F.explode("rare").alias("word"))
         .join(words.where(~is_frequent).hint("shuffle_hash"), "word")
