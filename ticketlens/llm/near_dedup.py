@@ -166,7 +166,8 @@ def _verified_links(
     wanted = nodes.join(likely.select("node").distinct(), "node").selectExpr(
         "node", "first.doc_id AS first_id", "first.row_hash AS first_hash"
     )
-    fetched = (
+    # Checkpointed, so that the join below can be split where a pivot is in very many tiles.
+    fetched = checkpoint(
         texts.join(lookup_side(wanted), F.expr("row_hash = first_hash AND doc_id <=> first_id"))
         .select("node", "text")
         .dropDuplicates(["node"])
