@@ -22,6 +22,7 @@ from ticketlens.llm import bwt, jobs
 from ticketlens.llm.anchors import stretches_of
 from ticketlens.llm.batches import content
 from ticketlens.llm.substring_dedup import remove_repeats
+from ticketlens.runtime import default_settings
 
 STRINGS = st.lists(st.text("ab\0é", max_size=60), min_size=1, max_size=5)
 
@@ -110,6 +111,13 @@ def test_salted_passages_match_brute_force(spark, no_broadcasts, length):
     assert results(trimmed) == ordered(brute_force(rows, length))
 
 
+def test_a_common_anchor_without_salts_is_merged_in_parts(spark, monkeypatch):
+    monkeypatch.setattr("ticketlens.llm.substring_dedup._MOST_STRETCHES_PER_MERGE", 5)
+    rows = [(i, f"{prose(i % 7, 25)} {prose(99, 30)} {prose(i, 3)}") for i in range(40)]
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "9"}):
+        assert results(remove_repeats(documents(spark, rows))) == ordered(brute_force(rows, 100))
+
+
 def test_odd_rows_have_defined_results(spark):
     rows = [row[:2] for row in odd_rows()] + [(77, prose(7, 40))]
     expected = list(brute_force(rows, 100))

@@ -4,6 +4,7 @@ A ragged collection is held as one flat array and its *bounds*: item ``i`` is
 ``values[bounds[i]:bounds[i + 1]]``.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -104,14 +105,16 @@ def group_bounds(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
 
 
 def whole_groups(
-    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str], most_rows: float = math.inf
 ) -> Iterator[pa.RecordBatch]:
-    """Recut sorted batches so that no group is split. The caller must bound the groups' size."""
+    """Recut sorted batches so that no group is split, unless it has more than ``most_rows``."""
     unfinished = []
     for batch in filter(len, batches):
         batch = pa.concat_batches([*unfinished, batch])
         last_group = group_bounds(batch, keys)[-2]
+        if len(batch) - last_group > most_rows:
+            last_group = len(batch)
         unfinished = [batch.slice(last_group)]
         if last_group:
             yield batch.slice(0, last_group)
-    yield from unfinished
+    yield from filter(len, unfinished)

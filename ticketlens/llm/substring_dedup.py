@@ -9,7 +9,7 @@ anchor (see ``anchors``). So the suffixes are partitioned by anchor:
    shards that share anchors are merged (see ``bwt``), and in each interval of equal windows all
    but the earliest are repeats.
 3. A very common anchor is salted over many merges. The windows that come first in their own salt
-   are then compared across salts, so nothing is lost.
+   are then compared across salts by their SHA-256, so nothing is lost.
 """
 
 from collections.abc import Iterator
@@ -41,6 +41,7 @@ from ticketlens.runtime import checkpoint
 
 MAX_SALTED_ANCHORS = 2**20
 _SAMPLES_PER_SALT = 64
+_MOST_STRETCHES_PER_MERGE = 10_000
 _SHARD_SYMBOLS = 2**15
 _SHARDS_PER_MERGE = 2
 _TEXT_BYTES_PER_STEP = 2**20
@@ -235,23 +236,26 @@ def _is_lone(bit_sets: pa.ListArray, found: Stretches) -> np.ndarray:
 
 def _merge_shards(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of repeated windows, and of salted windows still ``unsettled``, with their text."""
-    limit = _SHARDS_PER_MERGE * (_SHARD_SYMBOLS - 2 * length)
-    for batch in whole_groups(batches, _MERGE_KEY):
+    limit, last_anchor = _SHARDS_PER_MERGE * (_SHARD_SYMBOLS - 2 * length), None
+    for batch in whole_groups(batches, _MERGE_KEY, _MOST_STRETCHES_PER_MERGE):
         symbols, bounds = bwt.terminated(*content(batch["text"]))
         is_window = np.zeros(len(symbols), bool)
         is_window[ranges(bounds[:-1], np.diff(bounds) - length)] = True
 
         is_first, groups = np.zeros(len(symbols), bool), group_bounds(batch, _MERGE_KEY)
+        # A common anchor that the sample missed arrives in parts, which count as salts too.
+        anchor, salt = (numbers(batch, name)[groups[:-1]] for name in _MERGE_KEY)
+        in_parts = (np.diff(groups) > _MOST_STRETCHES_PER_MERGE) | (anchor == last_anchor)
+        salted, last_anchor = (salt > 0) | in_parts, anchor[-1]
         # Small groups share a merge. Two salts of one anchor must not, as each has its own order.
-        salted = numbers(batch, "salt") > 0
-        weights = np.diff(bounds[groups]) + limit * salted[groups[:-1]]
+        weights = np.diff(bounds[groups]) + limit * salted
         for first, last in portions(bounds_of(weights), limit):
             strings = bounds[groups[first] : groups[last] + 1]
             is_first[_first_starts(symbols, strings, length)] = True
 
         repeats, _ = _window_runs(batch, bounds, is_window & ~is_first)
         yield repeats.append_column("unsettled", pa.nulls(len(repeats), pa.binary()))
-        is_first &= is_window & np.repeat(salted, np.diff(bounds))
+        is_first &= is_window & np.repeat(salted, np.diff(bounds[groups]))
         firsts, starts = _window_runs(batch, bounds, is_first)
         sizes = numbers(firsts, "windows") + length - 1
         yield firsts.append_column("unsettled", _excerpts(symbols, starts, sizes))
