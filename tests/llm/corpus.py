@@ -54,7 +54,7 @@ def odd_rows() -> list[tuple]:
         (None, prose(8, 40), "en", "a"),
         (-9, prose(9, 30_000), "en", "c"),
         (10, "x" * 5_000, "en", "c"),
-        (2**62, "Größe 日本語 🙂 é   \x00 <|endoftext|> it's\r\n", "de", "é"),
+        (2**62, "Größe 日本語 🙂 e\u0301\u00a0\u2003 \x00 <|endoftext|> it's\r\n", "de", "é"),
     ]
 
 

@@ -51,7 +51,7 @@ def test_false_positives_of_crowded_filters_are_discounted(spark):
 
 
 def test_foreign_and_letterless_texts_are_dropped(spark, filters):
-    rows = enumerate([prose(99, 30, ALPHABETS["l3"]).upper(), FOREIGN, "12 + 3 ́", None])
+    rows = enumerate([prose(99, 30, ALPHABETS["l3"]).upper(), FOREIGN, "12 + 3 \u0301", None])
     docs = with_clashes(documents(spark, rows))
     kept = language_id.drop_unidentified(docs, filters)
     assert kept.columns == docs.columns

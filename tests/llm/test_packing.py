@@ -15,7 +15,7 @@ from tests.llm.corpus import documents, odd_rows, ordered, sample_rows, with_cla
 from ticketlens.llm import jobs, packing
 from ticketlens.llm.tokens import BatchEncoder, tokenizer_file
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\r", "\x85", "\xa0", " ", "　", "\x1c", "'s", "'"]
+FRAGMENTS = [" ", "  ", "\n", "\t", "\r", "\x85", "\xa0", "\u2003", "\u3000", "\x1c", "'s", "'"]
 FRAGMENTS += ["the", "ü", "é", "à", "日", "🙂", "12", ".", "<|endoftext|>"]
 
 

@@ -122,9 +122,10 @@ def warc_round_trip(
     folder = archive_dir or f"{shared_folder(spark)}/warc-{uuid.uuid4().hex}"
     pages = read_table(spark, data_dir, "pages")
     captures.archive_pages(pages, folder, min_revisit_bytes=min_revisit_bytes)
-    records = warc.read_records(spark, folder).select(
-        *("record_type", "record_id", "concurrent_to", "refers_to"),
-        *("target_uri", "payload_bytes", "payload_digest", "fields"),
+    records = warc.read_records(spark, folder).selectExpr(
+        "IF(error IS NULL, record_type, raise_error(archive || ': ' || error)) AS record_type",
+        *("record_id", "concurrent_to", "refers_to", "target_uri"),
+        *("payload_bytes", "payload_digest", "fields"),
     )
     return captures.archived_pages(captures.assemble_captures(records)).selectExpr(
         "page_id",

@@ -133,7 +133,7 @@ def _has_letter() -> Column:
 
 
 def _pages(typical: DataFrame, cells: int, planes: int) -> DataFrame:
-    """The filters' bytes in pages, so that the driver receives no more than their size."""
+    """The filters' bytes in pages, so that no more than their size is collected."""
     bits = (
         typical.mapInArrow(partial(_set_bits, cells, planes), "place long, bits long")
         .groupBy("place")

@@ -70,7 +70,7 @@ def cut_pieces(
     A document is its ids and then ``end_id``, so a null or empty text is one token. Only a
     document above ``capacity`` is cut, into full pieces after a first that takes the remainder.
     Rows are independent: null ids stay null, and a repeated row gives its pieces again. Other
-    columns are ignored, and no rows give no rows. Only the driver reads the tokenizer's file.
+    columns are ignored, and no rows give no rows. Executors need not see the tokenizer's file.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(
