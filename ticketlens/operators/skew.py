@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.runtime import checkpoint
@@ -15,6 +15,8 @@ MAX_HOT_KEYS = 1_000
 # About 100 MB as a hash table of 64-bit keys.
 MAX_BROADCAST_KEYS = 2_000_000
 _KEY_RANGES = 32
+_SAMPLES_PER_RANGE = 20
+_EXACT_INSTANTS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def narrowed_to(
@@ -74,13 +76,12 @@ def running_totals(
     The rows are cut into ranges of similar size, which split large groups, and each range is
     accumulated alone. What a group holds in other ranges is then carried in. Only the first and
     last group of a range can reach into another, so at most two rows per range are broadcast.
+    The rows are checkpointed, and then shuffled once.
     """
     direction = "DESC" if descending else "ASC"
-    sort = [F.desc(column) if descending else F.asc(column) for column in order]
-    # Range bounds are sampled, so both passes below must read one fixed copy.
-    ranged = checkpoint(
-        rows.repartitionByRange(*by, *sort).selectExpr("*", "spark_partition_id() AS _range")
-    )
+    rows = checkpoint(rows)
+    number = _range_number(rows, [*by, *order])
+    ranged = rows.withColumn("_range", -number if descending else number)
     aggregates = {column: "sum" for column in sums} | {column: "min" for column in minima}
     piece = ", ".join(["_range", *by])
 
@@ -114,6 +115,24 @@ def running_totals(
     )
 
 
+def _range_number(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """A number that ascends with ``columns``, and takes about one value per shuffle partition."""
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    one_in = max(rows.count() // (ranges * _SAMPLES_PER_RANGE), 1)
+    key = F.struct(*columns)
+    sample = rows.where(F.xxhash64(*columns) % one_in == 0).select(key.alias("key"))
+    spaced = f"filter(sort_array(collect_list(key)), (_, i) -> (i + 1) % {_SAMPLES_PER_RANGE} = 0)"
+    found = sample.agg(F.expr(spaced).alias("bounds"))
+    text, count = found.select(F.to_json("bounds", _EXACT_INSTANTS), F.size("bounds")).first()
+    bounds = F.from_json(F.lit(text), found.schema["bounds"].dataType, _EXACT_INSTANTS)
+
+    def search(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(bounds, passed + stride - 1) <= key, passed + stride).otherwise(passed)
+
+    strides = [2**bit for bit in range(count.bit_length(), -1, -1)]
+    return F.aggregate(F.lit(strides), F.lit(0), search)
+
+
 def _ranges(keys: np.ndarray) -> list[tuple[int, int]]:
     """A few ranges that hold all keys and leave out the widest gaps between them."""
     keys = np.unique(keys)
