@@ -2,7 +2,17 @@
 
 import json
 
-from tests.support import assert_same_rows, by_key, dicts, moment, read_table, write_table
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    dicts,
+    latest_by_id,
+    moment,
+    read_table,
+    sql_rows,
+    write_table,
+)
+from tests.test_random_texts import plain_instant
 from ticketlens.plans.analysis import incremental_analysis_run
 from ticketlens.sources.workspace import Workspace
 
@@ -59,6 +69,28 @@ def test_the_newest_version_is_enriched_stored_and_measured(spark, tmp_path):
     assert {r["date"] for r in dicts(workspace.warehouse.metrics.read())} == {moment(31 * 86400)}
 
 
+def test_the_sample_tickets_take_their_newest_versions(spark, medium_dir):
+    def parsed(rows, source):
+        for row in rows:
+            yield row | {"updated_at": plain_instant(row["updated_at"] or ""), "source": source}
+
+    def recency(row):
+        authority = ["landed", "page", "update"].index(row["source"])
+        changed = [row["updated_at"]] if row["updated_at"] else []
+        return changed, row["fetched_at"], authority, row.get("page_id"), row.get("position")
+
+    fetched = {row["page_id"]: row["fetched_at"] for row in read_table(medium_dir, "ticket_pages")}
+    accepted = [row for row in sql_rows("ticket_pages_ingest", medium_dir) if not row["problem"]]
+    versions = [
+        *parsed(latest_by_id(medium_dir, "tickets").values(), "landed"),
+        *parsed(read_table(medium_dir, "ticket_updates"), "update"),
+        *(row | {"source": "page", "fetched_at": fetched[row["page_id"]]} for row in accepted),
+    ]
+    columns = ["id", "source", "subject", "status", "requester_id", "updated_at"]
+    winners = {row["id"]: {c: row[c] for c in columns} for row in sorted(versions, key=recency)}
+    assert by_key(incremental_analysis_run(spark, medium_dir).select(columns)) == winners
+
+
 def test_spreading_arrivals_over_runs_changes_nothing(spark, awkward_dir, tmp_path):
     def final_rows(*folders):
         result = incremental_analysis_run(spark, *map(str, folders))

@@ -6,7 +6,16 @@ import numpy as np
 import pytest
 
 from tests import plain_text
-from tests.support import assert_same_rows, by_key, dicts, frame, read_table, write_table
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    dicts,
+    frame,
+    latest_by_id,
+    read_table,
+    sql_rows,
+    write_table,
+)
 from ticketlens.errors import NotEnoughExamples
 from ticketlens.models import sentiment, softmax, word_attribution
 from ticketlens.models.sentiment import SentimentModel
@@ -126,6 +135,26 @@ def test_a_stream_that_trains_its_own_model_scores_the_same(spark, data_dir, mod
         assert_scored_by(model, row["cleaned_text"], row)
 
 
+def test_messages_are_scored_and_more_negative_on_badly_rated_tickets(spark, medium_dir, tmp_path):
+    outcomes = by_key(jobs.conversation_analysis_run(spark, medium_dir, str(tmp_path)), "ticket_id")
+    workspace = Workspace(spark, tmp_path)
+    model = workspace.models.load(sentiment.slot(), SentimentModel)
+    messages = latest_by_id(medium_dir, "ticket_conversations")
+    scored = by_key(workspace.dataset("scored_messages", jobs.SCORED_MESSAGE).read())
+    assert outcomes.keys() == {row["ticket_id"] for row in messages.values()}
+    assert scored.keys() == {key for key, row in messages.items() if row["incoming"]}
+    for key, row in scored.items():
+        assert_scored_by(model, plain_text.clean(messages[key]["body_text"]), row)
+
+    def negative_share(*ratings: int) -> float:
+        rated = sql_rows("merge_ratings", medium_dir)
+        ids = {row["id"] for row in rated if row["satisfaction_rating"] in ratings}
+        rows = [outcomes[key] for key in ids & outcomes.keys()]
+        return sum(r["negative_messages"] for r in rows) / sum(r["customer_messages"] for r in rows)
+
+    assert negative_share(1, 2) > negative_share(4, 5)
+
+
 def test_every_ticket_is_explained_by_telling_words(spark, data_dir, work_dir, model):
     explained = defaultdict(list)
     for row in dicts(jobs.sentiment_word_explanations(spark, data_dir, work_dir)):
