@@ -21,7 +21,7 @@ def test_insignificant_changes_keep_a_text_known(spark):
         lambda text: textwrap.indent(textwrap.fill(text, 23), " * "),
         lambda text: text.replace("\n", "\r\n").replace('"', "“").replace(",", " ;"),
         lambda text: text.replace("icense", "icence").replace(" and ", " & "),
-        lambda text: text.replace("HOLDER", "OWNER").replace("http:", "https:"),
+        lambda text: text.replace(" HOLDER", "\nOWNER").replace("http:", "https:"),
         lambda text: f"# Copyright (c) 2031 Example\n# All rights reserved.\n{text}\n© Someone",
     ]
     texts = [change(text) for text in TEXTS.values() for change in changes]

@@ -48,13 +48,13 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """
     digests = lookup_side(licence_digests(docs.sparkSession, known))
     parts = (
-        docs.select("doc_id", row_hash(["doc_id", "text"]), canonical_lines().alias("lines"))
+        docs.select("doc_id", row_hash(["doc_id", "text"]), _significant_lines().alias("lines"))
         .selectExpr(
             "doc_id",
             "row_hash",
             "posexplode(array_prepend(lines, array_join(lines, ''))) AS (line, canonical)",
         )
-        .withColumn("digest", F.sha2("canonical", 256))
+        .withColumn("digest", _digest("canonical"))
     )
     return (
         parts.join(digests, "digest", "left")
@@ -75,17 +75,23 @@ def licence_digests(spark: SparkSession, known: DataFrame | None = None) -> Data
         schema = StructType.fromDDL("licence string, text string")
         known = small_table(spark, known_licences(), schema)
     return (
-        known.select("licence", F.array_join(canonical_lines(), "").alias("canonical"))
+        known.select("licence", F.array_join(_significant_lines(), "").alias("canonical"))
         .where("canonical != ''")
-        .groupBy(F.sha2("canonical", 256).alias("digest"))
+        .groupBy(_digest("canonical").alias("digest"))
         .agg(F.min("licence").alias("licence"))
     )
 
 
-def canonical_lines(column: str = "text") -> Column:
-    """Each line's lower-case letters and digits, respelled, and empty for a copyright line."""
-    text = F.regexp_replace(F.lower(whole_text(column)), _COPYRIGHT_LINE, "")
+def _significant_lines() -> Column:
+    """Each line's lower-case letters and digits, and nothing for a copyright line."""
+    text = F.regexp_replace(F.lower(whole_text()), _COPYRIGHT_LINE, "")
     text = F.regexp_replace(F.replace(text, F.lit("&"), F.lit("and")), _INSIGNIFICANT, "")
+    return F.split(text, "\n")
+
+
+def _digest(column: str) -> Column:
+    """Respell and hash. This follows the joining of lines, which may have split a spelling."""
+    text = F.col(column)
     for spelling, standard in EQUIVALENT_SPELLINGS.items():
         text = F.replace(text, F.lit(spelling.replace(" ", "")), F.lit(standard.replace(" ", "")))
-    return F.split(text, "\n")
+    return F.sha2(text, 256)
