@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.llm.batches import bounds_of, group_bounds, numbers, portions, ranges
-from ticketlens.llm.tables import lookup_side, repeated, sorted_groups
-from ticketlens.runtime import checkpoint
+from ticketlens.llm.tables import lookup_side, materialise, repeated, sorted_groups
 
 BUCKET = ["table", "bucket"]
 TILE = [*BUCKET, "low_block", "high_block"]
@@ -27,7 +26,7 @@ def shared_buckets(keys: DataFrame) -> DataFrame:
     The pivot is the bucket's smallest node. The result is checkpointed.
     """
     sizes = keys.groupBy(*BUCKET).agg(F.count("*").alias("members"), F.min("node").alias("pivot"))
-    return checkpoint(keys.join(lookup_side(sizes.where("members > 1")), BUCKET))
+    return materialise(keys.join(lookup_side(sizes.where("members > 1")), BUCKET))
 
 
 def blocks_with_pivot(members: DataFrame, block_rows: int) -> DataFrame:
@@ -67,7 +66,7 @@ def tiles_across_components(members: DataFrame, block_rows: int) -> DataFrame:
             "partners": F.when(inside, outer).otherwise(outer + inner),
         }
     )
-    return repeated(checkpoint(placed), "partners").withColumns(
+    return repeated(materialise(placed), "partners").withColumns(
         {"low_block": F.least("block", "repeat"), "high_block": F.greatest("block", "repeat")}
     )
 

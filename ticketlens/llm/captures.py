@@ -11,9 +11,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.llm.tables import lookup_side, whole_text
+from ticketlens.llm.tables import lookup_side, materialise, whole_text
 from ticketlens.llm.warc import CRLF, FIELDS, field, payload_digest, record, write_archives
-from ticketlens.runtime import checkpoint
 
 CAPTURE_TYPES = ("response", "revisit", "resource")
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -64,7 +63,7 @@ def assemble_captures(records: DataFrame, companions_per_row: int = 1000) -> Dat
     companions gets empty lists, a repeated one is repeated, and no records give no rows. Should a
     capture have more than ``companions_per_row``, they are spread over rows numbered by ``part``.
     """
-    stored = checkpoint(records.select(F.struct("*").alias("record"))).select(
+    stored = materialise(records.select(F.struct("*").alias("record"))).select(
         "record", "record.record_type", "record.record_id", "record.concurrent_to"
     )
     captures = stored.where(F.col("record_type").isin(*CAPTURE_TYPES))
@@ -96,9 +95,9 @@ def archived_pages(captures: DataFrame) -> DataFrame:
     """
     entries = F.array_join("metadata.fields", CRLF)
     page_id = field(entries, "page-id").try_cast("long").alias("page_id")
-    pages = checkpoint(captures.select(page_id, "capture", "requests"))
+    pages = materialise(captures.select(page_id, "capture", "requests"))
     named = pages.selectExpr("capture.refers_to AS named").dropna().distinct()
-    originals = checkpoint(
+    originals = materialise(
         pages.join(named, F.expr("capture.record_id = named"))
         .selectExpr("named", "page_id AS original_page_id", "capture AS original")
         .dropDuplicates(["named"])
@@ -125,7 +124,7 @@ def _companions(captures: DataFrame, others: DataFrame) -> DataFrame:
         .join(requests.distinct(), "request_id")
         .drop("request_id")
     )
-    return checkpoint(direct.unionByName(via_request).dropDuplicates(["capture_id", "record_id"]))
+    return materialise(direct.unionByName(via_request).dropDuplicates(["capture_id", "record_id"]))
 
 
 def _by_record_id(one: Column, other: Column) -> Column:

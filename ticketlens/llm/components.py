@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.llm.tables import lookup_side
-from ticketlens.runtime import checkpoint
+from ticketlens.llm.tables import lookup_side, materialise
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,10 +13,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     moves the link to a parent up to the grandparent, and all other links to the parents of their
     ends (Liu and Tarjan, 2019). Links never multiply, and no node's links are gathered.
     """
-    links = checkpoint(_downward(links).distinct())
+    links = materialise(_downward(links).distinct())
     while True:
         parents = lookup_side(links.groupBy("node").agg(F.min("other").alias("other")))
-        moved = checkpoint(
+        moved = materialise(
             links.join(parents.toDF("node", "parent"), "node")
             .join(parents.toDF("other", "beyond"), "other", "left")
             .selectExpr(

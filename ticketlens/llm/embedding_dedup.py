@@ -30,8 +30,7 @@ from ticketlens.llm.buckets import (
     tiles_across_components,
 )
 from ticketlens.llm.components import connected_components, with_class
-from ticketlens.llm.tables import lookup_side
-from ticketlens.runtime import checkpoint
+from ticketlens.llm.tables import lookup_side, materialise
 
 # The quantisation step, in distances at the threshold.
 _STEP = 4.0
@@ -104,13 +103,13 @@ def mark_similar_vectors(
         for name in _FINGERPRINT
     ]
     rows = embeddings.select("vec_id", "label", "embedding", *fingerprint)
-    vectors = checkpoint(
+    vectors = materialise(
         rows.dropna(subset=_FINGERPRINT)
         .groupBy(*_FINGERPRINT, F.xxhash64("label").alias("scope"), "embedding")
         .agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    links = checkpoint(_links(vectors.drop(*_FINGERPRINT, "first"), hashing, block_rows))
+    links = materialise(_links(vectors.drop(*_FINGERPRINT, "first"), hashing, block_rows))
     degrees = links.groupBy("node").agg(F.sum("neighbours").alias("neighbours"))
     nodes = vectors.drop("embedding").join(degrees, "node", "left")
     verdicts = with_class(nodes, connected_components(links)).selectExpr(
@@ -132,7 +131,7 @@ def _comparable() -> Column:
 
 def _links(vectors: DataFrame, hashing: StableHashing, block_rows: int) -> DataFrame:
     """Rows that give a node some of its ``neighbours``, and an ``other`` node that it reaches."""
-    hashed = checkpoint(
+    hashed = materialise(
         vectors.mapInArrow(
             partial(_hash_vectors, hashing, _crowds(vectors, hashing.threshold, block_rows)),
             "node long, scope long, copies long, component long, keys array<long>",

@@ -9,7 +9,7 @@ Every other group is known to be small, and is shuffled by its digest.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketlens.runtime import checkpoint
+from ticketlens.llm.tables import materialise
 
 COUNTERS = 4096
 _SUMMARIES_PER_MERGE = 64
@@ -22,7 +22,7 @@ def mark_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFram
     group stays, and a null id only where there is no other. Rows that repeat both id and text are
     all counted and all marked alike. Other columns are ignored, and no rows give no rows.
     """
-    digests = checkpoint(docs.select("doc_id", _digest()))
+    digests = materialise(docs.select("doc_id", _digest()))
     heavy, light = _split(digests, _heavy_winners(digests, counters))
     group = Window.partitionBy("digest")
     light = light.withColumns(
@@ -39,7 +39,7 @@ def mark_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFram
 
 def drop_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """The rows that :func:`mark_exact_duplicates` keeps, with all columns and one per text."""
-    winners = _heavy_winners(checkpoint(docs.select("doc_id", _digest())), counters)
+    winners = _heavy_winners(materialise(docs.select("doc_id", _digest())), counters)
     rows = docs.select(F.struct("*").alias("row"), "doc_id", _digest())
     undecided = rows.join(winners, "digest", "left").where(
         "group_size IS NULL OR doc_id <=> keep_id"
@@ -85,7 +85,7 @@ def _heavy_winners(digests: DataFrame, counters: int) -> DataFrame:
         .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
         .where(F.col("group_size") > max(1, digests.count() // (counters + 1)))
     )
-    return F.broadcast(checkpoint(verified))
+    return F.broadcast(materialise(verified))
 
 
 def _split(digests: DataFrame, winners: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -29,9 +29,8 @@ from ticketlens.llm.batches import (
     portions,
     text_slices,
 )
-from ticketlens.llm.tables import small_batches, whole_text
+from ticketlens.llm.tables import materialise, whole_text
 from ticketlens.llm.words import split_words
-from ticketlens.runtime import checkpoint
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -66,15 +65,13 @@ def train_filters(
     It must also reach ``4 / cells``, so that no filter overflows however large the corpus is.
     Rows with a null ``lang`` or without letters teach nothing; no other rows give no language.
     """
-    counts = (
+    counts = materialise(
         labelled.where("lang IS NOT NULL")
         .select(F.col("lang").cast("string"), whole_text().alias("text"))
         .mapInArrow(_count_ngrams, "lang string, ngram long, uses double")
         .groupBy("lang", "ngram")
         .agg(F.sum("uses").alias("uses"))
     )
-    with small_batches(labelled.sparkSession):
-        counts = checkpoint(counts)
     sizes = counts.groupBy("lang").agg(F.sum("uses").alias("total"))
     totals = dict(sizes.orderBy(F.desc("total"), "lang").take(MAX_LANGUAGES + 1))
     if len(totals) > MAX_LANGUAGES:

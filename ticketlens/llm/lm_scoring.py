@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 
 from ticketlens.llm.batches import bounds_of, content, numbers, portions, text_slices
 from ticketlens.llm.lattice import Lattice, Trie, Vocabulary
-from ticketlens.llm.tables import small_batches, whole_text
+from ticketlens.llm.tables import materialise, whole_text
 from ticketlens.llm.words import split_words
-from ticketlens.runtime import checkpoint
 
 # At most this many words of at most this many bytes are broadcast: under 100 MB in all.
 BROADCAST_WORDS = 2**21
@@ -53,19 +52,18 @@ def score_texts(
     """
     held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
     texts = docs.select(F.col("doc_id").cast("long"), held_out, whole_text().alias("text"))
-    with small_batches(docs.sparkSession):
-        counts = checkpoint(
-            texts.mapInArrow(_count_words, "word string, uses long, trained long")
-            .groupBy("word")
-            .agg(F.sum("uses").alias("uses"), F.sum("trained").alias("trained"))
-        )
+    counts = materialise(
+        texts.mapInArrow(_count_words, "word string, uses long, trained long")
+        .groupBy("word")
+        .agg(F.sum("uses").alias("uses"), F.sum("trained").alias("trained"))
+    )
     totals = counts.selectExpr("sum(uses)", "sum(trained)", "count_if(trained > 0)").first()
     all_tokens, train_tokens, train_words = (total or 0 for total in totals)
 
     trie, log_weights = Trie.of(vocabulary.pieces), vocabulary.log_weights
     for _ in range(refits):
         log_weights = _refitted(counts, trie, log_weights, vocabulary.log_weights)
-    words = checkpoint(
+    words = materialise(
         counts.mapInArrow(
             partial(_score_words, trie, log_weights),
             "word string, uses long, trained long, score double",
@@ -111,8 +109,7 @@ def _token_sums(texts: DataFrame, words: DataFrame, is_frequent: Column) -> Data
         "doc_id long, held_out boolean, n_tokens long,"
         " n_known long, log_counts double, score double, rare array<string>",
     )
-    with small_batches(texts.sparkSession):
-        partly_summed = checkpoint(frequent_sums.withColumn("row", F.monotonically_increasing_id()))
+    partly_summed = materialise(frequent_sums.withColumn("row", F.monotonically_increasing_id()))
     rare_sums = (
         partly_summed.select("row", F.explode("rare").alias("word"))
         .join(words.where(~is_frequent).hint("shuffle_hash"), "word")

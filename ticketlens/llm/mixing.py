@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from ticketlens.llm.batches import group_bounds, numbers, unit_interval, whole_groups
 from ticketlens.llm.tables import (
     lookup_side,
+    materialise,
     repeated,
     row_hash,
     sorted_groups,
@@ -29,7 +30,6 @@ from ticketlens.llm.tables import (
 )
 from ticketlens.llm.words import WORD
 from ticketlens.operators.skew import running_totals
-from ticketlens.runtime import checkpoint
 from ticketlens.schemas import small_table
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -62,7 +62,7 @@ def plan_mix(
     if fan_in < 2 or budget < 0 or max_epochs < 0:
         raise ValueError("fan_in must be at least 2, and budget and max_epochs not negative.")
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
-    entries = checkpoint(
+    entries = materialise(
         docs.select("doc_id", row_hash(_IDENTITY), "source", size)
         .groupBy("doc_id", "row_hash", "source", "size")
         .agg(F.count("*").alias("found"))
@@ -70,7 +70,7 @@ def plan_mix(
     sources = entries.groupBy("source").agg(
         F.sum(F.col("size") * F.col("found")).alias("source_size"), F.count("*").alias("nodes")
     )
-    sources = _with_targets(checkpoint(_weighted(sources, weights)), budget, max_epochs)
+    sources = _with_targets(materialise(_weighted(sources, weights)), budget, max_epochs)
     sources = lookup_side(
         sources.withColumnRenamed("source", "name").withColumn(
             "source_key", F.monotonically_increasing_id()
@@ -165,7 +165,7 @@ def _round_up_tree(fractions: DataFrame, seed: int, fan_in: int) -> DataFrame:
         )
         # With the largest first, the fraction that stays open tends to be a small document's.
         ordered = sorted_groups(grouped, _TREE_NODE, F.desc("size"), "entry.row_hash")
-        rounded = checkpoint(ordered.mapInArrow(_round_nodes, ordered.schema))
+        rounded = materialise(ordered.mapInArrow(_round_nodes, ordered.schema))
         settled.append(rounded.where("NOT open OR nodes = 1"))
         fractions = rounded.where("open AND nodes > 1")
         if not fractions.count():

@@ -41,8 +41,7 @@ from ticketlens.llm.buckets import (
 )
 from ticketlens.llm.components import connected_components, with_class, with_component
 from ticketlens.llm.probminhash import Shingles
-from ticketlens.llm.tables import lookup_side, row_hash, small_batches, take_copies, whole_text
-from ticketlens.runtime import checkpoint
+from ticketlens.llm.tables import lookup_side, materialise, row_hash, take_copies, whole_text
 
 _IDENTITY = ("doc_id", "text")
 _TEXT_BYTES_PER_STEP = 2**20
@@ -111,14 +110,13 @@ def _verdicts(docs: DataFrame, banding: Banding) -> DataFrame:
     texts = docs.select(doc_id, row_hash(_IDENTITY), whole_text().alias("text"))
     sketch = "doc_id long, row_hash long, fingerprint binary, signature binary"
     place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_hash")
-    with small_batches(docs.sparkSession):
-        sketches = checkpoint(texts.mapInArrow(partial(_sketch, banding), sketch))
-        nodes = checkpoint(
-            sketches.groupBy("fingerprint", "signature")
-            .agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-            .withColumn("node", F.monotonically_increasing_id())
-        )
-        stars = _components(nodes, texts, banding)
+    sketches = materialise(texts.mapInArrow(partial(_sketch, banding), sketch))
+    nodes = materialise(
+        sketches.groupBy("fingerprint", "signature")
+        .agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    stars = _components(nodes, texts, banding)
     classes = (
         with_class(nodes.drop("signature"), stars)
         .where("class_size > 1")
@@ -160,14 +158,14 @@ def _verified_links(
     sketched = tiled.select(*TILE, "block", "node", "component").join(
         nodes.select("node", "signature").hint("merge"), "node"
     )
-    likely = checkpoint(
+    likely = materialise(
         sorted_tiles(sketched).mapInArrow(partial(_screen, banding), sketched.schema)
     )
     wanted = nodes.join(likely.select("node").distinct(), "node").selectExpr(
         "node", "first.doc_id AS first_id", "first.row_hash AS first_hash"
     )
     # Checkpointed, so that the join below can be split where a pivot is in very many tiles.
-    fetched = checkpoint(
+    fetched = materialise(
         texts.join(lookup_side(wanted), F.expr("row_hash = first_hash AND doc_id <=> first_id"))
         .select("node", "text")
         .dropDuplicates(["node"])

@@ -19,9 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.llm.batches import binary_array, bounds_of, ranges, text_slices
-from ticketlens.llm.tables import small_batches, sorted_groups, whole_text
+from ticketlens.llm.tables import materialise, sorted_groups, whole_text
 from ticketlens.llm.tokens import TOKEN_ID, BatchEncoder
-from ticketlens.runtime import checkpoint
 
 _TEXT_BYTES_PER_STEP = 2**23
 _SEQUENCES_PER_LANE = 2**32
@@ -88,8 +87,7 @@ def pack_pieces(
     whatever their names. Repeated rows are each placed, ties in length are broken by hash, and no
     rows give no rows. A length that is null, zero or above ``capacity`` fails the job.
     """
-    with small_batches(pieces.sparkSession):
-        rows = checkpoint(pieces.select(F.struct("*").alias("row")))
+    rows = materialise(pieces.select(F.struct("*").alias("row")))
     total = rows.count()
     lanes = max(math.ceil(total / lane_pieces), 1)
     waves = max(math.ceil(total / lanes / (2 * open_bins)), 1)

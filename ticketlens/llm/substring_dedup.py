@@ -36,8 +36,7 @@ from ticketlens.llm.batches import (
     text_slices,
     whole_groups,
 )
-from ticketlens.llm.tables import lookup_side, sorted_groups, whole_text
-from ticketlens.runtime import checkpoint
+from ticketlens.llm.tables import lookup_side, materialise, sorted_groups, whole_text
 
 MAX_SALTED_ANCHORS = 2**20
 _SAMPLES_PER_SALT = 64
@@ -71,7 +70,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, stretches_per_salt: int =
         partial(_shared_stretches, length, salts),
         "anchor long, salt long, rank long, variant long, start long, text binary",
     )
-    runs = checkpoint(
+    runs = materialise(
         sorted_groups(stretches, _MERGE_KEY, *_DOCUMENT, "start").mapInArrow(
             partial(_merge_shards, length),
             "rank long, variant long, start long, windows long, unsettled binary",

@@ -37,13 +37,24 @@ def small_batches(spark: SparkSession) -> AbstractContextManager:
     return default_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "6m"})
 
 
+def materialise(rows: DataFrame) -> DataFrame:
+    """Checkpoint rows in the shared folder, and let Spark drop the shuffles that made them.
+
+    Those files would otherwise fill the executors' disks until a garbage collection finds them.
+    """
+    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    with small_batches(rows.sparkSession), default_settings(rows.sparkSession, cleanup):
+        # A DataFrame takes that setting when it is made.
+        return checkpoint(rows.select("*"))
+
+
 def lookup_side(rows: DataFrame) -> DataFrame:
     """Checkpoint the smaller side of a join, and broadcast it only if its measured size allows.
 
     A larger table is merge-joined. Since it no longer comes straight from an aggregation,
     adaptive execution can then split the partitions of hot keys.
     """
-    return _hinted_by_size(checkpoint(rows))
+    return _hinted_by_size(materialise(rows))
 
 
 def _hinted_by_size(rows: DataFrame) -> DataFrame:
@@ -80,7 +91,7 @@ def take_copies(docs: DataFrame, plan: DataFrame, identity: Sequence[str]) -> Da
     ``plan`` has one row for each ``doc_id`` and ``row_hash`` of the ``identity`` columns, with the
     number of such rows ``found`` and the ``copies`` of them to return in all.
     """
-    changes = checkpoint(
+    changes = materialise(
         plan.where("found > 1 OR copies != 1").selectExpr(
             "doc_id AS plan_id", "row_hash AS plan_hash", "found", "copies"
         )
