@@ -17,7 +17,7 @@ from ticketlens.llm.tables import lookup_side, materialise, repeated, sorted_gro
 
 BUCKET = ["table", "bucket"]
 TILE = [*BUCKET, "low_block", "high_block"]
-_PAIRS_PER_STEP = 2**16
+_VALUES_PER_STEP = 2**22
 
 
 def shared_buckets(keys: DataFrame) -> DataFrame:
@@ -77,17 +77,18 @@ def sorted_tiles(members: DataFrame) -> DataFrame:
 
 
 def colliding_pairs(
-    tiles: pa.RecordBatch, keys: np.ndarray
+    tiles: pa.RecordBatch, keys: np.ndarray, width: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs of row numbers that a batch of whole tiles must compare, a few at a time.
 
     ``keys[row, table]`` is the row's bucket in every table. Rows of one ``component`` are no pair.
+    The more values a comparison takes per row, its ``width``, the fewer pairs come at once.
     """
     rows, table, keys = np.arange(len(tiles)), numbers(tiles, "table"), keys.T.copy()
     one_block = numbers(tiles, "low_block") == numbers(tiles, "high_block")
     first_partner = np.where(one_block, rows + 1, _group_ends(tiles, [*TILE, "block"]))
     partners, component = _group_ends(tiles, TILE) - first_partner, numbers(tiles, "component")
-    for first, last in portions(bounds_of(partners), _PAIRS_PER_STEP):
+    for first, last in portions(bounds_of(partners), _VALUES_PER_STEP // width):
         left = np.repeat(rows[first:last], partners[first:last])
         right = ranges(first_partner[first:last], partners[first:last])
         for earlier in range(table[first:last].max()):

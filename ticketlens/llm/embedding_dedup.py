@@ -202,7 +202,7 @@ def _compare_tiles(
     for tiles, units in _unit_vectors(whole_groups(batches, TILE)):
         node, scope, copies = (numbers(tiles, name) for name in ("node", "scope", "copies"))
         roots, neighbours = np.arange(len(tiles)), np.zeros(len(tiles), np.int64)
-        for left, right in colliding_pairs(tiles, hashing.keys(units)):
+        for left, right in colliding_pairs(tiles, hashing.keys(units), units.shape[1]):
             cosines = np.einsum("ij,ij->i", units[left], units[right])
             linked = (cosines >= hashing.threshold) & (scope[left] == scope[right])
             left, right = left[linked], right[linked]

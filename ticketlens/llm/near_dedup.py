@@ -230,7 +230,7 @@ def _likely_pairs(
     registers = content(tiles["signature"])[0].reshape(len(tiles), banding.registers)
     bands = _binary_rows(registers.reshape(-1, banding.band_registers)).dictionary_encode()
     keys = bands.indices.to_numpy().reshape(len(tiles), -1)
-    for left, right in colliding_pairs(tiles, keys):
+    for left, right in colliding_pairs(tiles, keys, banding.registers):
         matches = np.count_nonzero(registers[left] == registers[right], axis=1)
         likely = matches >= banding.fewest_matches
         yield left[likely], right[likely]
