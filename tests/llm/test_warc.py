@@ -1,11 +1,15 @@
 import base64
 import gzip
 import hashlib
+import random
 import zlib
 
+import pytest
+
 from tests.llm.corpus import ordered, prose, sample_rows, tuples, with_clashes
 from tests.support import frame
 from ticketlens.llm import captures, jobs, warc
+from ticketlens.runtime import SPARK_ERRORS, default_settings
 
 PAGES = "page_id long, url string, html string"
 RECORDS = "record_type string, record_id string, concurrent_to array<string>"
@@ -74,10 +78,33 @@ def test_foreign_and_damaged_archives_are_read_as_far_as_they_go(spark, tmp_path
     other = plain_record("resource", "<d>", b"123456")
     (tmp_path / "short.warc").write_bytes(whole + other[:-7])
     (tmp_path / "short.warc.gz").write_bytes(gzip.compress(whole) + gzip.compress(other)[:30])
-    records = warc.read_records(spark, str(tmp_path))
+    records = warc.read_records(spark, str(tmp_path), salvage=True)
     found = records.selectExpr("position", "concurrent_to", "payload", "error IS NULL")
     expected = [(0, ["<b>", "<c>"], b"\xff", True), (len(whole), None, None, False)]
     assert tuples(found) == ordered(expected * 2)
+    with pytest.raises(SPARK_ERRORS, match="short.warc.gz"):
+        warc.read_records(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize("salvage", [False, True])
+def test_archives_larger_than_a_partition_or_batch_come_back_whole(spark, tmp_path, salvage):
+    # The payloads are made up: noise, and runs of the line breaks at which files are cut.
+    pick = random.Random(0)
+    payloads = [pick.randbytes(pick.randrange(60_000)) for _ in range(60)]
+    payloads += [bytes(pick.choices(b"\r\n\0", k=size)) for size in (0, 1, 2, 3, 9_000)]
+    records = [plain_record("resource", str(i), block) for i, block in enumerate(payloads)]
+    (tmp_path / "plain.warc").write_bytes(b"".join(records))
+    (tmp_path / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    (tmp_path / "solid.warc.gz").write_bytes(gzip.compress(b"".join(records)))
+    (tmp_path / "empty.warc.gz").touch()
+    small = {
+        "spark.sql.files.maxPartitionBytes": "100k",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "3",
+    }
+    with default_settings(spark, small):
+        read = warc.read_records(spark, str(tmp_path), salvage)
+        found = tuples(read, "record_id", "payload", "error")
+    assert found == ordered([(str(i), block, None) for i, block in enumerate(payloads)] * 3)
 
 
 def test_records_are_joined_in_either_direction_and_through_the_request(spark, many_partitions):

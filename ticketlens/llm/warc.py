@@ -5,7 +5,10 @@ import hashlib
 import io
 import zlib
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -23,6 +26,9 @@ _GZIP = zlib.MAX_WBITS | 16
 _MEMBER_BYTES = 2**24 - 1
 _BYTES_PER_INFLATION = 2**12
 _BYTES_PER_BATCH = 2**22
+# The middle of an empty line, at which a file is cut into rows no longer than a record.
+_CUT = b"\n\r"
+_RENAMES_AT_ONCE = 32
 _RECORD = pa.schema(
     {
         "archive": pa.string(),
@@ -56,7 +62,7 @@ def record(headers: Mapping[str, str], block: bytes) -> bytes:
 
 
 def write_archives(
-    rows: DataFrame, render: Callable[..., list[bytes]], folder: str, rows_per_file: int = 2_500
+    rows: DataFrame, render: Callable[..., list[bytes]], folder: str, rows_per_file: int = 50_000
 ) -> None:
     """Write the records ``render(**row)`` of all rows as ``*.warc.gz`` files into a new folder.
 
@@ -70,21 +76,30 @@ def write_archives(
     with small_batches(rows.sparkSession):
         writer.text(folder, compression="none", lineSep="\0")
     files = Files(rows.sparkSession)
-    for path in files.glob(folder, "part-*.txt"):
-        files.rename(path, path.removesuffix(".txt") + ".warc.gz")
+    paths = files.glob(folder, "part-*.txt")
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(files.rename, paths, [f"{p.removesuffix('.txt')}.warc.gz" for p in paths]))
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record of the ``*.warc`` and ``*.warc.gz`` files in a folder, each under 2 GB.
+def read_records(spark: SparkSession, folder: str, salvage: bool = False) -> DataFrame:
+    """One row per record of the ``*.warc`` and ``*.warc.gz`` files in a folder.
 
     ``position`` counts uncompressed bytes. An HTTP message is split into ``http_head`` and
     ``payload``, of which ``payload_bytes`` and ``payload_digest`` are computed, and ``fields``
-    holds a metadata record's entries. Where a file is damaged or cut off, its earlier records are
-    followed by one row with an ``error``.
+    holds a metadata record's entries. Where a record is malformed or cut off, its file's earlier
+    records are followed by one row with an ``error``. An empty file gives no rows.
+
+    A compressed file of any size streams through its task, and damage to the compression fails the
+    job. With ``salvage`` that too gives an ``error`` row, but the file is loaded whole, as an
+    uncompressed one always is, and must be under 2 GB.
     """
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
-    files = reader.load(escape_glob(folder)).select("path", "content")
-    return files.mapInArrow(_parse_files, from_arrow_schema(_RECORD))
+    path, loaded_whole = escape_glob(folder), "*.{warc,warc.gz}" if salvage else "*.warc"
+    whole = spark.read.load(path, "binaryFile", pathGlobFilter=loaded_whole)
+    pieces = whole.selectExpr("_metadata.file_path AS path", "content")
+    if not salvage:
+        streamed = spark.read.text(path, lineSep=_CUT.decode(), pathGlobFilter="*.warc.gz")
+        pieces = pieces.union(streamed.selectExpr("_metadata.file_path", "binary(value)"))
+    return pieces.mapInArrow(_parse_files, from_arrow_schema(_RECORD))
 
 
 def field(lines: Column, name: str) -> Column:
@@ -109,11 +124,33 @@ def _open_members(
         yield pa.record_batch({"members": pa.array(members, pa.binary())})
 
 
-class _Inflated(io.RawIOBase):
-    """Gzip members as one stream. ``gzip`` would copy a large buffer after every small member."""
+def _rejoined(pieces: Iterator[memoryview]) -> Iterator[bytes]:
+    """The uncompressed content of the file that was cut into these pieces."""
+    first = next(pieces)
+    yield from _inflated(first) if first[:2] == b"\x1f\x8b" else [first]
+    for piece in pieces:
+        yield _CUT + piece
+
+
+def _inflated(data: memoryview) -> Iterator[bytes]:
+    """The content of gzip members. ``gzip`` would copy a large buffer after every small member."""
+    member = zlib.decompressobj(_GZIP)
+    for start in range(0, len(data), _BYTES_PER_INFLATION):
+        offered = data[start : start + _BYTES_PER_INFLATION]
+        while offered:
+            if member.eof:
+                member = zlib.decompressobj(_GZIP)
+            yield member.decompress(offered)
+            offered = member.unused_data
+    if not member.eof:
+        raise EOFError("The file is cut off.")
 
-    def __init__(self, data: memoryview):
-        self._rest, self._member, self._position = data, zlib.decompressobj(_GZIP), 0
+
+class _Stream(io.RawIOBase):
+    """Chunks of bytes as a file."""
+
+    def __init__(self, chunks: Iterator[bytes]):
+        self._chunks, self._rest, self._position = filter(None, chunks), b"", 0
 
     def readable(self) -> bool:
         return True
@@ -122,36 +159,32 @@ class _Inflated(io.RawIOBase):
         return self._position
 
     def readinto(self, buffer: memoryview) -> int:
-        inflated = b""
-        while not inflated and (self._rest or not self._member.eof):
-            if self._member.eof:
-                self._member = zlib.decompressobj(_GZIP)
-            member, offered = self._member, self._rest[:_BYTES_PER_INFLATION]
-            inflated = member.decompress(offered, len(buffer))
-            if not (offered or inflated):
-                raise EOFError("The file is cut off.")
-            left = member.unused_data if member.eof else member.unconsumed_tail
-            self._rest = self._rest[len(offered) - len(left) :]
-        buffer[: len(inflated)] = inflated
-        self._position += len(inflated)
-        return len(inflated)
+        chunk = self._rest or memoryview(next(self._chunks, b""))
+        size = min(len(chunk), len(buffer))
+        buffer[:size], self._rest = chunk[:size], chunk[size:]
+        self._position += size
+        return size
 
 
 def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pieces = (
+        (path, memoryview(piece.as_buffer()).cast("B"))
+        for batch in batches
+        for path, piece in zip(batch["path"].to_pylist(), batch["content"])
+    )
     rows, size = [], 0
-    for batch in batches:
-        for path, data in zip(batch["path"], batch["content"]):
-            for row in _parse_file(path.as_py(), memoryview(data.as_buffer()).cast("B")):
-                rows.append(row)
-                size += len(row.get("head", "")) + len(row.get("payload", b""))
-                if size > _BYTES_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(rows, _RECORD)
-                    rows, size = [], 0
+    for path, file in groupby(pieces, itemgetter(0)):
+        stream = io.BufferedReader(_Stream(_rejoined(map(itemgetter(1), file))))
+        for row in _parse_file(path, stream):
+            rows.append(row)
+            size += len(row.get("head", "")) + len(row.get("payload", b""))
+            if size > _BYTES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(rows, _RECORD)
+                rows, size = [], 0
     yield pa.RecordBatch.from_pylist(rows, _RECORD)
 
 
-def _parse_file(path: str, data: memoryview) -> Iterator[dict]:
-    stream = io.BufferedReader(_Inflated(data)) if data[:2] == b"\x1f\x8b" else io.BytesIO(data)
+def _parse_file(path: str, stream: BinaryIO) -> Iterator[dict]:
     position = 0
     try:
         while version := stream.readline():
