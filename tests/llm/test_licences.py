@@ -1,13 +1,34 @@
 import hashlib
 import re
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from tests.llm.corpus import documents, odd_rows, ordered, sample_rows, tuples, with_clashes
 from tests.support import frame
 from ticketlens.llm import jobs
-from ticketlens.llm.licence_texts import MIT, TEXTS
+from ticketlens.llm.licence_texts import LONG_TEXT_DIGESTS, MIT, TEXTS
 from ticketlens.llm.licences import scan_licences
 
+# Where Debian and its derivatives keep the texts of common licences, and what they call them.
+SYSTEM_LICENCES = Path("/usr/share/common-licenses")
+LICENCE_FILES = {
+    "Apache-2.0": "Apache-2.0",
+    "Artistic-1.0-Perl": "Artistic",
+    "CC0-1.0": "CC0-1.0",
+    "GFDL-1.2-only": "GFDL-1.2",
+    "GFDL-1.3-only": "GFDL-1.3",
+    "GPL-1.0-only": "GPL-1",
+    "GPL-2.0-only": "GPL-2",
+    "GPL-3.0-only": "GPL-3",
+    "LGPL-2.0-only": "LGPL-2",
+    "LGPL-2.1-only": "LGPL-2.1",
+    "LGPL-3.0-only": "LGPL-3",
+    "MPL-1.1": "MPL-1.1",
+    "MPL-2.0": "MPL-2.0",
+}
+
 
 def licences_of(spark, texts):
     found = scan_licences(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
@@ -29,6 +50,30 @@ def test_insignificant_changes_keep_a_text_known(spark):
     assert licences_of(spark, [f"The MIT License (MIT)\nCopyright 2031 Someone\n{MIT}"]) == ["MIT"]
 
 
+@pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="the system has no licence texts")
+def test_long_licences_are_known_by_their_digests(spark):
+    texts, expected = [], []
+    for licence, name in LICENCE_FILES.items():
+        text = (SYSTEM_LICENCES / name).read_text()
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        british = re.sub(r"\bProgram\b", "Programme", text).replace("icense", "icence")
+        texts += [text, terms, british.replace("authoriz", "authoris"), f"{text}No resale."]
+        expected += [licence, licence, licence, None]
+    assert licences_of(spark, texts) == expected
+    assert set(LONG_TEXT_DIGESTS.values()) == LICENCE_FILES.keys()
+
+
+def test_equivalent_spellings_have_one_digest(spark):
+    one = """acknowledgement analogue analyse artefact authorisation calibre cancelled catalogue
+        centre emphasised favourite fulfil licences fulfilment judgement labelling labour modelled
+        non-commercial offence per cent practise programme means signalling whilst wilful"""
+    other = """acknowledgment analog analyze artifact authorization caliber canceled catalog
+        center emphasized favorite fulfill licenses fulfillment judgment labeling labor modeled
+        noncommercial offense percent practice program means signaling while willful"""
+    first, second = scan_licences(documents(spark, enumerate([one, other]))).collect()
+    assert first.canonical_sha256 == second.canonical_sha256
+
+
 def test_any_change_of_wording_is_no_match(spark):
     texts = [MIT.replace("free of charge", "for a fee"), MIT + "No commercial use.", MIT[:-20]]
     assert licences_of(spark, texts) == [None] * 3

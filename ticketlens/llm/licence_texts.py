@@ -112,6 +112,29 @@ TEXTS = {
     "MPL-2.0": _MOZILLA_HEADER,
     "Zlib": _ZLIB,
 }
+# Licences too long to quote, known by the digest that ``licences.licence_digests`` gives their text.
+# One that ends in an appendix on how to apply it is listed with that, and then without.
+LONG_TEXT_DIGESTS = {
+    "9b6962c9ab4b44d3b38233ba13180c6095af60c2c2d8a2952cf7be668e2d12db": "Apache-2.0",
+    "bc4ceb9d1cabf4dbed1de247cf551e9579c2b3797dcb60491c5a319836250196": "Apache-2.0",
+    "3bdc80022d868433593d94cf1951d771882da9ddd4ba1e803d6587c680f334a6": "Artistic-1.0-Perl",
+    "a1c5451395262a9c57097cf8ed1be6259bce24f74691c20b350916c920658336": "CC0-1.0",
+    "9a38d748f33dc0ed2a0d36520026d072e244910da65c4325c57751d88fcad60c": "GFDL-1.2-only",
+    "c345d29cc12dec51f97c395bc5f8cd265163dd1115c6e20f6ea2d8d966fd3b4e": "GFDL-1.3-only",
+    "756f6859376d175210125605b85cd50e2b8effda4facdad3f72a1ae7190397f5": "GPL-1.0-only",
+    "a4cc45ff5c47e683da735a990133cf0b6f6b8cca326c2db7b37362cadf5ec1d9": "GPL-1.0-only",
+    "9b9bd3c2c82b1e24bf2266fc2ea5d520edb1318d43a578029369aa89da271f29": "GPL-2.0-only",
+    "0da8c38ceda490dc8af62efec5f66270a063c38344e3f8605cfe941993d50c1c": "GPL-2.0-only",
+    "ed273e007284897be336b29f654de7addf6760dd3ff78aead6b388ee6dbbb204": "GPL-3.0-only",
+    "3df8c56bd4c759979a6eab2335bacf54f8d1be2c07c0645695dbefce36a0430f": "GPL-3.0-only",
+    "e3d8911bf42d463071684a349eb34ea02ceb7e476fbd3be713d1a1ea9865ddb1": "LGPL-2.0-only",
+    "6aaf0f576ba3ee1a3ab6abe54314089e1688020b823b7462b5e336d47af29288": "LGPL-2.0-only",
+    "6b0522cadc5cc2c0050b91ffd0e1553b593d46428a4bdb2f4340f0fb6f51e7de": "LGPL-2.1-only",
+    "a636b9ef72039cdf1a7c3b7c4534eed9a5be84ddd3f034af66a4c32221ee4490": "LGPL-2.1-only",
+    "d71d856c1b6011eb99a6c48b16a0ceda68535469e9fa670e732e9f71244a1cad": "LGPL-3.0-only",
+    "4a771da846325184b5cd57f4c42d6f893145b7da45d6431cc4c6bd6e9f29cd5d": "MPL-1.1",
+    "edba2d0361692dadedbc9a4fb0b93623cfcbfc6bb9a37709ee9d9600b9fbc28b": "MPL-2.0",
+}
 # What titles and one-line notices call a licence.
 _NAMES = {
     "0BSD": ["Zero-Clause BSD License"],

@@ -6,24 +6,35 @@ punctuation, copyright lines and equivalent spellings. Any other change of wordi
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from ticketlens.llm.licence_texts import known_licences
+from ticketlens.llm.licence_texts import LONG_TEXT_DIGESTS, known_licences
 from ticketlens.llm.tables import lookup_side, row_hash, whole_text
-from ticketlens.schemas import small_table
+from ticketlens.schemas import TEXT, record, small_table
 
-# Each spelling with the one that replaces it.
+# Each spelling, whole or in part, with the one that replaces it.
 EQUIVALENT_SPELLINGS = {
-    "acknowledgement": "acknowledgment",
-    "authoris": "authoriz",
+    "artefact": "artifact",
+    "calibre": "caliber",
+    "centre": "center",
     "copyright owner": "copyright holder",
+    "dgement": "dgment",
+    "elled": "eled",
+    "elling": "eling",
     "favour": "favor",
+    "fulfill": "fulfil",
     "https": "http",
-    "judgement": "judgment",
+    "iz": "is",
+    "labour": "labor",
     "licenc": "licens",
-    "organis": "organiz",
+    "logue": "log",
+    "merchantib": "merchantab",
+    "offence": "offense",
+    "practis": "practic",
     "programme": "program",
+    "signalling": "signaling",
     "whilst": "while",
+    "willful": "wilful",
+    "yz": "ys",
 }
 # A line that, after any comment marks, claims a copyright, with its "all rights reserved". Prose
 # that merely wraps before the word "copyright" is no such line.
@@ -72,8 +83,9 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
 def licence_digests(spark: SparkSession, known: DataFrame | None = None) -> DataFrame:
     """``digest, licence`` for each canonical text of a catalogue, by default the built-in one."""
     if known is None:
-        schema = StructType.fromDDL("licence string, text string")
-        known = small_table(spark, known_licences(), schema)
+        texts = small_table(spark, known_licences(), record(licence=TEXT, text=TEXT))
+        long = small_table(spark, LONG_TEXT_DIGESTS.items(), record(digest=TEXT, licence=TEXT))
+        return licence_digests(spark, texts).union(long)
     return (
         known.select("licence", F.array_join(_significant_lines(), "").alias("canonical"))
         .where("canonical != ''")
@@ -93,5 +105,11 @@ def _digest(column: str) -> Column:
     """Respell and hash. This follows the joining of lines, which may have split a spelling."""
     text = F.col(column)
     for spelling, standard in EQUIVALENT_SPELLINGS.items():
-        text = F.replace(text, F.lit(spelling.replace(" ", "")), F.lit(standard.replace(" ", "")))
+        spelling, standard = spelling.replace(" ", ""), standard.replace(" ", "")
+        if spelling.startswith(standard):
+            # Without spaces, the next word may repeat the ending: "programme means".
+            ending = spelling.removeprefix(standard)
+            text = F.regexp_replace(text, f"{standard}(?:{ending})++", standard)
+        else:
+            text = F.replace(text, F.lit(spelling), F.lit(standard))
     return F.sha2(text, 256)
