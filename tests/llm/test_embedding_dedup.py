@@ -69,6 +69,30 @@ def test_pairs_at_the_threshold_collide_as_often_as_promised():
     assert strangers.mean() < 0.01
 
 
+def test_projections_grow_with_the_table_so_that_buckets_stay_small():
+    assert StableHashing().fitted({0.0: 1e4}) == StableHashing()
+    for vectors in 1e7, 1e9, 1e11:
+        hashing = StableHashing().fitted({0.0: vectors})
+        assert vectors * hashing.collision(0.0) < 64
+        assert (1 - hashing.collision(0.93)) ** hashing.tables <= 0.001
+
+
+def test_vectors_in_a_narrow_cone_get_finer_tables_and_keep_their_links(spark, monkeypatch):
+    random, chosen, fitted = np.random.default_rng(3), [], StableHashing.fitted
+
+    def recorded(hashing, strangers):
+        chosen.append(fitted(hashing, strangers))
+        return chosen[-1]
+
+    monkeypatch.setattr(StableHashing, "fitted", recorded)
+    cone = turned(np.repeat(random_units(1, random), 2_000, axis=0), 0.85, random)
+    vectors = np.vstack([cone, turned(cone[:300], 0.96, random)])
+    rows = [(i, vector, 1) for i, vector in enumerate(vectors.tolist())]
+    marked = mark_similar_vectors(frame(spark, SCHEMA, rows), StableHashing(projections=4))
+    assert chosen[-1].projections > 4
+    assert tuples(marked, *RESULT) == brute_force(rows)
+
+
 def test_odd_vectors_have_defined_results(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     alone = [(i, vector, 1) for i, vector in enumerate(unusable * 2)]

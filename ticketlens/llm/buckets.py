@@ -2,7 +2,7 @@
 
 A bucket is cut into *blocks* of bounded size, and a *tile* is one block or two. Tiles are dealt to
 tasks, which compare their members in memory, so a huge bucket is shared by many tasks and no
-bucket needs a cap. A pair is looked at only in the first hash table in which it collides.
+bucket needs a cap. A pair counts only in the first hash table in which it collides.
 """
 
 from collections.abc import Iterator
@@ -17,7 +17,7 @@ from ticketlens.llm.tables import lookup_side, materialise, repeated, sorted_gro
 
 BUCKET = ["table", "bucket"]
 TILE = [*BUCKET, "low_block", "high_block"]
-_VALUES_PER_STEP = 2**22
+_BYTES_PER_STEP = 2**22
 
 
 def shared_buckets(keys: DataFrame) -> DataFrame:
@@ -72,34 +72,40 @@ def tiles_across_components(members: DataFrame, block_rows: int) -> DataFrame:
 
 
 def sorted_tiles(members: DataFrame) -> DataFrame:
-    """Members in the order that :func:`colliding_pairs` expects."""
+    """Members in the order that :func:`tile_pairs` expects."""
     return sorted_groups(members, TILE, "block", "node")
 
 
-def colliding_pairs(
-    tiles: pa.RecordBatch, keys: np.ndarray, width: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of row numbers that a batch of whole tiles must compare, a few at a time.
+def tile_pairs(tiles: pa.RecordBatch, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of row numbers that meet in a batch of whole tiles, a few at a time.
 
-    ``keys[row, table]`` is the row's bucket in every table. Rows of one ``component`` are no pair.
-    The more values a comparison takes per row, its ``width``, the fewer pairs come at once.
+    Rows of one ``component`` are no pair. The more bytes a comparison takes per row, its
+    ``width``, the fewer pairs come at once.
     """
-    rows, table, keys = np.arange(len(tiles)), numbers(tiles, "table"), keys.T.copy()
+    rows, component = np.arange(len(tiles)), numbers(tiles, "component")
     one_block = numbers(tiles, "low_block") == numbers(tiles, "high_block")
     first_partner = np.where(one_block, rows + 1, _group_ends(tiles, [*TILE, "block"]))
-    partners, component = _group_ends(tiles, TILE) - first_partner, numbers(tiles, "component")
-    for first, last in portions(bounds_of(partners), _VALUES_PER_STEP // width):
+    partners = _group_ends(tiles, TILE) - first_partner
+    for first, last in portions(bounds_of(partners), _BYTES_PER_STEP // width):
         left = np.repeat(rows[first:last], partners[first:last])
         right = ranges(first_partner[first:last], partners[first:last])
-        for earlier in range(table[first:last].max()):
-            if not len(left):
-                break
-            unseen = (table[left] <= earlier) | (keys[earlier][left] != keys[earlier][right])
-            left, right = left[unseen], right[unseen]
         apart = component[left] != component[right]
         yield left[apart], right[apart]
 
 
+def first_meetings(
+    tiles: pa.RecordBatch, keys: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that collide in no table before their tile's, given ``keys[table, row]``."""
+    table = numbers(tiles, "table")
+    for earlier in range(table[left].max(initial=0)):
+        unseen = (table[left] <= earlier) | (keys[earlier][left] != keys[earlier][right])
+        left, right = left[unseen], right[unseen]
+        if not len(left):
+            break
+    return left, right
+
+
 def _block_count(members: str, block_rows: int) -> Column:
     return F.ceil(F.col(members) / block_rows)
 

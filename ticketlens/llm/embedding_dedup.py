@@ -8,11 +8,14 @@ and spanning links, never all pairs.
 Large groups of copies cost linear work. Identical vectors are hashed and compared once. And where
 very many crowd around one centre, those within half the threshold's angle of it are all linked to
 each other: they are counted, and compared only with the rest of their buckets.
+
+A sample of about 2,048 vectors shows where those crowds are, and how many projections it takes to
+keep unrelated vectors apart. It decides the cost, and neither the threshold nor the recall.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -24,9 +27,10 @@ from pyspark.sql import functions as F
 from ticketlens.llm.batches import numbers, whole_groups
 from ticketlens.llm.buckets import (
     TILE,
-    colliding_pairs,
+    first_meetings,
     shared_buckets,
     sorted_tiles,
+    tile_pairs,
     tiles_across_components,
 )
 from ticketlens.llm.components import connected_components, with_class
@@ -35,8 +39,10 @@ from ticketlens.llm.tables import lookup_side, materialise
 # The quantisation step, in distances at the threshold.
 _STEP = 4.0
 _ROWS_PER_PRODUCT = 512
-# Crowds are looked for among this many vectors. One that is missed only costs more comparisons.
-_CROWD_SAMPLE, _FEWEST_SAMPLED = 2048, 4
+_SAMPLE_ROWS, _FEWEST_SAMPLED = 2048, 4
+# Taking a vector through one more hash table costs about as much as this many comparisons.
+_COMPARISONS_PER_TABLE = 64
+_COSINE_BINS = 200
 _ROUNDING_SLACK = 1e-12
 _FINGERPRINT = ["fingerprint_a", "fingerprint_b"]
 
@@ -45,8 +51,8 @@ _FINGERPRINT = ["fingerprint_a", "fingerprint_b"]
 class StableHashing:
     """Enough hash tables to find a pair exactly at ``threshold`` with probability ``recall``.
 
-    Closer pairs are missed far less often. More ``projections`` per table keep unrelated vectors
-    of a larger table apart, at the price of more tables.
+    Closer pairs are missed far less often. ``projections`` is the least number per table. More
+    keep unrelated vectors apart at the price of more tables, and are added where that saves work.
     """
 
     threshold: float = 0.93
@@ -61,9 +67,23 @@ class StableHashing:
     @property
     def tables(self) -> int:
         """The number of hash tables."""
-        straddle = math.sqrt(2 / math.pi) / _STEP * (1 - math.exp(-(_STEP**2) / 2))
-        agree = math.erf(_STEP / math.sqrt(2)) - straddle
-        return math.ceil(math.log1p(-self.recall) / math.log1p(-(agree**self.projections)))
+        return math.ceil(math.log1p(-self.recall) / math.log1p(-self.collision(self.threshold)))
+
+    def collision(self, cosine: float) -> float:
+        """The chance that two vectors with this cosine, below 1, share a bucket of one table."""
+        step = _STEP * math.sqrt((1 - self.threshold) / (1 - cosine))
+        straddle = math.sqrt(2 / math.pi) / step * (1 - math.exp(-(step**2) / 2))
+        return (math.erf(step / math.sqrt(2)) - straddle) ** self.projections
+
+    def fitted(self, strangers: Mapping[float, float]) -> "StableHashing":
+        """The cheapest hashing of this recall, if a vector has so many non-links at each cosine."""
+
+        def work(hashing: StableHashing) -> float:
+            met = sum(count * hashing.collision(cosine) for cosine, count in strangers.items())
+            return hashing.tables * (_COMPARISONS_PER_TABLE + met)
+
+        finer = replace(self, projections=self.projections + 1)
+        return finer.fitted(strangers) if work(finer) < work(self) else self
 
     def keys(self, units: np.ndarray) -> np.ndarray:
         """The bucket of each unit vector in each table."""
@@ -131,9 +151,14 @@ def _comparable() -> Column:
 
 def _links(vectors: DataFrame, hashing: StableHashing, block_rows: int) -> DataFrame:
     """Rows that give a node some of its ``neighbours``, and an ``other`` node that it reaches."""
+    one_in = max(math.ceil(vectors.count() / _SAMPLE_ROWS), 1)
+    drawn = vectors.where(F.xxhash64("scope", "embedding") % one_in == 0)
+    sample = drawn.limit(2 * _SAMPLE_ROWS).toArrow().combine_chunks().to_batches()
+    crowds = _crowds(sample, hashing.threshold, max(block_rows / one_in, _FEWEST_SAMPLED))
+    hashing = hashing.fitted(_strangers(sample, hashing.threshold, one_in))
     hashed = materialise(
         vectors.mapInArrow(
-            partial(_hash_vectors, hashing, _crowds(vectors, hashing.threshold, block_rows)),
+            partial(_hash_vectors, hashing, crowds),
             "node long, scope long, copies long, component long, keys array<long>",
         )
     )
@@ -157,13 +182,21 @@ def _links(vectors: DataFrame, hashing: StableHashing, block_rows: int) -> DataF
     return compared.union(counted.selectExpr("node", "other", "total - copies AS neighbours"))
 
 
-def _crowds(vectors: DataFrame, threshold: float, block_rows: int) -> list[_Crowd]:
-    """The groups of similar vectors that seem to fill more than a block, largest first."""
-    one_in = max(math.ceil(vectors.count() / _CROWD_SAMPLE), 1)
-    drawn = vectors.where(F.xxhash64("scope", "embedding") % one_in == 0)
-    sample = drawn.limit(2 * _CROWD_SAMPLE).toArrow()
-    crowds, fewest = [], max(block_rows / one_in, _FEWEST_SAMPLED)
-    for rows, units in _unit_vectors(sample.combine_chunks().to_batches()):
+def _strangers(sample: list[pa.RecordBatch], threshold: float, one_in: int) -> dict[float, float]:
+    """By cosine below the threshold, how many others of its label an average vector has."""
+    edges, pairs = np.linspace(-1, threshold, _COSINE_BINS + 1), np.zeros(_COSINE_BINS)
+    for rows, units in _unit_vectors(sample):
+        scope = numbers(rows, "scope")
+        for labelled in (units[scope == label] for label in np.unique(scope)):
+            pairs += np.histogram(labelled @ labelled.T, edges)[0]
+    per_vector = pairs * one_in / max(sum(map(len, sample)), 1)
+    return dict(zip((edges[:-1] + edges[1:]) / 2, per_vector))
+
+
+def _crowds(sample: list[pa.RecordBatch], threshold: float, fewest: float) -> list[_Crowd]:
+    """The groups of more than ``fewest`` similar vectors, largest first."""
+    crowds = []
+    for rows, units in _unit_vectors(sample):
         scope = numbers(rows, "scope")
         similar = (units @ units.T >= threshold) & (scope == scope[:, None])
         sizes = similar.sum(axis=1)
@@ -200,12 +233,9 @@ def _compare_tiles(
     hashing: StableHashing, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for tiles, units in _unit_vectors(whole_groups(batches, TILE)):
-        node, scope, copies = (numbers(tiles, name) for name in ("node", "scope", "copies"))
+        node, copies = numbers(tiles, "node"), numbers(tiles, "copies")
         roots, neighbours = np.arange(len(tiles)), np.zeros(len(tiles), np.int64)
-        for left, right in colliding_pairs(tiles, hashing.keys(units), units.shape[1]):
-            cosines = np.einsum("ij,ij->i", units[left], units[right])
-            linked = (cosines >= hashing.threshold) & (scope[left] == scope[right])
-            left, right = left[linked], right[linked]
+        for left, right in _new_links(hashing, tiles, units):
             np.add.at(neighbours, left, copies[right])
             np.add.at(neighbours, right, copies[left])
             _unite(roots, left, right)
@@ -213,6 +243,22 @@ def _compare_tiles(
         yield pa.record_batch(found).filter(neighbours > 0)
 
 
+def _new_links(
+    hashing: StableHashing, tiles: pa.RecordBatch, units: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The links in tiles that no earlier table finds. Only linked vectors are hashed to tell."""
+    scope, hashed = numbers(tiles, "scope"), np.zeros(len(tiles), bool)
+    keys = np.empty((hashing.tables, len(tiles)), np.int64)
+    for left, right in tile_pairs(tiles, units[0].nbytes):
+        cosines = np.einsum("ij,ij->i", units[left], units[right])
+        linked = (cosines >= hashing.threshold) & (scope[left] == scope[right])
+        left, right = left[linked], right[linked]
+        new = np.union1d(left[~hashed[left]], right[~hashed[right]])
+        if len(new):
+            keys[:, new], hashed[new] = hashing.keys(units[new]).T, True
+        yield first_meetings(tiles, keys, left, right)
+
+
 def _unit_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """The rows of each vector length in turn, with their normalised vectors as a matrix."""
     for batch in batches:

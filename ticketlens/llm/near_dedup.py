@@ -34,9 +34,10 @@ from ticketlens.llm.buckets import (
     BUCKET,
     TILE,
     blocks_with_pivot,
-    colliding_pairs,
+    first_meetings,
     shared_buckets,
     sorted_tiles,
+    tile_pairs,
     tiles_across_components,
 )
 from ticketlens.llm.components import connected_components, with_class, with_component
@@ -229,8 +230,9 @@ def _likely_pairs(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     registers = content(tiles["signature"])[0].reshape(len(tiles), banding.registers)
     bands = _binary_rows(registers.reshape(-1, banding.band_registers)).dictionary_encode()
-    keys = bands.indices.to_numpy().reshape(len(tiles), -1)
-    for left, right in colliding_pairs(tiles, keys, banding.registers):
+    keys = bands.indices.to_numpy().reshape(len(tiles), -1).T.copy()
+    for pairs in tile_pairs(tiles, banding.registers):
+        left, right = first_meetings(tiles, keys, *pairs)
         matches = np.count_nonzero(registers[left] == registers[right], axis=1)
         likely = matches >= banding.fewest_matches
         yield left[likely], right[likely]
