@@ -5,8 +5,8 @@ from itertools import permutations, product
 import numpy as np
 import pytest
 
-from tests.support import by_key, dicts, frame
-from ticketlens.models import attribution, surrogates
+from tests.support import by_key, dicts, frame, plan_of
+from ticketlens.models import attribution, surrogates, trees
 from ticketlens.models.trees import RANDOM_FOREST, TreeModel, TreeSettings
 
 FEATURES = ["a", "b", "c", "unused"]
@@ -56,6 +56,17 @@ def test_shapley_values_equal_the_definition(spark, model, points):
         assert sum(found.values()) == pytest.approx(worth[coalitions[-1]] - worth[coalitions[0]])
 
 
+def test_shapley_values_need_no_row_per_copy(spark, model, points, monkeypatch):
+    customers = customers_of(spark, points)
+    looked_up = attribution.shapley_values(model, customers, customers)
+    assert "Aggregate" not in plan_of(looked_up)
+    monkeypatch.setattr(trees, "MOST_CELLS", 0)
+    exploded = attribution.shapley_values(model, customers, customers)
+    assert "Aggregate" in plan_of(exploded)
+    for found, wanted in zip(sorted(looked_up.collect()), sorted(exploded.collect()), strict=True):
+        assert found.asDict() == pytest.approx(wanted.asDict(), abs=2e-12)
+
+
 def test_importance_ranks_and_cuts(spark, model, points):
     ranked = dicts(attribution.feature_importance(model, customers_of(spark, points), top_n=3))
     positions = {row["feature"]: row["position"] for row in ranked}

@@ -1,8 +1,9 @@
 """Why a customer got a score: Shapley values.
 
 They are weighted sums of the model's scores for altered copies of the customer, and the
-alterations and weights are the same for everybody. So each customer is exploded into a fixed
-number of copies, scored by Spark ML and summed up again within the same task.
+alterations and weights are the same for everybody. So the task that holds a customer looks the
+copies up in the model's grid and sums them. Where a model has no grid, each customer is exploded
+into the copies instead, which Spark ML scores.
 """
 
 import json
@@ -13,9 +14,12 @@ from collections.abc import Iterator, Sequence
 from itertools import islice, permutations
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from ticketlens.models.grids import ScoreGrid, as_lists, in_blocks
 from ticketlens.models.trees import TreeModel
 from ticketlens.operators.sampling import SEED, sample_rows
 from ticketlens.runtime import spread
@@ -71,7 +75,11 @@ def shapley_values(
     background = model.score(drawn, "score").select(*model.features, "score").collect()
     copies, starts = _shapley_design(background, len(model.features), orders)
     gain = F.col("total") - F.get(F.lit(starts), "place")
-    return _sum_over_copies(model, customers, copies).select(
+    if grid := model.grid(customers.sparkSession):
+        totals = _sum_over_cells(model, grid, customers, copies)
+    else:
+        totals = _sum_over_copies(model, customers, copies)
+    return totals.select(
         "requester_id",
         "feature",
         "feature_value",
@@ -122,6 +130,34 @@ def _shapley_design(
     return [_Copy(*altered, weights) for altered, weights in factors.items()], starts
 
 
+def _sum_over_cells(
+    model: TreeModel, grid: ScoreGrid, customers: DataFrame, copies: list[_Copy]
+) -> DataFrame:
+    """What ``_sum_over_copies`` gives, without making a row of each copy."""
+    keeps, shifts, factors = np.reshape(copies, (-1, 3, len(model.features))).swapaxes(0, 1)
+    keeps, factors = keeps.astype(np.int64), factors.T.copy()
+    borrowed = (grid.offsets(shifts) * (1 - keeps)).sum(axis=1)
+
+    def of_block(points: np.ndarray) -> pa.Array:
+        scores = grid.scores(grid.offsets(points) @ keeps.T + borrowed)
+        # Unlike a BLAS product, this adds in the same order wherever a customer stands in a block.
+        return as_lists(np.einsum("nc,fc->nf", scores, factors))
+
+    @F.arrow_udf("array<double>")
+    def totals(own: pa.Array) -> pa.Array:
+        return in_blocks(own, len(keeps) + 1, of_block)
+
+    own = F.array(*(F.col(name).cast("double") for name in model.features))
+    rows = spread(feature_rows(customers, model.features), "requester_id")
+    return (
+        model.score(rows, "score")
+        .select("requester_id", "score", own.alias("own"))
+        .select("*", F.posexplode(totals("own")).alias("place", "total"))
+        .withColumn("feature", F.get(F.lit(model.features), "place"))
+        .withColumn("feature_value", F.get("own", "place"))
+    )
+
+
 def _sum_over_copies(model: TreeModel, customers: DataFrame, copies: list[_Copy]) -> DataFrame:
     """Per customer and feature, the ``total`` of score times factor, and the true ``score``."""
     names, width = list(enumerate(model.features)), len(model.features)

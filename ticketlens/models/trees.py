@@ -2,20 +2,24 @@
 
 import json
 import math
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import ClassificationModel, GBTClassifier, RandomForestClassifier
+from pyspark.ml.feature import StandardScalerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketlens.models.grids import MOST_CELLS, ScoreGrid
 from ticketlens.operators.sampling import SEED
-from ticketlens.runtime import cached
-from ticketlens.sources.files import Files
+from ticketlens.runtime import cached, shared_folder
+from ticketlens.sources.files import Files, escape_glob
 
 RANDOM_FOREST = "random_forest"
 GRADIENT_BOOSTING = "gradient_boosting"
@@ -102,6 +106,44 @@ class TreeModel:
         value = vector_to_array("probability")[1] if is_classifier else F.col("prediction")
         return scored.select(*rows.columns, value.alias(output))
 
+    def grid(self, spark: SparkSession) -> ScoreGrid | None:
+        """The model's scores as a lookup table, if that is small enough for a task to hold.
+
+        There is none either if the pipeline does more to the features than standardise them.
+        """
+        *preparation, ensemble = self.pipeline.stages
+        if [type(stage) for stage in preparation] not in ([], [StandardScalerModel]):
+            return None
+        shift, scale = np.zeros(len(self.features)), np.ones(len(self.features))
+        for scaler in preparation:
+            if scaler.getWithMean():
+                shift = scaler.mean.toArray()
+            if scaler.getWithStd():
+                scale = np.array([1 / std if std else 0.0 for std in scaler.std.toArray()])
+
+        # Spark ML hands out the nodes of an ensemble in bulk only by saving them.
+        folder = f"{shared_folder(spark)}/ticketlens-trees-{uuid.uuid4().hex}"
+        ensemble.write().session(spark).save(folder)
+        is_classifier = isinstance(ensemble, ClassificationModel)
+        is_forest = self.model_type == RANDOM_FOREST
+        votes = "try_divide(get(impurityStats, 1), aggregate(impurityStats, 0D, (a, b) -> a + b))"
+        saved = spark.read.parquet(escape_glob(f"{folder}/data")).select("treeID", "nodeData.*")
+        listed = saved.selectExpr(
+            *("treeID", "id", "leftChild AS left", "rightChild AS right"),
+            "split.featureIndex AS feature",
+            "get(split.leftCategoriesOrThreshold, 0) AS threshold",
+            f"{votes if is_classifier and is_forest else 'prediction'} AS value",
+        )
+        nodes = listed.toArrow().to_pandas().sort_values(["treeID", "id"])
+        if is_forest:
+            weights = 1 / max(1, nodes["value"][nodes["id"] == 0].count())
+        else:
+            # A boosted classifier's margin is half the log odds.
+            weights = np.array(ensemble.treeWeights)[nodes["treeID"]] * (2 if is_classifier else 1)
+        nodes["value"] = nodes["value"].fillna(0) * weights
+        grid = ScoreGrid(nodes, shift, scale, logistic=is_classifier and not is_forest)
+        return grid if math.prod(grid.shape) <= MOST_CELLS else None
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the pipeline, with any scaling, and its description to a new folder."""
         card = {"features": self.features, "model_type": self.model_type}
