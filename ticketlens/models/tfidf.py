@@ -22,10 +22,21 @@ def with_terms(texts: DataFrame, language: str = "pt") -> DataFrame:
 
 
 def term_counts(documents: DataFrame, key: str = "id") -> DataFrame:
-    """The ``occurrences`` of each ``term`` in each document."""
-    # A plain explode would add a filter for empty lists that tokenises every text again.
-    occurrences = documents.selectExpr(key, "explode_outer(terms) AS term").dropna()
-    return occurrences.groupBy(key, "term").agg(F.expr("int(count(*)) AS occurrences"))
+    """The ``occurrences`` of each ``term`` in each document, of which there is one per row.
+
+    Terms are counted within their row, as runs in the sorted list. Grouping by document and term
+    would hold nearly every term of a partition in memory, and spill them.
+    """
+    ends = "filter(sequence(1, size(terms)), at -> NOT get(terms, at) <=> get(terms, at - 1))"
+    runs = """transform(ends, (at, run) -> named_struct(
+        'term', terms[at - 1], 'occurrences', at - coalesce(get(ends, run - 1), 0)
+    ))"""
+    return (
+        documents.selectExpr(key, "sort_array(terms) AS terms")
+        .selectExpr("*", f"{ends} AS ends")
+        .selectExpr(key, f"inline({runs})")
+        .dropna()
+    )
 
 
 def choose_vocabulary(documents: DataFrame, count: int, max_terms: int = MAX_TERMS) -> DataFrame:
