@@ -101,6 +101,24 @@ def test_a_surrogate_equals_weighted_least_squares(spark, model, points):
     assert fit["a"]["position"] == 1
 
 
+def test_surrogates_need_no_row_per_copy(spark, points, monkeypatch):
+    features = ["ticket_count", "reopened_count", "c", "constant"]
+    customers = customers_of(spark, points).selectExpr(
+        "*", "ceil(20 * a) AS ticket_count", "ceil(20 * a * b) AS reopened_count", "1D AS constant"
+    )
+    rows = customers.selectExpr("*", "ticket_count * c - reopened_count AS target")
+    forest = TreeSettings(RANDOM_FOREST, trees=4, max_depth=5).regressor()
+    model = TreeModel.fit(rows, len(points), features, [forest], RANDOM_FOREST)
+
+    looked_up = surrogates.local_surrogates(model, customers)
+    assert "Aggregate" not in plan_of(looked_up) and "Window" not in plan_of(looked_up)
+    monkeypatch.setattr(trees, "MOST_CELLS", 0)
+    exploded = surrogates.local_surrogates(model, customers)
+    assert "Aggregate" in plan_of(exploded)
+    for found, wanted in zip(sorted(looked_up.collect()), sorted(exploded.collect()), strict=True):
+        assert found.asDict() == pytest.approx(wanted.asDict(), abs=1e-9)
+
+
 class TwoSided:
     """A stand-in model in which ``a`` raises the score where ``b`` is low, and else lowers it."""
 

@@ -1,7 +1,8 @@
 """Why a customer got a score: a linear fit of the model nearby (Ribeiro et al., 2016).
 
-Each customer is exploded into a fixed number of copies with one or two features moved. Spark ML
-scores the copies, and the same task gathers them again and solves the small weighted regression.
+Each customer gets a fixed number of copies with one or two features moved. The task that holds the
+customer looks them up in the model's grid and solves the small weighted regression. Where a model
+has no grid, the copies become rows for it to score, and the same task gathers them again.
 """
 
 import json
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from ticketlens.models.attribution import TOP_FEATURES, feature_rows
+from ticketlens.models.grids import ScoreGrid, as_lists, in_blocks
 from ticketlens.models.trees import TreeModel
 from ticketlens.operators.customers import FEATURE_CEILINGS
 from ticketlens.runtime import spread
@@ -33,6 +35,7 @@ _KERNEL_WIDTH = 0.75
 _ANCHOR_WEIGHT = 0.9
 _NO_VARIATION = 1e-12
 _DESIGN = "array<struct<aims: array<double>, weight: double>>"
+_FIT = "weights array<double>, local_prediction double, local_r2 double"
 
 
 class _Scale(NamedTuple):
@@ -55,28 +58,27 @@ def local_surrogates(
     """
     rows, names = feature_rows(customers, model.features), model.features
     scales = _scales(rows, names)
-    scored = model.score(_copies(rows, scales), "score")
-    point = F.concat(F.array(F.expr("double(number)"), "weight", "score"), "moves")
-    fit = F.arrow_udf(_fit, "weights array<double>, local_prediction double, local_r2 double")
-    fits = scored.groupBy("requester_id").agg(
-        F.first("own").alias("own"), F.sort_array(F.collect_list(point)).alias("points")
-    )
-    explained = fits.select("*", fit("points").alias("fit")).select(
-        "*", F.posexplode("fit.weights").alias("place", "weight")
-    )
-    position = "row_number() OVER (PARTITION BY requester_id ORDER BY abs(weight) DESC, feature)"
-    steps = [scale.step for scale in scales.values()]
-    named = explained.withColumns(
-        {"feature": F.get(F.lit(names), "place"), "feature_step": F.get(F.lit(steps), "place")}
-    )
-    return named.selectExpr(
+    grid = model.grid(rows.sparkSession) if isinstance(model, TreeModel) else None
+    fits = _fits_on_grid(model, grid, rows, scales) if grid else _fits_on_rows(model, rows, scales)
+    entries = [
+        F.struct(
+            (-F.abs(F.col("fit.weights")[place])).alias("rank"),
+            F.lit(name).alias("feature"),
+            F.col("own")[place].alias("feature_value"),
+            F.lit(scale.step).alias("feature_step"),
+            F.col("fit.weights")[place].alias("weight"),
+        )
+        for place, (name, scale) in enumerate(scales.items())
+    ]
+    ranked = fits.select("*", F.posexplode(F.sort_array(F.array(*entries))).alias("place", "entry"))
+    return ranked.selectExpr(
         "requester_id",
-        f"{position} AS position",
-        "feature",
-        "own[place] AS feature_value",
-        "feature_step",
-        "weight",
-        "points[0][2] AS prediction",
+        "place + 1 AS position",
+        "entry.feature",
+        "entry.feature_value",
+        "entry.feature_step",
+        "entry.weight",
+        "prediction",
         "fit.local_prediction",
         "fit.local_r2",
     ).where(f"position <= {top_n}")
@@ -92,6 +94,49 @@ def neighbourhoods(customers: DataFrame, features: Sequence[str]) -> DataFrame:
     return _copies(rows, _scales(rows, features))
 
 
+def _fits_on_rows(model: TreeModel, rows: DataFrame, scales: Mapping[str, _Scale]) -> DataFrame:
+    """Each customer's ``own`` features, ``prediction`` and ``fit``."""
+    scored = model.score(_copies(rows, scales), "score")
+    point = F.concat(F.array(F.expr("double(number)"), "weight", "score"), "moves")
+    gathered = scored.groupBy("requester_id").agg(
+        F.first("own").alias("own"), F.sort_array(F.collect_list(point)).alias("points")
+    )
+    fit = F.arrow_udf(_fit, _FIT)
+    return gathered.withColumns({"prediction": F.expr("points[0][2]"), "fit": fit("points")})
+
+
+def _fits_on_grid(
+    model: TreeModel, grid: ScoreGrid, rows: DataFrame, scales: Mapping[str, _Scale]
+) -> DataFrame:
+    """What ``_fits_on_rows`` gives, without making a row of each copy."""
+    names, design = list(scales), _design(len(scales))
+    low, high, whole, step = map(np.array, zip(*scales.values()))
+    weights = np.array([copy["weight"] for copy in design])[None, :, None]
+    aimed = np.array([copy["aims"] for copy in design]) * step
+    changes = np.where(whole, np.sign(aimed) * np.maximum(np.floor(abs(aimed) + 0.5), 1), aimed)
+    ceilings = [
+        (names.index(name), names.index(ceiling))
+        for name, ceiling in FEATURE_CEILINGS.items()
+        if {name, ceiling} <= scales.keys()
+    ]
+
+    def of_block(points: np.ndarray) -> pa.Array:
+        copies = (points[:, None] + changes).clip(low, high)
+        for place, ceiling in ceilings:
+            copies[..., place] = np.minimum(copies[..., place], copies[..., ceiling])
+        scores = grid.scores(grid.offsets(copies).sum(axis=2, keepdims=True))
+        return _solve(weights, scores, (copies - points[:, None]) / np.where(step, step, 1.0))
+
+    @F.arrow_udf(_FIT)
+    def fit(own: pa.Array) -> pa.Array:
+        return in_blocks(own, len(changes), of_block)
+
+    own = F.array(*(F.col(name).cast("double") for name in names))
+    scored = model.score(spread(rows, "requester_id"), "prediction")
+    described = scored.select("requester_id", "prediction", own.alias("own"))
+    return described.withColumn("fit", fit("own"))
+
+
 def _copies(rows: DataFrame, scales: Mapping[str, _Scale]) -> DataFrame:
     design = F.from_json(F.lit(json.dumps(_design(len(scales)))), _DESIGN)
     values = {}
@@ -145,8 +190,12 @@ def _scales(rows: DataFrame, features: Sequence[str]) -> dict[str, _Scale]:
 def _fit(points: pa.Array) -> pa.Array:
     """Weighted least squares for each customer's list of ``[number, weight, score, *moves]``."""
     table = points.flatten().flatten().to_numpy().reshape(len(points), len(points[0]), -1)
-    weight, score = table[..., 1:2], table[..., 2:3]
-    x = np.concatenate([table[..., 3:], np.ones_like(score)], axis=2)
+    return _solve(table[..., 1:2], table[..., 2:3], table[..., 3:])
+
+
+def _solve(weight: np.ndarray, score: np.ndarray, moves: np.ndarray) -> pa.Array:
+    """Weighted least squares on arrays whose first axes are customer and copy."""
+    x = np.concatenate([moves, np.ones_like(score)], axis=2)
     weighted = (x * weight).transpose(0, 2, 1)
     solution = np.linalg.pinv(weighted @ x, 1e-12, hermitian=True) @ (weighted @ score)
 
@@ -155,10 +204,8 @@ def _fit(points: pa.Array) -> pa.Array:
 
     variation = spread_around((weight * score).sum(axis=1, keepdims=True))
     r2 = 1 - spread_around(x @ solution) / np.maximum(variation, _NO_VARIATION)
-    slopes = solution[:, :-1, 0].round(12)
-    bounds = np.arange(len(slopes) + 1) * slopes.shape[1]
     columns = {
-        "weights": pa.ListArray.from_arrays(bounds, slopes.ravel()),
+        "weights": as_lists(solution[:, :-1, 0].round(12)),
         "local_prediction": pa.array(solution[:, -1, 0]),
         "local_r2": pa.array(r2.clip(0, 1), mask=variation <= _NO_VARIATION),
     }
