@@ -12,6 +12,7 @@ from tests.support import (
     dicts,
     frame,
     latest_by_id,
+    plan_of,
     read_table,
     sql_rows,
     write_table,
@@ -222,6 +223,25 @@ def test_texts_fitted_together_get_the_weights_they_get_alone(spark):
     assert_same_rows(dicts(together), [row for explained in alone for row in dicts(explained)])
 
 
+def test_pairs_across_long_gaps_count_and_a_text_is_split_once(spark, monkeypatch):
+    vocabulary = Vocabulary(["bom", "nada bom", "tao tao", "bom nada"], [1.0, 2.0, 1.5, 1.2])
+    slopes = [[-2.0, 4.0, 0.1, -1.0], [2.0, -4.0, -0.1, 1.0]]
+    model = SentimentModel(vocabulary, ["negative", "positive"], slopes, [0.2, -0.2], "pt")
+    text, distinct = ["nada", *["tao"] * 40, "bom", "nada", "bom"], ["nada", "tao", "bom"]
+    texts = frame(spark, "id long, cleaned_text string", [(1, " ".join(text))])
+
+    keeps = np.vstack(list(word_attribution._design(len(distinct), 1)))
+    shortened = [[word for word in text if kept[distinct.index(word)]] for kept in keeps]
+    scores, x = [chances(model, words)["negative"] for words in shortened], keeps - keeps.mean(0)
+    fit = np.linalg.solve(x.T @ x + word_attribution._RIDGE * np.eye(3), x.T @ scores)
+    for most_words in (3, 2):
+        monkeypatch.setattr(word_attribution, "_MOST_WORDS_IN_MATRIX", most_words)
+        result = word_attribution.explain_words(model, texts)
+        assert "zip_with" not in plan_of(result) and plan_of(result).count("regexp_extract") == 1
+        explained = by_key(result, "word")
+        assert [explained[word]["weight"] for word in distinct] == pytest.approx(fit, abs=1e-9)
+
+
 def test_unrated_tickets_get_the_fallback_model(spark, tmp_path):
     texts = ["ADOREI, excelente", "quero cancelar, ruim", "qual o prazo da fatura", ""]
     rows = [(key, text, None) for key, text in enumerate(texts)]

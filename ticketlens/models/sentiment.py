@@ -13,6 +13,7 @@ from ticketlens.errors import NotEnoughExamples
 from ticketlens.functions.ratings import score_sentiment, text_sentiment
 from ticketlens.functions.text import clean_text
 from ticketlens.models.softmax import fit_softmax
+from ticketlens.models.term_index import TermClassifier
 from ticketlens.models.tfidf import Vocabulary, dot_product, with_terms
 from ticketlens.models.training import balanced_weight, classification_report
 from ticketlens.operators.preparation import with_cleaned_text
@@ -68,6 +69,10 @@ class SentimentModel:
     intercepts: list[float]
     language: str
 
+    def classifier(self) -> TermClassifier:
+        """The model in the form in which tasks apply it to batches of texts."""
+        return TermClassifier(self.vocabulary.index(), self.labels, self.slopes, self.intercepts)
+
     def predict(self, texts: DataFrame) -> DataFrame:
         """Set ``sentiment_label`` and ``sentiment_score`` from ``cleaned_text``, row by row.
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.functions.terms import words, words_and_pairs
+from ticketlens.models.term_index import TermIndex
 
 MAX_TERMS = 5_000
 MIN_DOCUMENTS = 2
@@ -76,6 +77,10 @@ class Vocabulary:
         chosen = choose_vocabulary(documents, count, max_terms).toArrow().to_pydict()
         return cls(chosen["term"], chosen["idf"])
 
+    def index(self) -> TermIndex:
+        """The vocabulary in the form in which tasks apply it to batches of texts."""
+        return TermIndex(self.terms, self.idf)
+
     def vectorize(self, documents: DataFrame) -> DataFrame:
         """Replace ``terms`` by a unit-length ``features`` vector, without a shuffle."""
         # Spark refuses an empty vocabulary; the empty term stands in and never occurs.

@@ -1,6 +1,6 @@
 """Why a text got its sentiment: a local linear fit over copies with words removed.
 
-The method is that of Ribeiro et al. (2016). Spark spreads the texts and ranks the words. The
+The method is that of Ribeiro et al. (2016). Spark spreads the texts and splits them into words. The
 copies of a text are scored inside its task with numpy, since building them as rows would multiply
 every word of the corpus by the number of copies. Texts with equally many distinct words share one
 design of copies, and are scored and fitted together.
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.functions.terms import words
 from ticketlens.models.sentiment import SentimentModel
+from ticketlens.models.term_index import TermClassifier
 from ticketlens.operators.sampling import SEED
 from ticketlens.runtime import spread
 
@@ -32,7 +33,9 @@ _MIN_COPIES = 64
 _RIDGE = 0.01
 _TOLERANCE = 1e-12
 # Copies are made and scored a few at a time, about this many words at once.
-_WORDS_AT_ONCE = 200_000
+_WORDS_AT_ONCE = 1_000_000
+# Up to this many distinct words, a design's covariances are held as a matrix and solved directly.
+_MOST_WORDS_IN_MATRIX = 2_000
 
 
 def explain_words(model: SentimentModel, texts: DataFrame, top_n: int = TOP_WORDS) -> DataFrame:
@@ -41,25 +44,15 @@ def explain_words(model: SentimentModel, texts: DataFrame, top_n: int = TOP_WORD
     A positive ``weight`` means that the word supports the label. ``position`` ranks the words by
     absolute weight, ties by word. A text gets four copies per distinct word, however long it is.
     """
-    labels, vocabulary = model.labels, model.vocabulary
-    surrogate = _Surrogate(vocabulary.terms, vocabulary.idf, model.slopes, model.intercepts)
+    surrogate = _Surrogate(model.classifier())
 
-    @F.arrow_udf("array<double>")
-    def word_weights(word_lists: pa.Array, predicted: pa.Array) -> pa.Array:
-        return surrogate.fit(word_lists, pc.index_in(predicted, pa.array(labels)).to_numpy())
+    @F.arrow_udf("array<struct<position int, sentiment_label string, word string, weight double>>")
+    def top_words(word_lists: pa.Array) -> pa.Array:
+        return surrogate.explain(word_lists, top_n)
 
     written = texts.select("id", "cleaned_text").where("trim(cleaned_text) != ''")
-    predicted = model.predict(spread(written, "id"))
-    fitted = predicted.select(
-        "id", "sentiment_label", words("cleaned_text", model.language).alias("words")
-    ).withColumn("weights", word_weights("words", "sentiment_label"))
-    ranked = """sort_array(zip_with(
-        array_distinct(words), weights,
-        (word, weight) -> named_struct('rank', -abs(weight), 'word', word, 'weight', weight)
-    ))"""
-    return fitted.selectExpr(
-        "id", "sentiment_label", f"posexplode(slice({ranked}, 1, {top_n})) AS (place, entry)"
-    ).selectExpr("id", "place + 1 AS position", "sentiment_label", "entry.word", "entry.weight")
+    explained = top_words(words("cleaned_text", model.language))
+    return spread(written, "id").select("id", F.inline(explained))
 
 
 def _design(distinct_words: int, words_per_copy: int) -> Iterator[np.ndarray]:
@@ -90,38 +83,40 @@ def _conjugate_gradients(times: Callable, targets: np.ndarray) -> np.ndarray:
 
 
 class _Surrogate:
-    """The model's numbers as arrays; their size is bounded by that of the vocabulary.
-
-    Words are numbered from 1, and a pair of words is a two-digit number in base ``self.base``.
-    A last term of weight zero stands for all that the model does not know.
-    """
-
-    def __init__(self, terms: list[str], idf: list[float], slopes: list, intercepts: list[float]):
-        known = sorted({word for term in terms for word in term.split()})
-        numbers = {word: number for number, word in enumerate(known, start=1)}
-        self.known, self.base = pa.array(known, pa.string()), len(known) + 2
-        codes = [np.polyval([numbers[word] for word in term.split()], self.base) for term in terms]
-        self.terms = pd.Index(codes, dtype=np.int64)
-        self.idf = np.array([*idf, 0.0])
-        self.slopes = np.array([[*of_label, 0.0] for of_label in slopes])
-        self.intercepts = np.array(intercepts)[:, None, None]
-
-    def fit(self, texts: pa.ListArray, labels: np.ndarray) -> pa.ListArray:
-        """For each list of words, the weights of its distinct ones in order of first occurrence."""
-        spelled, lengths = texts.flatten(), texts.value_lengths().to_numpy()
-        text = np.repeat(np.arange(len(texts)), lengths)
-        numbers = pc.index_in(spelled, self.known).fill_null(len(self.known)).to_numpy() + 1
-        spelling = spelled.dictionary_encode().indices.to_numpy()
-        entry, entries = pd.factorize(text << 32 | spelling)
-        distinct = np.bincount(entries >> 32, minlength=len(texts))
+    """Fits the words of a batch of texts to a classifier's probabilities."""
+
+    def __init__(self, classifier: TermClassifier):
+        self.classifier, self.index = classifier, classifier.index
+
+    def explain(self, texts: pa.ListArray, top_n: int) -> pa.ListArray:
+        """For each list of words, its ``top_n`` distinct ones with position, label and weight."""
+        spelled, lengths = texts.flatten().dictionary_encode(), texts.value_lengths().to_numpy()
+        labels, _ = self.classifier.classify(texts)
+        text, numbers = self.index.numbered(texts)
+        entry, entries = pd.factorize(text << 32 | spelled.indices.to_numpy())
+        owner, spelling = np.divmod(entries, 1 << 32)
+        distinct = np.bincount(owner, minlength=len(texts))
         bounds = np.append(0, distinct.cumsum())
 
-        weights, places = np.empty(bounds[-1]), entry - bounds[text]
+        weights, places, sizes = np.empty(bounds[-1]), entry - bounds[text], distinct[text]
         for size in np.unique(distinct[distinct > 0]):
-            chosen, theirs = distinct == size, distinct[text] == size
+            chosen, theirs = distinct == size, sizes == size
             fit = self._fit_alike(numbers[theirs], places[theirs], lengths[chosen], labels[chosen])
-            weights[bounds[:-1][chosen, None] + np.arange(size)] = fit
-        return pa.ListArray.from_arrays(bounds, weights.round(9))
+            weights[bounds[:-1][chosen, None] + np.arange(size)] = fit.round(9)
+
+        alphabetic = pc.rank(spelled.dictionary).to_numpy()[spelling]
+        positions = np.arange(len(owner)) - bounds[owner] + 1
+        best = np.lexsort([alphabetic, -np.abs(weights), owner])[positions <= top_n]
+        columns = {
+            "position": pa.array(positions[positions <= top_n], pa.int32()),
+            "sentiment_label": self.classifier.labels.take(labels[owner[best]]),
+            "word": spelled.dictionary.take(spelling[best]),
+            "weight": pa.array(weights[best]),
+        }
+        return pa.ListArray.from_arrays(
+            np.searchsorted(owner[best], np.arange(len(texts) + 1)),
+            pa.StructArray.from_arrays(list(columns.values()), list(columns)),
+        )
 
     def _fit_alike(
         self, numbers: np.ndarray, places: np.ndarray, lengths: np.ndarray, labels: np.ndarray
@@ -130,41 +125,74 @@ class _Surrogate:
         texts, size = np.arange(len(lengths)), places.max() + 1
         text = np.repeat(texts, lengths)
         terms = np.empty((len(texts), size), np.int64)
-        terms[text, places] = self.terms.get_indexer(numbers)
+        terms[text, places] = self.index.words(numbers)
         of_words = self._sums(terms, np.bincount(text * size + places).reshape(terms.shape))
+        intercepts = self.classifier.intercepts[:, None, None]
 
         copies, kept, scored, products = 0, 0, 0, 0
         for keeps in _design(size, len(text)):
-            of_pairs = self._pair_sums(numbers.astype(np.int64), text, keeps[:, places])
+            of_pairs = self._pair_sums(numbers, text, keeps.T.copy()[places])
             squares, *pulls = of_words @ keeps.T + of_pairs
-            logits = pulls / np.sqrt(np.where(squares > 0, squares, 1)) + self.intercepts
-            chances = np.exp(logits[labels, texts] - np.logaddexp.reduce(logits))
+            logits = pulls / np.sqrt(np.where(squares > 0, squares, 1)) + intercepts
+            odds = np.exp(logits - logits.max(axis=0))
+            chances = odds[labels, texts] / odds.sum(axis=0)
             copies, kept = copies + len(keeps), kept + keeps.sum(axis=0)
             scored, products = scored + chances.sum(axis=1), products + chances @ keeps
         shares = kept / copies
+        covariances = (products - np.outer(scored, shares)) / copies
+
+        def blocks() -> Iterator[np.ndarray]:
+            return (keeps.astype(float) for keeps in _design(size, size))
 
         def covariance_times(vectors: np.ndarray) -> np.ndarray:
-            blocks = (keeps.astype(float) for keeps in _design(size, size))
-            moments = sum(vectors @ block.T @ block for block in blocks) + _RIDGE * vectors
+            moments = sum(vectors @ block.T @ block for block in blocks()) + _RIDGE * vectors
             return moments / copies - np.outer(vectors @ shares, shares)
 
-        covariances = (products - np.outer(scored, shares)) / copies
-        return _conjugate_gradients(covariance_times, covariances)
+        if size > _MOST_WORDS_IN_MATRIX:
+            return _conjugate_gradients(covariance_times, covariances)
+        together = sum(block.T @ block for block in blocks()) + _RIDGE * np.eye(size)
+        return np.linalg.solve(together / copies - np.outer(shares, shares), covariances.T).T
 
-    def _sums(self, terms: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
+    def _sums(self, terms: np.ndarray, occurrences: np.ndarray | int) -> np.ndarray:
         """What each term adds to a vector's squared length, and to its pull toward each label."""
-        values = occurrences * self.idf[terms]
-        return np.concatenate([[values], self.slopes[:, terms]]) * values
+        values = occurrences * self.index.idf[terms]
+        return np.concatenate([[values], self.classifier.slopes[:, terms]]) * values
 
     def _pair_sums(self, numbers: np.ndarray, text: np.ndarray, kept: np.ndarray) -> np.ndarray:
-        """``_sums`` over each copy's word pairs, including those that a removal brings about."""
-        copy, place = np.nonzero(kept)
-        version, numbers = text[place] * len(kept) + copy, numbers[place]
-        term = self.terms.get_indexer(numbers[:-1] * self.base + numbers[1:])
-        is_pair = (version[:-1] == version[1:]) & (term >= 0)
-        cells = version[1:][is_pair] * len(self.idf) + term[is_pair]
-        cells, occurrences = np.unique(cells, return_counts=True)
-        version, term = np.divmod(cells, len(self.idf))
-        versions = (text[-1] + 1) * len(kept)
-        sums = [np.bincount(version, part, versions) for part in self._sums(term, occurrences)]
-        return np.reshape(sums, (len(sums), -1, len(kept)))
+        """``_sums`` over the word pairs of each text and copy; ``kept`` is by word and copy."""
+        cells, present = map(np.concatenate, zip(*self._meetings(numbers, text, kept)))
+        order = cells.argsort()
+        cells, firsts, counts = np.unique(cells[order], return_index=True, return_counts=True)
+        occurrences, again = present[order[firsts]].astype(float), counts > 1
+        repeats, starts = order[np.repeat(again, counts)], counts[again].cumsum() - counts[again]
+        occurrences[again] = np.add.reduceat(present[repeats], starts, dtype=np.int32)
+
+        owner, term = np.divmod(cells, len(self.index.idf))
+        once, bounds = self._sums(term, 1), np.searchsorted(owner, np.arange(text[-1] + 2)).tolist()
+        sums = np.empty((len(once), text[-1] + 1, kept.shape[1]))
+        for place, its in enumerate(map(slice, bounds, bounds[1:])):
+            sums[0, place] = once[0, its] @ occurrences[its] ** 2
+            sums[1:, place] = once[1:, its] @ occurrences[its]
+        return sums
+
+    def _meetings(
+        self, numbers: np.ndarray, text: np.ndarray, kept: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Known pairs, as numbers of text and term, with the copies in which they are neighbours.
+
+        Two words meet in the copies that keep both and nothing between them. So a pair is looked
+        up once for all copies, at growing distances until no copy has so long a gap.
+        """
+        ends = np.bincount(text).cumsum()[text]
+        left, distance = np.flatnonzero(text[:-1] == text[1:]), 1
+        waiting = kept[left]
+        while True:
+            right = left + distance
+            term, follows = self.index.pairs(numbers[left], numbers[right]), kept[right]
+            known = term >= 0
+            yield (text[left] * len(self.index.idf) + term)[known], waiting[known] & follows[known]
+            waiting &= ~follows
+            goes_on = waiting.any(axis=1) & (right + 1 < ends[left])
+            if not goes_on.any():
+                return
+            left, waiting, distance = left[goes_on], waiting[goes_on], distance + 1
