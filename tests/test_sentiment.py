@@ -242,6 +242,19 @@ def test_pairs_across_long_gaps_count_and_a_text_is_split_once(spark, monkeypatc
         assert [explained[word]["weight"] for word in distinct] == pytest.approx(fit, abs=1e-9)
 
 
+def test_scoring_spells_out_no_pairs_and_joins_no_two_texts(spark):
+    vocabulary = Vocabulary(["bom", "nada bom", "loja", "bom bom"], [1.0, 2.0, 1.5, 1.2])
+    slopes = [[-2.0, 4.0, 0.1, -1.0], [2.0, -4.0, -0.1, 1.0]]
+    model = SentimentModel(vocabulary, ["negative", "positive"], slopes, [0.2, -0.2], "pt")
+    texts = ["loja nada", "Bom bom bom", None, "nada de bom", "", "a", "nada tao bom"]
+    rows = frame(spark, "id long, cleaned_text string", enumerate(texts))
+    result = model.predict(rows.coalesce(1))
+    assert "zip_with" not in plan_of(result)
+    scored = by_key(result)
+    for key, text in enumerate(texts):
+        assert_scored_by(model, text, scored[key])
+
+
 def test_unrated_tickets_get_the_fallback_model(spark, tmp_path):
     texts = ["ADOREI, excelente", "quero cancelar, ruim", "qual o prazo da fatura", ""]
     rows = [(key, text, None) for key, text in enumerate(texts)]

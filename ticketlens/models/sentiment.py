@@ -6,15 +6,17 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from typing import Self
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.errors import NotEnoughExamples
 from ticketlens.functions.ratings import score_sentiment, text_sentiment
+from ticketlens.functions.terms import words
 from ticketlens.functions.text import clean_text
 from ticketlens.models.softmax import fit_softmax
 from ticketlens.models.term_index import TermClassifier
-from ticketlens.models.tfidf import Vocabulary, dot_product, with_terms
+from ticketlens.models.tfidf import Vocabulary, with_terms
 from ticketlens.models.training import balanced_weight, classification_report
 from ticketlens.operators.preparation import with_cleaned_text
 from ticketlens.operators.sampling import SEED, TEST_SHARE, Split, split_rows
@@ -77,20 +79,24 @@ class SentimentModel:
         """Set ``sentiment_label`` and ``sentiment_score`` from ``cleaned_text``, row by row.
 
         The score is the label's probability: a confidence, not a polarity. A blank text is
-        ``neutral`` with 0.5. Scoring stays in the JVM and works on streams as well.
+        ``neutral`` with 0.5. Scoring needs no shuffle and works on streams as well.
         """
-        logits = [dot_product("features", *line) for line in zip(self.slopes, self.intercepts)]
-        vectors = self.vocabulary.vectorize(with_terms(texts, self.language))
-        scored = vectors.select(*texts.columns, F.array(*logits).alias("_logits"))
+        classifier = self.classifier()
+
+        @F.arrow_udf("label string, chance double")
+        def most_probable(word_lists: pa.Array) -> pa.Array:
+            places, chances = classifier.classify(word_lists)
+            columns = [classifier.labels.take(places), pa.array(chances)]
+            return pa.StructArray.from_arrays(columns, ["label", "chance"])
+
+        scored = texts.withColumn("_best", most_probable(words("cleaned_text", self.language)))
         blank = "coalesce(trim(cleaned_text), '') = ''"
-        label = f"array{tuple(self.labels)}[array_position(_logits, array_max(_logits)) - 1]"
-        chance = "1 / aggregate(_logits, 0D, (odds, z) -> odds + exp(z - array_max(_logits)))"
         return scored.withColumns(
             {
-                "sentiment_label": F.expr(f"IF({blank}, 'neutral', {label})"),
-                "sentiment_score": F.expr(f"IF({blank}, 0.5D, {chance})"),
+                "sentiment_label": F.expr(f"IF({blank}, 'neutral', _best.label)"),
+                "sentiment_score": F.expr(f"IF({blank}, 0.5D, _best.chance)"),
             }
-        ).drop("_logits")
+        ).drop("_best")
 
     def term_weights(self, spark: SparkSession) -> DataFrame:
         """How each ``term``, and the ``(intercept)``, pulls toward each ``label``."""

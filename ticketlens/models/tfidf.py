@@ -102,13 +102,6 @@ class Vocabulary:
         return entries.select(key, F.get(_text_array(self.terms), "place").alias("term"), "weight")
 
 
-def dot_product(column: str, slopes: Iterable[float], intercept: float) -> Column:
-    """An intercept plus the product of a sparse vector column with fixed slopes."""
-    vector, factors = F.unwrap_udt(column), _text_array(slopes).try_cast("array<double>")
-    products = F.zip_with(vector["indices"], vector["values"], lambda i, x: F.get(factors, i) * x)
-    return F.aggregate(products, F.lit(intercept), lambda total, product: total + product)
-
-
 # Handing a list to the JVM costs a call per element, so long ones travel as a single text.
 def _text_array(values: Iterable) -> Column:
     return F.split(F.lit("\n".join(map(str, values))), "\n")
