@@ -1,6 +1,9 @@
 """Counting and weighing the terms of a text."""
 
+import pytest
+
 from tests.support import frame, plan_of
+from ticketlens.functions.terms import words
 from ticketlens.models import tfidf
 
 
@@ -11,3 +14,21 @@ def test_terms_are_counted_within_their_row(spark):
     assert sorted(map(tuple, counts.collect())) == expected
     assert counts.dtypes == [("id", "bigint"), ("term", "string"), ("occurrences", "int")]
     assert "Aggregate" not in plan_of(counts) and "Exchange" not in plan_of(counts)
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_batches_of_words_give_the_vocabulary_and_vectors_of_spelled_terms(spark, partitions):
+    texts = ["loja boa boa", "boa loja boa", None, "", "boa boa ação", "ação loja", "loja de boa"]
+    rows = frame(spark, "id long, cleaned_text string", enumerate(texts)).repartition(partitions)
+    documents, worded = tfidf.with_terms(rows), rows.withColumn("words", words("cleaned_text"))
+    vocabulary = tfidf.Vocabulary.fit_words(worded, len(texts), max_terms=4)
+    assert vocabulary == tfidf.Vocabulary.fit(documents, len(texts), max_terms=4)
+
+    lists = worded.orderBy("id").toArrow()["words"].combine_chunks()
+    found = {
+        (key, vocabulary.terms[place]): weight
+        for key, vector in enumerate(vocabulary.index().vectors(lists).to_pylist())
+        for place, weight in zip(vector["indices"], vector["values"])
+    }
+    expected = {(row.id, row.term): row.weight for row in vocabulary.weights(documents).collect()}
+    assert found == pytest.approx(expected, abs=1e-15)

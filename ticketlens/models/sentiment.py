@@ -16,7 +16,7 @@ from ticketlens.functions.terms import words
 from ticketlens.functions.text import clean_text
 from ticketlens.models.softmax import fit_softmax
 from ticketlens.models.term_index import TermClassifier
-from ticketlens.models.tfidf import Vocabulary, with_terms
+from ticketlens.models.tfidf import Vocabulary
 from ticketlens.models.training import balanced_weight, classification_report
 from ticketlens.operators.preparation import with_cleaned_text
 from ticketlens.operators.sampling import SEED, TEST_SHARE, Split, split_rows
@@ -155,10 +155,16 @@ def fit(examples: DataFrame, counts: Mapping[str, int], language: str = "pt") ->
         found = f"only {labels[0]!r} ones" if labels else "none"
         raise NotEnoughExamples(f"Sentiment needs examples of two labels; there are {found}.")
 
-    documents = with_terms(examples, language)
-    vocabulary = Vocabulary.fit(documents, total)
-    rows = vocabulary.vectorize(documents).select(
-        "features",
+    documents = examples.withColumn("words", words("cleaned_text", language))
+    vocabulary = Vocabulary.fit_words(documents, total)
+    index = vocabulary.index()
+
+    @F.arrow_udf("indices array<int>, values array<double>")
+    def vectors(word_lists: pa.Array) -> pa.Array:
+        return index.vectors(word_lists)
+
+    rows = documents.select(
+        vectors("words").alias("features"),
         F.expr(f"array_position(array{tuple(labels)}, label) - 1 AS target"),
         balanced_weight("label", counts).alias("weight"),
     )

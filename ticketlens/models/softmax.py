@@ -52,11 +52,11 @@ class _Block(NamedTuple):
 def fit_softmax(examples: DataFrame, classes: int, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The slopes, one row per class, and the intercepts, which sum to zero.
 
-    ``examples`` has sparse ``features`` of size ``width``, a class number ``target`` and a
-    ``weight``. The objective is the weighted log loss plus half the sum of the squared slopes.
+    ``examples`` has a class number ``target``, a ``weight`` and ``features``: the ``indices`` and
+    ``values`` of a sparse vector of size ``width``. The objective is the weighted log loss plus
+    half the sum of the squared slopes.
     """
-    entries = examples.select("target", "weight", F.unwrap_udt("features").alias("vector"))
-    rows = entries.select("target", "weight", "vector.indices", "vector.values")
+    rows = examples.select("target", "weight", "features.indices", "features.values")
     schema = ", ".join(f"{name} binary" for name in _BLOCK_TYPES)
     with cached(rows.mapInArrow(_packed, schema)) as blocks:
         total = partial(_total, blocks, blocks.count())

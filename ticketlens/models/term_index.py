@@ -1,9 +1,10 @@
-"""TF-IDF vectors and their scores for a batch of texts at once, inside a task.
+"""Term counts, TF-IDF vectors and their scores for a batch of texts at once, inside a task.
 
-Words become numbers first, so word pairs are never spelled out or hashed as text.
+Words become numbers first, so a word pair is not spelled out and hashed each time it occurs.
 """
 
 import sys
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,25 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def batch_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch of word lists, each word and pair with its ``doc_count`` and ``occurrences``."""
+    for batch in batches:
+        (texts,) = batch.columns
+        spelled = texts.flatten().dictionary_encode()
+        known, numbers = spelled.dictionary, spelled.indices.to_numpy().astype(np.int64)
+        text = np.repeat(np.arange(len(texts)), texts.value_lengths().to_numpy())
+        adjacent = text[:-1] == text[1:]
+        pairs, codes = pd.factorize((numbers[:-1] * len(known) + numbers[1:])[adjacent])
+        halves = map(known.take, np.divmod(codes, len(known)))
+        joined = pc.binary_join_element_wise(*halves, pa.scalar(" ", known.type))
+        terms = pa.concat_arrays([known, joined])
+
+        text, term = np.append(text, text[1:][adjacent]), np.append(numbers, len(known) + pairs)
+        once = pd.unique(text * len(terms) + term) % len(terms)
+        counts = {"doc_count": np.bincount(once), "occurrences": np.bincount(term)}
+        yield pa.record_batch({"term": terms, **counts})
+
+
 class TermIndex:
     """A vocabulary as arrays.
 
@@ -56,9 +76,9 @@ class TermIndex:
 
     def vectors(self, texts: pa.ListArray) -> pa.StructArray:
         """The ``indices`` and ``values`` of each text's unit-length vector."""
-        text, *columns = self.entries(texts)
+        text, term, weight = self.entries(texts)
         bounds = np.searchsorted(text, np.arange(len(texts) + 1))
-        lists = [pa.ListArray.from_arrays(bounds, column) for column in columns]
+        lists = [pa.ListArray.from_arrays(bounds, column) for column in (np.int32(term), weight)]
         return pa.StructArray.from_arrays(lists, ["indices", "values"])
 
 

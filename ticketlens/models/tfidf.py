@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.functions.terms import words, words_and_pairs
-from ticketlens.models.term_index import TermIndex
+from ticketlens.models.term_index import TermIndex, batch_frequencies
 
 MAX_TERMS = 5_000
 MIN_DOCUMENTS = 2
@@ -47,7 +47,7 @@ def choose_vocabulary(documents: DataFrame, count: int, max_terms: int = MAX_TER
     term, where Spark's own vectoriser leaves them to chance. Each document lists its distinct
     terms ahead of all its terms, so one aggregation yields both counts.
     """
-    return (
+    frequencies = (
         documents.selectExpr("terms", "array_distinct(terms) AS once")
         .selectExpr("*", "size(once) AS distinct_terms")
         .selectExpr("distinct_terms", "posexplode(concat(once, terms)) AS (place, term)")
@@ -56,11 +56,8 @@ def choose_vocabulary(documents: DataFrame, count: int, max_terms: int = MAX_TER
             F.expr("count_if(place < distinct_terms) AS doc_count"),
             F.expr("count_if(place >= distinct_terms) AS occurrences"),
         )
-        .where(f"doc_count BETWEEN {MIN_DOCUMENTS} AND {MAX_DOCUMENT_SHARE} * {count}")
-        .orderBy(F.desc("occurrences"), "term")
-        .limit(max_terms)
-        .selectExpr("*", f"ln({1 + count} / (1 + doc_count)) + 1 AS idf")
     )
+    return _most_frequent(frequencies, count, max_terms)
 
 
 @dataclass(frozen=True)
@@ -73,9 +70,21 @@ class Vocabulary:
     @classmethod
     def fit(cls, documents: DataFrame, count: int, max_terms: int = MAX_TERMS) -> Self:
         """Learn at most ``max_terms`` terms from ``count`` documents."""
+        return cls._of(choose_vocabulary(documents, count, max_terms))
+
+    @classmethod
+    def fit_words(cls, word_lists: DataFrame, count: int, max_terms: int = MAX_TERMS) -> Self:
+        """Like ``fit``, from each document's ``words``, whose pairs need not be spelled out."""
+        schema = "term string, doc_count long, occurrences long"
+        batches = word_lists.select("words").mapInArrow(batch_frequencies, schema)
+        totals = [F.sum(name).alias(name) for name in ("doc_count", "occurrences")]
+        return cls._of(_most_frequent(batches.groupBy("term").agg(*totals), count, max_terms))
+
+    @classmethod
+    def _of(cls, chosen: DataFrame) -> Self:
         # collect() would fetch every partition's best terms; this merges them on the cluster.
-        chosen = choose_vocabulary(documents, count, max_terms).toArrow().to_pydict()
-        return cls(chosen["term"], chosen["idf"])
+        columns = chosen.toArrow().to_pydict()
+        return cls(columns["term"], columns["idf"])
 
     def index(self) -> TermIndex:
         """The vocabulary in the form in which tasks apply it to batches of texts."""
@@ -102,6 +111,15 @@ class Vocabulary:
         return entries.select(key, F.get(_text_array(self.terms), "place").alias("term"), "weight")
 
 
+def _most_frequent(frequencies: DataFrame, count: int, max_terms: int) -> DataFrame:
+    return (
+        frequencies.where(f"doc_count BETWEEN {MIN_DOCUMENTS} AND {MAX_DOCUMENT_SHARE} * {count}")
+        .orderBy(F.desc("occurrences"), "term")
+        .limit(max_terms)
+        .selectExpr("*", f"ln({1 + count} / (1 + doc_count)) + 1 AS idf")
+    )
+
+
 # Handing a list to the JVM costs a call per element, so long ones travel as a single text.
 def _text_array(values: Iterable) -> Column:
     return F.split(F.lit("\n".join(map(str, values))), "\n")
