@@ -1,10 +1,12 @@
 """The churn and satisfaction models on a handful of customers."""
 
 import pytest
+from pyspark.ml import Estimator
+from pyspark.ml.feature import SQLTransformer
 
 from tests.support import by_key, frame
 from ticketlens.errors import NotEnoughExamples
-from ticketlens.models import churn, satisfaction
+from ticketlens.models import churn, satisfaction, trees
 from ticketlens.models.trees import GRADIENT_BOOSTING, RANDOM_FOREST, TreeModel, TreeSettings
 from ticketlens.plans.inputs import AS_OF, model_customers
 from ticketlens.sources.model_store import ModelStore
@@ -51,3 +53,34 @@ def test_a_saved_model_keeps_its_features_type_and_scaling(spark, tmp_path):
 def test_trees_are_not_pruned_unless_asked(spark):
     assert TreeSettings.of(RANDOM_FOREST).regressor().getMinInfoGain() == 0
     assert TreeSettings(RANDOM_FOREST, 1, 1, min_gain=0.5).regressor().getMinInfoGain() == 0.5
+
+
+class Layout(Estimator):
+    """A stand-in for a forest that notes the rows of each task."""
+
+    def _fit(self, rows):
+        self.tasks = rows.select("target", "requester_id").rdd.glom().collect()
+        return SQLTransformer()
+
+
+def layout_of(spark, count: int, partitions: int = 1) -> list[list]:
+    columns = ("id AS requester_id", "id % 3 AS ticket_count", "double(id % 3) AS target")
+    layout, customers = Layout(), spark.range(0, 200, 1, partitions).selectExpr(*columns)
+    TreeModel.fit(customers, count, ["ticket_count"], [layout], RANDOM_FOREST)
+    return layout.tasks
+
+
+@pytest.mark.parametrize("count, tasks", [(5_400, 3), (640_000, 12), (3_840_000, 24)])
+def test_many_customers_are_fitted_in_few_large_tasks(spark, count, tasks):
+    assert len(layout_of(spark, count)) == tasks
+
+
+def test_large_folds_are_fitted_one_after_another(spark):
+    assert trees.fits_at_once(spark, 1_000) >= 6
+    assert trees.fits_at_once(spark, 10**9) == 1
+
+
+def test_large_tasks_hold_similar_customers_together_however_they_arrive(spark):
+    tasks = layout_of(spark, 640_000)
+    assert all(rows == sorted(rows) for rows in tasks) and sum(map(len, tasks)) == 200
+    assert tasks == layout_of(spark, 640_000, partitions=7)

@@ -12,7 +12,7 @@ from ticketlens.models.training import (
     classification_report,
     mean_and_deviation,
 )
-from ticketlens.models.trees import FOREST, RANDOM_FOREST, TreeModel, TreeSettings
+from ticketlens.models.trees import FOREST, RANDOM_FOREST, TreeModel, TreeSettings, fits_at_once
 from ticketlens.operators.customers import CHURN_DAYS, CHURN_FEATURES, GIVEN_SENTIMENT
 from ticketlens.operators.sampling import FOLDS, SEED, TEST_FOLD, TEST_SHARE, Split, split_rows
 from ticketlens.runtime import checkpoint, concurrently
@@ -94,7 +94,8 @@ def cross_validate(split: Split, settings: TreeSettings = FOREST) -> DataFrame:
         return area_under_roc(scored, "churn", "churn_probability")
 
     spark, folds = split.rows.sparkSession, range(1, FOLDS + 1)
-    areas = concurrently(spark, *[partial(fold_auc, fold) for fold in folds])
+    at_once = fits_at_once(spark, sum(split.training_counts().values()))
+    areas = concurrently(spark, *[partial(fold_auc, fold) for fold in folds], at_once=at_once)
     summary = mean_and_deviation(areas)
     rows = [
         (fold, split.sizes[0][fold] + split.sizes[1][fold], split.sizes[1][fold], auc, *summary)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.errors import NotEnoughExamples
 from ticketlens.models.training import mean_and_deviation, regression_errors
-from ticketlens.models.trees import FOREST, RANDOM_FOREST, TreeModel, TreeSettings
+from ticketlens.models.trees import FOREST, RANDOM_FOREST, TreeModel, TreeSettings, fits_at_once
 from ticketlens.operators.customers import GIVEN_SENTIMENT, SATISFACTION_FEATURES, with_satisfaction
 from ticketlens.operators.sampling import FOLDS, SEED, TEST_FOLD, TEST_SHARE, Split, split_rows
 from ticketlens.runtime import checkpoint, concurrently
@@ -97,7 +97,9 @@ def train_and_evaluate(
         return model, regression_errors(scored, "satisfaction", "satisfaction_score")
 
     spark = split.rows.sparkSession
-    fits = concurrently(spark, *[partial(fit_and_measure, fold) for fold in range(FOLDS + 1)])
+    at_once = fits_at_once(spark, sum(split.training_counts().values()))
+    folds = [partial(fit_and_measure, fold) for fold in range(FOLDS + 1)]
+    fits = concurrently(spark, *folds, at_once=at_once)
     model, errors = fits.pop(TEST_FOLD)
     summary = mean_and_deviation(measured.r2 for _, measured in fits)
     (sizes,) = split.sizes.values()

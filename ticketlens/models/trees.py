@@ -25,7 +25,10 @@ RANDOM_FOREST = "random_forest"
 GRADIENT_BOOSTING = "gradient_boosting"
 # Merging one task's split statistics costs about as much as going through this many rows.
 _ROWS_PER_MERGE = 600
-_MOST_ROWS_PER_TASK = 10_000
+# Every task sends statistics for every node, however few rows it has. So beyond this many tasks,
+# they grow in size before they grow in number again.
+_FEW_TASKS = 12
+_MOST_ROWS_PER_TASK = 160_000
 
 
 @dataclass(frozen=True)
@@ -90,12 +93,14 @@ class TreeModel:
     ) -> Self:
         """Fit ``stages`` on ``count`` customers that have the features and a ``target``.
 
-        Bootstrap samples follow the row layout, so it is made to depend on the ids alone: equal
-        data then fits an equal model. The square root balances rows per task against merging,
-        up to a size beyond which the tasks grow in number only.
+        Bootstrap samples follow the row layout, so it is made to depend on the rows alone: equal
+        data then fits an equal model. Once tasks grow large, similar customers are put next to
+        each other. They reach the same nodes, whose statistics then stay in the processor's cache.
         """
-        tasks = math.ceil(max(math.sqrt(count / _ROWS_PER_MERGE), count / _MOST_ROWS_PER_TASK))
-        rows = customers.repartition(tasks, "requester_id").sortWithinPartitions("requester_id")
+        is_large = count > _FEW_TASKS**2 * _ROWS_PER_MERGE
+        alike = [F.col(name).cast("float") for name in ("target", *features)] if is_large else []
+        dealt = customers.repartition(_training_tasks(count), "requester_id")
+        rows = dealt.sortWithinPartitions(*alike, "requester_id")
         with cached(_with_vector(rows, features)) as vectors:
             return cls(Pipeline(stages=stages).fit(vectors), list(features), model_type)
 
@@ -158,6 +163,20 @@ class TreeModel:
         return cls(pipeline, card["features"], card["model_type"])
 
 
+def fits_at_once(spark: SparkSession, count: int) -> int:
+    """How many models to fit together on ``count`` rows each: a full task's rows per core.
+
+    A fit caches some numbers per row and tree, which more fits would only push out to disk.
+    """
+    return max(1, spark.sparkContext.defaultParallelism * _MOST_ROWS_PER_TASK // max(1, count))
+
+
+def _training_tasks(count: int) -> int:
+    """The square root balances rows per task against merging, while the tasks are few."""
+    balanced = min(math.sqrt(count / _ROWS_PER_MERGE), _FEW_TASKS)
+    return math.ceil(max(balanced, count / _MOST_ROWS_PER_TASK))
+
+
 def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     # A null counts as 0. Single precision hides the last digits of a mean, which vary with the
     # order of summation and would otherwise move split points from run to run.

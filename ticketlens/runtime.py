@@ -135,9 +135,11 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(max(1, fewest, min(cores, most)), key)
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark actions together and return their results in order."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+def concurrently(
+    spark: SparkSession, *actions: Callable[[], Any], at_once: int | None = None
+) -> list[Any]:
+    """Submit independent Spark actions, all or ``at_once`` at a time; results come in order."""
+    with ThreadPoolExecutor(at_once or max(len(actions), 1)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in started]
 
