@@ -1,10 +1,14 @@
 """Counting and weighing the terms of a text."""
 
+import random
+
+import numpy as np
 import pytest
 
 from tests.support import frame, plan_of
-from ticketlens.functions.terms import words
+from ticketlens.functions.terms import splittable_text, stop_words, words
 from ticketlens.models import tfidf
+from ticketlens.models.term_index import split_words
 
 
 def test_terms_are_counted_within_their_row(spark):
@@ -32,3 +36,31 @@ def test_batches_of_words_give_the_vocabulary_and_vectors_of_spelled_terms(spark
     }
     expected = {(row.id, row.term): row.weight for row in vocabulary.weights(documents).collect()}
     assert found == pytest.approx(expected, abs=1e-15)
+
+
+@pytest.mark.parametrize("language", ["pt", "en"])
+def test_a_batch_is_split_into_the_words_that_the_pattern_finds(spark, language):
+    # Jumbled texts, made up for the test.
+    pick = random.Random(7)
+    parts = [*"aZ7_ .-\t\x00\x1féİΣḰ ²\U0001d400", "De", "the"]
+    texts = [None, "", *("".join(pick.choices(parts, k=pick.randint(1, 9))) for _ in range(9_000))]
+    rows = frame(spark, "id long, text string", enumerate(texts))
+    both = rows.select(splittable_text("text"), words("text", language))
+    batch, expected = (column.combine_chunks() for column in both.toArrow().columns)
+    for part in (slice(None), slice(0, 2), slice(100, 200)):
+        found = split_words(batch[part], stop_words(language))
+        assert found.to_pylist() == expected[part].to_pylist()
+
+
+def test_texts_give_the_vocabulary_and_bags_the_vectors_of_their_terms(spark):
+    texts = ["Loja boa, boa", "boa loja boa", None, "boa boa ação", "ação de loja", "outra"]
+    rows = frame(spark, "id long, cleaned_text string", enumerate(texts)).repartition(4)
+    vocabulary = tfidf.Vocabulary.fit_texts(rows, len(texts))
+    assert vocabulary == tfidf.Vocabulary.fit(tfidf.with_terms(rows), len(texts))
+
+    index, lists = vocabulary.index(), rows.select(words("cleaned_text")).toArrow()[0]
+    lists = lists.combine_chunks()
+    for bag, vector in zip(index.bags(lists).to_pylist(), index.vectors(lists).to_pylist()):
+        terms, counts = np.unique(np.int32(bag["indices"]), return_counts=True)
+        assert terms.tolist() == vector["indices"]
+        assert list(counts * index.idf[terms] * bag["factor"]) == pytest.approx(vector["values"])

@@ -12,6 +12,7 @@ PORTUGUESE_STOP_WORDS = """
     sua ou ser quando muito nos eu pelo pela isso ela entre era depois sem mesmo aos ter seus suas
     numa pelos pelas num nem meu minha
 """.split()
+_WORD = r"[\p{L}\p{N}_]{2,}"
 
 
 def stop_words(language: str) -> Sequence[str]:
@@ -26,12 +27,22 @@ def stop_words(language: str) -> Sequence[str]:
 def words(column: str, language: str = "pt") -> Column:
     """The lower-cased words of two or more characters, in text order, without stop words."""
     dropped = ", ".join(f"'{word}'" for word in stop_words(language))
-    return F.expr(rf"""filter(
-        regexp_extract_all(lower(coalesce({column}, '')), r'[\p{{L}}\p{{N}}_]{{2,}}', 0),
+    return F.expr(f"""filter(
+        regexp_extract_all(lower(coalesce({column}, '')), r'{_WORD}', 0),
         word -> word NOT IN ({dropped})
     )""")
 
 
+def splittable_text(column: str) -> Column:
+    """A lower-cased text with the same words, in which only ASCII characters separate them.
+
+    A task can split it by looking at single bytes. Only texts beyond ASCII need the word pattern.
+    """
+    text = f"lower(coalesce({column}, ''))"
+    spaced = f"array_join(regexp_extract_all({text}, r'{_WORD}', 0), ' ')"
+    return F.expr(f"IF(length({text}) = octet_length({text}), {text}, {spaced})")
+
+
 def words_and_pairs(column: str) -> Column:
     """A list of words, followed by each two neighbours joined with a space."""
     pairs = f"greatest(size({column}) - 1, 0)"

@@ -31,11 +31,14 @@ SPECIFIC_FIRST = ("EMAIL", "CARD", "CNPJ", "CPF", "PHONE")
 # the second most positions in the others.
 _LONG_NUMBER = r"(?U)\d\d\d[\d\s./-]{5}"
 _NUMBER_START = r"(?=[\d+(])"
+# Java passes over other characters faster still if a pattern begins with one plain digit.
+_DIGIT_STARTS = {r"\d{2}": r"\d\d", r"\d{3}": r"\d\d\d", r"\b\d{4}": rf"\d(?<!{_WORD}\d)\d\d\d"}
 
 # An address succeeds or fails alike from every word edge in a run of local-part characters. So a
 # run is entered only at its start, or where the last match ended, and tried from its first edge.
-# That takes linear time. The group holds what lies before that edge.
-_FIRST_EDGE_OF_RUN = rf"(?:(?<!{_LOCAL_PART})|\G)(?>({_LOCAL_PART}*?)\b)"
+# That takes linear time. Only a run that ends in an at sign is searched for that edge, and the
+# group holds what lies before it.
+_FIRST_EDGE_OF_RUN = rf"(?:(?<!{_LOCAL_PART})|\G)(?={_LOCAL_PART}++@)(?>({_LOCAL_PART}*?)\b)"
 
 _SYMBOLS_AND_SPACES = r"[^\p{L}\p{N}_.,!?;:()\[\]{}\-]+"
 
@@ -97,7 +100,15 @@ def clean_text(column: Column | str, *, strip_marks: bool = False) -> Column:
 
 def _mask(text: Column, kinds: Sequence[str]) -> Column:
     for kind in kinds:
-        start, skipped = (_FIRST_EDGE_OF_RUN, "$1") if kind == "EMAIL" else (_NUMBER_START, "")
-        pattern = f"(?U){start}{PII_PATTERNS[kind]}".replace(r"\b", _EDGE)
-        text = F.regexp_replace(text, pattern, f"{skipped}[{kind}]")
+        pattern = f"(?U){_search_pattern(kind)}".replace(r"\b", _EDGE)
+        text = F.regexp_replace(text, pattern, f"$1[{kind}]" if kind == "EMAIL" else f"[{kind}]")
     return text
+
+
+def _search_pattern(kind: str) -> str:
+    """A kind's pattern in a form that finds the same matches with less work."""
+    pattern = PII_PATTERNS[kind]
+    for start, quicker in _DIGIT_STARTS.items():
+        if pattern.startswith(start):
+            return quicker + pattern.removeprefix(start)
+    return (_FIRST_EDGE_OF_RUN if kind == "EMAIL" else _NUMBER_START) + pattern

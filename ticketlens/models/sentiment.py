@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from ticketlens.errors import NotEnoughExamples
 from ticketlens.functions.ratings import score_sentiment, text_sentiment
-from ticketlens.functions.terms import words
+from ticketlens.functions.terms import splittable_text, stop_words
 from ticketlens.functions.text import clean_text
 from ticketlens.models.softmax import fit_softmax
-from ticketlens.models.term_index import TermClassifier
+from ticketlens.models.term_index import TermClassifier, split_words
 from ticketlens.models.tfidf import Vocabulary
 from ticketlens.models.training import balanced_weight, classification_report
 from ticketlens.operators.preparation import with_cleaned_text
@@ -81,15 +81,15 @@ class SentimentModel:
         The score is the label's probability: a confidence, not a polarity. A blank text is
         ``neutral`` with 0.5. Scoring needs no shuffle and works on streams as well.
         """
-        classifier = self.classifier()
+        classifier, dropped = self.classifier(), stop_words(self.language)
 
         @F.arrow_udf("label string, chance double")
-        def most_probable(word_lists: pa.Array) -> pa.Array:
-            places, chances = classifier.classify(word_lists)
+        def most_probable(batch: pa.Array) -> pa.Array:
+            places, chances = classifier.classify(split_words(batch, dropped))
             columns = [classifier.labels.take(places), pa.array(chances)]
             return pa.StructArray.from_arrays(columns, ["label", "chance"])
 
-        scored = texts.withColumn("_best", most_probable(words("cleaned_text", self.language)))
+        scored = texts.withColumn("_best", most_probable(splittable_text("cleaned_text")))
         blank = "coalesce(trim(cleaned_text), '') = ''"
         return scored.withColumns(
             {
@@ -155,20 +155,19 @@ def fit(examples: DataFrame, counts: Mapping[str, int], language: str = "pt") ->
         found = f"only {labels[0]!r} ones" if labels else "none"
         raise NotEnoughExamples(f"Sentiment needs examples of two labels; there are {found}.")
 
-    documents = examples.withColumn("words", words("cleaned_text", language))
-    vocabulary = Vocabulary.fit_words(documents, total)
-    index = vocabulary.index()
+    vocabulary = Vocabulary.fit_texts(examples, total, language)
+    index, dropped = vocabulary.index(), stop_words(language)
 
-    @F.arrow_udf("indices array<int>, values array<double>")
-    def vectors(word_lists: pa.Array) -> pa.Array:
-        return index.vectors(word_lists)
+    @F.arrow_udf("indices array<int>, factor double")
+    def bags(batch: pa.Array) -> pa.Array:
+        return index.bags(split_words(batch, dropped))
 
-    rows = documents.select(
-        vectors("words").alias("features"),
+    rows = examples.select(
+        bags(splittable_text("cleaned_text")).alias("features"),
         F.expr(f"array_position(array{tuple(labels)}, label) - 1 AS target"),
         balanced_weight("label", counts).alias("weight"),
     )
-    slopes, intercepts = fit_softmax(rows, len(labels), len(vocabulary.terms))
+    slopes, intercepts = fit_softmax(rows, len(labels), vocabulary.idf)
     return SentimentModel(vocabulary, labels, slopes.tolist(), intercepts.tolist(), language)
 
 

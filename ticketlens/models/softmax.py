@@ -5,13 +5,17 @@ standardise. Terms that occur only in very long texts have almost none, and it t
 converge in a thousand passes. Unscaled, the same objective takes about twenty-five. So Spark
 computes the gradient here, over cached blocks of examples, and L-BFGS (Liu and Nocedal, 1989)
 takes the steps. Only arrays of the model's size leave the tasks.
+
+More examples take more passes, so a pass has to be cheap. A vector's entry is a count times a
+factor of the feature and a factor of the example. Blocks therefore hold only a feature number per
+occurrence, and the factors are applied once per feature and once per example.
 """
 
 import logging
 import math
 import sys
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -35,32 +39,37 @@ _BLOCK_ROWS = 20_000
 _REMEMBERED_STEPS = 20
 _SUFFICIENT_DESCENT = 1e-4
 _RESULTS_PER_MERGE = 200
-# The element type of each array in a block. Blocks are cached as bytes, and read without copying.
-_BLOCK_TYPES = {"target": "i4", "weight": "f8", "row": "i4", "feature": "i4", "value": "f8"}
 
 
 class _Block(NamedTuple):
-    """Some examples: their classes and weights, and one array entry per non-zero feature."""
+    """Some examples, and the features that occur in them: ``size`` in a row for each example."""
 
     target: np.ndarray
     weight: np.ndarray
-    row: np.ndarray
+    factor: np.ndarray
+    size: np.ndarray
     feature: np.ndarray
-    value: np.ndarray
 
 
-def fit_softmax(examples: DataFrame, classes: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+def fit_softmax(
+    examples: DataFrame, classes: int, feature_factors: Sequence[float]
+) -> tuple[np.ndarray, np.ndarray]:
     """The slopes, one row per class, and the intercepts, which sum to zero.
 
-    ``examples`` has a class number ``target``, a ``weight`` and ``features``: the ``indices`` and
-    ``values`` of a sparse vector of size ``width``. The objective is the weighted log loss plus
-    half the sum of the squared slopes.
+    ``examples`` has a class number ``target``, a ``weight`` and ``features``: ``indices``, which
+    may repeat, and a ``factor``. Each index adds that factor times its own, of ``feature_factors``,
+    to the example's vector. The objective is the weighted log loss plus half the sum of the
+    squared slopes.
     """
-    rows = examples.select("target", "weight", "features.indices", "features.values")
-    schema = ", ".join(f"{name} binary" for name in _BLOCK_TYPES)
-    with cached(rows.mapInArrow(_packed, schema)) as blocks:
-        total = partial(_total, blocks, blocks.count())
-        sums, squares = total(lambda block: _moments(block, width)).reshape(2, -1)
+    width, factors = len(feature_factors), np.append(feature_factors, 1.0)
+    # Blocks are cached as the bytes of arrays of these types, and read without copying.
+    types = ("i4", "f8", "f8", "i4", np.min_scalar_type(width))
+    rows = examples.select("target", "weight", "features.factor", "features.indices")
+    schema = ", ".join(f"{name} binary" for name in _Block._fields)
+    with cached(rows.mapInArrow(partial(_packed, types), schema)) as blocks:
+        total = partial(_total, blocks, types, blocks.count())
+        moments = total(lambda block: _moments(block, width)).reshape(2, -1)
+        sums, squares = moments * [factors, factors**2]
         means = sums[:-1] / sums[-1]
         # The search runs on centred features and takes shorter steps in frequent ones. That
         # changes the path to the optimum and not the optimum.
@@ -73,8 +82,9 @@ def fit_softmax(examples: DataFrame, classes: int, width: int) -> tuple[np.ndarr
 
         def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
             coefficients = coefficients_at(point)
-            summed = total(lambda block: _loss_and_gradient(block, coefficients))
-            slopes, gradient = coefficients[:, :-1], summed[1:].reshape(classes, -1)
+            pulls = coefficients * factors
+            summed = total(lambda block: _loss_and_gradient(block, pulls))
+            slopes, gradient = coefficients[:, :-1], summed[1:].reshape(classes, -1) * factors
             gradient[:, :-1] += slopes - gradient[:, -1:] * means
             return summed[0] + (slopes**2).sum() / 2, (gradient * scale).ravel()
 
@@ -82,21 +92,23 @@ def fit_softmax(examples: DataFrame, classes: int, width: int) -> tuple[np.ndarr
     return best[:, :-1], best[:, -1] - best[:, -1].mean()
 
 
-def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _packed(types: Sequence, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first in range(0, len(batch), _BLOCK_ROWS):
-            target, weight, features, values = batch.slice(first, _BLOCK_ROWS).columns
-            row = np.repeat(np.arange(len(target)), features.value_lengths())
-            block = _Block(target, weight, row, features.flatten(), values.flatten())
-            arrays = map(np.asarray, block, _BLOCK_TYPES.values())
-            yield pa.record_batch([[array.tobytes()] for array in arrays], list(_BLOCK_TYPES))
+            target, weight, factor, features = batch.slice(first, _BLOCK_ROWS).columns
+            block = _Block(target, weight, factor, features.value_lengths(), features.flatten())
+            arrays = map(np.asarray, block, types)
+            yield pa.record_batch([[array.tobytes()] for array in arrays], list(_Block._fields))
 
 
-def _total(blocks: DataFrame, count: int, per_block: Callable[[_Block], np.ndarray]) -> np.ndarray:
+def _total(
+    blocks: DataFrame, types: Sequence, count: int, per_block: Callable[[_Block], np.ndarray]
+) -> np.ndarray:
     """The flattened sum of a function over ``count`` blocks, added up in a tree of tasks."""
 
     def of_block(*columns: pa.Buffer) -> np.ndarray:
-        return per_block(_Block(*map(np.frombuffer, columns, _BLOCK_TYPES.values())))
+        block = _Block(*map(np.frombuffer, columns, types))
+        return per_block(block._replace(feature=block.feature.astype(np.intp)))
 
     sums = blocks.mapInArrow(partial(_task_sum, of_block), "total binary")
     while count > _RESULTS_PER_MERGE:
@@ -114,26 +126,37 @@ def _task_sum(per_row: Callable, batches: Iterable[pa.RecordBatch]) -> Iterator[
 
 def _moments(block: _Block, width: int) -> np.ndarray:
     """Each feature's weighted sum and sum of squares; the intercept is a last feature of ones."""
-    return np.array([_weighted_sums(block, block.weight, block.value**n, width) for n in (1, 2)])
+    row = np.repeat(np.arange(len(block.size)), block.size)
+    cells, counts = np.unique(row * (width + 1) + block.feature, return_counts=True)
+    row, feature = np.divmod(cells, width + 1)
+    values, weights = counts * block.factor[row], block.weight[row]
+    sums = [np.bincount(feature, weights * values**power, width) for power in (1, 2)]
+    return np.array([np.append(of_features, block.weight.sum()) for of_features in sums])
 
 
 def _loss_and_gradient(block: _Block, coefficients: np.ndarray) -> np.ndarray:
-    """The block's weighted log loss, followed by its flattened gradient."""
-    size, width = len(block.target), coefficients.shape[1] - 1
-    logits = np.array(
-        [np.bincount(block.row, block.value * c[block.feature], size) + c[-1] for c in coefficients]
-    )
-    log_chances = logits - np.logaddexp.reduce(logits)
+    """The block's weighted log loss, followed by its flattened gradient.
+
+    Only differences of logits count, and the classes' gradients sum to zero, so the last class
+    needs no walk over the features.
+    """
+    logits, width = np.zeros((len(coefficients), len(block.size))), coefficients.shape[1] - 1
+    filled = np.flatnonzero(block.size)
+    starts = (np.cumsum(block.size) - block.size)[filled]
+    for of_class, lead in zip(logits, coefficients[:-1] - coefficients[-1]):
+        of_class[filled] = np.add.reduceat(lead[block.feature], starts) * block.factor[filled]
+        of_class += lead[-1]
+    logits -= logits.max(axis=0)
+    log_chances = logits - np.log(np.exp(logits).sum(axis=0))
     truth = np.arange(len(coefficients))[:, None] == block.target
-    errors = (np.exp(log_chances) - truth) * block.weight
-    gradient = [_weighted_sums(block, error, block.value, width) for error in errors]
-    return np.append(-(log_chances * truth * block.weight).sum(), gradient)
+    errors = (np.exp(log_chances[:-1]) - truth[:-1]) * block.weight
+    gradient = [_weighted_sums(block, error, width) for error in errors]
+    return np.append(-(log_chances * truth * block.weight).sum(), [*gradient, -sum(gradient)])
 
 
-def _weighted_sums(
-    block: _Block, weights: np.ndarray, values: np.ndarray, width: int
-) -> np.ndarray:
-    return np.append(np.bincount(block.feature, weights[block.row] * values, width), weights.sum())
+def _weighted_sums(block: _Block, weights: np.ndarray, width: int) -> np.ndarray:
+    shares = np.repeat(weights * block.factor, block.size)
+    return np.append(np.bincount(block.feature, shares, width), weights.sum())
 
 
 def _minimise(objective: Callable, point: np.ndarray) -> np.ndarray:

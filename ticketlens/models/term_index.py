@@ -3,8 +3,9 @@
 Words become numbers first, so a word pair is not spelled out and hashed each time it occurs.
 """
 
+import re
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,23 @@ from pyspark import cloudpickle
 # Tasks receive this module's code with their data, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_SEPARATORS_AS_SPACES = re.sub(rb"[^\w\x80-\xff]", b" ", bytes(range(256)))
+
+
+def split_words(texts: pa.Array, stop_words: Sequence[str]) -> pa.ListArray:
+    """The words of two or more characters in each ``splittable_text``, without stop words."""
+    validity, offsets, characters = texts.buffers()
+    spaced = pa.py_buffer(characters.to_pybytes().translate(_SEPARATORS_AS_SPACES))
+    buffers = [validity, offsets, spaced]
+    lists = pc.ascii_split_whitespace(
+        pa.Array.from_buffers(texts.type, len(texts), buffers, offset=texts.offset)
+    )
+    pieces = lists.flatten()
+    stopped = pc.is_in(pieces, pa.array(stop_words, pieces.type))
+    kept = pc.and_not(pc.greater(pc.binary_length(pieces), 1), stopped)
+    before = np.append(0, np.cumsum(kept.to_numpy(zero_copy_only=False)))
+    return pa.ListArray.from_arrays(before[lists.offsets.to_numpy()], pieces.filter(kept))
+
 
 def batch_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per batch of word lists, each word and pair with its ``doc_count`` and ``occurrences``."""
@@ -64,16 +82,29 @@ class TermIndex:
         """The place of each pair of words among the terms, or -1."""
         return self.terms.get_indexer(first * self.base + second)
 
-    def entries(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text, term and weight of the unit-length vectors' entries, by text and term."""
+    def counts(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text, term and number of occurrences of all known terms, by text and term."""
         text, numbers = self.numbered(texts)
         pairs = np.where(text[:-1] == text[1:], self.pairs(numbers[:-1], numbers[1:]), -1)
         text, term = np.append(text, text[1:]), np.append(self.words(numbers), pairs)
         cells, occurrences = np.unique((text * len(self.idf) + term)[term >= 0], return_counts=True)
-        text, term = np.divmod(cells, len(self.idf))
+        return *np.divmod(cells, len(self.idf)), occurrences
+
+    def entries(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text, term and weight of the unit-length vectors' entries, by text and term."""
+        text, term, occurrences = self.counts(texts)
         values = occurrences * self.idf[term]
         return text, term, values / np.sqrt(np.bincount(text, values**2))[text]
 
+    def bags(self, texts: pa.ListArray) -> pa.StructArray:
+        """Each text's terms as ``indices``, one per occurrence, and its normalising ``factor``."""
+        text, term, occurrences = self.counts(texts)
+        squares = np.bincount(text, (occurrences * self.idf[term]) ** 2, len(texts))
+        factors = 1 / np.sqrt(np.where(squares > 0, squares, 1))
+        bounds = np.searchsorted(text.repeat(occurrences), np.arange(len(texts) + 1))
+        indices = pa.ListArray.from_arrays(bounds, np.int32(term).repeat(occurrences))
+        return pa.StructArray.from_arrays([indices, pa.array(factors)], ["indices", "factor"])
+
     def vectors(self, texts: pa.ListArray) -> pa.StructArray:
         """The ``indices`` and ``values`` of each text's unit-length vector."""
         text, term, weight = self.entries(texts)

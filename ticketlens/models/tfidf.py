@@ -1,15 +1,16 @@
 """Terms of a text, a bounded vocabulary, and unit-length TF-IDF vectors."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import Self
 
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.functions.terms import words, words_and_pairs
-from ticketlens.models.term_index import TermIndex, batch_frequencies
+from ticketlens.functions.terms import splittable_text, stop_words, words, words_and_pairs
+from ticketlens.models.term_index import TermIndex, batch_frequencies, split_words
 
 MAX_TERMS = 5_000
 MIN_DOCUMENTS = 2
@@ -75,8 +76,25 @@ class Vocabulary:
     @classmethod
     def fit_words(cls, word_lists: DataFrame, count: int, max_terms: int = MAX_TERMS) -> Self:
         """Like ``fit``, from each document's ``words``, whose pairs need not be spelled out."""
-        schema = "term string, doc_count long, occurrences long"
-        batches = word_lists.select("words").mapInArrow(batch_frequencies, schema)
+        return cls._fit_batches(word_lists.select("words"), batch_frequencies, count, max_terms)
+
+    @classmethod
+    def fit_texts(
+        cls, texts: DataFrame, count: int, language: str = "pt", max_terms: int = MAX_TERMS
+    ) -> Self:
+        """Like ``fit``, from each document's ``cleaned_text``, which is split batch by batch."""
+        dropped = stop_words(language)
+
+        def frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            lists = (split_words(batch.column(0), dropped) for batch in batches)
+            return batch_frequencies(pa.record_batch({"words": of_batch}) for of_batch in lists)
+
+        rows = texts.select(splittable_text("cleaned_text").alias("text"))
+        return cls._fit_batches(rows, frequencies, count, max_terms)
+
+    @classmethod
+    def _fit_batches(cls, rows: DataFrame, tally: Callable, count: int, max_terms: int) -> Self:
+        batches = rows.mapInArrow(tally, "term string, doc_count long, occurrences long")
         totals = [F.sum(name).alias(name) for name in ("doc_count", "occurrences")]
         return cls._of(_most_frequent(batches.groupBy("term").agg(*totals), count, max_terms))
 
