@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.ml.feature import StandardScaler
 
-from tests.support import frame
+from tests.support import frame, plan_of
+from ticketlens.models import churn, satisfaction
 from ticketlens.models.trees import GRADIENT_BOOSTING, RANDOM_FOREST, TreeModel, TreeSettings
 
 
@@ -30,3 +31,27 @@ def test_a_grid_scores_like_its_model(spark, model_type, is_classifier):
     grid = model.grid(spark)
     expected = [row.score for row in sorted(model.score(rows, "score").collect())]
     assert grid.scores(grid.offsets(points).sum(axis=1)) == pytest.approx(expected, abs=1e-13)
+
+
+@pytest.mark.parametrize(
+    ("task", "output"), [(churn, "churn_probability"), (satisfaction, "satisfaction_score")]
+)
+def test_many_customers_are_looked_up_and_score_as_by_the_trees(spark, task, output):
+    customers = spark.range(0, 210_000, numPartitions=3).selectExpr(
+        "id AS requester_id",
+        "IF(id % 11 = 0, NULL, sin(id)) AS a",
+        "id % 7 AS b",
+        "double(sin(id) + id % 3 > 1) AS target",
+        "1D AS weight",
+    )
+    few = customers.where("requester_id < 200")
+    settings = TreeSettings(RANDOM_FOREST, trees=10, max_depth=3)
+    stage = settings.classifier() if task is churn else settings.regressor()
+    model = TreeModel.fit(few, 200, "ab", [stage], RANDOM_FOREST)
+
+    scored = task.predict(model, customers)
+    assert "looked_up" in plan_of(scored)
+    compared = model.score(scored, "walked")
+    count, gap = compared.selectExpr(f"count({output})", f"max(abs({output} - walked))").first()
+    assert count == 210_000 and gap < 1e-13
+    assert "looked_up" not in plan_of(task.predict(model, few))

@@ -72,7 +72,7 @@ def train(split: Split, settings: TreeSettings = FOREST, without: int = TEST_FOL
 
 def predict(model: TreeModel, customers: DataFrame) -> DataFrame:
     """Add ``churn_probability``, and ``churn_prediction``, which is 1 above one half."""
-    scored = model.score(customers, "churn_probability")
+    scored = model.score_table(customers, "churn_probability")
     return scored.selectExpr("*", "int(churn_probability > 0.5) AS churn_prediction")
 
 

@@ -83,7 +83,7 @@ def train(
 
 def predict(model: TreeModel, customers: DataFrame) -> DataFrame:
     """Add the predicted ``satisfaction_score``."""
-    return model.score(customers, "satisfaction_score")
+    return model.score_table(customers, "satisfaction_score")
 
 
 def train_and_evaluate(

@@ -67,7 +67,9 @@ def fit_softmax(
     rows = examples.select("target", "weight", "features.factor", "features.indices")
     schema = ", ".join(f"{name} binary" for name in _Block._fields)
     with cached(rows.mapInArrow(partial(_packed, types), schema)) as blocks:
-        total = partial(_total, blocks, types, blocks.count())
+        # Starting a task costs more than a block does, so a pass takes one wave of tasks.
+        tasks = examples.sparkSession.sparkContext.defaultParallelism
+        total = partial(_total, blocks.coalesce(tasks), types, min(blocks.count(), tasks))
         moments = total(lambda block: _moments(block, width)).reshape(2, -1)
         sums, squares = moments * [factors, factors**2]
         means = sums[:-1] / sums[-1]
@@ -104,7 +106,7 @@ def _packed(types: Sequence, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
 def _total(
     blocks: DataFrame, types: Sequence, count: int, per_block: Callable[[_Block], np.ndarray]
 ) -> np.ndarray:
-    """The flattened sum of a function over ``count`` blocks, added up in a tree of tasks."""
+    """The flattened sum of a function over the blocks of ``count`` tasks, added up in a tree."""
 
     def of_block(*columns: pa.Buffer) -> np.ndarray:
         block = _Block(*map(np.frombuffer, columns, types))

@@ -8,15 +8,16 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import ClassificationModel, GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import StandardScalerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.models.grids import MOST_CELLS, ScoreGrid
+from ticketlens.models.grids import MOST_CELLS, ScoreGrid, in_blocks
 from ticketlens.operators.sampling import SEED
 from ticketlens.runtime import cached, shared_folder
 from ticketlens.sources.files import Files, escape_glob
@@ -29,6 +30,10 @@ _ROWS_PER_MERGE = 600
 # they grow in size before they grow in number again.
 _FEW_TASKS = 12
 _MOST_ROWS_PER_TASK = 160_000
+# Walking a forest for this many rows costs about as much as making its grid and filling it.
+_MOST_ROWS_TO_WALK = 200_000
+# Rounding a grid's sums to these decimals keeps 70 votes of 100 at exactly 0.7.
+_SCORE_DECIMALS = 14
 
 
 @dataclass(frozen=True)
@@ -111,6 +116,22 @@ class TreeModel:
         value = vector_to_array("probability")[1] if is_classifier else F.col("prediction")
         return scored.select(*rows.columns, value.alias(output))
 
+    def score_table(self, rows: DataFrame, output: str) -> DataFrame:
+        """Like ``score``, but many rows are looked up in the model's grid. Counts the rows."""
+        is_large = not rows.isStreaming and rows.count() > _MOST_ROWS_TO_WALK
+        grid = self.grid(rows.sparkSession) if is_large else None
+        if grid is None:
+            return self.score(rows, output)
+
+        def scores(points: np.ndarray) -> pa.Array:
+            return pa.array(grid.scores(grid.offsets(points).sum(axis=1)).round(_SCORE_DECIMALS))
+
+        @F.arrow_udf("double")
+        def looked_up(customers: pa.Array) -> pa.Array:
+            return in_blocks(customers, 1, scores)
+
+        return rows.select("*", looked_up(_feature_list(self.features)).alias(output))
+
     def grid(self, spark: SparkSession) -> ScoreGrid | None:
         """The model's scores as a lookup table, if that is small enough for a task to hold.
 
@@ -178,7 +199,11 @@ def _training_tasks(count: int) -> int:
 
 
 def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(_feature_list(features)))
+
+
+def _feature_list(features: Sequence[str]) -> Column:
     # A null counts as 0. Single precision hides the last digits of a mean, which vary with the
     # order of summation and would otherwise move split points from run to run.
     values = ", ".join(f"double(float(coalesce({name}, 0)))" for name in features)
-    return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
+    return F.expr(f"array({values})")
