@@ -2,6 +2,8 @@
 
 import json
 
+from pyspark.sql import functions as F
+
 from tests.support import (
     assert_same_rows,
     by_key,
@@ -13,7 +15,9 @@ from tests.support import (
     write_table,
 )
 from tests.test_random_texts import plain_instant
+from ticketlens.operators.preparation import prepare_tickets
 from ticketlens.plans.analysis import incremental_analysis_run
+from ticketlens.plans.stages import store_with_sentiment
 from ticketlens.sources.workspace import Workspace
 
 MARCH, APRIL = "2024-03-01", "2024-04-01"
@@ -107,3 +111,22 @@ def test_spreading_arrivals_over_runs_changes_nothing(spark, awkward_dir, tmp_pa
     assert_same_rows(spread, final_rows(awkward_dir, tmp_path / "once"))
     quarantines = [Workspace(spark, tmp_path / name).quarantine for name in ("spread", "once")]
     assert_same_rows(*(dicts(quarantine.read()) for quarantine in quarantines))
+
+
+def test_tickets_are_prepared_once_whether_or_not_a_model_is_trained(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def description(key):
+        reads.add(1)
+        return "atendimento excelente" if key % 2 else "produto quebrado"
+
+    rating = F.expr("IF(id % 2 = 1, 5, 1) AS satisfaction_rating")
+    tickets = spark.range(20).select("id", description("id").alias("description"), rating)
+    workspace = Workspace(spark, tmp_path)
+    for action in ("trained", "loaded"):
+        reads.value = 0
+        stored = store_with_sentiment(prepare_tickets(tickets), workspace, "pt")
+        assert (workspace.models.actions["sentiment"], reads.value) == (action, 20)
+        labels = dict(stored.select("id", "sentiment_label").collect())
+        assert labels == {key: "positive" if key % 2 else "negative" for key in range(20)}

@@ -14,7 +14,7 @@ from ticketlens.operators.customers import PREDICTED_SENTIMENT
 from ticketlens.operators.kpis import headline_metrics
 from ticketlens.operators.preparation import prepare_tickets
 from ticketlens.plans.inputs import model_customers
-from ticketlens.runtime import concurrently
+from ticketlens.runtime import checkpoint, concurrently
 from ticketlens.schemas import QUARANTINED
 from ticketlens.sources.datasets import KeyedDataset
 from ticketlens.sources.raw import RawTables
@@ -33,7 +33,7 @@ def analyse_stored_tickets(workspace: Workspace, as_of: Moment, language: str) -
     """
     if not has_stored_sentiment(workspace):
         stored = workspace.warehouse.tickets.read()
-        _attempt("sentiment", store_with_sentiment, stored, workspace, language)
+        _attempt("sentiment", _score_and_store, stored, workspace, language)
     _, metrics = concurrently(
         workspace.spark,
         partial(_attempt, "customer model", fit_customer_models, workspace, as_of),
@@ -69,9 +69,13 @@ def has_stored_sentiment(workspace: Workspace) -> bool:
 def store_with_sentiment(
     tickets: DataFrame, workspace: Workspace, language: str, model_name: str | None = None
 ) -> DataFrame:
-    """Make prepared tickets, with their predicted sentiment, the stored ones, and return them."""
-    model = sentiment.load_or_train(workspace.models, tickets, language, model_name)
-    return workspace.warehouse.tickets.replace(model.predict(tickets))
+    """Make prepared tickets, with their predicted sentiment, the stored ones, and return them.
+
+    If a model has to be trained first they are checkpointed, so they are joined and cleaned once.
+    """
+    if not workspace.models.has(sentiment.slot(model_name, language)):
+        tickets = checkpoint(tickets)
+    return _score_and_store(tickets, workspace, language, model_name)
 
 
 def score_all_tickets(
@@ -102,6 +106,13 @@ def record_kpis(workspace: Workspace, as_of: Moment) -> dict[str, float]:
     return dict(warehouse.append_metrics(metrics).select("metric_name", "metric_value").collect())
 
 
+def _score_and_store(
+    tickets: DataFrame, workspace: Workspace, language: str, model_name: str | None = None
+) -> DataFrame:
+    model = sentiment.load_or_train(workspace.models, tickets, language, model_name)
+    return workspace.warehouse.tickets.replace(model.predict(tickets))
+
+
 def _attempt(stage: str, action: Callable[..., Result], *arguments: object) -> Result | None:
     try:
         return action(*arguments)

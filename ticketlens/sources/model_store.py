@@ -80,6 +80,10 @@ class ModelStore:
         self._versions(slot).publish(write)
         self.actions[slot.task] = "trained"
 
+    def has(self, slot: Slot) -> bool:
+        """Whether any model, readable or not, was saved in a slot."""
+        return bool(self._versions(slot).live())
+
     def load(self, slot: Slot, kind: type[Model]) -> Model:
         """The present version of a model.
 
